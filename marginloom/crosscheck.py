@@ -1,0 +1,81 @@
+"""A second opinion on the queries: the same results, stated in plain SQL for DuckDB.
+
+Each ``sql/<name>.sql`` beside a package's code defines one relation in terms of the input tables
+and of other such files. They are written for clarity rather than scale and share no logic with the
+Spark code, so agreement between the two is evidence for both.
+
+In those files ``{{name: argument; argument}}`` stands for one of the snippets below.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from pathlib import Path
+
+_SNIPPETS = {
+    "date": """CASE WHEN regexp_matches({0}, '^0000-|^[0-9]+/[0-9]+/0000$|^[0-9]+-\\w+-0000$')
+            THEN NULL
+        WHEN regexp_matches({0}, '^\\d\\d\\d\\d-\\d\\d-\\d\\d')
+            THEN try_strptime(left({0}, 10), '%Y-%m-%d')
+        WHEN regexp_full_match({0}, '\\d\\d/\\d\\d/\\d\\d\\d\\d')
+            THEN try_strptime({0}, '%m/%d/%Y')
+        WHEN regexp_full_match({0}, '\\d\\d?-[A-Za-z]{{3}}-\\d\\d\\d\\d')
+            THEN try_strptime({0}, '%d-%b-%Y')
+        END::DATE""",
+    "whole": "if(regexp_full_match({0}, ' *[+-]?\\d+ *'), try_cast({0} AS {1}), NULL)",
+    "decimal": """if(regexp_full_match({0}, ' *[+-]?\\d+(\\.\\d+)? *'),
+        try_cast(try_cast({0} AS DECIMAL(38,2)) AS DECIMAL({1},2)), NULL)""",
+    "boolean": """CASE WHEN regexp_full_match({0}, ' *(true|t|yes|y|1) *', 'i') THEN true
+        WHEN regexp_full_match({0}, ' *(false|f|no|n|0) *', 'i') THEN false END""",
+    "code": "upper(trim(replace({0}, '.', ''), ' '))",
+    # DuckDB divides decimals as doubles, so exact rounding is done on integers.
+    "quotient": """(sign({0}) * sign({1})
+        * ((2 * abs(({0}) * 1000000)::HUGEINT * (10 ** {2})::HUGEINT
+            + abs(({1}) * 1000000)::HUGEINT) // nullif(2 * abs(({1}) * 1000000)::HUGEINT, 0))
+        )::DECIMAL(30,0) * (10 ** -{2})::DECIMAL(5,{2})""",
+    "ratio": "(({0})::DOUBLE / nullif({1}, 0)::DOUBLE)",
+}
+_SNIPPET_USE = re.compile(r"\{\{(\w+):(.*?)\}\}", re.DOTALL)
+_RELATION_USE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+
+
+def relations() -> list[str]:
+    """The names of all relations that are stated in SQL."""
+    return sorted(_definitions())
+
+
+def definition(name: str) -> str:
+    """The query for one relation, which expects the relations it ``reads`` to exist."""
+    return _definitions()[name]
+
+
+def reads(query: str) -> list[str]:
+    """The stated relations that a query needs, each after those that it needs in turn."""
+    needed: dict[str, None] = {}
+    for name in dict.fromkeys(_RELATION_USE.findall(query)):
+        if name in _definitions():
+            needed.update(dict.fromkeys([*reads(definition(name)), name]))
+    return list(needed)
+
+
+def standalone(query: str) -> str:
+    """A query over stated relations as one statement that needs only the input tables."""
+    steps = [f"{name} AS MATERIALIZED (\n{definition(name)}\n)" for name in reads(query)]
+    steps.append(f"answer AS (\n{query}\n)")
+    return "WITH " + ",\n".join(steps) + "\nSELECT * FROM answer"
+
+
+def load(file: Path) -> str:
+    """The query in a file, with its snippets written out."""
+
+    def expand(use: re.Match[str]) -> str:
+        arguments = (argument.strip() for argument in use[2].split(";"))
+        return f"({_SNIPPETS[use[1]].format(*arguments)})"
+
+    return _SNIPPET_USE.sub(expand, file.read_text(encoding="utf-8"))
+
+
+@cache
+def _definitions() -> dict[str, str]:
+    return {file.stem: load(file) for file in Path(__file__).parent.glob("*/sql/*.sql")}
