@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.dates import in_year
 from marginloom.functions.expressions import named
-from marginloom.functions.money import money, or_zero, quotient, ratio, total, total_or_zero, totals
-from marginloom.operators.joins import align
+from marginloom.functions.money import (
+    if_positive,
+    money,
+    or_zero,
+    quotient,
+    ratio,
+    total,
+    total_or_zero,
+    totals,
+)
+from marginloom.operators.joins import align, lookup
 from marginloom.operators.ranking import number_few
 
 
@@ -87,6 +96,36 @@ def channel_rank_inversion(fact: DataFrame, spend: DataFrame, channels: DataFram
     )
 
 
+def campaign_efficiency(spend: DataFrame) -> DataFrame:
+    """Each campaign's unit costs, and its claimed return relative to its own channel's.
+
+    Platforms flatter themselves by different amounts, so claims compare only within a channel.
+    """
+    # Wrapped in a struct, a missing channel is a key that joins like any other.
+    spend = spend.select("*", *named(peers="struct(channel_key)"))
+    claimed_roas = ratio("sum(platform_reported_revenue)", if_positive("sum(spend)"))
+    campaigns = spend.groupBy("peers", "campaign_id").agg(
+        *named(
+            first_day="min(spend_date)",
+            last_day="max(spend_date)",
+            ad_spend=total("spend"),
+            claimed_revenue=total("platform_reported_revenue"),
+            cpm=quotient("1000 * sum(spend)", if_positive("sum(impressions)"), 2),
+            cpc=quotient("sum(spend)", if_positive("sum(click_count)"), 2),
+            cost_per_conversion=quotient(
+                "sum(spend)", if_positive("sum(platform_reported_conversions)"), 2
+            ),
+            platform_roas=claimed_roas,
+        )
+    )
+    channels = spend.groupBy("peers").agg(*named(channel_roas=claimed_roas))
+    return lookup(campaigns, channels, "peers").selectExpr(
+        "peers.channel_key AS channel",
+        "* EXCEPT (peers, channel_roas)",
+        "try_divide(platform_roas, channel_roas) AS roas_vs_channel",
+    )
+
+
 def _mean_rank(value: str) -> str:
     """The place from the top; tied rows share the mean of their places, and null has none."""
     best_first = f"OVER (ORDER BY {value} DESC NULLS LAST)"

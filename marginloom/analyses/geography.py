@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from marginloom.functions.dates import in_year
 from marginloom.functions.expressions import named
-from marginloom.functions.money import quotient, ratio, totals
+from marginloom.functions.money import money, quotient, ratio, totals
 
 
 def zone_gradient(fact: DataFrame, geography: DataFrame, year: int) -> DataFrame:
@@ -53,3 +53,33 @@ def state_contribution(fact: DataFrame, geography: DataFrame) -> DataFrame:
             *named(over_threshold=over_threshold),
         )
     )
+
+
+def nexus_crossings(fact: DataFrame, geography: DataFrame) -> DataFrame:
+    """The day on which each year's sales first passed a taxing state's threshold.
+
+    ``revenue_after_crossing`` is what was sold there in the rest of that year, on which tax is
+    likely to have been due.
+    """
+    state_year = "PARTITION BY geography_key, year(order_date)"
+    return (
+        fact.groupBy("geography_key", "order_date")
+        .agg(*totals("discounted_revenue"))
+        .selectExpr(
+            "*",
+            f"sum(discounted_revenue) OVER ({state_year} ORDER BY order_date) AS so_far",
+            f"sum(discounted_revenue) OVER ({state_year}) AS whole_year",
+        )
+        .join(geography, "geography_key")
+        .where("has_state_sales_tax AND so_far > nexus_threshold_usd")
+        .groupBy(
+            *named(order_year="year(order_date)"), "state_code", "state_name", "nexus_threshold_usd"
+        )
+        .agg(
+            *named(
+                crossed_on="min(order_date)",
+                discounted_revenue=money("max(whole_year)"),
+                revenue_after_crossing=money("min_by(whole_year - so_far, order_date)"),
+            )
+        )
+    )

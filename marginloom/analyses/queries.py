@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginloom.analyses import customers, geography, orders, overview, products
+from marginloom.analyses import channels, customers, geography, orders, overview, products
 from marginloom.plans.report import Report
 from marginloom.plans.warehouse import CHANNEL_COLUMNS, Warehouse
 from marginloom.warehouse.returns import LINE_DIMENSIONS, RETURN_AMOUNTS
@@ -80,6 +80,12 @@ def state_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.state_contribution(marts.fct_order_lines, marts.dim_geography)
 
 
+def nexus_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each year's sales passed each state's tax threshold, and what was sold after that."""
+    marts = Warehouse.from_folder(spark, data_dir)
+    return geography.nexus_crossings(marts.fct_order_lines, marts.dim_geography)
+
+
 def order_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's revenue, contribution and discount depth."""
     marts = Warehouse.from_folder(spark, data_dir).with_cleaned_inputs()
@@ -112,6 +118,11 @@ def channel_rank_inversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return Report(Warehouse.from_folder(spark, data_dir)).channel_rank_inversion
 
 
+def campaign_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's unit costs and claimed return, against its own channel."""
+    return channels.campaign_efficiency(Warehouse.from_folder(spark, data_dir).fct_ad_spend)
+
+
 def ltv_cac(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve calendar months of cm2 per customer against acquisition cost, by channel."""
     marts = Warehouse.from_folder(spark, data_dir).with_line_fact(*CHANNEL_COLUMNS)

@@ -44,6 +44,11 @@ def is_in(value: str, allowed: Iterable[object]) -> str:
     return f"({value} IN ({members}))" if members else "FALSE"
 
 
+def partition_by(*columns: str) -> str:
+    """The partition clause of a window, which is empty without columns."""
+    return f"PARTITION BY {', '.join(columns)}" if columns else ""
+
+
 def value_where(value: str, **row: object) -> str:
     """An aggregate that picks ``value`` from the one row with the given values; null without it."""
     matches = " AND ".join(f"{column} = {literal(wanted)}" for column, wanted in row.items())

@@ -1,4 +1,4 @@
-"""Folding late returns into the stored line fact without rebuilding it."""
+"""Folding late returns into the stored marts without rebuilding the line fact."""
 
 from __future__ import annotations
 
@@ -9,46 +9,40 @@ from marginloom.functions.expressions import named
 from marginloom.functions.money import total
 from marginloom.operators.joins import align, lookup
 from marginloom.plans.store import MartStore
-from marginloom.plans.warehouse import Warehouse
+from marginloom.policy import Policy
 from marginloom.sources.scratch import materialize
 from marginloom.warehouse import returns
 from marginloom.warehouse.lines import apply_returns
 
+MERGED_TABLES = ("fct_order_lines", "fct_returns", "quarantine_returns")
+_ROLLUPS = ("fct_contribution_daily", "fct_channel_economics_monthly", "fct_customer_cohorts")
 
-class ReturnLedger:
-    """The stored line fact and quarantine, with a ledger of the returns that they account for."""
 
-    def __init__(self, store: MartStore):
-        self.store = store
-        self.fact = store.table("fct_order_lines")
-        self.quarantine = store.table("quarantine_returns")
-        self.ledger = store.table("merged_returns")
+def merge_late_returns(store: MartStore, late: DataFrame) -> DataFrame:
+    """Merge staged return records, and report how they restate the months of sale.
 
-    def start(self, warehouse: Warehouse) -> None:
-        """Store the warehouse's line fact and quarantine, and enter its returns in the ledger."""
-        entered = warehouse.using(stage_returns=self.ledger.replace(warehouse.stage_returns))
-        self.store.publish(entered, ("fct_order_lines", "quarantine_returns"))
+    A touched line is revalued from all of its records rather than adjusted by the new ones, and
+    ``fct_returns``, which tells what has been merged, is written last. So a merge can be stopped or
+    repeated at any point without counting a return twice.
+    """
+    fact, matched, quarantine = map(store.table, MERGED_TABLES)
+    before, merged = fact.read(), matched.read().select(*late.columns)
+    fresh = materialize(late.join(merged, "return_id", "left_anti"))
+    keys = fresh.select("order_line_key").distinct()
+    records = lookup(merged, keys, "order_line_key", "left_semi").unionByName(fresh)
+    touched = before.join(keys, "order_line_key", "left_semi")
+    restated = fact.upsert(apply_returns(touched, returns.returns_per_line(records)))
+    quarantine.upsert(returns.quarantine_returns(returns.orphaned_returns(fresh, restated)))
+    matched.upsert(returns.fct_returns(fresh, restated))
+    return restatement(before, fact.read(), restated)
 
-    def merge(self, late: DataFrame) -> DataFrame:
-        """Merge staged return records, and report how they restate the months of sale.
 
-        A touched line is revalued from all of its records rather than adjusted by the new ones, and
-        the ledger is written last. So a merge can be stopped or repeated at any point without
-        counting a return twice.
-        """
-        before, entered = self.fact.read(), self.ledger.read()
-        fresh = materialize(late.join(entered, "return_id", "left_anti").select(*entered.columns))
-        keys = fresh.select("order_line_key").distinct()
-        records = lookup(entered, keys, "order_line_key", "left_semi").unionByName(fresh)
-        restated = self.fact.upsert(
-            apply_returns(
-                before.join(keys, "order_line_key", "left_semi"), returns.returns_per_line(records)
-            )
-        )
-        orphans = returns.orphaned_returns(fresh, restated)
-        self.quarantine.upsert(returns.quarantine_returns(orphans))
-        self.ledger.upsert(fresh)
-        return restatement(before, self.fact.read(), restated)
+def refresh_rollups(store: MartStore, policy: Policy | None = None) -> None:
+    """Sum the merged line fact into the daily, monthly and cohort facts again.
+
+    ``cleaning_summary`` needs the raw layer, so it stays as of the last build.
+    """
+    store.publish(store.open(policy).recomputing(*_ROLLUPS), _ROLLUPS)
 
 
 def restatement(before: DataFrame, after: DataFrame, restated: DataFrame) -> DataFrame:

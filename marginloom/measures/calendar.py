@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from marginloom.functions.dates import month_start
-from marginloom.functions.expressions import literal, named
+from marginloom.functions.expressions import literal, named, partition_by
 from marginloom.functions.money import money, or_zero, ratio, total, totals
 from marginloom.operators.joins import align
 from marginloom.policy import Periods
 
 
-def year_over_year(monthly: DataFrame) -> DataFrame:
-    """Each channel's month beside the same month a year before; null if that one is missing."""
-    # A range frame finds the month by its number, where lag(12) would slip across any gap.
-    year_before = """OVER (PARTITION BY acquisition_channel_key
-                           ORDER BY year(month_start) * 12 + month(month_start)
-                           RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING)"""
+def year_over_year(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each month beside the same month a year before, which is null if that one is missing.
+
+    ``monthly`` has ``net_revenue`` and ``cm3`` in one row per ``month_start`` and ``by``.
+    """
+    # A range frame finds last year by its number, where a lag would slip across any gap.
+    year_before = f"""OVER ({partition_by(*by, "month(month_start)")}
+        ORDER BY year(month_start) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
     return (
         monthly.where("month_start IS NOT NULL")
         .selectExpr(
             "month_start",
-            "acquisition_channel_key AS channel",
+            *by,
             "net_revenue",
             "cm3",
             f"max(net_revenue) {year_before} AS net_revenue_ly",
@@ -39,24 +43,24 @@ def year_over_year(monthly: DataFrame) -> DataFrame:
     )
 
 
-def year_to_date(fact: DataFrame, periods: Periods) -> DataFrame:
-    """Daily and running net revenue and cm2 per channel, with a row for every calendar day."""
+def year_to_date(fact: DataFrame, periods: Periods, by: Sequence[str] = ()) -> DataFrame:
+    """Daily and running net revenue and cm2, with a row for every calendar day in each group."""
     first_day, last_day = literal(periods.first_day), literal(periods.as_of)
-    by_day = "OVER (PARTITION BY channel ORDER BY order_date)"
-    this_year = "OVER (PARTITION BY channel, year(date_day) ORDER BY date_day)"
+    by_day = f"OVER ({partition_by(*by)} ORDER BY order_date)"
+    this_year = f"OVER ({partition_by(*by, 'year(date_day)')} ORDER BY date_day)"
     # Each trading day also fills the idle days after it, and the first fills those before it too.
     fill_from = f"greatest(IF(lag(order_date) {by_day} IS NULL, NULL, order_date), {first_day})"
     fill_to = f"least(date_sub(lead(order_date) {by_day}, 1), {last_day})"
     amounts = ("net_revenue", "cm2")
     return (
-        fact.groupBy(*named(channel="acquisition_channel_key"), "order_date")
+        fact.groupBy(*by, "order_date")
         .agg(*totals(*amounts))
         .select("*", *named(fill_from=fill_from, fill_to=fill_to))
         .where("fill_from <= fill_to")
         .selectExpr("*", "explode(sequence(fill_from, fill_to)) AS date_day")
         .selectExpr(
             "date_day",
-            "channel",
+            *by,
             *(f"{or_zero(f'IF(date_day = order_date, {name}, 0)')} AS {name}" for name in amounts),
         )
         .selectExpr("*", *(f"{money(f'sum({a}) {this_year}')} AS {a}_ytd" for a in amounts))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from marginloom.functions.expressions import named
+from marginloom.functions.expressions import named, partition_by
 from marginloom.functions.money import money, or_zero, ratio, total, totals
 
 # What cohorts can be pooled by.
@@ -24,7 +24,7 @@ def pool_cohorts(cohorts: DataFrame, by: Sequence[str]) -> DataFrame:
     cohorts once whether or not it was active at that age. Dividing by the active cohorts only would
     flatter the later ages.
     """
-    pool = f"PARTITION BY {', '.join(by)}" if by else ""
+    pool = partition_by(*by)
     is_youngest_row = """months_since_first
         = min(months_since_first) OVER (PARTITION BY cohort_month, acquisition_channel_key)"""
     return (

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.measures import calendar, cohorts, margins, marketing
-from marginloom.operators.grains import cube_of
+from marginloom.operators.grains import cube_of, grains_of
 from marginloom.plans.warehouse import CHANNEL_COLUMNS, Warehouse
 from marginloom.warehouse.rollups import LINE_AMOUNTS
 
 _SLICERS = ("order_date", "acquisition_channel_key", "geography_key", "category")
+_COUNTED = ("order_id", "customer_key", "quantity", "units_returned")
+_FOR_MARGINS = (*_SLICERS, "sales_channel", *_COUNTED, *LINE_AMOUNTS.values())
+_FOR_MARKETING = (*_SLICERS, "customer_key", "is_first_order", "net_revenue", "cm2")
 
 _MARKETING_GRAINS = {
     "total": (),
@@ -23,10 +26,7 @@ _MARKETING_GRAINS = {
 
 def margin_measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line measures at every combination of year, channel, category and region."""
-    counted = ("order_id", "customer_key", "quantity", "units_returned")
-    marts = Warehouse.from_folder(spark, data_dir).materialized(
-        fct_order_lines=(*_SLICERS, *counted, *LINE_AMOUNTS.values())
-    )
+    marts = Warehouse.from_folder(spark, data_dir).materialized(fct_order_lines=_FOR_MARGINS)
     cube = cube_of("cal_year", "channel", "category", "census_region")
     grains = {label.replace("cal_year", "order_year"): by for label, by in cube.items()}
     return margins.margin_measures(marts, grains).withColumnRenamed("cal_year", "order_year")
@@ -34,12 +34,28 @@ def margin_measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guarded_marketing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """cm3 and marketing ratios at six grains, withheld at those for which no spend is reported."""
-    marts = Warehouse.from_folder(spark, data_dir).materialized(
-        fct_order_lines=(*_SLICERS, "customer_key", "is_first_order", "net_revenue", "cm2")
-    )
+    marts = Warehouse.from_folder(spark, data_dir).materialized(fct_order_lines=_FOR_MARKETING)
     return marketing.marketing_measures(marts, _MARKETING_GRAINS)
 
 
+def storefront_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each storefront's year, so that trade orders can be read apart from retail ones."""
+    marts = Warehouse.from_folder(spark, data_dir).materialized(fct_order_lines=_FOR_MARGINS)
+    by = ("cal_year", "sales_channel")
+    return margins.margin_measures(marts, grains_of(by)).select(
+        *by, "orders", "customers", "net_revenue", "cm2", "cm2_margin", "aov", "unit_return_rate"
+    )
+
+
+def retail_calendar_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """cm3 of the Black Friday weekend, the rest of the holiday season and the rest of each year."""
+    marts = Warehouse.from_folder(spark, data_dir).materialized(fct_order_lines=_FOR_MARKETING)
+    by = ("cal_year", "is_holiday_season", "is_bfcm")
+    return marketing.marketing_measures(marts, grains_of(by)).select(
+        *by, "net_revenue", "cm2", "ad_spend", "cm3", "cm3_margin", "mer"
+    )
+
+
 def return_reason_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share and cost of size-driven returns by year of sale, channel and category."""
     marts = Warehouse.from_folder(spark, data_dir).materialized(
@@ -61,14 +77,16 @@ def cohort_ltv_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's monthly revenue and cm3 against the same month a year before."""
-    marts = Warehouse.from_folder(spark, data_dir)
-    return calendar.year_over_year(marts.fct_channel_economics_monthly)
+    monthly = Warehouse.from_folder(spark, data_dir).fct_channel_economics_monthly
+    return calendar.year_over_year(_with_channel(monthly), by=["channel"])
 
 
 def year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running net revenue and cm2 through each year, per channel and calendar day."""
     marts = Warehouse.from_folder(spark, data_dir)
-    return calendar.year_to_date(marts.fct_order_lines, marts.policy.periods)
+    return calendar.year_to_date(
+        _with_channel(marts.fct_order_lines), marts.policy.periods, by=["channel"]
+    )
 
 
 def cash_basis_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +95,7 @@ def cash_basis_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
         fct_order_lines=(*_SLICERS, "order_line_key", "product_key", "refund_amount")
     )
     return calendar.cash_basis_refunds(marts.fct_order_lines, marts.fct_returns)
+
+
+def _with_channel(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("acquisition_channel_key", "channel")

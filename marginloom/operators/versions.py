@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginloom.functions.expressions import named
 from marginloom.operators.dedupe import keep_highest
 
 
@@ -50,8 +51,10 @@ class VersionIndex:
 
     def attach(self, rows: DataFrame, day: str, how: str = "inner") -> DataFrame:
         """Add to each row the columns of its key's version in force on ``day``."""
+        # The hash gives this join its own shuffles, so that Spark can split a hot key.
         in_force = F.expr(
-            f"""{self.key} = span_key AND {_filed_under(day, self.years)} = span_year
+            f"""xxhash64({self.key}) = xxhash64(span_key) AND {self.key} = span_key
+                AND {_filed_under(day, self.years)} = span_year
                 AND {day} >= span_start AND {day} < span_stop"""
         )
         joined = rows.join(self.spans, in_force, how)
@@ -124,3 +127,16 @@ def overlapping_pairs(versions: DataFrame, key: str, version: str) -> DataFrame:
         .where("earlier.valid_from <= later.valid_to")
         .selectExpr(key, "least(earlier, later) AS a", "greatest(earlier, later) AS b")
     )
+
+
+def uncovered_stretches(versions: DataFrame, key: str) -> DataFrame:
+    """The days from ``gap_from`` through ``gap_to`` that lie between a key's versions."""
+    covered_until = f"""max(valid_to) OVER (PARTITION BY {key} ORDER BY valid_from
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    return (
+        versions.where("valid_from <= valid_to")
+        .groupBy(key, "valid_from")
+        .agg(*named(valid_to="max(valid_to)"))
+        .select(key, *named(gap_from=f"{covered_until} + 1", gap_to="valid_from - 1"))
+        .where("gap_from <= gap_to")
+    )

@@ -12,6 +12,10 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 
+class PolicyError(ValueError):
+    """A policy names something that does not exist, or is not TOML."""
+
+
 @dataclass(frozen=True)
 class Periods:
     """The trading calendar and the windows over which customers and returns are observed."""
@@ -146,13 +150,17 @@ class Policy:
     @classmethod
     def from_toml(cls, text: str) -> Policy:
         """Override the defaults with one TOML table per section. Unknown names are errors."""
+        try:
+            overrides = tomllib.loads(text, parse_float=Decimal)
+        except tomllib.TOMLDecodeError as error:
+            raise PolicyError(f"the policy is not valid TOML: {error}") from error
         policy = cls()
-        for name, settings in tomllib.loads(text, parse_float=Decimal).items():
+        for name, settings in overrides.items():
             if name not in _field_names(policy):
-                raise ValueError(f"unknown policy section [{name}]")
+                raise PolicyError(f"unknown policy section [{name}]")
             section = getattr(policy, name)
             if unknown := sorted(set(settings) - _field_names(section)):
-                raise ValueError(f"unknown settings in [{name}]: {', '.join(unknown)}")
+                raise PolicyError(f"unknown settings in [{name}]: {', '.join(unknown)}")
             frozen = {k: tuple(v) if isinstance(v, list) else v for k, v in settings.items()}
             policy = replace(policy, **{name: replace(section, **frozen)})
         return policy

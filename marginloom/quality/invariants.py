@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from marginloom.functions.expressions import named
 from marginloom.functions.money import money, ratio, total, total_or_zero
 from marginloom.operators.joins import align, stack
-from marginloom.operators.versions import overlapping_pairs
+from marginloom.operators.versions import overlapping_pairs, uncovered_stretches
+from marginloom.warehouse.lines import ALLOCATED_CHARGES
 
 
 def header_total_gaps(fact: DataFrame, orders: DataFrame, per_line: Decimal) -> DataFrame:
@@ -35,6 +36,25 @@ def header_total_gaps(fact: DataFrame, orders: DataFrame, per_line: Decimal) ->
     )
 
 
+def allocation_gaps(fact: DataFrame, orders: DataFrame, per_line: Decimal) -> DataFrame:
+    """Each order charge that its lines' shares miss by more than rounding can explain."""
+    charges = ALLOCATED_CHARGES.values()
+    spread = fact.groupBy("order_id").agg(
+        *named(line_count="count(*)", **{f"spread_{name}": total_or_zero(name) for name in charges})
+    )
+    pairs = ", ".join(f"'{name}', {money(name)}, spread_{name}" for name in charges)
+    return (
+        orders.join(spread, "order_id")
+        .selectExpr(
+            "order_id",
+            "line_count",
+            f"stack({len(charges)}, {pairs}) AS (charge, charged, allocated)",
+        )
+        .select("*", *named(unallocated=money("charged - allocated")))
+        .where(f"abs(unallocated) > {per_line} * line_count")
+    )
+
+
 def implausible_returns(fact: DataFrame, returns: DataFrame, window_days: int) -> DataFrame:
     """Lines with more units back than sold, and returns before the sale or after its window."""
     mistimed = returns.where(f"days_to_return NOT BETWEEN 0 AND {window_days}").selectExpr(
@@ -64,6 +84,11 @@ def version_overlaps(products: DataFrame) -> DataFrame:
     )
 
 
+def version_gaps(products: DataFrame) -> DataFrame:
+    """Stretches between a SKU's first and last cost version that no version covers."""
+    return uncovered_stretches(products, "sku")
+
+
 def waterfall_breaks(fact: DataFrame, tolerance: Decimal) -> DataFrame:
     """Each step from gross to net revenue that does not add up, with its line and its ``gap``."""
     return fact.selectExpr(

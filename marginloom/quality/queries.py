@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginloom.operators.joins import align
 from marginloom.plans.report import Report
 from marginloom.plans.store import MartStore
-from marginloom.plans.warehouse import Warehouse
+from marginloom.plans.warehouse import ALL_COLUMNS, Warehouse
 from marginloom.quality import audits, controls, findings, invariants, reconcile, suites
 from marginloom.sources.inputs import InputFolder
 from marginloom.warehouse.returns import LINE_DIMENSIONS
@@ -24,19 +24,19 @@ def staging_test_results(
 ) -> DataFrame:
     """The key, null and domain tests of the typed sources."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return suites.run_suite(warehouse, "staging", MartStore.at(spark, target)).report.drop("suite")
+    return _run_suite(warehouse, "staging", target)
 
 
 def mart_test_results(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The key, null, domain and foreign-key tests of the star schema."""
     warehouse = Warehouse.from_folder(spark, data_dir).with_line_fact()
-    return suites.run_suite(warehouse, "marts", MartStore.at(spark, target)).report.drop("suite")
+    return _run_suite(warehouse, "marts", target)
 
 
 def invariant_results(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The six business invariants, with the observed share of quarantined refunds."""
     warehouse = Warehouse.from_folder(spark, data_dir).with_line_fact()
-    results = suites.run_suite(warehouse, "invariants", MartStore.at(spark, target)).report
+    results = _run_suite(warehouse, "invariants", target)
     share = invariants.orphan_share(warehouse.quarantine_returns, warehouse.fct_order_lines)
     observed = share.selectExpr("'orphan_share' AS test_name", "observed_share")
     return align(results, observed, on=["test_name"]).select(
@@ -66,6 +66,19 @@ def check_version_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return invariants.version_overlaps(Warehouse.from_folder(spark, data_dir).dim_product)
 
 
+def check_version_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches between a SKU's cost versions in which its sales would be dropped."""
+    return invariants.version_gaps(Warehouse.from_folder(spark, data_dir).dim_product)
+
+
+def check_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order charges that the shares on the order's lines do not add up to."""
+    warehouse = Warehouse.from_folder(spark, data_dir).materialized(conform_orders=ALL_COLUMNS)
+    return invariants.allocation_gaps(
+        warehouse.fct_order_lines, warehouse.conform_orders, warehouse.policy.tolerances.per_line
+    )
+
+
 def audit_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order line that does not reach the fact, and why."""
     warehouse = Warehouse.from_folder(spark, data_dir)
@@ -117,6 +130,17 @@ def control_order_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By year of sale, the cm2 that the books lose to returns which the warehouse quarantines."""
+    books = Warehouse.from_folder(spark, data_dir)
+    return controls.quarantine_impact(
+        controls.booked(books.stage_orders),
+        books.stage_order_lines,
+        books.stage_returns,
+        books.quarantine_returns,
+    )
+
+
 def reconcile_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fifteen warehouse figures against their controls."""
     warehouse = Warehouse.from_folder(spark, data_dir).with_line_fact()
@@ -127,3 +151,8 @@ def validate_findings(spark: SparkSession, data_dir: str, target: str | None = N
     """Twenty business figures against the bounds that the published findings rest on."""
     report = Report(Warehouse.from_folder(spark, data_dir).with_line_fact())
     return findings.validate_findings(report, MartStore.at(spark, target)).report.drop("rule")
+
+
+def _run_suite(warehouse: Warehouse, suite: str, target: str | None) -> DataFrame:
+    store = MartStore.at(warehouse.spark, target)
+    return suites.run_checks(warehouse, suites.SUITES[suite], store).report.drop("suite")

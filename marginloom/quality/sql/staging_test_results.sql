@@ -1,40 +1,39 @@
-WITH tested(model, cells) AS (
-    SELECT 'stage_orders', MAP {'order_id': order_id, 'order_date': order_date::TEXT,
-        'customer_key': customer_key, 'order_net_revenue': order_net_revenue::TEXT,
-        'shipping_zone': shipping_zone::TEXT} FROM stage_orders
-    UNION ALL SELECT 'stage_order_lines', MAP {'order_line_key': order_line_key,
-        'order_id': order_id, 'order_date': order_date::TEXT, 'quantity': quantity::TEXT}
-        FROM stage_order_lines
-    UNION ALL SELECT 'dim_product', MAP {'product_key': product_key, 'sku': sku,
-        'valid_from': valid_from::TEXT, 'valid_to': valid_to::TEXT, 'list_price': list_price::TEXT}
-        FROM dim_product
-    UNION ALL SELECT 'stage_returns', MAP {'return_id': return_id, 'return_date': return_date::TEXT,
-        'quantity_returned': quantity_returned::TEXT, 'return_reason': return_reason}
-        FROM stage_returns
-    UNION ALL SELECT 'stage_customers', MAP {'customer_key': customer_key, 'email': email}
-        FROM stage_customers
-    UNION ALL SELECT 'dim_geography', MAP {'state_code': state_code, 'census_region': census_region}
-        FROM dim_geography
-    UNION ALL SELECT 'fct_ad_spend', MAP {'spend_date': spend_date::TEXT, 'spend': spend::TEXT}
-        FROM fct_ad_spend
-), tallies AS (
-    SELECT model, is_key, key AS column_name, value, count(*) AS n
-    FROM (SELECT model, unnest(map_entries(cells), recursive := true),
-                 generate_subscripts(map_keys(cells), 1) = 1 AS is_key FROM tested)
-    GROUP BY ALL
+WITH listed(model, columns) AS (
+    SELECT 'stage_orders', to_json(t) FROM (
+        SELECT list(COLUMNS('^(order_(id|date|net_revenue)|customer_key|shipping_zone)$'))
+        FROM stage_orders) t
+    UNION ALL SELECT 'stage_order_lines', to_json(t) FROM (
+        SELECT list(COLUMNS('^(order_(line_key|id|date)|quantity)$')) FROM stage_order_lines) t
+    UNION ALL SELECT 'dim_product', to_json(t) FROM (
+        SELECT list(COLUMNS('^(product_key|sku|valid_(from|to)|list_price)$')) FROM dim_product) t
+    UNION ALL SELECT 'stage_returns', to_json(t) FROM (
+        SELECT list(COLUMNS('^(return_(id|date|reason)|quantity_returned)$')) FROM stage_returns) t
+    UNION ALL SELECT 'stage_customers', to_json(t) FROM (
+        SELECT list(COLUMNS('^(customer_key|email)$')) FROM stage_customers) t
+    UNION ALL SELECT 'dim_geography', to_json(t) FROM (
+        SELECT list(COLUMNS('^(state_code|census_region)$')) FROM dim_geography) t
+    UNION ALL SELECT 'fct_ad_spend', to_json(t) FROM (
+        SELECT list(COLUMNS('^(spend_date|spend)$')) FROM fct_ad_spend) t
+), tested AS (
+    SELECT model, unnest(json_keys(columns)) AS column_name,
+           unnest(columns -> '$.*')::TEXT[] AS cells, json_keys(columns)[1] AS first_column
+    FROM listed
 ), domains(column_name, accepted) AS (
     VALUES ('shipping_zone', ['2', '3', '4', '5', '6', '7', '8']),
            ('return_reason', ['size_too_small', 'size_too_large', 'quality', 'not_as_described',
                               'changed_mind', 'damaged_in_transit']),
            ('census_region', ['Northeast', 'Midwest', 'South', 'West'])
-), counts(model, column_name, test_name, failures) AS (
-    SELECT model, column_name, 'not_null', sum(if(value IS NULL, n, 0))::BIGINT
-    FROM tallies ANTI JOIN domains USING (column_name) GROUP BY ALL
+), counts(model, column_name, test_name, found) AS (
+    SELECT model, column_name, 'not_null', len(cells) - list_count(cells)
+    FROM tested ANTI JOIN domains USING (column_name)
     UNION ALL
-    SELECT model, column_name, 'unique', count(value) FILTER (n > 1)
-    FROM tallies WHERE is_key AND model NOT IN ('stage_orders', 'fct_ad_spend') GROUP BY ALL
+    SELECT model, column_name, 'unique',
+           len([n FOR n IN map_values(list_histogram(cells)) IF n > 1])
+    FROM tested WHERE column_name = first_column AND model NOT IN ('stage_orders', 'fct_ad_spend')
     UNION ALL
-    SELECT model, column_name, 'accepted_values', count(value) FILTER (value NOT IN accepted)
-    FROM tallies JOIN domains USING (column_name) GROUP BY ALL
+    SELECT model, column_name, 'accepted_values',
+           len([cell FOR cell IN list_distinct(cells) IF cell NOT IN accepted])
+    FROM tested JOIN domains USING (column_name)
 )
-SELECT *, if(failures = 0, 'pass', 'fail') AS status FROM counts
+SELECT * EXCLUDE (found), ifnull(found, 0) AS failures, if(found > 0, 'fail', 'pass') AS status
+FROM counts

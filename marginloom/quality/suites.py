@@ -246,9 +246,8 @@ def tally(
     )
 
 
-def run_suite(warehouse: Warehouse, suite: str, store: MartStore) -> Outcome:
-    """Run all tests of one suite, and store ``test_failures`` and ``test_results``."""
-    checks = SUITES[suite]
+def run_checks(warehouse: Warehouse, checks: Sequence[Check], store: MartStore) -> Outcome:
+    """Run all the checks, whichever fail, and store ``test_failures`` and ``test_results``."""
     return record(store, checks, offending_rows(warehouse, checks))
 
 

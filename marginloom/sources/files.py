@@ -34,6 +34,8 @@ class Files:
     def open(self, path: str) -> io.BufferedReader:
         """Open a file for reading bytes."""
         system, location = self._locate(path)
+        if not system.exists(location):
+            raise FileNotFoundError(f"no file at {path}")
         return io.BufferedReader(_JavaInput(system.open(location)))
 
     def read_text(self, path: str) -> str:
@@ -60,6 +62,11 @@ class Files:
         if system.exists(location) or not system.rename(self._path(source), location):
             raise OSError(f"could not rename {source} to {path}")
 
+    def remove(self, path: str) -> None:
+        """Delete a scratch folder that this process made."""
+        system, location = self._locate(path)
+        system.delete(location, True)
+
     def _locate(self, path: str):
         location = self._path(path)
         return location.getFileSystem(self._conf), location

@@ -7,6 +7,12 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from marginloom.sources.tables import editions
+
+
+class SchemaError(ValueError):
+    """The input lacks tables or columns that a job reads."""
+
 
 def _all_text(columns: str) -> dict[str, str]:
     return dict.fromkeys(columns.split(), "string")
@@ -104,6 +110,11 @@ class InputFolder:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> InputFolder:
+        """The last finished load if ``path`` is a raw layer, or else the folder itself."""
+        return cls(spark, next((edition.path for edition in editions(spark, path)), path))
+
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(schema_of(table)).parquet(self._location(table))
 

@@ -7,24 +7,48 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginloom.sources.files import Files
+from marginloom.sources.tables import write_parquet
+
+# The folders that ``materialize`` has made in this process.
+_materialized: list[str] = []
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's part of the shared checkpoint folder."""
     return f"{_checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute a large relation once, as Parquet, and read it back in its session or ``reader``.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute a large relation once, as Parquet.
 
-    Later steps then prune columns, push filters down, and are planned with its true size.
+    Its readers then prune columns, push filters down, and are planned with its true size.
     """
-    spark = reader or rows.sparkSession
+    path = scratch_path(rows.sparkSession, "rows")
+    _materialized.append(path)
+    return write_parquet(rows, path)
+
+
+def release_materialized(spark: SparkSession) -> None:
+    """Remove what ``materialize`` has written so far. Call it once none of that is in use."""
+    while _materialized:
+        Files(spark).remove(_materialized.pop())
+
+
+@contextmanager
+def materialized_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but read back in ``spark`` and removed when the block ends."""
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        Files(spark).remove(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

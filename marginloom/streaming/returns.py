@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from marginloom.functions.expressions import named
 from marginloom.operators.joins import lookup, stack
-from marginloom.sources.scratch import materialize
+from marginloom.sources.scratch import materialized_briefly
 from marginloom.sources.tables import Table
 from marginloom.streaming.live import LiveTable
 from marginloom.warehouse.returns import ORPHAN_REASON
@@ -36,30 +36,36 @@ class LiveReturnMatches(LiveTable):
         self.quarantine = Table(lines.sparkSession, f"{path}/quarantine")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Read back in the caller's session, since a stateful stream's has no adaptive execution.
-        touched = materialize(batch, self.table.spark)
-        waiting = touched.where("record IS NOT NULL").select("order_line_key", "record.*")
-        if self.quarantine.exists():
-            waiting = waiting.unionByName(self.quarantine.read().drop("match_status")).distinct()
-        lines = touched.where("line IS NOT NULL").select("order_line_key", "line")
-        tried = materialize(lookup(waiting, lines, "order_line_key"))
-        # Matches are stored first, so a stop in between releases nothing that is not yet matched.
-        self.table.upsert(
-            tried.where("line IS NOT NULL").selectExpr(
-                "return_id",
-                "order_line_key",
-                "'matched' AS match_status",
-                "line.*",
-                "datediff(return_date, line.order_date) AS days_to_return",
-                "refund_amount",
+        # Work in the caller's session, since a stateful stream's has no adaptive execution.
+        spark = self.table.spark
+        with (
+            materialized_briefly(spark, batch) as touched,
+            materialized_briefly(spark, self._try_matching(touched)) as tried,
+        ):
+            # Matches go first, so a stop in between releases nothing that is not yet stored.
+            self.table.upsert(
+                tried.where("line IS NOT NULL").selectExpr(
+                    "return_id",
+                    "order_line_key",
+                    "'matched' AS match_status",
+                    "line.*",
+                    "datediff(return_date, line.order_date) AS days_to_return",
+                    "refund_amount",
+                )
             )
-        )
-        self.quarantine.replace(
-            tried.where("line IS NULL").select(*waiting.columns, *named(match_status=ORPHAN_REASON))
-        )
+            unmatched = tried.where("line IS NULL").drop("line")
+            self.quarantine.replace(unmatched.select("*", *named(match_status=ORPHAN_REASON)))
 
     def read(self) -> DataFrame:
         """Every return so far, with its ``match_status``."""
         waiting = self.quarantine.read().drop("return_date")
         matched = self.table.read()
         return stack([matched, waiting.join(matched, "return_id", "left_anti")])
+
+    def _try_matching(self, touched: DataFrame) -> DataFrame:
+        """The batch's returns and the quarantined ones, each with its ``line`` if now known."""
+        waiting = touched.where("record IS NOT NULL").select("order_line_key", "record.*")
+        if self.quarantine.exists():
+            waiting = waiting.unionByName(self.quarantine.read().drop("match_status")).distinct()
+        lines = touched.where("line IS NOT NULL").select("order_line_key", "line")
+        return lookup(waiting, lines, "order_line_key")

@@ -20,7 +20,7 @@ from marginloom.policy import PriceRepair
 from marginloom.warehouse.returns import RETURN_AMOUNTS
 
 # The line's shares of its order's charges, with the names that they have in the fact.
-_ALLOCATED_CHARGES = {
+ALLOCATED_CHARGES = {
     "shipping_revenue_alloc": "shipping_revenue",
     "shipping_cost_alloc": "shipping_cost",
     "payment_fee_alloc": "payment_fee",
@@ -34,7 +34,7 @@ _FACT_NAMES = {
     "line_discount": "discount",
     "line_net_revenue": "discounted_revenue",
     "line_cogs": "cogs",
-    **_ALLOCATED_CHARGES,
+    **ALLOCATED_CHARGES,
 }
 
 # What lies between cm1 and cm2. It applies to one line as well as to totals under these names.
@@ -107,7 +107,7 @@ def enrich_order_lines(
         "discount_code",
         f"IF(line_gross_revenue > 0, {discount_rate}, 0) AS discount_rate",
         "billable_weight_lbs",
-        *(f"{money(charge)} AS {charge}" for charge in _ALLOCATED_CHARGES),
+        *(f"{money(charge)} AS {charge}" for charge in ALLOCATED_CHARGES),
         "price_was_corrected",
         "(customer_key = acquired_customer) IS TRUE AS is_first_order",
     )
@@ -158,7 +158,7 @@ def apply_returns(sold: DataFrame, returned: DataFrame) -> DataFrame:
         "cogs",
         "cogs_recovered",
         f"{money(net_cogs)} AS cogs_net_of_recovery",
-        *_ALLOCATED_CHARGES.values(),
+        *ALLOCATED_CHARGES.values(),
         "return_shipping_cost",
         "restock_labor_cost",
         f"{money(f'{net_revenue} - {net_cogs}')} AS cm1",

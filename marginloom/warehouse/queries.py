@@ -34,6 +34,16 @@ def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.from_folder(spark, data_dir).stage_customers
 
 
+def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed cost versions as the shop states them, before any cost is imputed."""
+    return Warehouse.from_folder(spark, data_dir).stage_products
+
+
+def stage_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed spend reports of the ad platforms."""
+    return Warehouse.from_folder(spark, data_dir).stage_ad_spend
+
+
 def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One header per purchase, with checkout retries collapsed and states resolved."""
     return Warehouse.from_folder(spark, data_dir).conform_orders

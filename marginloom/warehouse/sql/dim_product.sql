@@ -1,12 +1,7 @@
 WITH typed AS (
-    SELECT product_key, sku, trim(product_name, ' ') AS product_name, category,
-           {{decimal: list_price; 10}}::DECIMAL(20,2) AS price,
-           {{decimal: unit_cost; 10}}::DECIMAL(20,2) AS known_cost,
-           {{decimal: weight_lbs; 6}} AS weight_lbs,
-           {{date: valid_from}} AS valid_from,
-           coalesce({{date: valid_to}}, DATE '9999-12-31') AS valid_to,
-           {{boolean: is_current}} AS is_current
-    FROM raw_products
+    SELECT * EXCLUDE (list_price, unit_cost),
+           list_price::DECIMAL(20,2) AS price, unit_cost::DECIMAL(20,2) AS known_cost
+    FROM stage_products
 ), sorted AS (
     SELECT category, count(*) AS n,
            list(struct_pack(known_cost, price) ORDER BY known_cost / price) AS shares

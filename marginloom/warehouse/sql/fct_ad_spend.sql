@@ -1,13 +1,3 @@
-WITH typed AS (
-    SELECT {{date: spend_date}} AS spend_date, channel AS channel_key, campaign_id,
-           campaign_objective,
-           {{decimal: spend; 12}} AS spend,
-           {{whole: impressions; BIGINT}} AS impressions,
-           {{whole: click_count; INT}} AS click_count,
-           {{whole: platform_reported_conversions; INT}} AS platform_reported_conversions,
-           {{decimal: platform_reported_revenue; 14}} AS platform_reported_revenue
-    FROM raw_ad_spend
-)
 SELECT md5(ifnull(spend_date::TEXT, '~') || '|' || ifnull(channel_key, '~') || '|'
            || ifnull(campaign_id, '~')) AS ad_spend_key,
        strftime(spend_date, '%Y%m%d')::INT AS date_key,
@@ -15,4 +5,4 @@ SELECT md5(ifnull(spend_date::TEXT, '~') || '|' || ifnull(channel_key, '~') || '
        if(impressions > 0, {{quotient: 1000 * spend; impressions; 2}}, NULL) AS cpm,
        if(click_count > 0, {{quotient: spend; click_count::BIGINT; 2}}, NULL) AS cpc,
        if(spend > 0, {{quotient: platform_reported_revenue; spend; 3}}, NULL) AS platform_roas
-FROM typed
+FROM stage_ad_spend

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from decimal import Decimal
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom import crosscheck
@@ -31,6 +37,33 @@ def start_spark() -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def run_ahead(
+    request: pytest.FixtureRequest, compute: Callable[[str], pa.Table]
+) -> Iterator[dict[str, Future]]:
+    """For a fixture: compute, several at once, each ``name`` of the module's selected tests."""
+    names = dict.fromkeys(
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and "name" in item.fixturenames
+    )
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compute, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -40,10 +73,10 @@ class SecondOpinion:
     """DuckDB over a folder of input tables. Each relation stated in SQL is computed once."""
 
     def __init__(self, data_dir: str):
-        self._connection = duckdb.connect()
+        self.connection = duckdb.connect()
         self._computed: set[str] = set()
         for table in INPUTS:
-            self._connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            self.connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
 
     def __getitem__(self, relation: str) -> pa.Table:
         return self.ask(f"SELECT * FROM {relation}")
@@ -51,9 +84,9 @@ class SecondOpinion:
     def ask(self, query: str) -> pa.Table:
         for name in crosscheck.reads(query):
             if name not in self._computed:
-                self._connection.execute(f"CREATE TABLE {name} AS {crosscheck.definition(name)}")
+                self.connection.execute(f"CREATE TABLE {name} AS {crosscheck.definition(name)}")
                 self._computed.add(name)
-        return self._connection.execute(query).to_arrow_table()
+        return self.connection.sql(query).to_arrow_table()
 
 
 def records(rows: DataFrame | pa.Table) -> list[dict]:
@@ -63,6 +96,12 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return rows.to_pylist()
 
 
+def only(rows: DataFrame) -> dict:
+    """The one row."""
+    (row,) = records(rows)
+    return row
+
+
 def keyed(rows: DataFrame | pa.Table, *key: str) -> dict:
     """The rows by their key, which must be unique."""
     listed = records(rows)
@@ -71,6 +110,22 @@ def keyed(rows: DataFrame | pa.Table, *key: str) -> dict:
     return found
 
 
+def round_exactly(value: Fraction, places: int) -> Decimal:
+    """Round half away from zero."""
+    digits = math.floor(abs(value) * 10**places + Fraction(1, 2))
+    return Decimal(digits if value >= 0 else -digits).scaleb(-places)
+
+
+def assert_has(row: dict, **expected: object) -> None:
+    """The row has these values. An amount may be given as text."""
+    wanted = {
+        column: Decimal(value) if value and isinstance(row[column], Decimal) else value
+        for column, value in expected.items()
+    }
+    found = {column: row[column] for column in expected}
+    assert found == wanted, f"{found}, expected {wanted}"
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and the same bag of rows. Only doubles may differ, in their last digits."""
     assert _columns(actual) == _columns(expected)
