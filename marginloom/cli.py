@@ -26,7 +26,7 @@ from marginloom.session import open_session
 from marginloom.sources.delimited import ExportError
 from marginloom.sources.files import Files
 from marginloom.sources.inputs import InputFolder, SchemaError, schema_of
-from marginloom.sources.scratch import release_materialized
+from marginloom.sources.scratch import release_scratch
 from marginloom.streaming.live import arriving
 from marginloom.streaming.margins import LiveDailyContribution, live_channel_margin
 from marginloom.streaming.orders import live_first_orders, live_purchases
@@ -46,6 +46,7 @@ _ARGUMENTS = {
     "batch": {"help": "Parquet file or folder with the new rows"},
     "inbox": {"help": "folder with one subfolder of arriving Parquet files per export"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
+    "statement": {"help": "a query that names marts as tables"},
     "table": {"choices": _LIVE_TABLES},
     "--strict": {"action": "store_true", "help": "stop whatever depends on a failed check"},
     "--resume": {"action": "store_true", "help": "skip the stages that have finished"},
@@ -161,17 +162,24 @@ class Commands:
         """Run one ready-made query under the default policy."""
         if self.policy != Policy():
             raise PolicyError("ready-made queries take no --policy or --year; use the library")
-        rows = QUERIES[self.args.name](self.spark, self._raw().path)
-        if self.args.output:
-            rows.write.parquet(self.args.output)
-        else:
-            _show(rows)
+        self._deliver(QUERIES[self.args.name](self.spark, self._raw().path))
+
+    def sql(self) -> None:
+        """Run a Spark SQL statement of your own over the stored marts."""
+        self._store().register_views()
+        self._deliver(self.spark.sql(self.args.statement))
 
     def locate(self) -> None:
         """List the Parquet folders in force for each stored table."""
         for name in STORED:
             print(name, *self._store().table(name).folders())
 
+    def _deliver(self, rows: DataFrame) -> None:
+        if self.args.output:
+            rows.write.parquet(self.args.output)
+        else:
+            _show(rows)
+
     def _raw(self) -> InputFolder:
         return InputFolder.at(self.spark, self.args.raw)
 
@@ -202,6 +210,7 @@ _USAGE: dict[Callable[[Commands], None], str] = {
     Commands.merge_returns: "batch marts",
     Commands.stream: "table inbox target --at-rest --every",
     Commands.query: "name raw --output",
+    Commands.sql: "statement marts --output",
     Commands.locate: "marts",
 }
 
@@ -241,7 +250,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         try:
             return run(spark, args)
         finally:
-            release_materialized(spark)
+            release_scratch()
 
 
 def _show(rows: DataFrame) -> None:

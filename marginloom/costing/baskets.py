@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from marginloom.costing.promotions import tag_promotions
 from marginloom.functions.expressions import mapped, named
 from marginloom.functions.money import money, or_zero, quotient, total_or_zero, totals_or_zero
-from marginloom.operators.joins import lookup
+from marginloom.operators.joins import align, lookup
 from marginloom.operators.versions import VersionIndex
 from marginloom.policy import Offers, Tariff
 
@@ -85,10 +85,9 @@ def charge_baskets(
     fee = f"""{tariff.payment_rate} * (discounted_revenue + shipping_revenue + sales_tax)
         + {tariff.payment_flat}"""
     handling = f"{tariff.handling_per_order} + {tariff.handling_per_unit} * units"
+    states = align(geography.select("state_code", "shipping_zone"), tax_rates, on=["state_code"])
     return (
-        roll_up_baskets(priced)
-        .join(geography.select("state_code", "shipping_zone"), "state_code", "left")
-        .join(tax_rates, "state_code", "left")
+        lookup(roll_up_baskets(priced), states, "state_code")
         .selectExpr(
             "*",
             f"{money(shipping)} AS shipping_revenue",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marginloom.functions.expressions import named
+from marginloom.operators.joins import lookup
 
 PROMOTION_KINDS = ("black_friday", "clearance")
 
@@ -21,6 +22,6 @@ def tag_promotions(rows: DataFrame, windows: DataFrame, day: str) -> DataFrame:
         .groupBy(day)
         .agg(*named(**{kind: f"bool_or(kind = '{kind}')" for kind in PROMOTION_KINDS}))
     )
-    return rows.join(calendar, day, "left").selectExpr(
+    return lookup(rows, calendar, day).selectExpr(
         *rows.columns, *(f"{kind} IS TRUE AS in_{kind}" for kind in PROMOTION_KINDS)
     )

@@ -18,6 +18,7 @@ from marginloom.functions.expressions import literal, named
 from marginloom.sources.scratch import checkpoint
 from marginloom.sources.tables import local_table
 
+_MAX_CHANNELS = 100_000
 _TOLERANCE = 1e-12
 _MAX_PASSES = 200
 # How many earlier passes the extrapolation draws on.
@@ -38,7 +39,9 @@ def adjusted_return_rates(fact: DataFrame, prior: int = 20) -> DataFrame:
         .agg(*named(units="sum(quantity)", units_returned="sum(units_returned)"))
     )
     sums = named(units="sum(units)", units_returned="sum(units_returned)")
-    channels = cells.groupBy("channel").agg(*sums).collect()
+    channels = cells.groupBy("channel").agg(*sums).orderBy("channel").take(_MAX_CHANNELS + 1)
+    if len(channels) > _MAX_CHANNELS:
+        raise ValueError(f"over {_MAX_CHANNELS} acquisition channels; is that column free text?")
     names = [row.channel for row in channels]
     returned = np.array([row.units_returned for row in channels], dtype=float)
     prior_returns = prior * float(returned.sum()) / max(sum(row.units for row in channels), 1)

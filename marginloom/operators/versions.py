@@ -11,9 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginloom.functions.expressions import named
+from marginloom.functions.expressions import named, partition_by
 from marginloom.operators.dedupe import keep_highest
 
+_SPAN = ("span_key", "span_year", "span_start", "span_stop")
+
 
 def close_periods(changes: DataFrame, key: str) -> DataFrame:
     """Turn changes, one per key and ``valid_from``, into back-to-back periods.
@@ -57,8 +59,7 @@ class VersionIndex:
                 AND {_filed_under(day, self.years)} = span_year
                 AND {day} >= span_start AND {day} < span_stop"""
         )
-        joined = rows.join(self.spans, in_force, how)
-        return joined.drop("span_key", "span_year", "span_start", "span_stop")
+        return rows.join(self.spans, in_force, how).drop(*_SPAN)
 
 
 def _filed_under(day: str, years: range) -> str:
@@ -79,11 +80,11 @@ def _split_by_year(versions: DataFrame, key: str, version: str, years: range) ->
             f"least(date_add(valid_to, 1), {year_stop}) AS span_stop",
         )
     )
-    return _best_per_span(spans, version)
+    return keep_highest(spans, _SPAN, f"struct(valid_from, {version})")
 
 
 def _settle_overlaps(spans: DataFrame, version: str) -> DataFrame:
-    """Cut spans wherever another starts or stops, so that any two are either equal or apart."""
+    """Cut spans wherever another starts or stops, and keep the best of each piece."""
     shelf = "OVER (PARTITION BY span_key, span_year)"
     pieces = (
         spans.selectExpr(
@@ -98,12 +99,9 @@ def _settle_overlaps(spans: DataFrame, version: str) -> DataFrame:
         .selectExpr("*", "explode(sequence(1, size(cuts) - 1)) AS cut")
         .selectExpr("* EXCEPT (cuts, cut)", "cuts[cut - 1] AS span_start", "cuts[cut] AS span_stop")
     )
-    return _best_per_span(pieces, version)
-
-
-def _best_per_span(spans: DataFrame, version: str) -> DataFrame:
-    span = ("span_key", "span_year", "span_start", "span_stop")
-    return keep_highest(spans, span, f"struct(valid_from, {version})")
+    best_first = f"OVER ({partition_by(*_SPAN)} ORDER BY valid_from DESC, {version} DESC)"
+    ranked = pieces.selectExpr("*", f"row_number() {best_first} AS place")
+    return ranked.where("place = 1").drop("place")
 
 
 def overlapping_pairs(versions: DataFrame, key: str, version: str) -> DataFrame:

@@ -97,6 +97,11 @@ class MartStore:
         stored = {name: self.table(name).read() for name in STORED}
         return Warehouse(self.spark, inputs or {}, policy, **stored)
 
+    def register_views(self) -> None:
+        """Make each stored table available to ``spark.sql`` under its name."""
+        for name in STORED:
+            self.table(name).read().createOrReplaceTempView(name)
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored."""
         return in_parallel(self.spark, lambda name: self.table(name).replace(tables[name]), tables)

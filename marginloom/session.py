@@ -1,8 +1,9 @@
-"""The Spark session that the command line runs on."""
+"""Spark sessions and their settings."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Estimates from compressed files understate text tables many times over, so only tiny tables
+    # are broadcast on an estimate. For the rest Spark waits until it has measured them.
+    "spark.sql.autoBroadcastJoinThreshold": "256k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh compiles several hundred code fragments and meets many of them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -29,3 +35,16 @@ def open_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those settings that the session has not chosen itself."""
+    open_choices = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in open_choices:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in open_choices:
+            spark.conf.unset(key)

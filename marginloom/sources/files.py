@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 from collections.abc import Iterable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,16 +17,16 @@ class Files:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def is_folder(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.isDirectory(location)
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, hidden ones left out. Empty if there is no such folder."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.isDirectory(location):
             return []
         found = (status.getPath().getName() for status in system.listStatus(location))
@@ -33,7 +34,7 @@ class Files:
 
     def open(self, path: str) -> io.BufferedReader:
         """Open a file for reading bytes."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         if not system.exists(location):
             raise FileNotFoundError(f"no file at {path}")
         return io.BufferedReader(_JavaInput(system.open(location)))
@@ -44,7 +45,7 @@ class Files:
 
     def write_text(self, path: str, pieces: Iterable[str]) -> None:
         """Write the pieces one after another as UTF-8, without holding them all in memory."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         with io.BufferedWriter(_JavaOutput(system.create(location, True)), 1 << 20) as stream:
             for piece in pieces:
                 stream.write(piece.encode("utf-8"))
@@ -57,23 +58,19 @@ class Files:
 
     def rename(self, source: str, path: str) -> None:
         """Give a file or folder a path that is not yet in use."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         system.mkdirs(location.getParent())
         if system.exists(location) or not system.rename(self._path(source), location):
             raise OSError(f"could not rename {source} to {path}")
 
-    def remove(self, path: str) -> None:
-        """Delete a scratch folder that this process made."""
-        system, location = self._locate(path)
-        system.delete(location, True)
-
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path objects for a path."""
         location = self._path(path)
         return location.getFileSystem(self._conf), location
 
 
 class _JavaInput(io.RawIOBase):
-    def __init__(self, stream):
+    def __init__(self, stream: JavaObject):
         self._stream = stream
 
     def readable(self) -> bool:
@@ -91,7 +88,7 @@ class _JavaInput(io.RawIOBase):
 
 
 class _JavaOutput(io.RawIOBase):
-    def __init__(self, stream):
+    def __init__(self, stream: JavaObject):
         self._stream = stream
 
     def writable(self) -> bool:

@@ -15,13 +15,33 @@ from pyspark.sql import DataFrame, SparkSession
 from marginloom.sources.files import Files
 from marginloom.sources.tables import write_parquet
 
-# The folders that ``materialize`` has made in this process.
-_materialized: list[str] = []
+
+class _ScratchFolder:
+    """A folder under a fresh random name. These are the only folders the library ever removes."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = f"{_checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+        self._spark = spark
+
+    def remove(self) -> None:
+        system, location = Files(self._spark).locate(self.path)
+        system.delete(location, True)
+
+
+_handed_out: list[_ScratchFolder] = []
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's part of the shared checkpoint folder."""
-    return f"{_checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = _ScratchFolder(spark, label)
+    _handed_out.append(folder)
+    return folder.path
+
+
+def release_scratch() -> None:
+    """Remove the scratch folders that this process has made. Call it once none is in use."""
+    while _handed_out:
+        _handed_out.pop().remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -29,26 +49,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Its readers then prune columns, push filters down, and are planned with its true size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    _materialized.append(path)
-    return write_parquet(rows, path)
-
-
-def release_materialized(spark: SparkSession) -> None:
-    """Remove what ``materialize`` has written so far. Call it once none of that is in use."""
-    while _materialized:
-        Files(spark).remove(_materialized.pop())
+    return write_parquet(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 @contextmanager
 def materialized_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but read back in ``spark`` and removed when the block ends."""
-    path = scratch_path(spark, "rows")
+    folder = _ScratchFolder(spark, "rows")
     try:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
-        Files(spark).remove(path)
+        folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

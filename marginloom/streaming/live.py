@@ -7,10 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marginloom.session import preferring
 from marginloom.sources.inputs import schema_of
 from marginloom.sources.tables import Table
 from marginloom.warehouse.staging import stage
 
+# State grows with the keys seen, so it belongs on disk rather than on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving(
     spark: SparkSession, inbox: str, export: str, files_per_batch: int | None = None
@@ -37,13 +46,14 @@ class LiveTable:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process new files at an interval such as ``"5 minutes"``, or else those now waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.changes.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(self.store)
-            .trigger(**trigger)
-            .start()
-        )
+        with preferring(self.table.spark, _STATE_ON_DISK):
+            return (
+                self.changes.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.path}/checkpoint")
+                .foreachBatch(self.store)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self) -> None:
         """Process every file that has arrived since the last run, then stop."""

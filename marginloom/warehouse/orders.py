@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from marginloom.functions.dates import month_start
 from marginloom.functions.expressions import named
 from marginloom.operators.dedupe import keep_lowest
+from marginloom.operators.joins import lookup
 
 # Submissions that agree on these typed values are one purchase, whatever their ids look like.
 PURCHASE_KEY = ("customer_key", "order_date", "order_gross_revenue", "order_net_revenue")
@@ -29,7 +30,7 @@ def resolve_states(orders: DataFrame, geography: DataFrame) -> DataFrame:
         .groupBy("state_text")
         .agg(*named(state_code="min(state_code)"))
     )
-    return orders.join(spellings, "state_text", "left")
+    return lookup(orders, spellings, "state_text")
 
 
 def conform_orders(orders: DataFrame, geography: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ def start_spark() -> SparkSession:
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
             ),
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
         },
     )

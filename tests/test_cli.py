@@ -50,6 +50,12 @@ def test_a_query_is_shown_or_written(spark, built, tmp_path, capsys):
     assert pq.read_table(tmp_path / "out").num_rows == 1
 
 
+def test_the_marts_answer_sql(spark, built, capsys):
+    statement = "SELECT day_name, cm2 FROM fct_order_lines JOIN dim_date ON date_day = order_date"
+    assert run(spark, "sql", statement, built / "marts") == 0
+    assert "Thu|0.60" in capsys.readouterr().out
+
+
 def test_locate_points_other_tools_at_plain_parquet(spark, built, capsys):
     assert run(spark, "locate", built / "marts") == 0
     folders = dict(line.split()[:2] for line in capsys.readouterr().out.splitlines())

@@ -19,6 +19,7 @@ from tests.support import sample_dir, settings
 # A cluster in miniature: nothing is small enough to broadcast, and a few kilobytes are oversized.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

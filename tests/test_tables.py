@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from marginloom.sources.files import Files
-from marginloom.sources.scratch import materialize, materialized_briefly, release_materialized
+from marginloom.sources.scratch import materialize, materialized_briefly, release_scratch
 from marginloom.sources.tables import Table, local_table
 
 
@@ -69,7 +69,7 @@ def test_misuse_is_reported(spark, tmp_path):
 def test_scratch_rows_lie_in_the_checkpoint_folder_until_released(spark):
     (file,) = materialize(rows(spark, ("a", 1))).inputFiles()
     assert Path(spark.sparkContext.getCheckpointDir()).name in file
-    release_materialized(spark)
+    release_scratch()
     assert not Files(spark).exists(file)
 
 
