@@ -99,7 +99,7 @@ def channel_rank_inversion(fact: DataFrame, spend: DataFrame, channels: DataFram
 def campaign_efficiency(spend: DataFrame) -> DataFrame:
     """Each campaign's unit costs, and its claimed return relative to its own channel's.
 
-    Platforms flatter themselves by different amounts, so claims compare only within a channel.
+    Each platform has its own way of claiming sales, so a campaign's yardstick is its channel.
     """
     # Wrapped in a struct, a missing channel is a key that joins like any other.
     spend = spend.select("*", *named(peers="struct(channel_key)"))

@@ -1,7 +1,7 @@
 """What a customer is worth over time, against what it cost to win them.
 
-Only customers whose whole observation window has passed are counted. Younger cohorts would look as
-if they were collapsing when they are merely young.
+Only customers whose whole observation window has passed are counted, so that every channel is
+judged over the same length of time.
 """
 
 from __future__ import annotations

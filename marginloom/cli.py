@@ -17,16 +17,17 @@ from marginloom.jobs import build, dashboard, golden, late_returns, load, snapsh
 from marginloom.jobs.cost_history import CostHistory
 from marginloom.jobs.refresh import STAGES, Refresh
 from marginloom.plans.report import Report
-from marginloom.plans.store import STORED, MartStore
+from marginloom.plans.store import MartStore
 from marginloom.plans.warehouse import Warehouse
-from marginloom.policy import Policy, PolicyError
+from marginloom.policy import PolicyError
 from marginloom.quality import findings, reconcile, suites
 from marginloom.quality.outcome import ChecksFailed, Outcome
-from marginloom.session import open_session
+from marginloom.session import FISCAL_YEAR, POLICY_FILE, open_session, overriding
 from marginloom.sources.delimited import ExportError
 from marginloom.sources.files import Files
 from marginloom.sources.inputs import InputFolder, SchemaError, schema_of
 from marginloom.sources.scratch import release_scratch
+from marginloom.sources.tables import Table
 from marginloom.streaming.live import arriving
 from marginloom.streaming.margins import LiveDailyContribution, live_channel_margin
 from marginloom.streaming.orders import live_first_orders, live_purchases
@@ -42,6 +43,7 @@ _ARGUMENTS = {
     "exports": {"help": "folder of CSV exports"},
     "raw": {"help": "the raw layer, or any folder of <table>.parquet inputs"},
     "marts": {"help": "folder of the stored marts"},
+    "folder": {"help": "the target of a refresh, a build, a merge or a stream"},
     "target": {"help": "where to write"},
     "batch": {"help": "Parquet file or folder with the new rows"},
     "inbox": {"help": "folder with one subfolder of arriving Parquet files per export"},
@@ -68,13 +70,11 @@ class Commands:
     def __init__(self, spark: SparkSession, args: Namespace):
         self.spark = spark
         self.args = args
-        policy = Policy.from_toml(Files(spark).read_text(args.policy)) if args.policy else Policy()
-        self.policy = policy.for_year(args.year) if args.year else policy
 
     def refresh(self) -> None:
         """Run everything from CSV exports to tested marts and reports."""
         args = self.args
-        job = Refresh(self.spark, args.exports, args.target, self.policy, args.strict)
+        job = Refresh(self.spark, args.exports, args.target, strict=args.strict)
         stages = args.stage or STAGES
         _show(job.resume(stages) if args.resume else job.run(stages))
         finished = job.finished()
@@ -88,13 +88,13 @@ class Commands:
 
     def build(self) -> None:
         """Build, store and test the marts."""
-        _conclude(build.build_warehouse(self._raw(), self._store(), self.policy, self.args.strict))
+        _conclude(build.build_warehouse(self._raw(), self._store(), strict=self.args.strict))
 
     def test(self) -> None:
         """Test the stored marts and the raw layer behind them."""
         checks = suites.SUITES[self.args.suite] if self.args.suite else suites.ALL_CHECKS
         store = self._store()
-        _conclude(suites.run_checks(store.open(self.policy, self._raw()), checks, store))
+        _conclude(suites.run_checks(store.open(inputs=self._raw()), checks, store))
 
     def validate(self) -> None:
         """Check that the marts still support the published findings."""
@@ -104,7 +104,7 @@ class Commands:
         """Compare the marts with independently computed control figures."""
         store = self._store()
         books = self._warehouse(self.args.books) if self.args.books else None
-        _conclude(reconcile.reconcile_marts(store.open(self.policy, self._raw()), store, books))
+        _conclude(reconcile.reconcile_marts(store.open(inputs=self._raw()), store, books))
 
     def golden(self) -> None:
         """Write the control figures for a BI model as Markdown."""
@@ -130,7 +130,7 @@ class Commands:
         store = self._store()
         late = stage(self._batch("raw_returns"), "raw_returns")
         _show(late_returns.merge_late_returns(store, late))
-        late_returns.refresh_rollups(store, self.policy)
+        late_returns.refresh_rollups(store)
 
     def stream(self) -> None:
         """Bring a live table up to date with the files that have arrived."""
@@ -159,9 +159,7 @@ class Commands:
         live.start(args.every).awaitTermination()
 
     def query(self) -> None:
-        """Run one ready-made query under the default policy."""
-        if self.policy != Policy():
-            raise PolicyError("ready-made queries take no --policy or --year; use the library")
+        """Run one ready-made query."""
         self._deliver(QUERIES[self.args.name](self.spark, self._raw().path))
 
     def sql(self) -> None:
@@ -170,9 +168,10 @@ class Commands:
         self._deliver(self.spark.sql(self.args.statement))
 
     def locate(self) -> None:
-        """List the Parquet folders in force for each stored table."""
-        for name in STORED:
-            print(name, *self._store().table(name).folders())
+        """List the Parquet folders in force for each table stored in a folder."""
+        for name in Files(self.spark).names(self.args.folder):
+            if folders := Table(self.spark, f"{self.args.folder}/{name}").folders():
+                print(name, *folders)
 
     def _deliver(self, rows: DataFrame) -> None:
         if self.args.output:
@@ -184,13 +183,13 @@ class Commands:
         return InputFolder.at(self.spark, self.args.raw)
 
     def _warehouse(self, path: str) -> Warehouse:
-        return Warehouse(self.spark, InputFolder.at(self.spark, path), self.policy)
+        return Warehouse(self.spark, InputFolder.at(self.spark, path))
 
     def _store(self) -> MartStore:
         return MartStore(self.spark, self.args.marts)
 
     def _report(self) -> Report:
-        return Report(self._store().open(self.policy))
+        return Report(self._store().open())
 
     def _batch(self, table: str) -> DataFrame:
         return self.spark.read.schema(schema_of(table)).parquet(self.args.batch)
@@ -211,7 +210,7 @@ _USAGE: dict[Callable[[Commands], None], str] = {
     Commands.stream: "table inbox target --at-rest --every",
     Commands.query: "name raw --output",
     Commands.sql: "statement marts --output",
-    Commands.locate: "marts",
+    Commands.locate: "folder",
 }
 
 
@@ -230,8 +229,10 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
 
 def run(spark: SparkSession, args: Namespace) -> int:
     """Run a parsed command and return its exit code."""
+    chosen = {POLICY_FILE: args.policy, FISCAL_YEAR: args.year}
     try:
-        args.command(Commands(spark, args))
+        with overriding(spark, {key: str(value) for key, value in chosen.items() if value}):
+            args.command(Commands(spark, args))
     except ChecksFailed as failure:
         log.error("%s", failure)
         return 1

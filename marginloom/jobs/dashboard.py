@@ -1,4 +1,4 @@
-"""The profitability report as one JSON document, so that no figure is ever typed into a page."""
+"""The profitability report as one JSON document, for a web page or any other tool to draw from."""
 
 from __future__ import annotations
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marginloom.functions.dates import month_start
 from marginloom.functions.expressions import literal, named, partition_by
 from marginloom.functions.money import money, or_zero, ratio, total, totals
 from marginloom.operators.joins import align
@@ -67,16 +67,17 @@ def year_to_date(fact: DataFrame, periods: Periods, by: Sequence[str] = ()) -> D
     )
 
 
-def cash_basis_refunds(fact: DataFrame, returns: DataFrame) -> DataFrame:
-    """Refunds by month of sale, which judges the sale, beside refunds by month paid out."""
-    accrued = fact.groupBy(*named(month_start=month_start("order_date"))).agg(
+def cash_basis_refunds(fact: DataFrame, returns: DataFrame, period: str = "month") -> DataFrame:
+    """Refunds by date of sale beside refunds by date paid, per week, month, quarter or year."""
+    start = f"{period}_start"
+    accrued = fact.groupBy(F.trunc("order_date", period).alias(start)).agg(
         *named(accrued=total("refund_amount"))
     )
-    paid = returns.groupBy(*named(month_start=month_start("return_date"))).agg(
+    paid = returns.groupBy(F.trunc("return_date", period).alias(start)).agg(
         *named(paid=total("refund_amount"), records="count(*)")
     )
-    return align(accrued, paid, on=["month_start"]).select(
-        "month_start",
+    return align(accrued, paid, on=[start]).select(
+        start,
         *named(
             refunds_by_sale_date=or_zero("accrued"),
             refunds_by_return_date=or_zero("paid"),

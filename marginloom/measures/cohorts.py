@@ -1,4 +1,4 @@
-"""Retention and lifetime value over pools of cohorts. Lifetime value is cm2, never revenue."""
+"""Retention and lifetime value, which is cm2 per acquired customer, over pools of cohorts."""
 
 from __future__ import annotations
 

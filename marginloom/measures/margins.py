@@ -83,10 +83,7 @@ def margin_measures(marts: Warehouse, grains: Grains, filters: Filters | None =
 def return_reason_measures(
     marts: Warehouse, grains: Grains, filters: Filters | None = None
 ) -> DataFrame:
-    """How many return records blame sizing and what those cost, placed by the sale they undo.
-
-    Sizing points at the supplier's tolerances, where most other reasons point at merchandising.
-    """
+    """How many return records blame sizing and what those cost, placed by the sale they undo."""
     lines = sliced_lines(marts, grains, filters or {})
     records = lookup(
         marts.fct_returns.select("order_line_key", "return_reason", "return_margin_impact"),
@@ -104,6 +101,21 @@ def return_reason_measures(
     ).select("*", *named(size_reason_share=ratio("size_records", "return_records")))
 
 
+def cleaning_measures(
+    marts: Warehouse, grains: Grains, filters: Filters | None = None
+) -> DataFrame:
+    """How much of each group rests on an imputed cost or a repaired price."""
+    return sum_at_grains(
+        sliced_lines(marts, grains, filters or {}),
+        grains,
+        line_count="count(*)",
+        imputed_cost_lines="count_if(unit_cost_is_imputed)",
+        corrected_price_lines="count_if(price_was_corrected)",
+        cogs=total("cogs"),
+        imputed_cogs=total("IF(unit_cost_is_imputed, cogs, 0)"),
+    ).select("*", *named(imputed_cogs_share=ratio("imputed_cogs", "cogs")))
+
+
 def category_sku_matrix(fact: DataFrame) -> DataFrame:
     """The drill-down from the total through categories to SKUs, flagging inverted margins."""
     skus = fact.groupBy("category", "sku").agg(*named(**_SUMS))

@@ -29,7 +29,7 @@ def marketing_measures(
     """cm3 and the spend ratios at each grain. Reads the line fact twice.
 
     Spend is never allocated. Where a grain or a filter goes beyond time and channel, every measure
-    that needs spend is null, because any number there would be a guess dressed as a measurement.
+    that needs spend is null, since no report says how the spend divides there.
     """
     filters = filters or {}
     group = ["grain", *dimensions_of(grains)]

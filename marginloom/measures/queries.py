@@ -64,6 +64,12 @@ def return_reason_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.return_reason_measures(marts, cube_of("cal_year", "channel", "category"))
 
 
+def cleaning_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each year's and category's margins rest on imputed costs and repaired prices."""
+    marts = Warehouse.from_folder(spark, data_dir)
+    return margins.cleaning_measures(marts, cube_of("cal_year", "category"))
+
+
 def category_sku_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margins from the total down to SKUs, flagging those that lose money only after delivery."""
     return margins.category_sku_matrix(Warehouse.from_folder(spark, data_dir).fct_order_lines)

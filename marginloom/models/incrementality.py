@@ -5,7 +5,8 @@ days within the same month instead, holding fixed what else moves a day: demand
 shop, promotions and weekends. What remains is the revenue that follows an extra dollar.
 
 It is an estimate from observation. If budgets follow a channel's own demand from day to day, the
-effect is overstated, so a large move should be confirmed with a holdout test.
+effect is overstated, and the later orders of customers it wins are not counted. A large move should
+be confirmed with a holdout test.
 """
 
 from __future__ import annotations

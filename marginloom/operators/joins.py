@@ -16,9 +16,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def align(*frames: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """Merge aggregates that have at most one row per key into one row per key.
+    """Merge frames into one row per key, which holds the greatest value given for each column.
+
+    For aggregates with one row per key this is a full outer join, of any number of frames in one
+    shuffle, in which null keys match.
 
-    This is a full outer join of any number of frames in one shuffle, in which null keys match.
     Without a key it sets one-row totals side by side, and gives one row even if all are empty.
     """
     stacked = stack(frames)

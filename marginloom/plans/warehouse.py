@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginloom.operators.versions import VersionIndex
 from marginloom.plans.parallel import in_parallel
 from marginloom.policy import Policy
+from marginloom.session import policy_of
 from marginloom.sources.inputs import InputFolder
 from marginloom.sources.scratch import materialize
 from marginloom.warehouse import cleaning, dimensions, lines, orders, returns, rollups
@@ -61,7 +62,7 @@ class Warehouse:
     ):
         self.spark = spark
         self.inputs = inputs
-        self.policy = policy or Policy()
+        self.policy = policy or policy_of(spark)
         self._given = given
         for name, rows in given.items():
             if not isinstance(getattr(Warehouse, name, None), cached_property):

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+from marginloom.policy import Policy
+from marginloom.sources.files import Files
+
+# Session settings that choose the business parameters wherever no policy is passed.
+POLICY_FILE = "spark.marginloom.policy"
+FISCAL_YEAR = "spark.marginloom.year"
+
 # No result depends on these settings; they only make the jobs faster or tidier.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,14 +44,29 @@ def open_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def policy_of(spark: SparkSession) -> Policy:
+    """The policy that the session's settings name, or else the default one."""
+    file, year = (spark.conf.get(key, None) for key in (POLICY_FILE, FISCAL_YEAR))
+    policy = Policy.from_toml(Files(spark).read_text(file)) if file else Policy()
+    return policy.for_year(int(year)) if year else policy
+
+
 @contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those settings that the session has not chosen itself."""
-    open_choices = [key for key in settings if spark.conf.get(key, None) is None]
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in open_choices:
-            spark.conf.set(key, settings[key])
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in open_choices:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like ``overriding``, but only for the settings that the session has not chosen itself."""
+    return overriding(spark, {k: v for k, v in settings.items() if spark.conf.get(k, None) is None})

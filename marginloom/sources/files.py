@@ -13,7 +13,8 @@ class Files:
     """Lists folders and moves small texts such as markers, headers and reports."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
@@ -44,28 +45,19 @@ class Files:
             return stream.read().decode("utf-8")
 
     def write_text(self, path: str, pieces: Iterable[str]) -> None:
-        """Write the pieces one after another as UTF-8, without holding them all in memory."""
+        """Stream the pieces to a UTF-8 file, which takes the place of the last only once whole."""
         system, location = self.locate(path)
-        with io.BufferedWriter(_JavaOutput(system.create(location, True)), 1 << 20) as stream:
+        draft = self._hadoop.Path(f"{path}.draft")
+        with io.BufferedWriter(_JavaOutput(system.create(draft, True)), 1 << 20) as stream:
             for piece in pieces:
                 stream.write(piece.encode("utf-8"))
-
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a new file that appears whole or not at all."""
-        draft = f"{path}.draft"
-        self.write_text(draft, [text])
-        self.rename(draft, path)
-
-    def rename(self, source: str, path: str) -> None:
-        """Give a file or folder a path that is not yet in use."""
-        system, location = self.locate(path)
-        system.mkdirs(location.getParent())
-        if system.exists(location) or not system.rename(self._path(source), location):
-            raise OSError(f"could not rename {source} to {path}")
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        self._hadoop.FileUtil.rename(system, draft, location, options)
 
     def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         """Hadoop's file system and path objects for a path."""
-        location = self._path(path)
+        location = self._hadoop.Path(path)
         return location.getFileSystem(self._conf), location
 
 

@@ -20,7 +20,7 @@ class _ScratchFolder:
     """A folder under a fresh random name. These are the only folders the library ever removes."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self.path = f"{_checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+        self.path = f"{_checkpoint_root(spark)}/marginloom-{label}-{uuid.uuid4().hex}"
         self._spark = spark
 
     def remove(self) -> None:
@@ -32,7 +32,7 @@ _handed_out: list[_ScratchFolder] = []
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared checkpoint folder."""
+    """An unused path in the shared checkpoint folder."""
     folder = _ScratchFolder(spark, label)
     _handed_out.append(folder)
     return folder.path
@@ -71,11 +71,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(
-            spark.conf.get("spark.checkpoint.dir", None) or _local_folder(context.master)
-        )
-    return context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or in_use or _local_folder(context.master)
+    if in_use is None:
+        context.setCheckpointDir(root)
+    return root
 
 
 def _local_folder(master: str) -> str:

@@ -69,7 +69,7 @@ def new_edition(spark: SparkSession, path: str, **notes: object) -> Iterator[str
     taken = [int(name) for name in files.names(path) if name.isdecimal()]
     folder = f"{path}/{max(taken, default=0) + 1:010d}"
     yield folder
-    files.publish_text(f"{folder}/{_MARKER}", json.dumps(notes))
+    files.write_text(f"{folder}/{_MARKER}", [json.dumps(notes)])
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,8 @@ class Table:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or overwrite ``rows``, one per key, and return them as stored.
 
-        The cost follows their number, not the table's size. Repeating an upsert changes nothing.
+        Only these rows are written, except that now and then all changes are folded into the
+        table. Repeating an upsert changes nothing.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
@@ -128,7 +129,7 @@ class Table:
         found = []
         for edition in editions(self.spark, self.path):
             found.append(edition)
-            if edition.notes["whole"]:
+            if edition.notes.get("whole", True):
                 break
         return found
 

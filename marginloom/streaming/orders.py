@@ -24,7 +24,12 @@ def live_first_orders(orders: DataFrame, path: str) -> LiveTable:
     """
     described = ("customer_key", "order_id", "order_date", "acquisition_channel")
     submissions = orders.where("customer_key IS NOT NULL")
-    sightings = submissions.dropDuplicates(list(PURCHASE_KEY))
+    # Salting by input split thins out a heap of copies before one task has to see them all.
+    sightings = (
+        submissions.selectExpr("*", "spark_partition_id() AS salt")
+        .dropDuplicates([*PURCHASE_KEY, "salt"])
+        .dropDuplicates([*PURCHASE_KEY])
+    )
     events = submissions.selectExpr(*described, "0 AS purchases").unionByName(
         sightings.selectExpr(*described, "1 AS purchases")
     )

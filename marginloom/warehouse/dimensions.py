@@ -56,7 +56,7 @@ def impute_unit_costs(products: DataFrame) -> DataFrame:
     return lookup(products, shares, "category").selectExpr(
         *(column for column in products.columns if column != "unit_cost"),
         f"coalesce(unit_cost, {estimate}) AS unit_cost",
-        "unit_cost IS NULL AS unit_cost_is_imputed",
+        "unit_cost_missing AS unit_cost_is_imputed",
     )
 
 

@@ -17,7 +17,7 @@ from marginloom.functions.parsing import empty_as_null, read_as, tidy_code, tidy
 
 @dataclass(frozen=True)
 class Field:
-    """A staged column: its type, its raw column if named otherwise, and any tidying."""
+    """A staged column: the type it is read as, its raw column if another, and any tidying."""
 
     name: str
     data_type: str = "string"
@@ -106,6 +106,7 @@ LAYOUTS = {
         Field("category"),
         Field("list_price", "decimal(10,2)"),
         Field("unit_cost", "decimal(10,2)"),
+        Field("unit_cost_missing", "decimal(10,2)", "unit_cost", lambda cost: f"{cost} IS NULL"),
         Field("weight_lbs", "decimal(6,2)"),
         Field("valid_from", "date"),
         Field("valid_to", "date", tidy=lambda day: f"coalesce({day}, {OPEN_END})"),

@@ -44,8 +44,8 @@ def test_the_report_follows_the_year_and_the_policy(spark, built, tmp_path):
 
 
 def test_a_query_is_shown_or_written(spark, built, tmp_path, capsys):
-    assert run(spark, "query", "first_orders", built / "raw") == 0
-    assert "Search Ads" in capsys.readouterr().out
+    assert run(spark, "query", "category_margins", built / "raw", "--year", 2024) == 0
+    assert "Outerwear" in capsys.readouterr().out
     assert run(spark, "query", "stage_orders", built / "raw", "--output", tmp_path / "out") == 0
     assert pq.read_table(tmp_path / "out").num_rows == 1
 
@@ -80,8 +80,8 @@ def test_merges_update_the_stored_tables(spark, built, tmp_path):
     assert_has(only(CostHistory(spark, store.path).read()), origin="kept")
 
 
-def test_unusable_input_exits_with_two(spark, tmp_path):
+def test_unusable_input_exits_with_two(spark, built, tmp_path):
     assert run(spark, "load", tmp_path, tmp_path / "raw") == 2
     assert run(spark, "build", tmp_path, tmp_path / "marts") == 2
     assert run(spark, "golden", tmp_path, tmp_path / "golden.md") == 2
-    assert run(spark, "validate", tmp_path, "--policy", tmp_path / "absent.toml") == 2
+    assert run(spark, "validate", built / "marts", "--policy", tmp_path / "absent.toml") == 2

@@ -20,8 +20,9 @@ from marginloom.operators.median import median_ratio
 from marginloom.operators.ranking import ascending, number_all, top
 from marginloom.operators.regression import least_squares
 from marginloom.operators.versions import VersionIndex, overlapping_pairs, uncovered_stretches
+from marginloom.session import overriding
 from marginloom.sources.tables import local_table
-from tests.support import keyed, settings
+from tests.support import keyed
 
 DAYS = [date(2022, 10, 1) + timedelta(n) for n in range(900)]
 VERSION_SCHEMA = "sku string, valid_from date, id string, valid_to date"
@@ -145,7 +146,7 @@ def test_numbering_runs_across_partitions(spark):
     table = local_table(spark, rows, "score int, id int")
     ranked = sorted(rows, key=lambda row: (row[0] is None, row))
     expected = [(*row, place) for place, row in enumerate(ranked, start=1)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_all(table, ascending("score", "id"))
     assert numbered.orderBy("sort_order").collect() == expected
     assert top(table, ascending("score", "id"), 3).collect() == expected[:3]

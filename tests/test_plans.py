@@ -14,7 +14,8 @@ from marginloom.plans.report import Report
 from marginloom.plans.store import STORED
 from marginloom.plans.warehouse import Warehouse
 from marginloom.policy import Tariff
-from tests.support import sample_dir, settings
+from marginloom.session import overriding
+from tests.support import sample_dir
 
 # A cluster in miniature: nothing is small enough to broadcast, and a few kilobytes are oversized.
 AS_IF_HUGE = {
@@ -29,7 +30,7 @@ AS_IF_HUGE = {
 
 
 def plan_of(rows: DataFrame) -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with overriding(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
@@ -55,7 +56,7 @@ def test_marts_use_only_equi_joins_and_stay_in_the_jvm(warehouse, name):
 
 
 def test_the_line_fact_is_never_gathered_or_forced_into_a_broadcast(spark, warehouse):
-    with settings(spark, AS_IF_HUGE):
+    with overriding(spark, AS_IF_HUGE):
         plan = plan_of(warehouse.fct_order_lines.select("*"))
     assert "SinglePartition" not in plan
     assert "Broadcast" not in plan
@@ -74,7 +75,7 @@ def test_the_year_filter_reaches_the_stored_fact(warehouse):
 
 
 def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, skewed):
-    with settings(spark, AS_IF_HUGE):
+    with overriding(spark, AS_IF_HUGE):
         joined = lookup(skewed, skewed.groupBy("key").count(), "key")
         assert "skew=true" in final_plan_of(joined.groupBy("key").sum("id", "count"))
 
@@ -91,7 +92,7 @@ def test_a_huge_basket_is_allocated_by_many_tasks(spark, warehouse, skewed):
         ),
     )
     rates = warehouse.inputs["state_tax_rates"]
-    with settings(spark, AS_IF_HUGE):
+    with overriding(spark, AS_IF_HUGE):
         charges = charge_baskets(priced, warehouse.dim_geography, rates, Tariff())
         plan = final_plan_of(allocate_charges(priced, charges))
     assert re.search(r"skew=true\) \[key_hash#\w+, basket_id", plan)
@@ -100,6 +101,6 @@ def test_a_huge_basket_is_allocated_by_many_tasks(spark, warehouse, skewed):
 def test_a_best_seller_finds_its_costs_in_many_tasks(spark, warehouse, skewed):
     sales = skewed.selectExpr("id", "concat('TO-000000', key + 1) AS sku")
     dated = sales.selectExpr("*", "DATE'2024-01-01' + int(id % 300) AS day")
-    with settings(spark, AS_IF_HUGE):
+    with overriding(spark, AS_IF_HUGE):
         plan = final_plan_of(warehouse.cost_index.attach(dated, "day"))
     assert re.search(r"skew=true\) \[xxhash64\(sku", plan)

@@ -68,7 +68,8 @@ def test_misuse_is_reported(spark, tmp_path):
 
 def test_scratch_rows_lie_in_the_checkpoint_folder_until_released(spark):
     (file,) = materialize(rows(spark, ("a", 1))).inputFiles()
-    assert Path(spark.sparkContext.getCheckpointDir()).name in file
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert Path(root).name in file
     release_scratch()
     assert not Files(spark).exists(file)
 
