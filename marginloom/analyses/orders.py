@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
 from marginloom.functions.dates import in_year
@@ -13,14 +16,6 @@ from marginloom.warehouse.dimensions import FIRST_FAR_ZONE, SHIPPING_ZONES, zone
 
 _AMOUNTS = ("gross_revenue", "discount", "discounted_revenue", "net_revenue", "cm2")
 
-DEEPEST_BAND = "31%+"
-
-# An order of unknown depth is assumed to be in the deepest band.
-_DISCOUNT_BAND = f"""CASE WHEN discount_depth < 0.13 THEN '0-12%'
-                          WHEN discount_depth < 0.25 THEN '13-24%'
-                          WHEN discount_depth < 0.31 THEN '25-30%'
-                          ELSE '{DEEPEST_BAND}' END"""
-
 
 def order_totals(fact: DataFrame) -> DataFrame:
     """The line fact summed per order, with the depth of the order's discount."""
@@ -42,13 +37,28 @@ def order_margins(fact: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def zone_discount_matrix(orders: DataFrame, year: int) -> DataFrame:
-    """The year's orders and their mean cm2 by band of distance and band of discount."""
+def deepest_band(thresholds: Thresholds) -> str:
+    """The label of the last band of discount depth, such as ``31%+``."""
+    return f"{thresholds.deep_discount:.0%}+"
+
+
+def zone_discount_matrix(orders: DataFrame, year: int, thresholds: Thresholds) -> DataFrame:
+    """The year's orders and their mean cm2 by band of distance and band of discount.
+
+    A depth on a limit belongs to the band above, and an unknown depth to the deepest.
+    """
+    limits = (Decimal(0), *thresholds.discount_bands, thresholds.deep_discount)
+    shallower = " ".join(
+        f"WHEN discount_depth < {high} THEN '{100 * low:.0f}-{100 * high - 1:.0f}%'"
+        for low, high in pairwise(limits)
+    )
+    bands = named(
+        zone_band=zone_band("Z2-Z3", "Z4-Z5", "Z6-Z8"),
+        discount_band=f"CASE {shallower} ELSE '{deepest_band(thresholds)}' END",
+    )
     return (
         orders.where(in_year("order_date", year))
-        .groupBy(
-            *named(zone_band=zone_band("Z2-Z3", "Z4-Z5", "Z6-Z8"), discount_band=_DISCOUNT_BAND)
-        )
+        .groupBy(*bands)
         .agg(*named(orders="count(*)", cm2_per_order=_mean_cm2("TRUE")))
     )
 

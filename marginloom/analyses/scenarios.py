@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marginloom.analyses.orders import DEEPEST_BAND
+from marginloom.analyses.orders import deepest_band
 from marginloom.functions.expressions import named, value_where
 from marginloom.functions.money import quotient, ratio
 from marginloom.operators.joins import align
@@ -32,7 +32,7 @@ def delisting(contrast: DataFrame) -> DataFrame:
 
 def discount_cap(segment: DataFrame, matrix: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Cap deep discounts: most buyers pay the difference, and the rest take their margin away."""
-    at_stake = matrix.where(f"discount_band = '{DEEPEST_BAND}'").agg(
+    at_stake = matrix.where(f"discount_band = '{deepest_band(thresholds)}'").agg(
         *named(deep_cm2="coalesce(sum(orders * cm2_per_order), 0)")
     )
     lost = thresholds.conversion_loss

@@ -21,3 +21,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
 }
+
+
+def describe_queries() -> str:
+    """Each query's name with what it gives."""
+    return "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in QUERIES.items())

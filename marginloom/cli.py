@@ -7,12 +7,12 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginloom.catalog import QUERIES
+from marginloom.catalog import QUERIES, describe_queries
 from marginloom.jobs import build, dashboard, golden, late_returns, load, snapshot
 from marginloom.jobs.cost_history import CostHistory
 from marginloom.jobs.refresh import STAGES, Refresh
@@ -47,7 +47,7 @@ _ARGUMENTS = {
     "target": {"help": "where to write"},
     "batch": {"help": "Parquet file or folder with the new rows"},
     "inbox": {"help": "folder with one subfolder of arriving Parquet files per export"},
-    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries listed below"},
     "statement": {"help": "a query that names marts as tables"},
     "table": {"choices": _LIVE_TABLES},
     "--strict": {"action": "store_true", "help": "stop whatever depends on a failed check"},
@@ -224,6 +224,8 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
         sub.set_defaults(command=command)
         for argument in (*usage.split(), "--policy", "--year", "--master"):
             sub.add_argument(argument, **_ARGUMENTS[argument])
+        if command is Commands.query:
+            sub.formatter_class, sub.epilog = RawDescriptionHelpFormatter, describe_queries()
     return parser.parse_args(argv)
 
 

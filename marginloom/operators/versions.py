@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.functions.expressions import named, partition_by
-from marginloom.operators.dedupe import keep_highest
 
 _SPAN = ("span_key", "span_year", "span_start", "span_stop")
 
@@ -80,7 +79,7 @@ def _split_by_year(versions: DataFrame, key: str, version: str, years: range) ->
             f"least(date_add(valid_to, 1), {year_stop}) AS span_stop",
         )
     )
-    return keep_highest(spans, _SPAN, f"struct(valid_from, {version})")
+    return _best_per_span(spans, version)
 
 
 def _settle_overlaps(spans: DataFrame, version: str) -> DataFrame:
@@ -99,8 +98,13 @@ def _settle_overlaps(spans: DataFrame, version: str) -> DataFrame:
         .selectExpr("*", "explode(sequence(1, size(cuts) - 1)) AS cut")
         .selectExpr("* EXCEPT (cuts, cut)", "cuts[cut - 1] AS span_start", "cuts[cut] AS span_stop")
     )
+    return _best_per_span(pieces, version)
+
+
+def _best_per_span(spans: DataFrame, version: str) -> DataFrame:
+    """Spark applies a top-1 filter before the shuffle too, so a task sends one row per span."""
     best_first = f"OVER ({partition_by(*_SPAN)} ORDER BY valid_from DESC, {version} DESC)"
-    ranked = pieces.selectExpr("*", f"row_number() {best_first} AS place")
+    ranked = spans.selectExpr("*", f"row_number() {best_first} AS place")
     return ranked.where("place = 1").drop("place")
 
 

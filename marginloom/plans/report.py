@@ -123,7 +123,7 @@ class Report:
 
     @cached_property
     def zone_discount_matrix(self) -> DataFrame:
-        return orders.zone_discount_matrix(self._order_totals, self.year)
+        return orders.zone_discount_matrix(self._order_totals, self.year, self.thresholds)
 
     @cached_property
     def deep_discount_segment(self) -> DataFrame:

@@ -152,8 +152,10 @@ class Warehouse:
 
     @cached_property
     def flagged_lines(self) -> DataFrame:
+        # Lines and headers both grow with the trade, so neither is broadcast on an estimate.
+        headers = self.flagged_orders.hint("merge")
         return lines.enrich_order_lines(
-            self.stage_order_lines, self.flagged_orders, self.cost_index, self.policy.price_repair
+            self.stage_order_lines, headers, self.cost_index, self.policy.price_repair
         )
 
     @cached_property

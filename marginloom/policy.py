@@ -13,7 +13,7 @@ from decimal import Decimal
 
 
 class PolicyError(ValueError):
-    """A policy names something that does not exist, or is not TOML."""
+    """A policy is not TOML, or has a setting that is unknown or of the wrong type."""
 
 
 @dataclass(frozen=True)
@@ -118,6 +118,8 @@ class Thresholds:
     all_time_min_units: int = 500
     worst_sku_count: int = 2
     top_returned_count: int = 10
+    # Where the middle bands of discount depth begin. The last band begins at ``deep_discount``.
+    discount_bands: tuple[Decimal, ...] = (Decimal("0.13"), Decimal("0.25"))
     deep_discount: Decimal = Decimal("0.31")
     discount_cap: Decimal = Decimal("0.25")
     conversion_loss: Decimal = Decimal("0.18")
@@ -151,7 +153,7 @@ class Policy:
     def from_toml(cls, text: str) -> Policy:
         """Override the defaults with one TOML table per section. Unknown names are errors."""
         try:
-            overrides = tomllib.loads(text, parse_float=Decimal)
+            overrides = tomllib.loads(text, parse_float=_plain_decimal)
         except tomllib.TOMLDecodeError as error:
             raise PolicyError(f"the policy is not valid TOML: {error}") from error
         policy = cls()
@@ -161,8 +163,8 @@ class Policy:
             section = getattr(policy, name)
             if unknown := sorted(set(settings) - _field_names(section)):
                 raise PolicyError(f"unknown settings in [{name}]: {', '.join(unknown)}")
-            frozen = {k: tuple(v) if isinstance(v, list) else v for k, v in settings.items()}
-            policy = replace(policy, **{name: replace(section, **frozen)})
+            values = {key: _like_default(section, key, value) for key, value in settings.items()}
+            policy = replace(policy, **{name: replace(section, **values)})
         return policy
 
     def for_year(self, fiscal_year: int) -> Policy:
@@ -172,3 +174,17 @@ class Policy:
 
 def _field_names(section: object) -> set[str]:
     return {item.name for item in fields(section)}
+
+
+def _plain_decimal(text: str) -> Decimal:
+    """A decimal that prints without an exponent, so that it stays exact inside a formula."""
+    return Decimal(f"{Decimal(text):f}")
+
+
+def _like_default(section: object, key: str, value: object) -> object:
+    wanted = type(getattr(section, key))
+    if (wanted, type(value)) in ((tuple, list), (Decimal, int)):
+        return wanted(value)
+    if type(value) is not wanted:
+        raise PolicyError(f"{key} must be of type {wanted.__name__}, not {type(value).__name__}")
+    return value

@@ -73,6 +73,8 @@ class Check:
 
 
 def not_null(model: str, *columns: str) -> Check:
+    """Fails once for each row in which a column is null."""
+
     def find(warehouse: Warehouse) -> DataFrame:
         return rules.null_values(warehouse[model], columns).select(*_IDENTITY[model], "column_name")
 
@@ -80,6 +82,8 @@ def not_null(model: str, *columns: str) -> Check:
 
 
 def unique(model: str, column: str) -> Check:
+    """Fails once for each value that repeats."""
+
     def find(warehouse: Warehouse) -> DataFrame:
         return rules.repeated_values(warehouse[model], column)
 
@@ -87,6 +91,8 @@ def unique(model: str, column: str) -> Check:
 
 
 def accepted_values(model: str, column: str, accepted: Collection[object]) -> Check:
+    """Fails once for each distinct value that is not accepted."""
+
     def find(warehouse: Warehouse) -> DataFrame:
         return rules.unexpected_values(warehouse[model], column, accepted)
 
@@ -94,6 +100,8 @@ def accepted_values(model: str, column: str, accepted: Collection[object]) -> Ch
 
 
 def relationships(model: str, column: str, parent: str, key: str) -> Check:
+    """Fails once for each row that points to no row of the parent."""
+
     def find(warehouse: Warehouse) -> DataFrame:
         child = warehouse[model].select(*dict.fromkeys([*_IDENTITY[model], column]))
         return rules.dangling_keys(child, column, warehouse[parent], key)

@@ -14,24 +14,26 @@ from marginloom.sources.files import Files
 POLICY_FILE = "spark.marginloom.policy"
 FISCAL_YEAR = "spark.marginloom.year"
 
-# No result depends on these settings; they only make the jobs faster or tidier.
-SETTINGS = {
+# No result depends on any of the following settings; they only make the jobs faster or tidier.
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh compiles several hundred code fragments and meets many of them again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_CHOSEN = {
     "spark.sql.ui.explainMode": "simple",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # With one open file per year, the facts need no sort before they are written.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Estimates from compressed files understate text tables many times over, so only tiny tables
     # are broadcast on an estimate. For the rest Spark waits until it has measured them.
     "spark.sql.autoBroadcastJoinThreshold": "256k",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A refresh compiles several hundred code fragments and meets many of them again.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -42,7 +44,10 @@ def open_session(
     builder = SparkSession.builder.appName("marginloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for key, value in _unchosen(spark, _UNLESS_CHOSEN).items():
+        spark.conf.set(key, value)
+    return spark
 
 
 def policy_of(spark: SparkSession) -> Policy:
@@ -70,4 +75,8 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
     """Like ``overriding``, but only for the settings that the session has not chosen itself."""
-    return overriding(spark, {k: v for k, v in settings.items() if spark.conf.get(k, None) is None})
+    return overriding(spark, _unchosen(spark, settings))
+
+
+def _unchosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -46,7 +46,8 @@ class LiveDailyContribution(LiveTable):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         enriched = enrich_order_lines(batch, self._headers, self._costs, self._repair)
-        parts = fct_order_lines(enriched, self._returned).selectExpr(
+        returned = self._returned.join(batch, "order_line_key", "left_semi")
+        parts = fct_order_lines(enriched, returned).selectExpr(
             "order_date",
             "acquisition_channel_key AS channel",
             "1L AS line_count",

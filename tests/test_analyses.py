@@ -15,7 +15,7 @@ from marginloom.measures.marketing import marketing_measures
 from marginloom.operators.grains import grains_of
 from marginloom.plans.report import Report
 from marginloom.plans.warehouse import Warehouse
-from marginloom.policy import Periods
+from marginloom.policy import Periods, Thresholds
 from marginloom.sources.tables import local_table
 from tests.shop import line, order, spend, warehouse_of
 from tests.support import assert_has, keyed, only, sample_dir
@@ -98,7 +98,8 @@ def test_a_depth_on_a_limit_goes_to_the_higher_band(spark):
             for n, discount in enumerate(discounts)
         ],
     )
-    matrix = orders.zone_discount_matrix(orders.order_totals(marts.fct_order_lines), 2024)
+    totals = orders.order_totals(marts.fct_order_lines)
+    matrix = orders.zone_discount_matrix(totals, 2024, Thresholds())
     counts = dict(matrix.select("discount_band", "orders").collect())
     assert counts == {"0-12%": 1, "13-24%": 2, "25-30%": 2, "31%+": 2}
 

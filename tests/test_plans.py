@@ -98,6 +98,10 @@ def test_a_huge_basket_is_allocated_by_many_tasks(spark, warehouse, skewed):
     assert re.search(r"skew=true\) \[key_hash#\w+, basket_id", plan)
 
 
+def test_equal_versions_are_thinned_out_before_the_shuffle(warehouse):
+    assert re.search("WindowGroupLimit .* Partial", plan_of(warehouse.cost_index.spans))
+
+
 def test_a_best_seller_finds_its_costs_in_many_tasks(spark, warehouse, skewed):
     sales = skewed.selectExpr("id", "concat('TO-000000', key + 1) AS sku")
     dated = sales.selectExpr("*", "DATE'2024-01-01' + int(id % 300) AS day")

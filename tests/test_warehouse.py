@@ -183,7 +183,7 @@ def test_a_policy_file_changes_the_rules(spark):
     assert_has(only(warehouse.dim_customer), has_complete_12m_window=False)
 
 
-@pytest.mark.parametrize("text", ["[tarif]", "periods.year = 1", "not toml"])
+@pytest.mark.parametrize("text", ["[tarif]", "periods.year = 1", "periods.as_of = 3", "not toml"])
 def test_a_mistaken_policy_is_refused(text):
     with pytest.raises(PolicyError):
         Policy.from_toml(text)
