@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 
-def key_text(*columns: str) -> str:
-    """The values joined by ``|``, with ``~`` standing for null. Empty text without columns."""
-    parts = "".join(f", coalesce(string({column}), '~')" for column in columns)
-    return f"concat_ws('|'{parts})"
+def joined_key(texts: str) -> str:
+    """An array of texts joined by ``|``, with ``~`` standing for null."""
+    return f"array_join({texts}, '|', '~')"
 
 
 def surrogate_key(*columns: str) -> str:
-    """A key of fixed width that any tool can rebuild: the MD5 of ``key_text``."""
-    return f"md5({key_text(*columns)})"
+    """A key of fixed width that any tool can rebuild: the MD5 of the columns' ``joined_key``."""
+    texts = ", ".join(f"string({column})" for column in columns)
+    return f"md5({joined_key(f'array({texts})')})"

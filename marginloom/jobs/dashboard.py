@@ -1,21 +1,26 @@
-"""The profitability report as one JSON document, for a web page or any other tool to draw from."""
+"""The profitability report as one JSON document, for a web page or any other tool to draw from.
+
+The list of SKUs grows with the catalogue. The document therefore has one entry per line, which lets
+many tasks write it and read it back.
+"""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from marginloom.functions.keys import key_text
+from marginloom.functions.keys import joined_key
 from marginloom.operators.joins import stack
 from marginloom.operators.ranking import ascending, number_few
 from marginloom.plans.report import Report
 from marginloom.quality.outcome import Outcome
 from marginloom.sources.files import Files
-from marginloom.sources.scratch import checkpoint
+from marginloom.sources.scratch import checkpoint, scratch_path
+from marginloom.sources.tables import local_table
 
 # The sections in the order of the document, each with the columns that identify an entry.
 SECTION_KEYS = {
@@ -43,63 +48,57 @@ def export_dashboard_report(report: Report, path: str) -> Outcome:
     spark = report.marts.spark
     report.compute(*SECTION_KEYS)
     sections = {name: report[name] for name in SECTION_KEYS}
-    Files(spark).write_text(path, _document(report.year, _entries(sections)))
-    measures = {name: _measures(name, rows) for name, rows in sections.items()}
-    figures = checkpoint(_read_figures(spark, path, measures))
+    entries = (_entry_lines(name, rows) for name, rows in sections.items())
+    lines = checkpoint(stack([_frame_lines(spark, report.year), *entries]))
+    parts = scratch_path(spark, "report")
+    lines.orderBy("section_no", "sort_order").select("line").write.text(parts)
+    Files(spark).concatenate(parts, path)
+    figures = checkpoint(_read_figures(spark, path, sections))
     return Outcome("export_dashboard_report", figures, figures.count())
 
 
-def _entries(sections: Mapping[str, DataFrame]) -> DataFrame:
-    """Every entry as JSON text, computed and in the order of the document."""
-
-    def numbered(name: str, rows: DataFrame) -> DataFrame:
-        entry = f"to_json(struct({', '.join(rows.columns)}), map('ignoreNullFields', 'false'))"
-        if "sort_order" not in rows.columns:
-            rows = number_few(rows, ascending(*SECTION_KEYS[name] or rows.columns[:1]))
-        section_no = list(sections).index(name)
-        return rows.selectExpr(f"{section_no} AS section_no", "sort_order", f"{entry} AS entry")
-
-    entries = stack(numbered(name, rows) for name, rows in sections.items())
-    return checkpoint(checkpoint(entries).orderBy("section_no", "sort_order"))
-
+def _frame_lines(spark: SparkSession, year: int) -> DataFrame:
+    """The text ahead of each section's entries, and after the last."""
+    heading = f'{{"fiscal_year": {year}, "written_on": "{date.today()}"'
+    texts = [f'{"]" if n else heading},\n"{name}": [' for n, name in enumerate(SECTION_KEYS)]
+    rows = [(section_no, 0, text) for section_no, text in enumerate([*texts, "]}"])]
+    return local_table(spark, rows, "section_no int, sort_order bigint, line string")
 
-def _document(year: int, entries: DataFrame) -> Iterator[str]:
-    """The text of the document, streamed a partition at a time since the SKU list can be long."""
-    yield f'{{"fiscal_year": {year}, "written_on": {json.dumps(date.today().isoformat())}'
-    rows = entries.toLocalIterator()
-    row = next(rows, None)
-    for section_no, name in enumerate(SECTION_KEYS):
-        yield f',\n"{name}": ['
-        separator = "\n  "
-        while row is not None and row.section_no == section_no:
-            yield separator + row.entry
-            row, separator = next(rows, None), ",\n  "
-        yield "]"
-    yield "}\n"
-
-
-def _measures(name: str, rows: DataFrame) -> list[str]:
-    numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
-    return [column for column in numeric if column not in SECTION_KEYS[name]]
 
+def _entry_lines(name: str, rows: DataFrame) -> DataFrame:
+    entry = f"to_json(struct({', '.join(rows.columns)}), map('ignoreNullFields', 'false'))"
+    if "sort_order" not in rows.columns:
+        rows = number_few(rows, ascending(*(SECTION_KEYS[name] or rows.columns[:1])))
+    return rows.selectExpr(
+        f"{list(SECTION_KEYS).index(name)} AS section_no",
+        "sort_order",
+        f"concat(IF(sort_order = 1, '  ', ' ,'), {entry}) AS line",
+    )
 
-def _read_figures(spark: SparkSession, path: str, measures: Mapping[str, list[str]]) -> DataFrame:
-    """One row per section, entry and numeric field of a written document."""
 
-    def declared(name: str) -> str:
-        keys = (f"{column}: string" for column in SECTION_KEYS[name])
-        numbers = (f"{column}: double" for column in measures[name])
-        return f"{name} array<struct<{', '.join([*keys, *numbers])}>>"
+def _read_figures(spark: SparkSession, path: str, sections: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per section, entry and numeric field. An entry's field names tell its section."""
 
-    def flattened(name: str) -> str:
-        key = key_text(*(f"entry.{column}" for column in SECTION_KEYS[name]))
-        fields = ", ".join(f"'{column}', entry.{column}" for column in measures[name])
-        return f"""transform({name}, entry ->
-            struct('{name}' AS section_name, {key} AS entry_key, map({fields}) AS fields))"""
+    def layout(name: str, rows: DataFrame) -> tuple:
+        keys = list(SECTION_KEYS[name])
+        numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+        return name, rows.columns, keys, [column for column in numeric if column not in keys]
 
-    document = spark.read.json(
-        path, schema=", ".join(map(declared, measures)), multiLine=True, mode="FAILFAST"
+    layouts = local_table(
+        spark,
+        [layout(name, rows) for name, rows in sections.items()],
+        "section_name string, fields array<string>, keys array<string>, figures array<string>",
     )
-    return document.selectExpr(f"inline(concat({', '.join(map(flattened, measures))}))").selectExpr(
-        "section_name", "entry_key", "explode(fields) AS (field_name, field_value)"
+    return (
+        spark.read.text(path)
+        .where("startswith(value, ' ')")
+        .selectExpr("from_json(substr(value, 3), 'map<string,string>') AS entry")
+        .join(F.broadcast(layouts), F.expr("map_keys(entry) = fields"))
+        .selectExpr("*", "explode(figures) AS field_name")
+        .selectExpr(
+            "section_name",
+            f"{joined_key('transform(keys, key -> entry[key])')} AS entry_key",
+            "field_name",
+            "double(entry[field_name]) AS field_value",
+        )
     )

@@ -15,7 +15,7 @@ from marginloom.operators.grains import Grains, dimensions_of
 from marginloom.operators.joins import lookup
 from marginloom.plans.warehouse import Warehouse
 
-type Filters = Mapping[str, Collection[object]]
+Filters = Mapping[str, Collection[object]]
 
 _CHANNEL_ATTRIBUTES = ("channel_type", "is_paid_acquisition", "is_variable_cost")
 _DAY_ATTRIBUTES = ("month_name", "day_name", "is_weekend", "is_holiday_season", "is_bfcm")

@@ -19,7 +19,8 @@ from marginloom.sources.scratch import checkpoint
 from marginloom.sources.tables import local_table
 
 _MAX_CHANNELS = 100_000
-_TOLERANCE = 1e-12
+# Well above the noise of summing billions of doubles in varying order.
+_TOLERANCE = 1e-11
 _MAX_PASSES = 200
 # How many earlier passes the extrapolation draws on.
 _MEMORY = 8

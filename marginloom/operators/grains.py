@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from marginloom.functions.expressions import literal, mapped, named
 
-type Grains = Mapping[str, Sequence[str]]
+Grains = Mapping[str, Sequence[str]]
 
 
 def grains_of(*groupings: Sequence[str]) -> Grains:

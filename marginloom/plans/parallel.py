@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
+V = TypeVar("V")
+
 _MAX_CONCURRENT_ACTIONS = 8
 
 
-def in_parallel[K, V](
-    spark: SparkSession, action: Callable[[K], V], items: Iterable[K]
-) -> dict[K, V]:
+def in_parallel(spark: SparkSession, action: Callable[[K], V], items: Iterable[K]) -> dict[K, V]:
     """Run ``action`` on each item under the caller's job group and return the results by item."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = {

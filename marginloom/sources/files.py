@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterable
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -44,22 +45,34 @@ class Files:
         with self.open(path) as stream:
             return stream.read().decode("utf-8")
 
-    def write_text(self, path: str, pieces: Iterable[str]) -> None:
-        """Stream the pieces to a UTF-8 file, which takes the place of the last only once whole."""
-        system, location = self.locate(path)
-        draft = self._hadoop.Path(f"{path}.draft")
-        with io.BufferedWriter(_JavaOutput(system.create(draft, True)), 1 << 20) as stream:
-            for piece in pieces:
-                stream.write(piece.encode("utf-8"))
-        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
-        options[0] = self._hadoop.Options.Rename.OVERWRITE
-        self._hadoop.FileUtil.rename(system, draft, location, options)
+    def write_text(self, path: str, text: str) -> None:
+        """Write a UTF-8 file, which takes the place of the last only once it is whole."""
+        with self._replacing(path) as output:
+            output.write(text.encode("utf-8"))
+
+    def concatenate(self, folder: str, path: str) -> None:
+        """Like ``write_text``, with the bytes of a folder's files in the order of their names."""
+        with self._replacing(path) as output:
+            for name in self.names(folder):
+                system, location = self.locate(f"{folder}/{name}")
+                with closing(system.open(location)) as part:
+                    part.transferTo(output)
 
     def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         """Hadoop's file system and path objects for a path."""
         location = self._hadoop.Path(path)
         return location.getFileSystem(self._conf), location
 
+    @contextmanager
+    def _replacing(self, path: str) -> Iterator[JavaObject]:
+        system, location = self.locate(path)
+        draft = self._hadoop.Path(f"{path}.draft")
+        with closing(system.create(draft, True)) as output:
+            yield output
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        self._hadoop.FileUtil.rename(system, draft, location, options)
+
 
 class _JavaInput(io.RawIOBase):
     def __init__(self, stream: JavaObject):
@@ -77,20 +90,3 @@ class _JavaInput(io.RawIOBase):
         if not self.closed:
             self._stream.close()
         super().close()
-
-
-class _JavaOutput(io.RawIOBase):
-    def __init__(self, stream: JavaObject):
-        self._stream = stream
-
-    def writable(self) -> bool:
-        return True
-
-    def write(self, chunk) -> int:
-        self._stream.write(bytes(chunk))
-        return len(chunk)
-
-    def close(self) -> None:
-        if not self.closed:
-            self._stream.close()
-        super().close()

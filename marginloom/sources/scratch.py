@@ -5,22 +5,27 @@ They are kept in the shared folder that the cluster names in ``spark.checkpoint.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.sources.files import Files
 from marginloom.sources.tables import write_parquet
 
+_MATERIALIZED = "rows"
+
 
 class _ScratchFolder:
     """A folder under a fresh random name. These are the only folders the library ever removes."""
 
     def __init__(self, spark: SparkSession, label: str):
         self.path = f"{_checkpoint_root(spark)}/marginloom-{label}-{uuid.uuid4().hex}"
+        self.label = label
         self._spark = spark
 
     def remove(self) -> None:
@@ -44,18 +49,27 @@ def release_scratch() -> None:
         _handed_out.pop().remove()
 
 
+@atexit.register
+def _release_materialized() -> None:
+    """Materialized rows are of no use once the process ends. Its JVM may be gone by now."""
+    with suppress(Py4JError, ConnectionError):
+        for folder in _handed_out:
+            if folder.label == _MATERIALIZED:
+                folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a large relation once, as Parquet.
 
     Its readers then prune columns, push filters down, and are planned with its true size.
     """
-    return write_parquet(rows, scratch_path(rows.sparkSession, "rows"))
+    return write_parquet(rows, scratch_path(rows.sparkSession, _MATERIALIZED))
 
 
 @contextmanager
 def materialized_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but read back in ``spark`` and removed when the block ends."""
-    folder = _ScratchFolder(spark, "rows")
+    folder = _ScratchFolder(spark, _MATERIALIZED)
     try:
         rows.write.parquet(folder.path)
         yield spark.read.schema(rows.schema).parquet(folder.path)

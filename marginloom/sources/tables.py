@@ -69,7 +69,7 @@ def new_edition(spark: SparkSession, path: str, **notes: object) -> Iterator[str
     taken = [int(name) for name in files.names(path) if name.isdecimal()]
     folder = f"{path}/{max(taken, default=0) + 1:010d}"
     yield folder
-    files.write_text(f"{folder}/{_MARKER}", [json.dumps(notes)])
+    files.write_text(f"{folder}/{_MARKER}", json.dumps(notes))
 
 
 @dataclass(frozen=True)

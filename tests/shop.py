@@ -14,7 +14,7 @@ from marginloom.plans.warehouse import Warehouse
 from marginloom.policy import Policy
 from marginloom.sources.inputs import EXPORTS, INPUTS
 
-type Tables = Mapping[str, list[dict]]
+Tables = Mapping[str, list[dict]]
 
 _ARROW_TYPES = {
     "string": pa.string(),

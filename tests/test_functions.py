@@ -15,6 +15,7 @@ from marginloom.functions.expressions import is_in, literal, mapped
 from marginloom.functions.keys import surrogate_key
 from marginloom.functions.money import quotient, ratio
 from marginloom.functions.parsing import read_as, tidy_code
+from marginloom.sources.scratch import materialize
 from marginloom.sources.tables import local_table
 from tests.support import round_exactly
 
@@ -96,8 +97,11 @@ def test_months_are_counted_by_their_boundaries(spark):
 
 
 def test_surrogate_keys_can_be_rebuilt_elsewhere(spark):
-    key = evaluate(spark, surrogate_key(literal(MARCH_7), "NULL", literal("é")))
-    assert key == hashlib.md5("2024-03-07|~|é".encode()).hexdigest()
+    values = [(MARCH_7, None, "é"), (None, "", None)]
+    rows = local_table(spark, values, "a date, b string, c string")
+    keys = materialize(rows).selectExpr(surrogate_key("a", "b", "c")).collect()
+    expected = {hashlib.md5(text.encode()).hexdigest() for text in ("2024-03-07|~|é", "~||~")}
+    assert {key for (key,) in keys} == expected
 
 
 @pytest.mark.parametrize("value", ["it's a \\ \"test\"\n", Decimal("1E+3"), MARCH_7, True, -4, 0.1])
