@@ -35,7 +35,12 @@ def resolve_states(orders: DataFrame, geography: DataFrame) -> DataFrame:
 
 def conform_orders(orders: DataFrame, geography: DataFrame) -> DataFrame:
     """One header per purchase, with its state resolved."""
-    return resolve_states(collapse_retries(orders), geography).selectExpr(
+    # Readers want all of these or none, and they are cheaper to carry along as one value.
+    details = """order_seq, order_units, order_billable_weight_lbs, shipping_revenue, shipping_cost,
+        sales_tax, payment_fee, pick_pack_cost"""
+    packed = orders.selectExpr(f"* EXCEPT ({details})", f"struct({details}) AS details")
+    purchases = collapse_retries(packed).selectExpr("* EXCEPT (details)", "details.*")
+    return resolve_states(purchases, geography).selectExpr(
         "order_id",
         "customer_key",
         "order_seq",

@@ -27,7 +27,7 @@ def start_spark() -> SparkSession:
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
+                "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=768m"
             ),
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",

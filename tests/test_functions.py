@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 from random import Random
 
 import pytest
@@ -63,6 +65,15 @@ def test_text_is_read_only_when_it_has_the_right_shape(spark, data_type):
     assert dict(read.collect()) == READINGS[data_type]
 
 
+def test_every_short_text_is_an_amount_exactly_when_it_has_the_shape(spark):
+    alphabet = "05.+- eEd\t\x7f,\u0665"
+    texts = ["".join(letters) for size in range(5) for letters in product(alphabet, repeat=size)]
+    rows = materialize(local_table(spark, [(text,) for text in texts], "text string"))
+    read = rows.selectExpr("text", f"{read_as('text', 'decimal(12,2)')} AS amount").dropna()
+    shaped = [text for text in texts if re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", text)]
+    assert dict(read.collect()) == {text: Decimal(text) for text in shaped}
+
+
 def test_a_type_without_a_reading_rule_is_refused():
     with pytest.raises(ValueError, match="double"):
         read_as("text", "double")

@@ -69,6 +69,13 @@ def test_an_analysis_reads_each_large_table_once_and_only_what_it_needs(spark):
     assert not re.search("product_name|sales_tax|return_reason|raw_geography", "".join(scans))
 
 
+@pytest.mark.parametrize("name", ["stage_order_lines", "conform_orders", "fct_order_lines"])
+def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, warehouse, name, capsys):
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        warehouse[name].select("*").explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_the_year_filter_reaches_the_stored_fact(warehouse):
     plan = plan_of(Report(warehouse.with_line_fact()).category_margins)
     assert "GreaterThanOrEqual(order_date,2025-01-01)" in plan

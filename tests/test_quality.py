@@ -110,9 +110,9 @@ def test_metrics_pass_on_their_limit_and_fail_when_missing(spark):
 def test_every_rule_is_judged_and_a_missing_figure_fails(spark):
     sections = {"sales": spark.range(5), "none": spark.range(0)}
     findings = [
-        Rule("best", "sales", "max(id)", "best > 4"),
-        Rule("absent", "none", "max(id)", "absent < 1"),
-        Rule("worst", "sales", "min(id)", "worst = 0 AND best = 4"),
+        Rule("sales", "best", "max(id)", "> 4"),
+        Rule("none", "absent", "max(id)", "< 1"),
+        Rule("sales", "worst", "min(id)", "= 0 AND best = 4"),
     ]
     verdicts = check_rules(sections, findings).drop("rule").collect()
     assert verdicts == [(1, 4.0, "FAIL"), (2, None, "FAIL"), (3, 0.0, "PASS")]
