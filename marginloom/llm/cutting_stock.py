@@ -12,9 +12,9 @@ from collections.abc import Mapping
 
 import numpy as np
 
-# The program counts as solved once it is provably this close to its optimum.
-_GAP = 1e-4
 _EPSILON = 1e-9
+# How far the knapsack's prices are drawn towards the items' sizes, which steadies the search.
+_SMOOTHING = (0.9, 0.0)
 
 
 def plan_bins(demand: Mapping[int, int], capacity: int) -> dict[tuple[int, ...], int]:
@@ -26,7 +26,7 @@ def plan_bins(demand: Mapping[int, int], capacity: int) -> dict[tuple[int, ...],
     sizes = np.array(sorted(demand))
     left = np.array([demand[size] for size in sizes], np.int64)
     patterns, uses = solve_relaxation(sizes, left, capacity)
-    whole, fraction = np.divmod(uses + _GAP, 1)
+    whole, fraction = np.divmod(uses + 1e-6, 1)
     rounded_up = [(index, 1) for index in np.argsort(-fraction) if fraction[index] >= 0.5]
     plan: Counter[tuple[int, ...]] = Counter()
     for index, wanted in [*enumerate(whole), *rounded_up]:
@@ -39,26 +39,30 @@ def plan_bins(demand: Mapping[int, int], capacity: int) -> dict[tuple[int, ...],
 
 
 def solve_relaxation(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-5
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, as counts of the ascending ``sizes``, and the fractional use of each.
 
-    This is the revised simplex method, started from the patterns that hold one size each.
+    This is the revised simplex method. It stops once a dual bound proves that it cannot save a
+    whole bin, or more than the share ``gap`` of all bins.
     """
-    patterns = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
     # A tiny disturbance of the demand keeps degenerate steps from cycling.
-    uses = inverse @ (demand + np.random.default_rng(0).uniform(1e-8, 1e-7, len(sizes)))
+    demand = demand + np.random.default_rng(0).uniform(1e-8, 1e-7, len(sizes))
+    patterns, uses = _first_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(patterns.T)
     bound = sizes @ demand / capacity
     while True:
         prices = inverse.sum(axis=0)
-        offers = _best_patterns(sizes, prices, capacity)
-        gains = offers @ prices - 1
-        bound = max(bound, uses.sum() / (1 + max(gains.max(), 0)))
-        if uses.sum() <= bound * (1 + _GAP):
+        for smoothing in _SMOOTHING:
+            steadied = smoothing * sizes / capacity + (1 - smoothing) * prices
+            offers = _best_patterns(sizes, steadied, capacity)
+            bound = max(bound, steadied @ demand / (offers @ steadied).max())
+            gains = offers @ prices - 1
+            if gains.max() > gap:
+                break
+        if uses.sum() <= max(np.ceil(bound - _EPSILON), bound * (1 + gap)):
             return patterns, uses
-        worthwhile = gains.max() / 2
-        while gains[entering := gains.argmax()] >= worthwhile:
+        while gains[entering := gains.argmax()] > gap / 2:
             held = np.flatnonzero(offers[entering])
             direction = inverse[:, held] @ offers[entering, held]
             shrinking = np.flatnonzero(direction > _EPSILON)
@@ -72,6 +76,23 @@ def solve_relaxation(
             gains = offers @ prices - 1
 
 
+def _first_basis(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fill a bin from the largest size down, and repeat that pattern until a size is used up."""
+    patterns, uses = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
+    left, available = demand.copy(), np.ones(len(sizes), bool)
+    for number, pattern in enumerate(patterns):
+        room = capacity
+        while len(fitting := np.flatnonzero(available & (sizes <= room))):
+            pattern[fitting[-1]], room = divmod(room, sizes[fitting[-1]])
+        held = np.flatnonzero(pattern)
+        scarcest = held[(left[held] / pattern[held]).argmin()]
+        uses[number], available[scarcest] = left[scarcest] / pattern[scarcest], False
+        left = np.maximum(left - uses[number] * pattern, 0)
+    return patterns, uses
+
+
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the dearest pattern that holds it: an unbounded knapsack over the rest."""
     value = np.zeros(capacity + 1)
