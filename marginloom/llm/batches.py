@@ -9,9 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from marginloom.llm.shipping import ship_library
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """The two columns that the Arrow operators read. A null text is empty."""
+    """The two columns that Arrow operators read, with the workers ready. A null text is empty."""
+    ship_library(docs.sparkSession.sparkContext)
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(text, '') AS text")
 
 

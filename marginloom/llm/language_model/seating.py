@@ -4,10 +4,14 @@ Predictions depend on a seating only through the number of tables that serve eac
 what is sampled. A restaurant with C customers and T tables, of which c and t have the dish w, has
 the probability
 
-    (s + d) (s + 2 d) ... (s + (T - 1) d) / ((s + 1) ... (s + C - 1)) * product of S(c, t) G(w)^t
+    (a + d) (a + 2 d) ... (a + (T - 1) d) / ((a + 1) ... (a + C - 1)) * product of S(c, t) G(w)^t
 
-for strength s, discount d, parent distribution G and generalized Stirling numbers S. Given one
+for strength a, discount d, parent distribution G and generalized Stirling numbers S. Given one
 gamma variable per restaurant its dishes are independent, so all can be reseated at the same time.
+
+S(c, t) is (c - 1)! / (t - 1)! times the coefficient of z^(c - 1) in s^(d - 1) f^(t - 1), where
+s = 1 - z and f = (1 - s^d) / d: the first customer's table, and the others. For large c that
+coefficient is taken at its saddle point.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ DISCOUNTS = np.linspace(0.02, 0.98, 25)
 STRENGTHS = 2.0 ** np.arange(-2, 21)
 # Up to so many customers Stirling numbers come from a table, and beyond it from their saddle point.
 _TABULATED = 128
+_TINY = 1e-12
 
 
 @dataclass(frozen=True)
@@ -68,14 +73,31 @@ class Restaurants:
     def _draw_further_tables(
         self, customers: np.ndarray, weights: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
-        """Tables after the first for popular dishes: a binomial with the saddle point's moments."""
-        d = self.discount
-        gap = _solve(lambda s: (1 - s) * ((1 - d) / s + weights * s ** (d - 1)), customers - 1)
-        mean = weights * -np.expm1(d * np.log(gap)) / d
-        covariance = weights * (1 - gap) * gap ** (d - 1)
-        spread = covariance + (1 - d) * (1 - gap) / gap * (covariance + 1 / gap)
-        trials = np.minimum(np.ceil(mean**2 * spread / covariance**2), customers - 1)
-        return random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+        """Tables after the first for popular dishes: a beta-binomial of the right two moments."""
+        mean, variance = self._moments(customers, weights)
+        trials = np.minimum(np.ceil(mean**2 / np.maximum(mean - variance, _TINY)), customers - 1)
+        chance = np.clip(mean / trials, _TINY, 1 - _TINY)
+        excess = variance / (trials * chance * (1 - chance)) - 1
+        firmness = np.maximum((trials - 1) / np.maximum(excess, _TINY) - 1, 1)
+        chance = random.beta(firmness * chance, firmness * (1 - chance))
+        return random.binomial(trials.astype(np.int64), chance)
+
+    def _moments(self, customers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The derivatives, by the log of the weight, of the log of all seatings' total chance.
+
+        Its leading term is differentiated exactly, and its density factor by differences.
+        """
+        d, step = self.discount, 0.05
+        nearby = weights * np.exp([[-step], [0], [step]])
+        s = _solve(lambda s: (1 - s) * ((1 - d) / s + nearby * s ** (d - 1)), customers - 1)
+        first, others = (1 - d) * (1 - s) / s, nearby * (1 - s) * s ** (d - 1)
+        spread = first / s + others * (1 + first)
+        skew = first * (2 - s) / s**2 + others * ((1 + first) ** 2 + first / s)
+        lower, middle, upper = _log_density_at_mean(spread, skew)
+        opened = weights * -np.expm1(d * np.log(s[1])) / d
+        mean = opened + (upper - lower) / (2 * step)
+        variance = opened - others[1] ** 2 / spread[1] + (upper - 2 * middle + lower) / step**2
+        return np.maximum(mean, _TINY), variance
 
 
 def dish_evidence(customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
@@ -121,25 +143,33 @@ def _log_stirling_saddle(customers: np.ndarray, tables: np.ndarray) -> np.ndarra
 
     s = _solve(lambda s: (1 - d) * (1 - s) / s + further * table_size(s), customers - 1)
     size, first = table_size(s), (1 - d) * (1 - s) / s
-    variance = first / s + further * size * np.maximum(1 + first - size, 0)
+    square, cube = size * (1 + first), size * ((1 + first) ** 2 + first / s)
+    spread = first / s + further * np.maximum(square - size**2, 0)
+    skew = first * (2 - s) / s**2 + further * np.maximum(cube - 3 * square * size + 2 * size**3, 0)
     return (
         (d - 1) * np.log(s)
         + further * np.log(-np.expm1(d * np.log(s)) / d)
         - (customers - 1) * np.log1p(-s)
-        - np.log(2 * np.pi * variance) / 2
+        + _log_density_at_mean(spread, skew)
     )
 
 
+def _log_density_at_mean(spread: np.ndarray, skew: np.ndarray) -> np.ndarray:
+    """That of the gamma distribution with this second and third cumulant."""
+    shape = np.minimum(4 * spread * (spread / skew) ** 2, 1e4)
+    return (shape - 0.5) * np.log(shape) - shape - _log_gamma(shape) - np.log(spread) / 2
+
+
 def _solve(falling: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
     """Where between 0 and 1 a falling function meets its targets, by bisecting the log-odds."""
     log_odds = np.zeros(len(target))
-    for step in 16 / 2.0 ** np.arange(24):
+    for step in 16 / 2.0 ** np.arange(36):
         log_odds = log_odds + np.where(falling(1 / (1 + np.exp(-log_odds))) > target, step, -step)
     return 1 / (1 + np.exp(-log_odds))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """For x of at least 1: Stirling's series, taken four places further up where it is precise."""
+    """For positive x: Stirling's series, taken four places further up where it is precise."""
     y = x + 4
     series = (y - 0.5) * np.log(y) - y + np.log(2 * np.pi) / 2 + (1 - 1 / (30 * y * y)) / (12 * y)
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3))

@@ -30,6 +30,7 @@ from marginloom.llm.batches import (
 from marginloom.llm.bit_slices import close_pairs
 from marginloom.llm.components import component_roots, to_roots, unite
 from marginloom.llm.documents import disclose, enclose
+from marginloom.llm.shipping import ship_library
 from marginloom.operators.joins import lookup
 from marginloom.sources.scratch import materialize
 
@@ -78,6 +79,7 @@ class SimHash:
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Links from a ``node`` to a lower ``neighbor`` that connect all close fingerprints."""
+        ship_library(fingerprints.sparkSession.sparkContext)
         distinct = materialize(fingerprints.select("fingerprint").distinct())
         masks = ", ".join(f"{mask}L" for mask in self._bucket_masks(distinct.count()))
         bucketed = distinct.selectExpr("*", f"explode(array({masks})) AS bits").selectExpr(

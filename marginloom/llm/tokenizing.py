@@ -87,8 +87,10 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between the texts."""
         data, text_starts = bytes_of(texts)
-        starts = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        starts = np.zeros(len(data) + 1, bool)
         starts[text_starts] = True
+        if self._by_word:
+            _mark_words(data, starts)
         starts = np.flatnonzero(starts)
         words = binaries(data, starts).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
@@ -133,10 +135,9 @@ def _is_plain_byte_level(settings: dict) -> bool:
     )
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    before_ink = _IS_INK[data[1:]]
+def _mark_words(data: np.ndarray, starts: np.ndarray) -> None:
+    """Add the starts of words to those of the texts."""
+    before_ink = _IS_INK[data[1:]] & ~starts[1:-1]
     line_break = before_ink & (data[:-1] == ord("\n"))
-    starts = np.zeros(len(data) + 1, bool)
-    starts[:-2] = line_break | before_ink & (data[:-1] == ord(" "))
+    starts[:-2] |= line_break | before_ink & (data[:-1] == ord(" "))
     starts[1:-1] |= line_break
-    return starts
