@@ -33,11 +33,12 @@ ODD_TEXTS = [
     "a b c a b c\n\na b c\r\n a b c\na b c a b c",
     "1234 ... !!",
 ]
+_SYLLABLES = "ta ren mo sil da ver on ick ul bra"
 # Names that the operators use for their own working columns and results.
 CLASHING = """document words body lines ink counts units kmers ring verdict kept failed_rules score
     predicted n_words signature fingerprint identity root component_id slot shard key_hash draw
-    tokens weight epoch place stop source_key mix_order digest directory passages license serial size
-    sort_order sequence_id offset label has_letter i""".split()
+    tokens weight epoch place stop source_key mix_order digest directory passages license serial
+    size sort_order sequence_id offset label has_letter i""".split()
 
 
 def words_of(text: str | None, lower: bool = False) -> list[str]:
@@ -45,7 +46,7 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (data.lower() if lower else data).decode())
 
 
-def prose(seed: int, words: int = 120, syllables: str = "ta ren mo sil da ver on ick ul bra") -> str:
+def prose(seed: int, words: int = 120, syllables: str = _SYLLABLES) -> str:
     dice = Random(seed)
 
     def word() -> str:

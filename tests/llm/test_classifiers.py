@@ -15,7 +15,15 @@ from marginloom.llm.language_id import LanguageIdentifier, fit_svm
 from marginloom.llm.quality_classifier import QualityClassifier
 from marginloom.llm.rule_ensemble import fit_lasso, fit_rule_ensemble, holds
 from marginloom.sources.tables import local_table
-from tests.llm.corpus import documents, numbered, odd_rows, plan_of, prose, sample_rows, with_clashes
+from tests.llm.corpus import (
+    documents,
+    numbered,
+    odd_rows,
+    plan_of,
+    prose,
+    sample_rows,
+    with_clashes,
+)
 from tests.support import keyed, sample_dir
 
 # Made-up syllables. The first three languages differ in a single one.
@@ -60,7 +68,8 @@ def test_quality_is_predicted_on_held_out_labels(spark):
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert row["predicted"] == (row["score"] >= 0.3)
     held_out = [row for row in sample_rows("labels") if scored[row["doc_id"]]["held_out"]]
-    assert np.mean([scored[row["doc_id"]]["predicted"] == row["quality"] for row in held_out]) > 0.96
+    right = [scored[row["doc_id"]]["predicted"] == row["quality"] for row in held_out]
+    assert np.mean(right) > 0.96
     assert not re.search("Exchange|Python|Arrow", plan_of(result))
 
 

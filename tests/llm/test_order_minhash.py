@@ -26,15 +26,15 @@ def chained(*parts: bytes | int) -> int:
 
 
 def signature_by_hand(text: str | None, sketch: OrderMinHash) -> str:
-    words, seen, numbered_kmers = [word.encode() for word in words_of(text)], Counter(), []
+    words, seen, kmers = [word.encode() for word in words_of(text)], Counter(), []
     for position in range(max(len(words) - sketch.k, 0) + 1):
         kmer = chained(*words[position : position + sketch.k]) >> 31
-        numbered_kmers.append((position, chained(kmer << 31 | seen[kmer], sketch.seed) >> 31))
+        kmers.append((position, chained(kmer << 31 | seen[kmer], sketch.seed) >> 31))
         seen[kmer] += 1
     slots = []
     for slot in range(sketch.slots):
         origin = slot * 2**64 // sketch.slots + 2**63
-        ranked = sorted(numbered_kmers, key=lambda kmer: ((kmer[1] << 31 | kmer[0]) - origin) % 2**64)
+        ranked = sorted(kmers, key=lambda kmer: ((kmer[1] << 31 | kmer[0]) - origin) % 2**64)
         slots.append(chained(*(key for _, key in sorted(ranked[: sketch.tuple_size]))) >> 32)
     return "".join(f"{slot:08x}" for slot in slots)
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import duckdb
 import pytest
 
-from marginloom import crosscheck
 from marginloom.llm import queries
 from marginloom.llm.quality_rules import QualityRules, Threshold
 from marginloom.llm.text_statistics import text_statistics
@@ -82,7 +82,8 @@ def test_the_query_agrees_with_its_sql_and_splits_each_text_once(spark):
     data_dir = sample_dir("sf0.01")
     connection = duckdb.connect()
     connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-    expected = connection.sql(crosscheck.definition("quality_verdicts")).to_arrow_table()
+    statement = Path(queries.__file__).with_name("sql") / "quality_verdicts.sql"
+    expected = connection.sql(statement.read_text(encoding="utf-8")).to_arrow_table()
     verdicts = queries.quality_verdicts(spark, data_dir)
     assert_same_rows(verdicts, expected)
     assert not re.search("Exchange|Python|Arrow|Generate", plan_of(verdicts))

@@ -16,7 +16,15 @@ from marginloom.llm.bit_slices import close_pairs
 from marginloom.llm.components import component_roots
 from marginloom.llm.simhash import SimHash
 from marginloom.sources.tables import local_table
-from tests.llm.corpus import documents, numbered, odd_rows, prose, sample_rows, with_clashes, words_of
+from tests.llm.corpus import (
+    documents,
+    numbered,
+    odd_rows,
+    prose,
+    sample_rows,
+    with_clashes,
+    words_of,
+)
 from tests.support import sample_dir
 
 
