@@ -13,6 +13,9 @@ import re
 from functools import cache
 from pathlib import Path
 
+import marginloom
+
+_LIBRARY = Path(marginloom.__file__).parent
 _SNIPPETS = {
     "date": """CASE WHEN regexp_matches({0}, '^0000-|^[0-9]+/[0-9]+/0000$|^[0-9]+-\\w+-0000$')
             THEN NULL
@@ -78,4 +81,4 @@ def load(file: Path) -> str:
 
 @cache
 def _definitions() -> dict[str, str]:
-    return {file.stem: load(file) for file in Path(__file__).parent.glob("*/sql/*.sql")}
+    return {file.stem: load(file) for file in _LIBRARY.glob("*/sql/*.sql")}

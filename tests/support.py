@@ -15,9 +15,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from marginloom import crosscheck
 from marginloom.session import open_session
 from marginloom.sources.inputs import INPUTS
+from tests import crosscheck
 
 
 def start_spark() -> SparkSession:
@@ -106,7 +106,7 @@ def round_exactly(value: Fraction, places: int) -> Decimal:
 def assert_has(row: dict, **expected: object) -> None:
     """The row has these values. An amount may be given as text."""
     wanted = {
-        column: Decimal(value) if value and isinstance(row[column], Decimal) else value
+        column: Decimal(value) if isinstance(row[column], Decimal) and value else value
         for column, value in expected.items()
     }
     found = {column: row[column] for column in expected}
