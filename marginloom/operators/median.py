@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from marginloom.functions.expressions import named
 from marginloom.functions.money import ratio
-from marginloom.operators.joins import lookup
 
 # Ratios fall into ordered slices on a logarithmic scale, so a group has a bounded number of slices
 # however many rows it holds and however wild its values are.
@@ -19,41 +18,35 @@ def median_ratio(rows: DataFrame, by: str, dividend: str, divisor: str) -> DataF
     Returns ``median_dividend`` and ``median_divisor``. With an even count the median is the mean of
     the middle two. Rows count only with a known dividend and a positive divisor.
 
-    Spark's exact percentile keeps a counter per distinct value, which is why it is never given the
-    ratios themselves. A first pass finds the middle slices. A second tells values apart only inside
-    them, and merely counts the rest as lower or higher.
+    Spark's exact percentile keeps a counter per distinct value in one task. Here a running count
+    over a group's slices finds the middle ones, and only the fractions inside those are ranked.
     """
-    sliced = (
-        rows.where(f"{by} IS NOT NULL")
-        .selectExpr(by, f"{dividend} AS dividend", f"{divisor} AS divisor")
-        .selectExpr("*", f"IF(divisor > 0, {ratio('dividend', 'divisor')}, NULL) AS value")
-        .selectExpr("*", f"int(signum(value) * log1p(abs(value)) * {_SLICES_PER_UNIT}) AS slice")
+    fractions = (
+        rows.where(f"{by} IS NOT NULL AND {dividend} IS NOT NULL AND {divisor} > 0")
+        .groupBy(by, *named(dividend=dividend, divisor=divisor))
+        .agg(*named(copies="count(*)"))
+        .selectExpr("*", f"{ratio('dividend', 'divisor')} AS value")
     )
-    middle_slices = sliced.groupBy(by).agg(*_middle_two("slice"))
-    narrowed = lookup(sliced, middle_slices, by).selectExpr(
-        by,
-        """CASE WHEN slice < lower THEN double('-inf') WHEN slice > upper THEN double('inf')
-                ELSE value END AS place""",
-        "IF(slice BETWEEN lower AND upper, struct(value, dividend, divisor), NULL) AS fraction",
+    scaled = f"int(signum(value) * log1p(abs(value)) * {_SLICES_PER_UNIT})"
+    group_size = f"sum(size) OVER (PARTITION BY {by})"
+    sliced = fractions.selectExpr("*", f"coalesce({scaled}, 0) AS slice")
+    middle_slices = (
+        sliced.groupBy(by, "slice")
+        .agg(*named(size="sum(copies)"))
+        .selectExpr("*", f"sum(size) OVER (PARTITION BY {by} ORDER BY slice) - size AS below")
+        .select("*", *named(lower=f"({group_size} + 1) DIV 2", upper=f"{group_size} DIV 2 + 1"))
+        .where("below < upper AND below + size >= lower")
     )
+    last_rank = f"below + sum(copies) OVER (PARTITION BY {by}, slice ORDER BY value)"
+    at_rank = "min(struct(value, dividend, divisor)) FILTER (WHERE last_rank >= {})"
     return (
-        narrowed.groupBy(by)
-        .agg(*_middle_two("place"), *named(fractions="collect_set(fraction)"))
-        .selectExpr(
-            by,
-            "array_min(filter(fractions, fraction -> fraction.value = lower)) AS a",
-            "array_min(filter(fractions, fraction -> fraction.value = upper)) AS b",
-        )
+        sliced.join(middle_slices, [by, "slice"])
+        .select("*", *named(last_rank=last_rank))
+        .groupBy(by)
+        .agg(*named(a=at_rank.format("lower"), b=at_rank.format("upper")))
         .selectExpr(
             by,
             "a.dividend * b.divisor + b.dividend * a.divisor AS median_dividend",
             "2 * a.divisor * b.divisor AS median_divisor",
         )
     )
-
-
-def _middle_two(column: str) -> list[Column]:
-    return named(
-        lower=f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column})",
-        upper=f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column} DESC)",
-    )

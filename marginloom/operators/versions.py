@@ -115,22 +115,37 @@ def overlapping_pairs(versions: DataFrame, key: str, version: str) -> DataFrame:
     lower id in ``a``. Of two such versions one always starts inside the other, so versions meet
     through the start days that they cover, and the work follows the number of true overlaps.
     """
-    dated = versions.where("valid_from IS NOT NULL")
-    period = f"struct({version} AS id, valid_from, valid_to)"
-    starting = dated.selectExpr(key, "valid_from AS start_day", f"{period} AS later")
-    covering = (
-        dated.join(starting.select(key, "start_day").distinct(), key)
-        .where("start_day BETWEEN valid_from AND valid_to")
-        .selectExpr(key, "start_day", f"{period} AS earlier")
-    )
+    starting, covering = _start_days(versions, key, version)
     return (
-        covering.join(starting, [key, "start_day"])
+        covering.join(starting, [key, "start_no"])
         .where("earlier.valid_from < later.valid_from OR earlier.id < later.id")
         .where("earlier.valid_from <= later.valid_to")
         .selectExpr(key, "least(earlier, later) AS a", "greatest(earlier, later) AS b")
     )
 
 
+def _start_days(versions: DataFrame, key: str, version: str) -> tuple[DataFrame, DataFrame]:
+    """Each version under the number of its own start day, and under all that it covers.
+
+    A running count of start days, read off at a version's two ends, gives those numbers directly.
+    """
+    dated = versions.where("valid_from IS NOT NULL AND valid_to IS NOT NULL")
+    period = f"struct({version} AS id, valid_from, valid_to)"
+    counted = (
+        dated.selectExpr(key, "stack(2, valid_from, 1, valid_to, 0) AS (day, starts)")
+        .groupBy(key, "day")
+        .agg(*named(starts="max(starts)"))
+        .selectExpr(key, "day", f"sum(starts) OVER (PARTITION BY {key} ORDER BY day)")
+    )
+    numbered = dated.join(counted.toDF(key, "valid_from", "start_no"), [key, "valid_from"])
+    covering = (
+        numbered.where("valid_from <= valid_to")
+        .join(counted.toDF(key, "valid_to", "last_no"), [key, "valid_to"])
+        .selectExpr(key, f"{period} AS earlier", "explode(sequence(start_no, last_no)) AS start_no")
+    )
+    return numbered.selectExpr(key, "start_no", f"{period} AS later"), covering
+
+
 def uncovered_stretches(versions: DataFrame, key: str) -> DataFrame:
     """The days from ``gap_from`` through ``gap_to`` that lie between a key's versions."""
     covered_until = f"""max(valid_to) OVER (PARTITION BY {key} ORDER BY valid_from

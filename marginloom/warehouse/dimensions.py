@@ -24,40 +24,47 @@ def zone_band(near: str, mid: str, far: str) -> str:
                     ELSE {literal(far)} END"""
 
 
+def day_attributes(day: str) -> dict[str, str]:
+    """What the calendar says of any day. ``is_bfcm`` marks Black Friday to Cyber Monday."""
+    thanksgiving = f"next_day(make_date(year({day}), 11, 21), 'THU')"
+    return {
+        "date_key": date_key(day),
+        "date_day": day,
+        "cal_year": f"year({day})",
+        "cal_quarter": f"quarter({day})",
+        "cal_month": f"month({day})",
+        "month_name": f"monthname({day})",
+        "month_start": month_start(day),
+        "year_month": year_month(day),
+        "day_of_month": f"day({day})",
+        "iso_day_of_week": f"weekday({day}) + 1",
+        "day_name": f"dayname({day})",
+        "is_weekend": f"weekday({day}) >= 5",
+        "is_holiday_season": f"quarter({day}) = 4",
+        "is_bfcm": f"datediff({day}, {thanksgiving}) BETWEEN 1 AND 4",
+    }
+
+
 def dim_date(spark: SparkSession, periods: Periods) -> DataFrame:
-    """Every day of the trading calendar. ``is_bfcm`` marks Black Friday to Cyber Monday."""
-    thanksgiving = "next_day(make_date(year(date_day), 11, 21), 'THU')"
+    """Every day of the trading calendar."""
     days = spark.sql(f"SELECT {each_day(periods.first_day, periods.as_of)} AS date_day")
-    return days.selectExpr(
-        f"{date_key('date_day')} AS date_key",
-        "date_day",
-        "year(date_day) AS cal_year",
-        "quarter(date_day) AS cal_quarter",
-        "month(date_day) AS cal_month",
-        "monthname(date_day) AS month_name",
-        f"{month_start('date_day')} AS month_start",
-        f"{year_month('date_day')} AS year_month",
-        "day(date_day) AS day_of_month",
-        "weekday(date_day) + 1 AS iso_day_of_week",
-        "dayname(date_day) AS day_name",
-        "weekday(date_day) >= 5 AS is_weekend",
-        "quarter(date_day) = 4 AS is_holiday_season",
-        f"datediff(date_day, {thanksgiving}) BETWEEN 1 AND 4 AS is_bfcm",
-    )
+    return days.select(*named(**day_attributes("date_day")))
 
 
 def impute_unit_costs(products: DataFrame) -> DataFrame:
     """Fill missing costs from the list price and the category's median cost share, and flag them.
 
     A cost that cannot be estimated stays null, so that the tests report the lines it affects.
+    Only the versions without a cost meet the medians, so the others are never shuffled.
     """
     shares = median_ratio(products, by="category", dividend="unit_cost", divisor="list_price")
     estimate = quotient("list_price * median_dividend", "median_divisor", 2)
-    return lookup(products, shares, "category").selectExpr(
+    estimated = lookup(products.where("unit_cost IS NULL"), shares, "category").selectExpr(
         *(column for column in products.columns if column != "unit_cost"),
-        f"coalesce(unit_cost, {estimate}) AS unit_cost",
-        "unit_cost_missing AS unit_cost_is_imputed",
+        f"{estimate} AS unit_cost",
     )
+    costed = products.where("unit_cost IS NOT NULL").unionByName(estimated)
+    return costed.selectExpr("*", "unit_cost_missing AS unit_cost_is_imputed")
 
 
 def dim_product(products: DataFrame) -> DataFrame:

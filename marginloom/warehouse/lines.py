@@ -77,7 +77,8 @@ def enrich_order_lines(
     lines: DataFrame, orders: DataFrame, costs: VersionIndex, repair: PriceRepair
 ) -> DataFrame:
     """The surviving lines with repaired prices and the cost of goods in force at the sale."""
-    cogs = money("unit_cost * quantity")
+    # An absurd product becomes null, which the test on cm2 reports, rather than ending the build.
+    cogs = money("try_cast(unit_cost * quantity AS DECIMAL(16,2))")
     discount_rate = quotient("line_discount_source", "line_gross_revenue", 4)
     return repair_prices(bind_lines(lines, orders, costs), repair).selectExpr(
         "order_line_key",

@@ -73,7 +73,11 @@ def fct_channel_economics_monthly(
 
     The three sources are summed apart before they meet, so none can multiply another.
     """
-    sold = fact.groupBy(
+    # Two distinct counts make Spark copy each row, so they are taken from orders rather than lines.
+    bought = fact.groupBy("order_date", "acquisition_channel_key", "order_id", "customer_key").agg(
+        *totals("net_revenue", "cm1", "cm2")
+    )
+    sold = bought.groupBy(
         *named(month_start=month_start("order_date")), "acquisition_channel_key"
     ).agg(
         *named(orders="count(DISTINCT order_id)", active_customers="count(DISTINCT customer_key)"),

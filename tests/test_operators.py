@@ -13,6 +13,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from marginloom.operators import versions as versions_module
 from marginloom.operators.dedupe import keep_highest, keep_lowest
 from marginloom.operators.grains import count_distinct_at_grains, cube_of, sum_at_grains
 from marginloom.operators.joins import align, lookup
@@ -108,6 +109,15 @@ def test_all_overlapping_pairs_are_found_once(spark, versions):
     assert sorted(pairs.select("a.id", "b.id").collect()) == expected
 
 
+def test_a_long_history_without_overlaps_makes_no_candidate_pairs(spark):
+    history = spark.range(20_000).selectExpr(
+        "'hot' AS sku", "id", "DATE'1970-01-01' + int(id) AS valid_from", "valid_from AS valid_to"
+    )
+    starting, covering = versions_module._start_days(history, "sku", "id")
+    assert covering.join(starting, ["sku", "start_no"]).where("earlier != later").isEmpty()
+    assert overlapping_pairs(history, "sku", "id").isEmpty()
+
+
 def test_gaps_are_the_uncovered_days_between_versions(spark, versions):
     sound = [v for v in versions if v[1] and v[1] <= v[3]]
     expected = set()
