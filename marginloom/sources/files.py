@@ -26,6 +26,11 @@ class Files:
         system, location = self.locate(path)
         return system.isDirectory(location)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        system, location = self.locate(path)
+        return system.getContentSummary(location).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, hidden ones left out. Empty if there is no such folder."""
         system, location = self.locate(folder)
