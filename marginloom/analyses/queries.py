@@ -1,4 +1,4 @@
-"""The analyses of the default fiscal year, computed from a folder of input tables.
+"""The analyses of the default fiscal year, computed from a folder of inputs or of marts.
 
 An analysis that reads a costly relation more than once first materializes the columns it needs.
 """
@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.analyses import channels, customers, geography, orders, overview, products
 from marginloom.plans.report import Report
+from marginloom.plans.store import open_warehouse
 from marginloom.plans.warehouse import CHANNEL_COLUMNS, Warehouse
 from marginloom.warehouse.returns import LINE_DIMENSIONS, RETURN_AMOUNTS
 
 
 def headline_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fiscal year in one row, from gross revenue to margin after advertising."""
-    return Report(Warehouse.from_folder(spark, data_dir)).headline_waterfall
+    return Report(open_warehouse(spark, data_dir).with_cleaned_inputs()).headline_waterfall
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,29 +31,29 @@ def margin_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue and margin before and after advertising, month by month."""
-    return Report(Warehouse.from_folder(spark, data_dir)).monthly_margin
+    return Report(open_warehouse(spark, data_dir)).monthly_margin
 
 
 def promo_period_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin after advertising in promotion months against the other months."""
-    marts = Warehouse.from_folder(spark, data_dir)
+    marts = open_warehouse(spark, data_dir)
     return overview.promo_period_margin(Report(marts).monthly_margin, marts.inputs["promo_windows"])
 
 
 def sku_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's well-selling SKUs by cm2, worst first."""
-    return Report(Warehouse.from_folder(spark, data_dir)).sku_profitability
+    return Report(open_warehouse(spark, data_dir)).sku_profitability
 
 
 def worst_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two high-volume SKUs with the lowest all-time cm2."""
-    return Report(Warehouse.from_folder(spark, data_dir)).worst_skus
+    return Report(open_warehouse(spark, data_dir)).worst_skus
 
 
 def worst_skus_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's two worst SKUs against the rest, on returns, margin and size complaints."""
     sold = ("order_date", "sku", "quantity", "units_returned", "net_revenue", "cm1", "cm2")
-    marts = Warehouse.from_folder(spark, data_dir).materialized(
+    marts = open_warehouse(spark, data_dir).materialized(
         fct_order_lines=("order_line_key", *LINE_DIMENSIONS, *sold, *RETURN_AMOUNTS)
     )
     return Report(marts).worst_skus_vs_rest
@@ -60,106 +61,106 @@ def worst_skus_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_returned_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most returned SKUs and how much of that is down to sizing."""
-    marts = Warehouse.from_folder(spark, data_dir)
+    marts = open_warehouse(spark, data_dir)
     return products.top_returned_skus(marts.fct_returns, marts.policy.thresholds.top_returned_count)
 
 
 def category_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's returns and margins per product category."""
-    return Report(Warehouse.from_folder(spark, data_dir)).category_margins
+    return Report(open_warehouse(spark, data_dir)).category_margins
 
 
 def zone_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """How contribution per order falls with shipping distance."""
-    return Report(Warehouse.from_folder(spark, data_dir)).zone_gradient
+    return Report(open_warehouse(spark, data_dir)).zone_gradient
 
 
 def state_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contribution by state and year, and where sales pass the state's tax threshold."""
-    marts = Warehouse.from_folder(spark, data_dir)
+    marts = open_warehouse(spark, data_dir)
     return geography.state_contribution(marts.fct_order_lines, marts.dim_geography)
 
 
 def nexus_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each year's sales passed each state's tax threshold, and what was sold after that."""
-    marts = Warehouse.from_folder(spark, data_dir)
+    marts = open_warehouse(spark, data_dir)
     return geography.nexus_crossings(marts.fct_order_lines, marts.dim_geography)
 
 
 def order_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's revenue, contribution and discount depth."""
-    marts = Warehouse.from_folder(spark, data_dir).with_cleaned_inputs()
+    marts = open_warehouse(spark, data_dir).with_cleaned_inputs()
     return orders.order_margins(marts.fct_order_lines, marts.conform_orders)
 
 
 def zone_discount_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contribution per order by shipping distance and discount depth."""
-    return Report(Warehouse.from_folder(spark, data_dir)).zone_discount_matrix
+    return Report(open_warehouse(spark, data_dir)).zone_discount_matrix
 
 
 def deep_discount_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's deeply discounted far orders, and the revenue a discount cap would keep."""
-    return Report(Warehouse.from_folder(spark, data_dir)).deep_discount_segment
+    return Report(open_warehouse(spark, data_dir)).deep_discount_segment
 
 
 def deep_far_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deep and shallow discounts, near and far, against the blended order of all years."""
-    return Report(Warehouse.from_folder(spark, data_dir)).deep_far_quadrants
+    return Report(open_warehouse(spark, data_dir)).deep_far_quadrants
 
 
 def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's claimed, true and contribution return on ad spend for the year."""
-    marts = Warehouse.from_folder(spark, data_dir).with_line_fact(*CHANNEL_COLUMNS)
+    marts = open_warehouse(spark, data_dir).with_line_fact(*CHANNEL_COLUMNS)
     return Report(marts).channel_scorecard
 
 
 def channel_rank_inversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid channels ranked by what the platforms claim and by what they contribute."""
-    return Report(Warehouse.from_folder(spark, data_dir)).channel_rank_inversion
+    return Report(open_warehouse(spark, data_dir)).channel_rank_inversion
 
 
 def campaign_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's unit costs and claimed return, against its own channel."""
-    return channels.campaign_efficiency(Warehouse.from_folder(spark, data_dir).fct_ad_spend)
+    return channels.campaign_efficiency(open_warehouse(spark, data_dir).fct_ad_spend)
 
 
 def ltv_cac(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve calendar months of cm2 per customer against acquisition cost, by channel."""
-    marts = Warehouse.from_folder(spark, data_dir).with_line_fact(*CHANNEL_COLUMNS)
+    marts = open_warehouse(spark, data_dir).with_line_fact(*CHANNEL_COLUMNS)
     return Report(marts).ltv_cac
 
 
 def ltv_cac_365(spark: SparkSession, data_dir: str) -> DataFrame:
     """cm2 within 365 days of each first order against acquisition cost, by channel."""
-    return Report(Warehouse.from_folder(spark, data_dir).with_cleaned_inputs()).ltv_cac_365
+    return Report(open_warehouse(spark, data_dir).with_cleaned_inputs()).ltv_cac_365
 
 
 def first_order_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean checkout value and cm2 of first orders, by channel."""
-    return Report(Warehouse.from_folder(spark, data_dir)).first_order_economics
+    return Report(open_warehouse(spark, data_dir).with_cleaned_inputs()).first_order_economics
 
 
 def ltv_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative cm2 per acquired customer over the first year, by channel."""
-    return Report(Warehouse.from_folder(spark, data_dir).with_cleaned_inputs()).ltv_curves
+    return Report(open_warehouse(spark, data_dir).with_cleaned_inputs()).ltv_curves
 
 
 def ltv_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value gap between channels, split into first order and repeat purchases."""
-    marts = Warehouse.from_folder(spark, data_dir)
+    marts = open_warehouse(spark, data_dir)
     report = Report(marts.with_line_fact(*CHANNEL_COLUMNS, "is_first_order"))
     return customers.ltv_gap(report.ltv_cac, report.first_order_economics)
 
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention as a matrix of cohort months by age."""
-    marts = Warehouse.from_folder(spark, data_dir).with_cleaned_inputs()
+    marts = open_warehouse(spark, data_dir).with_cleaned_inputs()
     return customers.retention_matrix(marts.fct_customer_cohorts, marts.policy.periods)
 
 
 def repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of customers who order again within a year, by cohort and channel."""
-    marts = Warehouse.from_folder(spark, data_dir).with_headers()
+    marts = open_warehouse(spark, data_dir).with_headers()
     return customers.repeat_rate(
         customers.repeat_outcomes(marts.conform_orders, marts.first_orders, marts.policy.periods)
     )
@@ -167,11 +168,11 @@ def repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recovery_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly worth of fixing the worst SKUs, capping discounts and mending the affiliates."""
-    report = Report(Warehouse.from_folder(spark, data_dir).with_line_fact())
+    report = Report(open_warehouse(spark, data_dir).with_line_fact())
     return report.compute("recovery_scenarios").recovery_scenarios
 
 
 def _for_trend(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse.from_folder(spark, data_dir).with_line_fact(
+    return open_warehouse(spark, data_dir).with_line_fact(
         "order_id", "order_date", "product_key", *overview.TREND_AMOUNTS
     )

@@ -12,7 +12,9 @@ from marginloom.costing import queries as costing
 from marginloom.jobs import queries as jobs
 from marginloom.measures import queries as measures
 from marginloom.models import queries as models
+from marginloom.plans.store import MartStore
 from marginloom.quality import queries as quality
+from marginloom.sources.inputs import InputFolder, SchemaError
 from marginloom.warehouse import queries as warehouse
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -22,6 +24,21 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
 }
 
+# The queries that a folder of stored marts can answer as well.
+ON_MARTS = [
+    name
+    for name, query in QUERIES.items()
+    if inspect.getmodule(query) in (measures, analyses, models) or name == "quality_disclosure"
+    if name != "holdout_lift"
+]
+
+
+def answer(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Run a query on stored marts, on a raw layer, or on a folder of input tables."""
+    if name not in ON_MARTS and MartStore(spark, folder).exists():
+        raise SchemaError(f"{name} reads input tables, and {folder} holds marts")
+    return QUERIES[name](spark, InputFolder.at(spark, folder).path)
+
 
 def describe_queries() -> str:
     """Each query's name with what it gives."""

@@ -12,12 +12,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginloom.catalog import QUERIES, describe_queries
-from marginloom.jobs import build, dashboard, golden, late_returns, load, snapshot
+from marginloom.catalog import QUERIES, answer, describe_queries
+from marginloom.jobs import build, dashboard, deliveries, golden, late_returns, load, snapshot
 from marginloom.jobs.cost_history import CostHistory
 from marginloom.jobs.refresh import STAGES, Refresh
+from marginloom.measures.requests import MEASURES, evaluate
+from marginloom.measures.slicing import ATTRIBUTES
 from marginloom.plans.report import Report
-from marginloom.plans.store import MartStore
+from marginloom.plans.store import MartStore, Revision
 from marginloom.plans.warehouse import Warehouse
 from marginloom.policy import PolicyError
 from marginloom.quality import findings, reconcile, suites
@@ -27,7 +29,6 @@ from marginloom.sources.delimited import ExportError
 from marginloom.sources.files import Files
 from marginloom.sources.inputs import InputFolder, SchemaError, schema_of
 from marginloom.sources.scratch import release_scratch
-from marginloom.sources.tables import Table
 from marginloom.streaming.live import arriving
 from marginloom.streaming.margins import LiveDailyContribution, live_channel_margin
 from marginloom.streaming.orders import live_first_orders, live_purchases
@@ -43,6 +44,9 @@ _ARGUMENTS = {
     "exports": {"help": "folder of CSV exports"},
     "raw": {"help": "the raw layer, or any folder of <table>.parquet inputs"},
     "marts": {"help": "folder of the stored marts"},
+    "tables": {"help": "stored marts, the raw layer, or any folder of <table>.parquet inputs"},
+    "delivery": {"help": "a loaded delivery, or a folder of <export>.parquet with new rows"},
+    "measures": {"nargs": "+", "choices": MEASURES, "metavar": "measure", "help": "%(choices)s"},
     "folder": {"help": "the target of a refresh, a build, a merge or a stream"},
     "target": {"help": "where to write"},
     "batch": {"help": "Parquet file or folder with the new rows"},
@@ -50,6 +54,14 @@ _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries listed below"},
     "statement": {"help": "a query that names marts as tables"},
     "table": {"choices": _LIVE_TABLES},
+    "--by": {"nargs": "+", "choices": ATTRIBUTES, "metavar": "attribute", "help": "%(choices)s"},
+    "--where": {
+        "nargs": "+",
+        "action": "append",
+        "metavar": ("attribute", "value"),
+        "help": "keep rows with one of these values, 'null' for none; repeatable",
+    },
+    "--id": {"help": "what tells this delivery from others; by default its folder's name"},
     "--strict": {"action": "store_true", "help": "stop whatever depends on a failed check"},
     "--resume": {"action": "store_true", "help": "skip the stages that have finished"},
     "--stage": {"action": "append", "choices": STAGES, "help": "run only this stage; repeatable"},
@@ -126,11 +138,15 @@ class Commands:
         history.merge(self._batch("cost_notices"))
 
     def merge_returns(self) -> None:
-        """Merge late returns into the marts and show the restated months."""
-        store = self._store()
+        """Merge late returns into the marts, and add the restated months to `restatements`."""
         late = stage(self._batch("raw_returns"), "raw_returns")
-        _show(late_returns.merge_late_returns(store, late))
-        late_returns.refresh_rollups(store)
+        self._deliver(late_returns.merge_late_returns(self._store(), late))
+
+    def merge_delivery(self) -> None:
+        """Merge new rows of any exports into the marts. The first delivery builds them."""
+        folder = self.args.delivery.rstrip("/")
+        name, rows = self.args.id or folder.rpartition("/")[2], InputFolder.at(self.spark, folder)
+        _show(deliveries.merge_delivery(self._store(), name, rows))
 
     def stream(self) -> None:
         """Bring a live table up to date with the files that have arrived."""
@@ -152,15 +168,24 @@ class Commands:
             case "return-matches":
                 live = LiveReturnMatches(rows("raw_order_lines"), rows("raw_returns"), args.target)
             case "daily-margin":
-                live = LiveDailyContribution(rows("raw_order_lines"), at_rest(), args.target)
+                live = LiveDailyContribution(rows("raw_order_lines"), at_rest, args.target)
             case _:
                 fact = at_rest().fct_order_lines
                 live = live_channel_margin(rows("raw_ad_spend"), fact, args.target)
         live.start(args.every).awaitTermination()
 
     def query(self) -> None:
-        """Run one ready-made query."""
-        self._deliver(QUERIES[self.args.name](self.spark, self._raw().path))
+        """Run one ready-made query. Analyses, measures and models also run on stored marts."""
+        self._deliver(answer(self.spark, self.args.name, self.args.tables))
+
+    def measure(self) -> None:
+        """Evaluate measures on the stored marts, at any grain and under any filters."""
+        filters = {
+            attribute: [None if value == "null" else value for value in values]
+            for attribute, *values in self.args.where or ()
+        }
+        marts = self._store().open()
+        self._deliver(evaluate(marts, self.args.measures, self.args.by or (), filters))
 
     def sql(self) -> None:
         """Run a Spark SQL statement of your own over the stored marts."""
@@ -169,8 +194,9 @@ class Commands:
 
     def locate(self) -> None:
         """List the Parquet folders in force for each table stored in a folder."""
+        tables = Revision(MartStore(self.spark, self.args.folder))
         for name in Files(self.spark).names(self.args.folder):
-            if folders := Table(self.spark, f"{self.args.folder}/{name}").folders():
+            if folders := tables.table(name).folders():
                 print(name, *folders)
 
     def _deliver(self, rows: DataFrame) -> None:
@@ -206,9 +232,11 @@ _USAGE: dict[Callable[[Commands], None], str] = {
     Commands.dashboard: "marts target",
     Commands.snapshot: "raw target",
     Commands.merge_costs: "batch marts",
-    Commands.merge_returns: "batch marts",
+    Commands.merge_returns: "batch marts --output",
+    Commands.merge_delivery: "delivery marts --id",
     Commands.stream: "table inbox target --at-rest --every",
-    Commands.query: "name raw --output",
+    Commands.query: "name tables --output",
+    Commands.measure: "marts measures --by --where --output",
     Commands.sql: "statement marts --output",
     Commands.locate: "folder",
 }

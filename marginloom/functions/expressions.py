@@ -39,9 +39,11 @@ def quoted(name: str) -> str:
 
 
 def is_in(value: str, allowed: Iterable[object]) -> str:
-    """Whether ``value`` is one of ``allowed``."""
-    members = ", ".join(map(literal, allowed))
-    return f"({value} IN ({members}))" if members else "FALSE"
+    """Whether ``value`` is one of ``allowed``, among which None stands for null."""
+    allowed = list(allowed)
+    members = ", ".join(literal(member) for member in allowed if member is not None)
+    listed = f"({value} IN ({members}))" if members else "FALSE"
+    return f"({listed} OR ({value}) IS NULL)" if None in allowed else listed
 
 
 def partition_by(*columns: str) -> str:

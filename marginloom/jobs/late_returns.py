@@ -7,42 +7,40 @@ from pyspark.sql import DataFrame
 from marginloom.functions.dates import month_start
 from marginloom.functions.expressions import named
 from marginloom.functions.money import total
-from marginloom.operators.joins import align, lookup
+from marginloom.jobs.upkeep import refresh_rollups, settle_returns
+from marginloom.operators.joins import align, matching
 from marginloom.plans.store import MartStore
 from marginloom.policy import Policy
+from marginloom.session import policy_of
 from marginloom.sources.scratch import materialize
-from marginloom.warehouse import returns
 from marginloom.warehouse.lines import apply_returns
+from marginloom.warehouse.returns import returns_per_line
 
-MERGED_TABLES = ("fct_order_lines", "fct_returns", "quarantine_returns")
-_ROLLUPS = ("fct_contribution_daily", "fct_channel_economics_monthly", "fct_customer_cohorts")
+# What a store must hold. Its rollups and its cleaning summary are kept current if it has them.
+MERGED_TABLES = ("fct_order_lines", "fct_returns", "orphaned_returns", "quarantine_returns")
 
 
-def merge_late_returns(store: MartStore, late: DataFrame) -> DataFrame:
+def merge_late_returns(
+    store: MartStore, late: DataFrame, policy: Policy | None = None
+) -> DataFrame:
     """Merge staged return records, and report how they restate the months of sale.
 
-    A touched line is revalued from all of its records rather than adjusted by the new ones, and
-    ``fct_returns``, which tells what has been merged, is written last. So a merge can be stopped or
-    repeated at any point without counting a return twice.
+    The report is also added to the table ``restatements``, under the number of this revision. All
+    tables change together. So a merge that was stopped reports the same when it is run again, and
+    one that is repeated finds nothing new.
     """
-    fact, matched, quarantine = map(store.table, MERGED_TABLES)
-    before, merged = fact.read(), matched.read().select(*late.columns)
-    fresh = materialize(late.join(merged, "return_id", "left_anti"))
-    keys = fresh.select("order_line_key").distinct()
-    records = lookup(merged, keys, "order_line_key", "left_semi").unionByName(fresh)
-    touched = before.join(keys, "order_line_key", "left_semi")
-    restated = fact.upsert(apply_returns(touched, returns.returns_per_line(records)))
-    quarantine.upsert(returns.quarantine_returns(returns.orphaned_returns(fresh, restated)))
-    matched.upsert(returns.fct_returns(fresh, restated))
-    return restatement(before, fact.read(), restated)
-
-
-def refresh_rollups(store: MartStore, policy: Policy | None = None) -> None:
-    """Sum the merged line fact into the daily, monthly and cohort facts again.
-
-    ``cleaning_summary`` needs the raw layer, so it stays as of the last build.
-    """
-    store.publish(store.open(policy).recomputing(*_ROLLUPS), _ROLLUPS)
+    with store.revising() as marts:
+        before, merged = marts.read("fct_order_lines"), marts.read("fct_returns")
+        fresh = materialize(late.join(merged, "return_id", "left_anti"))
+        keys = fresh.select("order_line_key")
+        records = matching(merged.select(*late.columns), keys).unionByName(fresh)
+        revalued = apply_returns(matching(before, keys), returns_per_line(records))
+        restated = marts.upsert("fct_order_lines", revalued)
+        settle_returns(marts, fresh, restated)
+        refresh_rollups(marts, (policy or policy_of(store.spark)).periods, restated)
+        report = restatement(before, marts.read("fct_order_lines"), restated)
+        numbered = report.selectExpr(f"{marts.number} AS revision", "*")
+        return marts.append("restatements", numbered).drop("revision")
 
 
 def restatement(before: DataFrame, after: DataFrame, restated: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginloom.functions.dates import month_start
 from marginloom.functions.expressions import literal, named, partition_by
-from marginloom.functions.money import money, or_zero, ratio, total, totals
-from marginloom.operators.joins import align
+from marginloom.functions.money import money, or_zero, ratio, total, totals, totals_or_zero
+from marginloom.operators.joins import align, stack
 from marginloom.policy import Periods
 
 
@@ -18,9 +19,7 @@ def year_over_year(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``monthly`` has ``net_revenue`` and ``cm3`` in one row per ``month_start`` and ``by``.
     """
-    # A range frame finds last year by its number, where a lag would slip across any gap.
-    year_before = f"""OVER ({partition_by(*by, "month(month_start)")}
-        ORDER BY year(month_start) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
+    year_before = _year_before("month_start", by)
     return (
         monthly.where("month_start IS NOT NULL")
         .selectExpr(
@@ -43,6 +42,57 @@ def year_over_year(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def executive_summary(fact: DataFrame, spend: DataFrame) -> DataFrame:
+    """The whole business by month and by year, each period beside the same one a year before.
+
+    Periods are compared whole. Undated spend is left out, and no other period stands in for a
+    missing one.
+    """
+    sums = {
+        "net_revenue": total("net_revenue"),
+        "cm2": total("cm2"),
+        "quantity": "sum(quantity)",
+        "units_returned": "sum(units_returned)",
+    }
+    months = [
+        fact.groupBy(*named(month=month_start("order_date"))).agg(*named(**sums)),
+        spend.groupBy(*named(month=month_start("spend_date"))).agg(*totals("spend")),
+    ]
+    figures = {
+        "net_revenue": "net_revenue",
+        "cm3": money("cm2 - spend"),
+        "cm2_margin": ratio("cm2", "net_revenue"),
+        "cm3_margin": ratio("cm2 - spend", "net_revenue"),
+        "unit_return_rate": ratio("units_returned", "quantity"),
+    }
+    year_before = _year_before("period_start", ["grain"])
+    return (
+        stack(months)
+        .where("month IS NOT NULL")
+        .selectExpr("*", "explode(array('month', 'year')) AS grain")
+        .groupBy("grain", *named(period_start="trunc(month, grain)"))
+        .agg(
+            *named(**{name: f"coalesce({sql}, 0)" for name, sql in sums.items()}),
+            *totals_or_zero("spend"),
+        )
+        .select("grain", "period_start", *named(**figures))
+        .select("*", *named(**{f"{name}_ly": f"max({name}) {year_before}" for name in figures}))
+        .select(
+            "*",
+            *named(
+                net_revenue_yoy=ratio("net_revenue - net_revenue_ly", "net_revenue_ly"),
+                cm3_margin_change="cm3_margin - cm3_margin_ly",
+            ),
+        )
+    )
+
+
+def _year_before(start: str, by: Sequence[str]) -> str:
+    """A range frame finds last year by its number, where a lag would slip across any gap."""
+    return f"""OVER ({partition_by(*by, f"month({start})")}
+        ORDER BY year({start}) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
+
+
 def year_to_date(fact: DataFrame, periods: Periods, by: Sequence[str] = ()) -> DataFrame:
     """Daily and running net revenue and cm2, with a row for every calendar day in each group."""
     first_day, last_day = literal(periods.first_day), literal(periods.as_of)

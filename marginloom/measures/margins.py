@@ -28,9 +28,9 @@ CM2_COLOR = """CASE WHEN cm2_margin < 0 THEN '#C0392B'
                     WHEN cm2_margin < 0.25 THEN '#7F8C8D'
                     ELSE '#1E8449' END"""
 
-_SUMS = LINE_SUMS | {"return_margin_impact": total(MARGIN_IMPACT)}
+MARGIN_SUMS = LINE_SUMS | {"return_margin_impact": total(MARGIN_IMPACT)}
 
-_RATIOS = {
+MARGIN_RATIOS = {
     "cm1_margin": ratio("cm1", "net_revenue"),
     "cm2_margin": ratio("cm2", "net_revenue"),
     "discount_rate": ratio("discount", "gross_revenue"),
@@ -48,7 +48,7 @@ def margin_measures(marts: Warehouse, grains: Grains, filters: Filters | None =
     lines = sliced_lines(marts, grains, filters or {})
     group = ["grain", *dimensions_of(grains)]
     measured = align(
-        sum_at_grains(lines, grains, **_SUMS),
+        sum_at_grains(lines, grains, **MARGIN_SUMS),
         count_distinct_at_grains(lines, grains, "order_id", "orders", fixed=ORDER_ATTRIBUTES),
         count_distinct_at_grains(lines, grains, "customer_key", "customers"),
         on=group,
@@ -76,7 +76,7 @@ def margin_measures(marts: Warehouse, grains: Grains, filters: Filters | None =
         "return_margin_impact",
         "cm1",
         "cm2",
-        *named(**_RATIOS),
+        *named(**MARGIN_RATIOS),
     )
 
 
@@ -118,7 +118,7 @@ def cleaning_measures(
 
 def category_sku_matrix(fact: DataFrame) -> DataFrame:
     """The drill-down from the total through categories to SKUs, flagging inverted margins."""
-    skus = fact.groupBy("category", "sku").agg(*named(**_SUMS))
+    skus = fact.groupBy("category", "sku").agg(*named(**MARGIN_SUMS))
     levels = sum_at_grains(
         skus,
         {"sku": ("category", "sku"), "category": ("category",), "total": ()},
@@ -128,7 +128,7 @@ def category_sku_matrix(fact: DataFrame) -> DataFrame:
         inverted_skus=f"count_if({MARGIN_INVERTED})",
     )
     shown = ("unit_return_rate", "cm1_margin", "cm2_margin", "cost_per_return")
-    return levels.select("*", *named(**{name: _RATIOS[name] for name in shown})).select(
+    return levels.select("*", *named(**{name: MARGIN_RATIOS[name] for name in shown})).select(
         "grain",
         "category",
         "sku",

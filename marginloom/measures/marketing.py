@@ -22,6 +22,18 @@ from marginloom.operators.grains import (
 from marginloom.operators.joins import align
 from marginloom.plans.warehouse import Warehouse
 
+SPEND_SUMS = {"ad_spend": total("spend"), "platform_revenue": total("platform_reported_revenue")}
+
+AFTER_SPEND = {
+    "cm3": money("cm2 - ad_spend"),
+    "cm3_margin": ratio("cm2 - ad_spend", "net_revenue"),
+    "mer": ratio("net_revenue", "ad_spend"),
+    "platform_roas": ratio("platform_revenue", "ad_spend"),
+    "cm3_roas": ratio("cm2 - ad_spend", "ad_spend"),
+    "ncac": ratio("ad_spend", "new_customers"),
+    "overstatement": ratio("platform_revenue - net_revenue", "net_revenue"),
+}
+
 
 def marketing_measures(
     marts: Warehouse, grains: Grains, filters: Filters | None = None
@@ -48,8 +60,7 @@ def marketing_measures(
         ),
     ]
     if reported:
-        sums = {"ad_spend": total("spend"), "platform_revenue": total("platform_reported_revenue")}
-        parts.append(sum_at_grains(sliced_spend(marts, reported, filters), reported, **sums))
+        parts.append(sum_at_grains(sliced_spend(marts, reported, filters), reported, **SPEND_SUMS))
     has_spend = is_in("grain", reported)
     return (
         align(*parts, on=group)
@@ -63,16 +74,5 @@ def marketing_measures(
                 platform_revenue=f"IF({has_spend}, {or_zero('platform_revenue')}, NULL)",
             ),
         )
-        .select(
-            "*",
-            *named(
-                cm3=money("cm2 - ad_spend"),
-                cm3_margin=ratio("cm2 - ad_spend", "net_revenue"),
-                mer=ratio("net_revenue", "ad_spend"),
-                platform_roas=ratio("platform_revenue", "ad_spend"),
-                cm3_roas=ratio("cm2 - ad_spend", "ad_spend"),
-                ncac=ratio("ad_spend", "new_customers"),
-                overstatement=ratio("platform_revenue - net_revenue", "net_revenue"),
-            ),
-        )
+        .select("*", *named(**AFTER_SPEND))
     )

@@ -1,12 +1,15 @@
-"""The measures at their standard grains, computed from a folder of input tables."""
+"""The measures at their standard grains, computed from a folder of inputs or of marts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.measures import calendar, cohorts, margins, marketing
+from marginloom.measures.requests import evaluate
 from marginloom.operators.grains import cube_of, grains_of
-from marginloom.plans.warehouse import CHANNEL_COLUMNS, Warehouse
+from marginloom.operators.joins import stack
+from marginloom.plans.store import LAYERS, MartStore, StoredMarts, open_warehouse
+from marginloom.plans.warehouse import CHANNEL_COLUMNS
 from marginloom.warehouse.rollups import LINE_AMOUNTS
 
 _SLICERS = ("order_date", "acquisition_channel_key", "geography_key", "category")
@@ -23,10 +26,22 @@ _MARKETING_GRAINS = {
     "year_channel_category": ("cal_year", "channel", "category"),
 }
 
+_FAR_AND_REPEAT = {"shipping_zone_band": ["Far (Z6-Z8)"], "is_repeat_customer": [True]}
+# Each view's period, the attribute that it splits by, and its filters.
+_VIEWS = {
+    "channel": ("month_start", "channel", {}),
+    "category": ("month_start", "category", {}),
+    "state": ("month_start", "state_code", {}),
+    "far_repeat": ("year_start", "category", _FAR_AND_REPEAT),
+    "holiday": ("year_start", "channel", {"cal_quarter": [4], "channel": ["Affiliate", None]}),
+}
+_VIEWED = ("orders", "net_revenue", "cm2", "refunds", "cash_refunds", "ad_spend", "cm3")
+_SLICED_MARTS = (*LAYERS[0], *LAYERS[1], "fct_returns")
+
 
 def margin_measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line measures at every combination of year, channel, category and region."""
-    marts = Warehouse.from_folder(spark, data_dir).materialized(fct_order_lines=_FOR_MARGINS)
+    marts = open_warehouse(spark, data_dir).materialized(fct_order_lines=_FOR_MARGINS)
     cube = cube_of("cal_year", "channel", "category", "census_region")
     grains = {label.replace("cal_year", "order_year"): by for label, by in cube.items()}
     return margins.margin_measures(marts, grains).withColumnRenamed("cal_year", "order_year")
@@ -34,13 +49,13 @@ def margin_measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guarded_marketing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """cm3 and marketing ratios at six grains, withheld at those for which no spend is reported."""
-    marts = Warehouse.from_folder(spark, data_dir).materialized(fct_order_lines=_FOR_MARKETING)
+    marts = open_warehouse(spark, data_dir).with_line_fact(*_FOR_MARKETING)
     return marketing.marketing_measures(marts, _MARKETING_GRAINS)
 
 
 def storefront_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each storefront's year, so that trade orders can be read apart from retail ones."""
-    marts = Warehouse.from_folder(spark, data_dir).materialized(fct_order_lines=_FOR_MARGINS)
+    marts = open_warehouse(spark, data_dir).materialized(fct_order_lines=_FOR_MARGINS)
     by = ("cal_year", "sales_channel")
     return margins.margin_measures(marts, grains_of(by)).select(
         *by, "orders", "customers", "net_revenue", "cm2", "cm2_margin", "aov", "unit_return_rate"
@@ -49,7 +64,7 @@ def storefront_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_calendar_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """cm3 of the Black Friday weekend, the rest of the holiday season and the rest of each year."""
-    marts = Warehouse.from_folder(spark, data_dir).materialized(fct_order_lines=_FOR_MARKETING)
+    marts = open_warehouse(spark, data_dir).with_line_fact(*_FOR_MARKETING)
     by = ("cal_year", "is_holiday_season", "is_bfcm")
     return marketing.marketing_measures(marts, grains_of(by)).select(
         *by, "net_revenue", "cm2", "ad_spend", "cm3", "cm3_margin", "mer"
@@ -58,7 +73,7 @@ def retail_calendar_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_reason_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share and cost of size-driven returns by year of sale, channel and category."""
-    marts = Warehouse.from_folder(spark, data_dir).materialized(
+    marts = open_warehouse(spark, data_dir).materialized(
         fct_order_lines=(*_SLICERS, "order_line_key", "product_key")
     )
     return margins.return_reason_measures(marts, cube_of("cal_year", "channel", "category"))
@@ -66,30 +81,30 @@ def return_reason_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each year's and category's margins rest on imputed costs and repaired prices."""
-    marts = Warehouse.from_folder(spark, data_dir)
+    marts = open_warehouse(spark, data_dir)
     return margins.cleaning_measures(marts, cube_of("cal_year", "category"))
 
 
 def category_sku_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margins from the total down to SKUs, flagging those that lose money only after delivery."""
-    return margins.category_sku_matrix(Warehouse.from_folder(spark, data_dir).fct_order_lines)
+    return margins.category_sku_matrix(open_warehouse(spark, data_dir).fct_order_lines)
 
 
 def cohort_ltv_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention, cumulative lifetime value and payback per cohort year, channel and age."""
-    marts = Warehouse.from_folder(spark, data_dir).with_line_fact(*CHANNEL_COLUMNS)
+    marts = open_warehouse(spark, data_dir).with_line_fact(*CHANNEL_COLUMNS)
     return cohorts.cohort_measures(marts.fct_customer_cohorts, marts.fct_channel_economics_monthly)
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's monthly revenue and cm3 against the same month a year before."""
-    monthly = Warehouse.from_folder(spark, data_dir).fct_channel_economics_monthly
+    monthly = open_warehouse(spark, data_dir).with_cleaned_inputs().fct_channel_economics_monthly
     return calendar.year_over_year(_with_channel(monthly), by=["channel"])
 
 
 def year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running net revenue and cm2 through each year, per channel and calendar day."""
-    marts = Warehouse.from_folder(spark, data_dir)
+    marts = open_warehouse(spark, data_dir)
     return calendar.year_to_date(
         _with_channel(marts.fct_order_lines), marts.policy.periods, by=["channel"]
     )
@@ -97,11 +112,30 @@ def year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cash_basis_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly refunds by date of sale beside refunds by date of payment."""
-    marts = Warehouse.from_folder(spark, data_dir).materialized(
+    marts = open_warehouse(spark, data_dir).materialized(
         fct_order_lines=(*_SLICERS, "order_line_key", "product_key", "refund_amount")
     )
     return calendar.cash_basis_refunds(marts.fct_order_lines, marts.fct_returns)
 
 
+def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole business's headline figures by month and by year, against a year before."""
+    marts = open_warehouse(spark, data_dir)
+    return calendar.executive_summary(marts.fct_order_lines, marts.fct_ad_spend)
+
+
+def slice_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margins and cash refunds in five standing views of the marts, which are stored if need be."""
+    marts = open_warehouse(spark, data_dir)
+    if not isinstance(marts, StoredMarts):
+        marts = MartStore.at(spark, None).publish(marts, _SLICED_MARTS)
+    return stack(
+        evaluate(marts, _VIEWED, [period, member], filters).selectExpr(
+            f"'{view}' AS request", f"{period} AS period_start", f"{member} AS member", *_VIEWED
+        )
+        for view, (period, member, filters) in _VIEWS.items()
+    )
+
+
 def _with_channel(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("acquisition_channel_key", "channel")

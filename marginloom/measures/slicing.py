@@ -1,6 +1,6 @@
 """The attributes by which measures can be grouped and filtered.
 
-A filter maps an attribute to the values that it may take, such as ``{"category": ["Tops"]}``.
+A filter maps an attribute to the values that it may take, such as ``{"category": ["Tops", None]}``.
 """
 
 from __future__ import annotations
@@ -8,40 +8,64 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marginloom.functions.dates import month_start
 from marginloom.functions.expressions import is_in, named
 from marginloom.operators.grains import Grains, dimensions_of
 from marginloom.operators.joins import lookup
 from marginloom.plans.warehouse import Warehouse
+from marginloom.sources.inputs import SchemaError
+from marginloom.warehouse.dimensions import day_attributes
 
 Filters = Mapping[str, Collection[object]]
 
 _CHANNEL_ATTRIBUTES = ("channel_type", "is_paid_acquisition", "is_variable_cost")
-_DAY_ATTRIBUTES = ("month_name", "day_name", "is_weekend", "is_holiday_season", "is_bfcm")
-_STATE_ATTRIBUTES = ("state_name", "census_region", "census_division", "shipping_zone_band")
+_STATE_ATTRIBUTES = (
+    "state_name",
+    "census_region",
+    "census_division",
+    "shipping_zone_band",
+    "has_state_sales_tax",
+)
+_CUSTOMER_ATTRIBUTES = (
+    "first_order_date",
+    "cohort_month",
+    "home_geography_key",
+    "lifetime_orders",
+    "is_repeat_customer",
+    "has_complete_12m_window",
+)
 
 # Each dimension: its key, the attribute of the fact that points to it, and what it offers.
 _DIMENSIONS = {
-    "dim_date": ("date_day", "date_day", _DAY_ATTRIBUTES),
     "dim_channel": ("channel_key", "channel", _CHANNEL_ATTRIBUTES),
     "dim_geography": ("geography_key", "state_code", _STATE_ATTRIBUTES),
-    "dim_product": ("product_key", "product_key", ("product_name",)),
-    "dim_customer": ("customer_key", "customer_key", ("cohort_month", "is_repeat_customer")),
+    "dim_product": ("product_key", "product_key", ("product_name", "list_price", "is_current")),
+    "dim_customer": ("customer_key", "customer_key", _CUSTOMER_ATTRIBUTES),
 }
+_RENAMED = {"channel": "acquisition_channel_key", "state_code": "geography_key"}
+_LINE_ATTRIBUTES = (
+    "sku",
+    "product_key",
+    "category",
+    "customer_key",
+    "sales_channel",
+    "shipping_zone",
+    "discount_code",
+    "has_return",
+    "is_first_order",
+    "unit_cost_is_imputed",
+    "price_was_corrected",
+)
 
 
 def _calendar(day: str) -> dict[str, str]:
-    return {
-        "date_day": day,
-        "month_start": month_start(day),
-        "cal_quarter": f"quarter({day})",
-        "cal_year": f"year({day})",
-    }
+    """These come from the date itself, so days outside the trading calendar have them too."""
+    return day_attributes(day) | {"year_start": f"trunc({day}, 'YEAR')"}
 
 
 # Platforms report spend by day and channel, and by nothing else.
-SPEND_ATTRIBUTES = (*_calendar("day"), *_DAY_ATTRIBUTES, "channel", *_CHANNEL_ATTRIBUTES)
+SPEND_ATTRIBUTES = (*_calendar("day"), "channel", *_CHANNEL_ATTRIBUTES)
 
 # These come from the order's header, so all lines of an order share them.
 ORDER_ATTRIBUTES = (
@@ -52,25 +76,38 @@ ORDER_ATTRIBUTES = (
     "shipping_zone",
 )
 
+ATTRIBUTES = sorted(
+    {*ORDER_ATTRIBUTES, *_LINE_ATTRIBUTES}.union(*(offered for *_, offered in _DIMENSIONS.values()))
+)
+
 
 def sliced_lines(marts: Warehouse, grains: Grains, filters: Filters) -> DataFrame:
     """The filtered line fact, with every attribute that the grains name."""
-    lines = marts.fct_order_lines.select(
-        "*",
-        *named(channel="acquisition_channel_key", state_code="geography_key"),
-        *named(**_calendar("order_date")),
-    )
-    return _slice(lines, marts, grains, filters)
+    fact = marts.lines_of(*filters["cal_year"]) if "cal_year" in filters else marts.fct_order_lines
+    return _slice(fact.select("*", *named(**_RENAMED)), "order_date", marts, grains, filters)
+
+
+def sliced_refunds(marts: Warehouse, grains: Grains, filters: Filters) -> DataFrame:
+    """The filtered returns: dated when they were paid, and otherwise described by their lines."""
+    lines = marts.fct_order_lines.select("order_line_key", *_LINE_ATTRIBUTES, *named(**_RENAMED))
+    paid = marts.fct_returns.select("order_line_key", "return_date", "refund_amount")
+    described = lookup(paid, lines, "order_line_key", "inner")
+    return _slice(described, "return_date", marts, grains, filters)
 
 
 def sliced_spend(marts: Warehouse, grains: Grains, filters: Filters) -> DataFrame:
     """The filtered spend fact. Grains and filters must keep to ``SPEND_ATTRIBUTES``."""
-    spend = marts.fct_ad_spend.select("*", *named(channel="channel_key", **_calendar("spend_date")))
-    return _slice(spend, marts, grains, filters)
+    spend = marts.fct_ad_spend.select("*", *named(channel="channel_key"))
+    return _slice(spend, "spend_date", marts, grains, filters)
 
 
-def _slice(rows: DataFrame, marts: Warehouse, grains: Grains, filters: Filters) -> DataFrame:
+def _slice(
+    rows: DataFrame, day: str, marts: Warehouse, grains: Grains, filters: Filters
+) -> DataFrame:
     used = {*dimensions_of(grains), *filters}
+    if unknown := sorted(used.difference(ATTRIBUTES)):
+        raise SchemaError(f"unknown attributes: {', '.join(unknown)}")
+    rows = rows.withColumns({n: F.expr(sql) for n, sql in _calendar(day).items() if n in used})
     for dimension, (key, pointer, offered) in _DIMENSIONS.items():
         if wanted := [attribute for attribute in offered if attribute in used]:
             attributes = marts[dimension].selectExpr(f"{key} AS {pointer}", *wanted)

@@ -15,16 +15,14 @@ from pyspark.sql import DataFrame
 
 from marginloom.costing.promotions import tag_promotions
 from marginloom.functions.dates import month_start
-from marginloom.functions.expressions import is_in, literal, named
-from marginloom.functions.money import or_zero, ratio, total, totals
-from marginloom.operators.joins import align
-from marginloom.operators.regression import least_squares
-from marginloom.policy import Channels, Periods
+from marginloom.functions.expressions import is_in, named
+from marginloom.functions.money import or_zero, ratio, total, total_or_zero, totals
+from marginloom.operators.joins import align, matching
+from marginloom.operators.regression import least_squares, student_95
+from marginloom.policy import Channels
 from marginloom.sources.scratch import checkpoint
 
 _CARRYOVER_DAYS = 3
-_MIN_SPEND_DAYS = 30
-_Z_95 = 1.96
 
 _AMOUNTS = ("ad_spend", "claimed_revenue", "checkout_revenue", "cm2")
 
@@ -40,33 +38,38 @@ _CAUSES = {
 }
 
 
-def channel_days(
-    fact: DataFrame, spend: DataFrame, windows: DataFrame, periods: Periods
-) -> DataFrame:
-    """One row per advertised channel and day from its first spend to its last, idle days too."""
+def channel_days(fact: DataFrame, spend: DataFrame, windows: DataFrame) -> DataFrame:
+    """All sales and spend of each channel that reports spend, by day; undated spend included.
+
+    The dated days from a channel's first spend to its last are ``fitted``. Among them are the days
+    on which only the rest of the shop was active.
+    """
     sold = fact.groupBy(*named(channel="acquisition_channel_key", day="order_date")).agg(
         *named(checkout_revenue=total("discounted_revenue"), cm2=total("cm2"))
     )
     spent = spend.groupBy(*named(channel="channel_key", day="spend_date")).agg(
-        *named(ad_spend=total("spend"), claimed_revenue=total("platform_reported_revenue"))
+        *named(ad_spend=total_or_zero("spend"), claimed_revenue=total("platform_reported_revenue"))
     )
-    in_calendar = f"day BETWEEN {literal(periods.first_day)} AND {literal(periods.as_of)}"
-    active = checkpoint(align(sold, spent, on=("channel", "day")).where(in_calendar))
-    shop = active.groupBy("day").agg(*named(shop_revenue=total("checkout_revenue")))
-    recent_spend = f"""sum(ad_spend) OVER (PARTITION BY channel ORDER BY day
-        ROWS BETWEEN {_CARRYOVER_DAYS} PRECEDING AND 1 PRECEDING) / {_CARRYOVER_DAYS}"""
-    days = (
+    active = checkpoint(align(sold, spent, on=("channel", "day")))
+    shop = active.groupBy("day").agg(*named(shop_revenue=total_or_zero("checkout_revenue")))
+    fitted = (
         active.where("channel IS NOT NULL AND ad_spend > 0")
         .groupBy("channel")
         .agg(*named(days="sequence(min(day), max(day))"))
         .selectExpr("channel", "explode(days) AS day")
-        .join(active, ["channel", "day"], "left")
-        .join(shop, "day", "left")
+        .join(shop, "day")
+    )
+    advertised = matching(active, active.where("ad_spend IS NOT NULL").select("channel"))
+    recent_spend = f"""sum(ad_spend) OVER (PARTITION BY channel ORDER BY unix_date(day)
+        RANGE BETWEEN {_CARRYOVER_DAYS} PRECEDING AND 1 PRECEDING) / {_CARRYOVER_DAYS}"""
+    days = (
+        align(advertised, fitted, on=("channel", "day"))
         .select(
             "channel",
             "day",
+            *named(fitted="shop_revenue IS NOT NULL"),
             *named(**{amount: or_zero(amount) for amount in _AMOUNTS}),
-            *named(other_revenue=f"{or_zero('shop_revenue')} - {or_zero('checkout_revenue')}"),
+            *named(other_revenue=f"shop_revenue - {or_zero('checkout_revenue')}"),
         )
         .select("*", *named(recent_spend=or_zero(recent_spend)))
     )
@@ -79,34 +82,47 @@ def spend_incrementality(days: DataFrame, channels: Channels) -> DataFrame:
     The advice is ``increase`` or ``reduce`` only when the whole 95% interval lies on one side of
     ``breakeven_roas``, the checkout revenue that a dollar needs to earn itself back in cm2.
     Channels paid by commission or flat fee get no estimate, since their cost is no lever on sales.
+
+    Totals cover all of a channel's rows, and the ``unfitted`` columns tell what the estimate could
+    not use. It is null only where the days cannot identify it; few days give a wide interval.
     """
+    days = checkpoint(days)
     in_month = f"OVER (PARTITION BY channel, {month_start('day')})"
     terms = {"revenue": "checkout_revenue", **_CAUSES}
-    swings = checkpoint(
-        days.select(
-            "channel",
-            *_AMOUNTS,
-            *named(**{name: f"{term} - avg({term}) {in_month}" for name, term in terms.items()}),
-        )
+    swings = days.where("fitted").select(
+        "channel",
+        *named(**{name: f"{term} - avg({term}) {in_month}" for name, term in terms.items()}),
     )
     fits = least_squares(swings, "channel", "revenue", {name: name for name in _CAUSES})
-    sums = swings.groupBy("channel").agg(
-        *named(spend_days="count_if(ad_spend > 0)"), *totals(*_AMOUNTS)
+    sums = days.groupBy("channel").agg(
+        *totals(*_AMOUNTS),
+        *named(
+            spend_days="count_if(ad_spend > 0 AND day IS NOT NULL)",
+            months=f"size(collect_set(IF(fitted, {month_start('day')}, NULL)))",
+            unfitted_spend=total("IF(fitted, 0, ad_spend)"),
+            unfitted_revenue=total("IF(fitted, 0, checkout_revenue)"),
+        ),
     )
-    by_agreement = is_in("channel", [channels.affiliate, *channels.monthly_fees])
-    estimable = f"NOT {by_agreement} AND spend_days >= {_MIN_SPEND_DAYS}"
+    by_agreement = f"({is_in('channel', [channels.affiliate, *channels.monthly_fees])} IS TRUE)"
+    # The fit does not know that each month's mean has used up one of its days.
+    spare = f"(observations - size(array_compact(array({', '.join(_CAUSES)}))))"
+    freedom = f"double({spare} - months)"
+    estimable = f"NOT {by_agreement} AND {freedom} > 0"
+    margin = f"{student_95(freedom)} * response_std_error * sqrt({spare} / {freedom})"
     estimated = align(sums, fits, on=["channel"]).select(
         "channel",
         "spend_days",
         "ad_spend",
         "checkout_revenue",
+        "unfitted_spend",
+        "unfitted_revenue",
         *named(
             platform_roas=ratio("claimed_revenue", "ad_spend"),
             attributed_roas=ratio("checkout_revenue", "ad_spend"),
             breakeven_roas=f"IF(cm2 > 0, {ratio('checkout_revenue', 'cm2')}, NULL)",
             incremental_roas=f"IF({estimable}, response, NULL)",
-            incremental_roas_low=f"IF({estimable}, response - {_Z_95} * response_std_error, NULL)",
-            incremental_roas_high=f"IF({estimable}, response + {_Z_95} * response_std_error, NULL)",
+            incremental_roas_low=f"IF({estimable}, response - {margin}, NULL)",
+            incremental_roas_high=f"IF({estimable}, response + {margin}, NULL)",
         ),
     )
     return estimated.select(

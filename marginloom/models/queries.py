@@ -1,4 +1,4 @@
-"""The estimates, computed from a folder of input tables.
+"""The estimates, computed from a folder of inputs or of marts.
 
 Scores, errors and sketches are stored under ``target``, or in the shared scratch folder.
 """
@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.analyses.customers import repeat_outcomes
 from marginloom.analyses.orders import order_totals
-from marginloom.models import incrementality, reserve, return_effects, sketches
+from marginloom.models import holdouts, incrementality, reserve, return_effects, sketches
 from marginloom.models.classifier import accuracy
 from marginloom.models.freight import fit_freight_tariff
 from marginloom.models.repeat_purchase import score_repeat_purchase
 from marginloom.models.return_risk import score_return_risk
-from marginloom.plans.store import MartStore
-from marginloom.plans.warehouse import Warehouse
+from marginloom.plans.store import MartStore, open_warehouse
+from marginloom.sources.inputs import InputFolder
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ def approx_distinct_rollup(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Distinct orders and customers at five grains, estimated from stored sketches."""
-    fact = Warehouse.from_folder(spark, data_dir).fct_order_lines
+    fact = open_warehouse(spark, data_dir).fct_order_lines
     table = MartStore.at(spark, target).table("distinct_sketches")
     stored = table.replace(sketches.distinct_sketches(fact))
     return sketches.roll_up_sketches(stored, _SKETCH_GRAINS)
@@ -45,13 +45,13 @@ def approx_distinct_rollup(
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5th, 50th and 95th percentile of cm2 per order by year, channel and zone."""
-    fact = Warehouse.from_folder(spark, data_dir).fct_order_lines
+    fact = open_warehouse(spark, data_dir).fct_order_lines
     return sketches.margin_quantiles(order_totals(fact))
 
 
 def open_returns_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds still to come on sales whose return window is open."""
-    marts = Warehouse.from_folder(spark, data_dir).materialized(
+    marts = open_warehouse(spark, data_dir).materialized(
         fct_order_lines=(*_SALE, "discounted_revenue", "refund_amount")
     )
     return reserve.open_returns_reserve(
@@ -61,14 +61,14 @@ def open_returns_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's own return rate, apart from the effect of the channels that sell it."""
-    fact = Warehouse.from_folder(spark, data_dir).fct_order_lines
+    fact = open_warehouse(spark, data_dir).fct_order_lines
     return return_effects.adjusted_return_rates(fact)
 
 
 def return_risk_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The return probability of the fiscal year's settled lines, learned from earlier years."""
     features = ("sku", "acquisition_channel_key", "sales_channel", "quantity", "discount_rate")
-    marts = Warehouse.from_folder(spark, data_dir).materialized(
+    marts = open_warehouse(spark, data_dir).materialized(
         fct_order_lines=(*_SALE, *features, "has_return")
     )
     periods = marts.policy.periods
@@ -81,7 +81,7 @@ def repeat_purchase_model(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Each recent customer's chance of buying again. The last fully observed year is held out."""
-    marts = Warehouse.from_folder(spark, data_dir).with_headers()
+    marts = open_warehouse(spark, data_dir).with_headers()
     periods = marts.policy.periods
     outcomes = repeat_outcomes(marts.conform_orders, marts.first_orders, periods)
     train_until = date(periods.observed_until.year - 1, 12, 31)
@@ -91,17 +91,23 @@ def repeat_purchase_model(
 
 def freight_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carrier's rates by zone and weight, recovered from each year's freight bills."""
-    return fit_freight_tariff(Warehouse.from_folder(spark, data_dir).conform_orders)
+    return fit_freight_tariff(open_warehouse(spark, data_dir).conform_orders)
 
 
 def spend_incrementality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that each channel's advertising causes, with advice on its budget."""
-    marts = Warehouse.from_folder(spark, data_dir)
-    windows, policy = marts.inputs["promo_windows"], marts.policy
-    days = incrementality.channel_days(
-        marts.fct_order_lines, marts.fct_ad_spend, windows, policy.periods
+    marts = open_warehouse(spark, data_dir)
+    windows = marts.inputs["promo_windows"]
+    days = incrementality.channel_days(marts.fct_order_lines, marts.fct_ad_spend, windows)
+    return incrementality.spend_incrementality(days, marts.policy.channels)
+
+
+def holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue per dollar that each holdout test shows its channel's advertising to cause."""
+    inputs = InputFolder(spark, data_dir)
+    return holdouts.holdout_lift(
+        inputs["holdout_tests"], inputs["holdout_markets"], inputs["holdout_days"]
     )
-    return incrementality.spend_incrementality(days, policy.channels)
 
 
 def _publish_scores(

@@ -10,15 +10,15 @@ effect is pulled towards the norm by a prior, which steadies thin data and makes
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import isqrt
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from marginloom.functions.expressions import literal, named
-from marginloom.sources.scratch import checkpoint
-from marginloom.sources.tables import local_table
+from marginloom.operators.joins import lookup, stack
+from marginloom.sources.scratch import materialize
 
-_MAX_CHANNELS = 100_000
 # Well above the noise of summing billions of doubles in varying order.
 _TOLERANCE = 1e-11
 _MAX_PASSES = 200
@@ -29,70 +29,95 @@ _MEMORY = 8
 def adjusted_return_rates(fact: DataFrame, prior: int = 20) -> DataFrame:
     """The fitted ``effect`` of each SKU and each channel, with the units behind it.
 
-    The lines are read once, into cells of SKU and channel. Each pass over the cells then solves all
-    SKUs in Spark for the given channel effects. Those effects, one number per channel, are the
-    model's only parameters outside the cluster.
+    The lines are read once, into cells of SKU and channel. Each pass over the cells solves all SKUs
+    for the given channel effects, and then all channels. Both stay in DataFrames throughout.
     """
     plausible = "quantity > 0 AND units_returned BETWEEN 0 AND quantity"
-    cells = checkpoint(
+    cells = materialize(
         fact.where(f"acquisition_channel_key IS NOT NULL AND {plausible}")
         .groupBy("sku", *named(channel="acquisition_channel_key"))
         .agg(*named(units="sum(quantity)", units_returned="sum(units_returned)"))
     )
-    sums = named(units="sum(units)", units_returned="sum(units_returned)")
-    channels = cells.groupBy("channel").agg(*sums).orderBy("channel").take(_MAX_CHANNELS + 1)
-    if len(channels) > _MAX_CHANNELS:
-        raise ValueError(f"over {_MAX_CHANNELS} acquisition channels; is that column free text?")
-    names = [row.channel for row in channels]
-    returned = np.array([row.units_returned for row in channels], dtype=float)
-    prior_returns = prior * float(returned.sum()) / max(sum(row.units for row in channels), 1)
-
-    def solve_skus(log_effects: np.ndarray) -> DataFrame:
-        pairs = list(zip(names, np.exp(log_effects).tolist()))
-        effects = local_table(fact.sparkSession, pairs, "channel string, channel_effect double")
-        return cells.join(effects, "channel").selectExpr(
-            "*",
-            f"""(sum(units_returned) OVER (PARTITION BY sku) + {literal(prior_returns)})
-                / (sum(units * channel_effect) OVER (PARTITION BY sku) + {prior}) AS sku_effect""",
+    (rate,) = cells.selectExpr("coalesce(sum(units_returned) / sum(units), 0)").first()
+
+    def solve(kind: str, given: DataFrame, prior_returns: float) -> DataFrame:
+        """The effects of one ``kind``, for the ``given`` key and ``effect`` of the other."""
+        expected = f"(sum(units * effect) + {prior})"
+        return (
+            lookup(cells, given.select(given.columns[0], "effect"), given.columns[0], "inner")
+            .groupBy(kind)
+            .agg(
+                *named(units="sum(units)", units_returned="sum(units_returned)"),
+                *named(effect=f"(sum(units_returned) + {literal(prior_returns)}) / {expected}"),
+            )
         )
 
-    def solve_channels(log_effects: np.ndarray) -> np.ndarray:
-        per_channel = solve_skus(log_effects).groupBy("channel")
-        expected = dict(per_channel.agg(*named(expected="sum(units * sku_effect)")).collect())
-        return np.log((returned + prior) / (np.array([expected[name] for name in names]) + prior))
+    def solve_skus(guesses: DataFrame) -> DataFrame:
+        return solve("sku", guesses.selectExpr("channel", "exp(guess) AS effect"), prior * rate)
 
-    solved = solve_skus(fixed_point(solve_channels, np.zeros(len(names))))
+    def step(guesses: DataFrame) -> DataFrame:
+        channels = solve("channel", solve_skus(guesses), prior)
+        return channels.selectExpr("channel", "ln(effect) AS image")
 
-    def members(kind: str) -> DataFrame:
-        return solved.groupBy(*named(kind=f"'{kind}'", member=kind)).agg(
-            *sums, *named(effect=f"max({kind}_effect)")
-        )
-
-    return members("sku").unionByName(members("channel"))
+    skus = materialize(solve_skus(fixed_point(step, cells.select("channel").distinct())))
+    members = {"sku": skus, "channel": solve("channel", skus, prior)}
+    return stack(
+        rows.selectExpr(f"'{kind}' AS kind", f"{kind} AS member", *rows.columns[1:])
+        for kind, rows in members.items()
+    )
 
 
-def fixed_point(step: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
+def fixed_point(step: Callable[[DataFrame], DataFrame], keys: DataFrame) -> DataFrame:
     """The point that a contraction maps to itself, by Anderson acceleration (Walker and Ni, 2011).
 
+    A point is a ``guess`` for each of ``keys``, from which ``step`` makes an ``image`` for each.
     Plain repetition creeps when the prior is weak against the data. Extrapolating from the last few
     steps takes about ten passes instead of hundreds. A jump that overshoots badly is discarded in
     favour of a plain step from the best point so far.
+
+    Only the largest miss and the misses' inner products, a few dozen numbers, leave the cluster.
     """
-    guess, best, best_miss = start, start, np.inf
-    images: list[np.ndarray] = []
-    misses: list[np.ndarray] = []
+    fresh = named(images="CAST(array() AS array<double>)", misses="CAST(array() AS array<double>)")
+    point = best = materialize(keys.select("*", *named(guess="0D"), *fresh))
+    best_miss = np.inf
     for _ in range(_MAX_PASSES):
-        image = step(guess)
-        miss = np.abs(image - guess).max(initial=0.0)
+        tried = materialize(
+            point.join(step(point), keys.columns).selectExpr(
+                *keys.columns,
+                f"slice(array_prepend(images, image), 1, {_MEMORY}) AS images",
+                f"slice(array_prepend(misses, image - guess), 1, {_MEMORY}) AS misses",
+            )
+        )
+        plain_step = tried.select(*keys.columns, *named(guess="images[0]"), *fresh)
+        miss, blend = _best_blend(tried)
         if miss <= _TOLERANCE:
-            return image
+            return plain_step.select(*keys.columns, "guess")
         if not miss < 10 * best_miss:
-            guess, images, misses = best, [], []
+            point = best
             continue
         if miss < best_miss:
-            best, best_miss = image, miss
-        images, misses = [*images, image][-_MEMORY:], [*misses, image - guess][-_MEMORY:]
-        blend = np.linalg.lstsq(np.diff(misses, axis=0).T, misses[-1])[0]
-        jump = np.diff(images, axis=0).T @ blend
-        guess = image - jump / max(1.0, np.abs(jump).max())
+            best, best_miss = plain_step, miss
+        moves = (f"{literal(w)} * (images[{i}] - images[{i + 1}])" for i, w in enumerate(blend))
+        jump = " + ".join(["0D", *moves])
+        (longest,) = tried.selectExpr(f"greatest(1, max(abs({jump})))").first()
+        point = tried.selectExpr("*", f"images[0] - ({jump}) / {literal(longest)} AS guess")
     raise ArithmeticError(f"no fixed point within {_MAX_PASSES} passes")
+
+
+def _best_blend(tried: DataFrame) -> tuple[float, list[float]]:
+    """The largest new miss, and the mix of past changes in the misses that comes closest to it."""
+    terms = "transform(misses, (miss, i) -> IF(i = 0, miss, misses[i - 1] - miss))"
+    products = "flatten(transform(terms, a -> transform(terms, b -> a * b)))"
+    sums = sorted(
+        tried.selectExpr(f"{terms} AS terms")
+        .selectExpr("abs(terms[0]) AS miss", f"posexplode({products}) AS (cell, product)")
+        .groupBy("cell")
+        .agg(*named(product="sum(product)", miss="max(miss)"))
+        .collect()
+    )
+    if not sums:
+        return 0.0, []
+    gram = np.array([row.product for row in sums]).reshape(isqrt(len(sums)), -1)
+    scale = 1 / np.sqrt(np.maximum(np.diag(gram)[1:], np.finfo(float).tiny))
+    blend = np.linalg.lstsq(scale[:, None] * gram[1:, 1:] * scale, gram[1:, 0] * scale)[0]
+    return sums[0].miss, (blend * scale).tolist()

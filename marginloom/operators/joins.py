@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginloom.functions.expressions import named
 
@@ -39,3 +40,16 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str, how: str = "left") -> D
     hashed = ("*", f"xxhash64({on}) AS key_hash")
     joined = rows.selectExpr(*hashed).join(per_key.selectExpr(*hashed), ["key_hash", on], how)
     return joined.drop("key_hash")
+
+
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi", **own: str) -> DataFrame:
+    """The ``rows`` that equal a row of ``keys`` in all its columns, or with "left_anti" the rest.
+
+    Nulls match. ``own`` gives the expression for any key that is not a column of ``rows``. A hot
+    key can be split as in ``lookup``.
+    """
+    wanted = keys.distinct().toDF(*(f"wanted_{name}" for name in keys.columns))
+    left, right = [own.get(name, name) for name in keys.columns], wanted.columns
+    same = [f"{a} <=> {b}" for a, b in zip(left, right)]
+    hashed = f"xxhash64({', '.join(left)}) = xxhash64({', '.join(right)})"
+    return rows.join(wanted, F.expr(" AND ".join([hashed, *same])), how)

@@ -40,6 +40,12 @@ def least_squares(rows: DataFrame, by: str, target: str, features: Mapping[str,
     )
 
 
+def student_95(freedom: str) -> str:
+    """How many standard errors a 95% interval reaches to each side, to within one percent."""
+    series = f"1.96D + (2.372D + (2.823D + (2.556D + 1.59D / {freedom}) / {freedom}) / {freedom})"
+    return f"IF({freedom} < 2, 12.706D, {series} / {freedom})"
+
+
 def _solver(width: int) -> Callable:
     """A solver of the normal equations. As a closure it travels to the executors whole."""
 

@@ -22,3 +22,8 @@ def in_parallel(spark: SparkSession, action: Callable[[K], V], items: Iterable[K
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
         return {item: future.result() for item, future in running.items()}
+
+
+def together(spark: SparkSession, *actions: Callable[[], V]) -> list[V]:
+    """Like ``in_parallel``, for different actions. Returns their results in order."""
+    return list(in_parallel(spark, lambda action: action(), actions).values())

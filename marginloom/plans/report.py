@@ -63,13 +63,18 @@ class Report:
     def _fact(self) -> DataFrame:
         return self.marts.fct_order_lines
 
+    @cached_property
+    def _this_year(self) -> DataFrame:
+        return self.marts.lines_of(self.year)
+
     @cached_property
     def headline_waterfall(self) -> DataFrame:
-        return overview.headline_waterfall(self._fact, self.marts.fct_ad_spend, self.year)
+        return overview.headline_waterfall(self._this_year, self.marts.fct_ad_spend, self.year)
 
     @cached_property
     def prior_year_waterfall(self) -> DataFrame:
-        return overview.headline_waterfall(self._fact, self.marts.fct_ad_spend, self.year - 1)
+        year = self.year - 1
+        return overview.headline_waterfall(self.marts.lines_of(year), self.marts.fct_ad_spend, year)
 
     @cached_property
     def yearly_trend(self) -> DataFrame:
@@ -86,7 +91,7 @@ class Report:
     @cached_property
     def _sku_margins(self) -> DataFrame:
         return products.sku_margins(
-            self._fact, self.marts.dim_product, self.year, self.thresholds.yearly_min_units
+            self._this_year, self.marts.dim_product, self.year, self.thresholds.yearly_min_units
         )
 
     @cached_property
@@ -102,24 +107,24 @@ class Report:
     @cached_property
     def worst_skus_vs_rest(self) -> DataFrame:
         worst = products.least_profitable(self._sku_margins, self.thresholds.worst_sku_count)
-        return products.worst_vs_rest(self._fact, self.marts.fct_returns, worst, self.year)
+        return products.worst_vs_rest(self._this_year, self.marts.fct_returns, worst, self.year)
 
     @cached_property
     def all_time_worst_vs_rest(self) -> DataFrame:
         returns = self.marts.fct_returns
-        return products.worst_vs_rest(self._fact, returns, self.worst_skus, self.year)
+        return products.worst_vs_rest(self._this_year, returns, self.worst_skus, self.year)
 
     @cached_property
     def category_margins(self) -> DataFrame:
-        return products.category_margins(self._fact, self.year)
+        return products.category_margins(self._this_year, self.year)
 
     @cached_property
     def zone_gradient(self) -> DataFrame:
-        return geography.zone_gradient(self._fact, self.marts.dim_geography, self.year)
+        return geography.zone_gradient(self._this_year, self.marts.dim_geography, self.year)
 
     @cached_property
     def _order_totals(self) -> DataFrame:
-        return orders.order_totals(self._fact)
+        return orders.order_totals(self._this_year)
 
     @cached_property
     def zone_discount_matrix(self) -> DataFrame:
@@ -131,7 +136,7 @@ class Report:
 
     @cached_property
     def deep_far_quadrants(self) -> DataFrame:
-        return orders.deep_far_quadrants(self._order_totals, self.thresholds)
+        return orders.deep_far_quadrants(orders.order_totals(self._fact), self.thresholds)
 
     @cached_property
     def channel_scorecard(self) -> DataFrame:

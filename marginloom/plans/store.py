@@ -1,8 +1,14 @@
-"""Which relations of the warehouse are stored, in what order, and how they are laid out."""
+"""Which relations of the warehouse are stored, in what order, and how they are laid out.
+
+A manifest names the edition of each mart that is in force. A build or merge writes its tables first
+and a new manifest last, so readers get the marts of one finished run and never a mix.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import logging
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from marginloom.plans.parallel import in_parallel
 from marginloom.plans.warehouse import Warehouse
 from marginloom.policy import Policy
-from marginloom.sources.inputs import InputFolder
+from marginloom.sources.inputs import InputFolder, SchemaError
 from marginloom.sources.scratch import scratch_path
-from marginloom.sources.tables import Table
+from marginloom.sources.tables import Table, editions, latest_edition, new_edition
+from marginloom.warehouse.orders import PURCHASE_KEY
+
+log = logging.getLogger(__name__)
 
 # Each stored table with what it is built from. A layer needs only the layers before it.
 LAYERS = (
@@ -44,21 +53,28 @@ LAYERS = (
             "dim_channel",
         ),
         "fct_returns": ("fct_order_lines",),
-        "quarantine_returns": ("fct_order_lines",),
-        "cleaning_summary": ("fct_order_lines",),
+        "orphaned_returns": ("fct_order_lines",),
     },
+    {"quarantine_returns": ("orphaned_returns",), "cleaning_summary": ("orphaned_returns",)},
 )
 STORED = tuple(name for layer in LAYERS for name in layer)
 
-# The keys of the tables that late returns are upserted into.
+# The keys of the tables that merges upsert into. The last three are kept for merges alone.
 _KEYS = {
+    "conform_orders": PURCHASE_KEY,
+    "dim_geography": ("geography_key",),
+    "dim_product": ("product_key",),
+    "dim_customer": ("customer_key",),
     "fct_order_lines": ("order_line_key",),
     "fct_returns": ("return_id",),
+    "orphaned_returns": ("return_id",),
     "quarantine_returns": ("return_id",),
+    "delivered_lines": ("order_line_key",),
+    "delivered_products": ("product_key",),
+    "delivered_accounts": ("customer_key",),
 }
 
-# Large facts are split by year as they are written, without a shuffle. A filter on their date then
-# skips the other years' files by their statistics.
+# Large facts are split by year as they are written, without a shuffle.
 _YEAR_OF = {
     "fct_order_lines": "order_date",
     "fct_contribution_daily": "order_date",
@@ -79,29 +95,131 @@ class MartStore:
         return cls(spark, target or scratch_path(spark, "marts"))
 
     def table(self, name: str) -> Table:
-        partitions = {"year": f"year({_YEAR_OF[name]})"} if name in _YEAR_OF else {}
-        return Table(self.spark, f"{self.path}/{name}", _KEYS.get(name, ()), partitions)
+        """A mart as the manifest has it, or the newest edition of any other table."""
+        return Revision(self).table(name)
+
+    def exists(self) -> bool:
+        return bool(Revision(self).editions)
+
+    @contextmanager
+    def revising(self) -> Iterator[Revision]:
+        """Change any number of marts. Readers see all of it once the block ends, or else none."""
+        revision = Revision(self)
+        yield revision
+        revision.commit()
 
     def publish(self, warehouse: Warehouse, names: Iterable[str] = STORED) -> Warehouse:
-        """Replace the named tables, layer by layer, and return a warehouse that reads them."""
-        wanted = set(names)
-        if unknown := sorted(wanted - set(STORED)):
-            raise ValueError(f"not stored tables: {', '.join(unknown)}")
-        for layer in LAYERS:
-            due = {name: warehouse[name] for name in layer if name in wanted}
-            warehouse = warehouse.using(**self.replace_all(due))
-        return warehouse
+        """Replace the named tables together, and return a warehouse that reads them."""
+        with self.revising() as revision:
+            return revision.rebuild(warehouse, names)
 
-    def open(self, policy: Policy | None = None, inputs: InputFolder | None = None) -> Warehouse:
+    def open(self, policy: Policy | None = None, inputs: InputFolder | None = None) -> StoredMarts:
         """A warehouse that reads the stored tables. Only the staged views need ``inputs``."""
-        stored = {name: self.table(name).read() for name in STORED}
-        return Warehouse(self.spark, inputs or {}, policy, **stored)
+        return StoredMarts(Revision(self), policy, inputs)
 
     def register_views(self) -> None:
         """Make each stored table available to ``spark.sql`` under its name."""
+        marts = self.open()
         for name in STORED:
-            self.table(name).read().createOrReplaceTempView(name)
+            marts[name].createOrReplaceTempView(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables side by side, and return them as stored."""
+        """Replace several reports beside the marts, and return them as stored."""
         return in_parallel(self.spark, lambda name: self.table(name).replace(tables[name]), tables)
+
+
+class Revision:
+    """The tables of the manifest in force, with whatever has been written through this object."""
+
+    def __init__(self, store: MartStore):
+        self.spark, self._path = store.spark, store.path
+        notes = next((found.notes for found in editions(self.spark, f"{self._path}/manifest")), {})
+        self.number: int = notes.get("number", 0) + 1
+        self.editions: dict[str, str] = notes.get("editions", {})
+        self.deliveries: list[str] = notes.get("deliveries", [])
+
+    def table(self, name: str) -> Table:
+        partitions = {"year": f"year({_YEAR_OF[name]})"} if name in _YEAR_OF else {}
+        key, edition = _KEYS.get(name, ()), self.editions.get(name)
+        return Table(self.spark, f"{self._path}/{name}", key, partitions, edition)
+
+    def read(self, name: str, **partitions: Collection[object]) -> DataFrame:
+        if name not in self.editions:
+            raise FileNotFoundError(f"no {name} has been published at {self._path}")
+        return self.table(name).read(**partitions)
+
+    def return_records(self) -> DataFrame:
+        """Every return as it was staged, whether it found its line or not."""
+        orphans = self.read("orphaned_returns")
+        return self.read("fct_returns").to(orphans.schema).unionByName(orphans)
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._written(name, self.table(name).replace(rows))
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        if name not in self.editions:
+            return self.replace(name, rows)
+        return self._written(name, self.table(name).append(rows))
+
+    def upsert(self, name: str, rows: DataFrame, removing: DataFrame | None = None) -> DataFrame:
+        return self._written(name, self.table(name).upsert(rows, removing))
+
+    def rebuild(self, warehouse: Warehouse, names: Iterable[str] = STORED) -> Warehouse:
+        """Replace the named tables, layer by layer, and return a warehouse that reads them.
+
+        They then no longer follow from any deliveries that were merged before.
+        """
+        wanted = set(names)
+        if unknown := sorted(wanted - set(STORED)):
+            raise ValueError(f"not stored tables: {', '.join(unknown)}")
+        self.deliveries = []
+        for layer in LAYERS:
+            due = {name: warehouse[name] for name in layer if name in wanted}
+            stored = in_parallel(self.spark, lambda name: self.replace(name, due[name]), due)
+            warehouse = warehouse.using(**stored)
+        return warehouse
+
+    def commit(self) -> None:
+        notes = {"number": self.number, "editions": self.editions, "deliveries": self.deliveries}
+        with new_edition(self.spark, f"{self._path}/manifest", **notes):
+            log.debug("publishing revision %d of %s", self.number, self._path)
+
+    def _written(self, name: str, rows: DataFrame) -> DataFrame:
+        self.editions[name] = latest_edition(self.spark, f"{self._path}/{name}").name
+        return rows
+
+
+class StoredMarts(Warehouse):
+    """The warehouse as one build or merge has left it."""
+
+    def __init__(self, revision: Revision, policy: Policy | None, inputs: InputFolder | None):
+        stored = {name: revision.read(name) for name in STORED}
+        if inputs is None:
+            stored["stage_returns"] = revision.return_records()
+        super().__init__(revision.spark, inputs or _KeptInputs(revision), policy, **stored)
+        self._revision = revision
+
+    def lines_of(self, *years: int) -> DataFrame:
+        return self._revision.read("fct_order_lines", year=years)
+
+    def materialized(self, **columns: Sequence[str]) -> Warehouse:
+        unstored = {name: wanted for name, wanted in columns.items() if name not in STORED}
+        return super().materialized(**unstored) if unstored else self
+
+
+@dataclass(frozen=True)
+class _KeptInputs:
+    """The input tables of which the build has kept a copy."""
+
+    revision: Revision
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self.revision.editions:
+            raise SchemaError(f"this needs {table}, which the stored marts do not hold")
+        return self.revision.read(table)
+
+
+def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The marts that are stored in ``folder``, or else the warehouse over its input tables."""
+    store = MartStore(spark, folder)
+    return store.open() if store.exists() else Warehouse.from_folder(spark, folder)

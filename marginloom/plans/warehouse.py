@@ -81,11 +81,6 @@ class Warehouse:
         """A warehouse in which the named relations are given and the rest build on them."""
         return Warehouse(self.spark, self.inputs, self.policy, **self._given | given)
 
-    def recomputing(self, *names: str) -> Warehouse:
-        """A warehouse in which the named relations are no longer given but derived again."""
-        kept = {name: rows for name, rows in self._given.items() if name not in names}
-        return Warehouse(self.spark, self.inputs, self.policy, **kept)
-
     def materialized(self, **columns: Sequence[str]) -> Warehouse:
         """A warehouse in which the named relations, cut to the named columns, are computed now."""
 
@@ -106,6 +101,10 @@ class Warehouse:
         """Materialize the cleaned inputs, then the line fact: whole, or cut to ``columns``."""
         return self.with_cleaned_inputs().materialized(fct_order_lines=columns or ALL_COLUMNS)
 
+    def lines_of(self, *years: int) -> DataFrame:
+        """The line fact, or any part of it that holds all lines of these years."""
+        return self.fct_order_lines
+
     @cached_property
     def stage_orders(self) -> DataFrame:
         return self._staged("raw_orders")

@@ -13,7 +13,7 @@ from decimal import Decimal
 
 
 class PolicyError(ValueError):
-    """A policy is not TOML, or has a setting that is unknown or of the wrong type."""
+    """A policy is not TOML, or has a setting that is unknown, of the wrong type or at odds."""
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,11 @@ class Periods:
     max_cohort_age: int = 23
     ltv_months: int = 12
 
+    def __post_init__(self) -> None:
+        if self.fiscal_year not in self.years:
+            calendar = f"{self.first_day} to {self.as_of}"
+            raise PolicyError(f"the fiscal year {self.fiscal_year} lies outside {calendar}")
+
     @property
     def years(self) -> range:
         """The calendar years of trading."""

@@ -6,16 +6,20 @@ Offending rows and side reports are stored under ``target``, or in the shared sc
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.operators.joins import align
 from marginloom.plans.report import Report
-from marginloom.plans.store import MartStore
+from marginloom.plans.store import MartStore, open_warehouse
 from marginloom.plans.warehouse import ALL_COLUMNS, Warehouse
-from marginloom.quality import audits, controls, findings, invariants, reconcile, suites
+from marginloom.quality import audits, controls, findings, invariants, reconcile, suites, variance
 from marginloom.sources.inputs import InputFolder
 from marginloom.warehouse.returns import LINE_DIMENSIONS
 
+log = logging.getLogger(__name__)
+
 _AUDITED_EXPORTS = ("raw_orders", "raw_order_lines", "raw_returns", "raw_ad_spend")
 
 
@@ -109,7 +113,7 @@ def retry_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_disclosure(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the cleaning did, and by how much quarantined returns overstate contribution."""
-    warehouse = Warehouse.from_folder(spark, data_dir).with_line_fact(
+    warehouse = open_warehouse(spark, data_dir).with_line_fact(
         "order_line_key", "cm2", "unit_cost_is_imputed", "price_was_corrected"
     )
     return Report(warehouse).quality_disclosure
@@ -141,6 +145,23 @@ def quarantine_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trace_control_variance(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Each line on which warehouse and control differ, and why. Totals by cause are stored too."""
+    traced = variance.trace_variance(
+        Warehouse.from_folder(spark, data_dir).fct_order_lines,
+        control_line_margins(spark, data_dir),
+        audit_dropped_lines(spark, data_dir),
+    )
+    store = MartStore.at(spark, target)
+    stored = store.table("control_variance").replace(traced)
+    causes = store.table("control_variance_by_cause").replace(variance.variance_by_cause(stored))
+    for cause in causes.collect():
+        log.info("control variance: %s", cause.asDict())
+    return stored
+
+
 def reconcile_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fifteen warehouse figures against their controls."""
     warehouse = Warehouse.from_folder(spark, data_dir).with_line_fact()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from marginloom.analyses.products import lowest_cm2
 from marginloom.functions.expressions import literal, mapped, named
-from marginloom.functions.money import or_zero, ratio, total
+from marginloom.functions.money import or_zero, ratio, total, totals
 from marginloom.operators.joins import align
 from marginloom.plans.parallel import in_parallel
 from marginloom.plans.store import MartStore
@@ -47,10 +47,12 @@ def reconcile_marts(marts: Warehouse, store: MartStore, books: Warehouse | None
     quarantine are hidden from them, since that gap is disclosed and needs no wider tolerance.
     Without books, the marts' own inputs stand in as they are.
 
-    Two more tables are stored for the reader and cannot fail the job: ``worst_sku_agreement`` and
-    ``quality_disclosure``.
+    More tables are stored for the reader and cannot fail the job: ``worst_sku_agreement``,
+    ``quality_disclosure`` and, with books, their cm2 with and without the hidden returns in
+    ``quarantine_impact``.
     """
     if books:
+        _report_hidden_returns(books, marts.quarantine_returns, store)
         matchable = books.stage_returns.join(marts.quarantine_returns, "return_id", "left_anti")
         books = books.using(stage_returns=matchable)
     books, policy = books or marts, marts.policy
@@ -88,6 +90,14 @@ def reconcile_marts(marts: Warehouse, store: MartStore, books: Warehouse | None
     return Outcome.of_checks("reconcile_marts", stored["reconciliation"])
 
 
+def _report_hidden_returns(books: Warehouse, quarantine: DataFrame, store: MartStore) -> None:
+    orders, lines = controls.booked(books.stage_orders), books.stage_order_lines
+    impact = controls.quarantine_impact(orders, lines, books.stage_returns, quarantine)
+    stored = store.table("quarantine_impact").replace(impact)
+    overall = stored.agg(*totals("cm2_with_all_returns", "cm2_without_quarantined"))
+    log.info("the books and the quarantine: %s", overall.first().asDict())
+
+
 def compare_metrics(
     expected: DataFrame, actual: DataFrame, tolerances: Mapping[str, Decimal]
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from marginloom.sources.files import Files
 from marginloom.sources.tables import editions
 
 
@@ -89,6 +90,20 @@ FEEDS = {
         "ends_on": "date",
     },
     "state_tax_rates": {"state_code": "string", "tax_rate": "decimal(6,5)"},
+    "holdout_tests": {
+        "test_id": "bigint",
+        "channel": "string",
+        "starts_on": "date",
+        "ends_on": "date",
+    },
+    "holdout_markets": {"market_id": "bigint", "test_id": "bigint", "arm": "string"},
+    "holdout_days": {
+        "report_id": "bigint",
+        "market_id": "bigint",
+        "activity_date": "date",
+        "spend": "decimal(12,2)",
+        "net_revenue": "decimal(12,2)",
+    },
 }
 
 INPUTS = EXPORTS | FEEDS
@@ -118,6 +133,9 @@ class InputFolder:
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(schema_of(table)).parquet(self._location(table))
 
+    def has(self, table: str) -> bool:
+        return Files(self.spark).exists(self._location(table))
+
     def missing_columns(self, table: str) -> list[str]:
         """Declared columns that the stored table lacks; all of them if the table is absent."""
         try:

@@ -8,21 +8,24 @@ Nothing is deleted: a long query can finish on the edition that it started with.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from marginloom.functions.expressions import is_in
+from marginloom.operators.joins import matching, stack
 from marginloom.sources.files import Files
 
 _MARKER = "_published.json"
 # Bounds the work that upserts leave for readers.
 _MAX_CHANGE_SETS = 16
+_REMOVED = "is_removed"
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -45,6 +48,10 @@ class Edition:
     path: str
     notes: dict
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 def editions(spark: SparkSession, path: str) -> Iterator[Edition]:
     """The finished editions under ``path``, newest first."""
@@ -74,10 +81,11 @@ def new_edition(spark: SparkSession, path: str, **notes: object) -> Iterator[str
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table.
+    """A stored table: one whole edition, and the change sets written over it since.
 
     ``key`` identifies a row for ``upsert``; nulls in it are values like any other.
     ``partition_by`` maps folder names to the expressions that sort rows into them.
+    ``edition`` is the state to read and to build on, by default the newest.
     A table has one writer at a time.
     """
 
@@ -85,73 +93,119 @@ class Table:
     path: str
     key: Sequence[str] = ()
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    edition: str | None = None
 
     def exists(self) -> bool:
         return any(editions(self.spark, self.path))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._scan(rows.schema, self._write(rows, whole=True))
+        return self._present(self._write(self._with_partitions(rows), over={}))
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table without a key, and return them as stored."""
+        return self._change(self._with_partitions(rows))
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, removing: DataFrame | None = None) -> DataFrame:
         """Insert or overwrite ``rows``, one per key, and return them as stored.
 
-        Only these rows are written, except that now and then all changes are folded into the
-        table. Repeating an upsert changes nothing.
+        Keys in ``removing`` that ``rows`` lacks leave the table. Only these changes are written,
+        and repeating them changes nothing.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        in_force = len(self._in_force())
-        folder = self._write(rows, whole=in_force == 0)
-        if in_force >= _MAX_CHANGE_SETS:
-            self.replace(self.read())
-        return self._scan(rows.schema, folder)
-
-    def read(self) -> DataFrame:
-        """The last whole edition, overlaid with the rows upserted since."""
-        in_force = self._in_force()
-        if not in_force:
+        changes = self._with_partitions(rows)
+        if removing is not None and self.exists():
+            gone = removing.selectExpr(*self.key, f"TRUE AS {_REMOVED}").distinct()
+            changes = stack([changes, gone])
+        return self._change(changes)
+
+    def read(self, **partitions: Collection[object]) -> DataFrame:
+        """The rows in force. Naming a partition's values leaves its other folders unopened."""
+        if not self.exists():
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        *change_sets, whole = in_force
-        schema = StructType.fromJson(whole.notes["schema"])
-        stored = self._scan(schema, whole.path)
-        if not change_sets:
-            return stored
-        changed = self._newest_rows(schema, [edition.path for edition in change_sets])
-        same_key = [stored[column].eqNullSafe(changed[column]) for column in self.key]
-        return stored.join(changed, same_key, "left_anti").unionByName(changed)
+        schema, layers = self._state()
+        rows = self._overlay(schema, list(layers))
+        for name, values in partitions.items():
+            rows = rows.where(is_in(name, values))
+        return rows.drop(*self.partition_by)
 
     def folders(self) -> list[str]:
-        """The folders that the table is read from. Older ones may be expired."""
-        return [edition.path for edition in self._in_force()]
-
-    def _in_force(self) -> list[Edition]:
-        found = []
-        for edition in editions(self.spark, self.path):
-            found.append(edition)
-            if edition.notes.get("whole", True):
-                break
-        return found
-
-    def _write(self, rows: DataFrame, whole: bool) -> str:
-        partitions = {name: F.expr(sql) for name, sql in self.partition_by.items()}
-        schema = rows.schema.jsonValue()
-        with new_edition(self.spark, self.path, whole=whole, schema=schema) as folder:
-            rows.withColumns(partitions).write.parquet(folder, partitionBy=list(partitions))
-        return folder
-
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-
-    def _newest_rows(self, schema: StructType, folders: list[str]) -> DataFrame:
-        changes = self._scan(schema, *folders)
-        if len(folders) == 1:
+        """The folders that the table is read from, newest first. Older ones may be expired."""
+        return [f"{self.path}/{name}" for name in self._state()[1]] if self.exists() else []
+
+    def _state(self) -> tuple[StructType, dict[str, int]]:
+        """The schema, and the bytes of each edition in force, newest first."""
+        name = self.edition or latest_edition(self.spark, self.path).name
+        notes = json.loads(Files(self.spark).read_text(f"{self.path}/{name}/{_MARKER}"))
+        return StructType.fromJson(notes.get("schema", {"fields": []})), notes.get("layers", {})
+
+    def _change(self, changes: DataFrame) -> DataFrame:
+        if not self.exists():
+            return self._present(self._write(changes, over={}))
+        schema, layers = self._state()
+        typed = {column.name: F.col(column.name).cast(column.dataType) for column in schema}
+        stored = self._write(changes.withColumns(typed), over=layers, schema=schema)
+        if len(layers) >= _MAX_CHANGE_SETS:
+            replace(self, edition=None)._fold()
+        return self._present(stored.where(f"{_REMOVED} IS NULL"))
+
+    def _fold(self) -> None:
+        """Merge the newest layers, stopping at one that is much larger than all of those together.
+
+        So small changes meet each other first, and the whole table is rewritten only once they
+        have grown to half its size.
+        """
+        schema, layers = self._state()
+        names, sizes, count = list(layers), list(layers.values()), 2
+        while count < len(names) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        if older := {name: layers[name] for name in names[count:]}:
+            self._write(self._net_changes(schema, names[:count]), older, schema)
+        else:
+            self._write(self._overlay(schema, names), over={})
+
+    def _overlay(self, schema: StructType, names: list[str]) -> DataFrame:
+        *change_sets, whole = names
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{whole}")
+        if not change_sets:
+            return rows
+        if self.key:
+            changed = self._scan_changes(schema, change_sets).select(*self.key)
+            rows = matching(rows, changed, "left_anti")
+        added = self._net_changes(schema, change_sets).where(f"{_REMOVED} IS NULL")
+        return rows.unionByName(added.drop(_REMOVED))
+
+    def _net_changes(self, schema: StructType, names: list[str]) -> DataFrame:
+        changes = self._scan_changes(schema, names)
+        if len(names) == 1 or not self.key:
             return changes
-        # Edition numbers are zero-padded, so later writes have higher paths.
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("source_file"))
+        # Edition numbers are zero-padded. Within an edition, a row goes before its own removal.
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("edition_name"), _REMOVED)
         return (
-            changes.withColumn("source_file", F.col("_metadata.file_path"))
+            changes.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS edition_name")
             .withColumn("recency", F.row_number().over(newest_first))
             .where("recency = 1")
-            .drop("source_file", "recency")
+            .drop("edition_name", "recency")
         )
+
+    def _scan_changes(self, schema: StructType, names: list[str]) -> DataFrame:
+        marked = StructType([*schema, StructField(_REMOVED, BooleanType())])
+        return self.spark.read.schema(marked).parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _write(
+        self, rows: DataFrame, over: dict[str, int], schema: StructType | None = None
+    ) -> DataFrame:
+        """Publish ``rows`` over these layers: as a change set, or over none as the whole table."""
+        schema, layers = schema or rows.schema, {}
+        with new_edition(self.spark, self.path, schema=schema.jsonValue(), layers=layers) as folder:
+            rows.write.parquet(folder, partitionBy=[] if over else list(self.partition_by))
+            name = folder.rpartition("/")[2]
+            layers |= {name: Files(self.spark).size(folder), **over}
+        return self._scan_changes(schema, [name]) if over else self._overlay(schema, [name])
+
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.partition_by.items()})
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(_REMOVED, *self.partition_by)

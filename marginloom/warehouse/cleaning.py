@@ -1,4 +1,4 @@
-"""What the cleaning took out, recorded at build time because the marts no longer show it."""
+"""What the cleaning took out, which builds and merges record since the marts do not show it."""
 
 from __future__ import annotations
 
@@ -6,20 +6,33 @@ from pyspark.sql import DataFrame
 
 from marginloom.functions.expressions import named
 from marginloom.functions.money import money, totals_or_zero
-from marginloom.operators.joins import align
+from marginloom.operators.joins import align, stack
 from marginloom.warehouse.returns import MARGIN_IMPACT, RETURN_AMOUNTS
 
 
 def cleaning_summary(submitted: DataFrame, conformed: DataFrame, orphans: DataFrame) -> DataFrame:
     """One row on the collapsed retries, and on the quarantined returns that cm2 does not bear."""
-    return align(
+    retries = align(
         submitted.agg(*named(submitted="count(*)")),
         conformed.agg(*named(kept="count(*)", duplicate_groups="count_if(was_duplicated)")),
-        orphans.agg(*named(orphan_returns="count(*)"), *totals_or_zero(*RETURN_AMOUNTS)),
-    ).selectExpr(
-        "duplicate_groups",
-        "submitted - kept AS duplicate_rows_removed",
-        "orphan_returns",
-        "refund_amount AS orphan_refunds",
-        f"{money(MARGIN_IMPACT)} AS cm2_overstatement",
+    ).selectExpr("duplicate_groups", "submitted - kept AS duplicate_rows_removed")
+    return with_orphans(retries, orphans)
+
+
+def with_orphans(retries: DataFrame, orphans: DataFrame) -> DataFrame:
+    """The summary, from rows whose counts of retries add up and from all orphaned returns."""
+    counts = ("duplicate_groups", "duplicate_rows_removed")
+    return (
+        stack([retries.select(*counts), orphans.select("return_id", *RETURN_AMOUNTS)])
+        .agg(
+            *named(**{count: f"sum({count})" for count in counts}),
+            *named(orphan_returns="count(return_id)"),
+            *totals_or_zero(*RETURN_AMOUNTS),
+        )
+        .selectExpr(
+            *counts,
+            "orphan_returns",
+            "refund_amount AS orphan_refunds",
+            f"{money(MARGIN_IMPACT)} AS cm2_overstatement",
+        )
     )

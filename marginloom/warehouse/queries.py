@@ -101,7 +101,8 @@ def dim_channel(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 def fct_order_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each order line's waterfall from gross revenue to cm2."""
-    return _publish(Warehouse.from_folder(spark, data_dir), "fct_order_lines", target)
+    warehouse = Warehouse.from_folder(spark, data_dir).with_cleaned_inputs()
+    return _publish(warehouse, "fct_order_lines", target)
 
 
 def fct_returns(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -138,4 +139,4 @@ def fct_customer_cohorts(
 
 
 def _publish(warehouse: Warehouse, name: str, target: str | None) -> DataFrame:
-    return MartStore.at(warehouse.spark, target).table(name).replace(warehouse[name])
+    return MartStore.at(warehouse.spark, target).publish(warehouse, [name])[name]

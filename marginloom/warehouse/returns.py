@@ -47,7 +47,8 @@ def match_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:
 
 def orphaned_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:
     """The whole records that name none of ``lines``."""
-    return lookup(returns, lines.select("order_line_key"), "order_line_key", "left_anti")
+    orphans = lookup(returns, lines.select("order_line_key"), "order_line_key", "left_anti")
+    return orphans.select(*returns.columns)
 
 
 def quarantine_returns(orphans: DataFrame) -> DataFrame:

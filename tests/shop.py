@@ -26,6 +26,7 @@ _ARROW_TYPES = {
     "decimal(3,2)": pa.decimal128(3, 2),
     "decimal(6,5)": pa.decimal128(6, 5),
     "decimal(10,2)": pa.decimal128(10, 2),
+    "decimal(12,2)": pa.decimal128(12, 2),
 }
 
 

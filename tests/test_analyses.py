@@ -12,6 +12,7 @@ from marginloom.measures.calendar import year_over_year, year_to_date
 from marginloom.measures.cohorts import cohort_measures
 from marginloom.measures.margins import margin_measures
 from marginloom.measures.marketing import marketing_measures
+from marginloom.measures.requests import evaluate
 from marginloom.operators.grains import grains_of
 from marginloom.plans.report import Report
 from marginloom.plans.warehouse import Warehouse
@@ -60,6 +61,12 @@ def test_line_measures_can_be_sliced_by_any_dimension(one_sale):
     )
 
 
+def test_a_sale_after_the_calendar_still_has_its_season(spark):
+    marts = warehouse_of(spark, raw_orders=[order(order_date="2026-11-27")])
+    seasons = evaluate(marts, ["orders"], ["is_holiday_season", "is_bfcm"])
+    assert seasons.collect() == [(True, True, 1)]
+
+
 def test_pooled_cohorts_count_everyone_who_was_acquired(spark):
     buyers = {"A": "2024-01-05", "B": "2024-03-05", "C": "2024-03-06", "D": "2024-03-07"}
     headers = [order(name, customer_key=name, order_date=day) for name, day in buyers.items()]

@@ -50,6 +50,20 @@ def test_a_query_is_shown_or_written(spark, built, tmp_path, capsys):
     assert pq.read_table(tmp_path / "out").num_rows == 1
 
 
+def test_the_marts_answer_queries_and_measures(spark, built, capsys):
+    assert run(spark, "query", "category_margins", built / "marts", "--year", 2024) == 0
+    assert "Outerwear" in capsys.readouterr().out
+    asked = "cm2 cash_refunds cm3 --by month_name --where is_repeat_customer false null"
+    assert run(spark, "measure", built / "marts", *asked.split(), "--where", "cal_year", 2024) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|Feb|0.60|0.00|NULL|" in shown and "|Mar|0.00|75.00|NULL|" in shown
+
+
+def test_a_first_delivery_builds_the_marts(spark, built, tmp_path):
+    assert run(spark, "merge-delivery", built / "raw", tmp_path) == 0
+    assert_has(only(MartStore(spark, str(tmp_path)).open().fct_order_lines), cm2="0.60")
+
+
 def test_the_marts_answer_sql(spark, built, capsys):
     statement = "SELECT day_name, cm2 FROM fct_order_lines JOIN dim_date ON date_day = order_date"
     assert run(spark, "sql", statement, built / "marts") == 0
@@ -82,6 +96,7 @@ def test_merges_update_the_stored_tables(spark, built, tmp_path):
 
 def test_unusable_input_exits_with_two(spark, built, tmp_path):
     assert run(spark, "load", tmp_path, tmp_path / "raw") == 2
+    assert run(spark, "query", "year_to_date", built / "marts", "--year", 2026) == 2
     assert run(spark, "build", tmp_path, tmp_path / "marts") == 2
     assert run(spark, "golden", tmp_path, tmp_path / "golden.md") == 2
     assert run(spark, "validate", built / "marts", "--policy", tmp_path / "absent.toml") == 2

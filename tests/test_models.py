@@ -11,15 +11,16 @@ import pytest
 
 from marginloom.models import queries
 from marginloom.models.freight import fit_freight_tariff
+from marginloom.models.holdouts import holdout_lift
 from marginloom.models.incrementality import channel_days, spend_incrementality
 from marginloom.models.return_effects import fixed_point
 from marginloom.models.return_risk import score_return_risk
 from marginloom.plans.store import MartStore
 from marginloom.plans.warehouse import Warehouse
-from marginloom.policy import Channels, Periods
+from marginloom.policy import Channels
 from marginloom.sources.tables import local_table
 from tests.shop import frame, order, warehouse_of
-from tests.support import SecondOpinion, keyed, records, sample_dir
+from tests.support import SecondOpinion, assert_has, keyed, only, records, sample_dir
 
 TARIFF = ("base_fee", "fee_per_zone", "rate_per_lb", "rate_per_lb_zone")
 
@@ -92,17 +93,19 @@ def test_return_effects_equal_those_of_plain_iteration(spark, data_dir, exact):
 
 
 @pytest.mark.parametrize("volume", [1, 10**3, 10**6])
-def test_the_fixed_point_is_reached_even_when_the_prior_is_weak(volume):
+def test_the_fixed_point_is_reached_even_when_the_prior_is_weak(spark, volume):
     dice = np.random.default_rng(volume)
     units = volume * dice.pareto(1.2, (300, 12)) * (dice.random((300, 12)) < 0.4)
     returns = units * dice.uniform(0.02, 0.5, (300, 1)) * dice.uniform(0.5, 1.9, 12)
 
-    def step(log_channels: np.ndarray) -> np.ndarray:
+    def step(point):
+        log_channels = [row.guess for row in sorted(point.collect())]
         skus = (returns.sum(1) + 4) / (20 + units @ np.exp(log_channels))
-        return np.log((returns.sum(0) + 20) / (20 + skus @ units))
+        images = np.log((returns.sum(0) + 20) / (20 + skus @ units))
+        return local_table(spark, list(enumerate(images)), "id bigint, image double")
 
-    solution = fixed_point(step, np.zeros(12))
-    assert step(solution) == pytest.approx(solution, abs=1e-11)
+    solution = fixed_point(step, spark.range(12, numPartitions=2))
+    assert dict(step(solution).collect()) == pytest.approx(dict(solution.collect()), abs=1e-11)
 
 
 def test_the_tariff_fit_agrees_with_numpy(spark, data_dir, exact):
@@ -190,23 +193,56 @@ def test_incrementality_sees_through_shared_seasons(spark):
             cost = round(100 * demand * dice.uniform(0.5, 1.5))
             spend.append((channel, day, cost, 9 * cost))
             sales.append((channel, day, round(600 * demand + effect * cost + dice.normal(0, 40))))
+    spend += [("Search Ads", None, 11, 0), ("Podcasts", date(2031, 1, 1), 5, 0)]
+    sales += [("Search Ads", date(2022, 5, 5), 13), ("Search Ads", date(2031, 1, 1), 4)]
     sold = "acquisition_channel_key string, order_date date, discounted_revenue int"
     spent = "channel_key string, spend_date date, spend int, platform_reported_revenue int"
     days = channel_days(
         local_table(spark, sales, sold).selectExpr("*", "0.4 * discounted_revenue AS cm2"),
         local_table(spark, spend, spent),
         frame(spark, "promo_windows", []),
-        Periods(),
     )
     found = keyed(spend_incrementality(days, Channels()), "channel")
     assert {channel: row["advice"] for channel, row in found.items()} == {
         "Search Ads": "increase",
         "Video Ads": "reduce",
         "Affiliate": "paid_by_agreement",
+        "Podcasts": "too_little_data",
     }
+    for channel, row in found.items():
+        assert row["ad_spend"] == sum(cost for name, _, cost, _ in spend if name == channel)
+        assert row["checkout_revenue"] == sum(paid for name, _, paid in sales if name == channel)
+    assert_has(found["Search Ads"], unfitted_spend=11, unfitted_revenue=17)
     for channel in ("Search Ads", "Video Ads"):
         assert found[channel]["incremental_roas"] == pytest.approx(effects[channel], abs=0.2)
         assert found[channel]["attributed_roas"] > effects[channel] + 5
+    brief = days.where("channel = 'Search Ads' AND day <= DATE'2023-01-12'")
+    thin = only(spend_incrementality(brief, Channels()))
+    assert thin["incremental_roas_low"] < found["Search Ads"]["incremental_roas_low"]
+    assert thin["incremental_roas_low"] < 4 < thin["incremental_roas_high"]
+
+
+def test_a_holdout_recovers_a_planted_effect_despite_season_size_and_leaks(spark):
+    dice, start, markets, days = np.random.default_rng(0), date(2024, 11, 20), [], []
+    for market in range(200):
+        arm, size = "holdout" if market % 4 == 0 else "exposed", dice.uniform(100, 3000)
+        markets.append({"market_id": market, "test_id": 1, "arm": arm if market else "withdrawn"})
+        for offset in range(0 if market == 1 else -10, 12):
+            demand = size * (1.6 if offset >= 0 else 1)
+            cost = round(demand * (0.01 if arm == "holdout" and 0 <= offset < 10 else 0.1))
+            revenue = round(demand * dice.uniform(0.8, 1.2) + 2.5 * cost)
+            report = dict(report_id=len(days), market_id=market, spend=cost, net_revenue=revenue)
+            days.append(report | {"activity_date": start + timedelta(offset)})
+    period = {"channel": "Video Ads", "starts_on": start, "ends_on": start + timedelta(9)}
+    found = holdout_lift(
+        frame(spark, "holdout_tests", [period | {"test_id": 1}, period | {"test_id": 2}]),
+        frame(spark, "holdout_markets", markets),
+        frame(spark, "holdout_days", [*days, *days[:99], {"report_id": -1, "market_id": 5}]),
+    )
+    run, unrun = (keyed(found, "test_id")[number] for number in (1, 2))
+    assert_has(run, exposed_markets=149, holdout_markets=49, unused_markets=2)
+    assert 2.1 < run["incremental_roas_low"] < 2.5 < run["incremental_roas_high"] < 2.9
+    assert_has(unrun, incremental_roas=None, channel_roas=pytest.approx(run["incremental_roas"]))
 
 
 @pytest.mark.parametrize(
@@ -216,6 +252,7 @@ def test_incrementality_sees_through_shared_seasons(spark):
         queries.approx_distinct_rollup,
         queries.approx_margin_quantiles,
         queries.freight_tariff_fit,
+        queries.holdout_lift,
         queries.repeat_purchase_model,
         queries.return_risk_model,
         queries.spend_incrementality,

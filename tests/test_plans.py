@@ -81,6 +81,23 @@ def test_the_year_filter_reaches_the_stored_fact(warehouse):
     assert "GreaterThanOrEqual(order_date,2025-01-01)" in plan
 
 
+def test_the_monthly_fact_copies_orders_and_never_lines(warehouse):
+    plan = plan_of(warehouse.with_line_fact().fct_channel_economics_monthly)
+    assert len(re.findall(r"Expand .*\n.*HashAggregate", plan)) == plan.count("Expand") == 1
+
+
+def test_first_order_flags_do_not_deduplicate_the_orders_again(spark):
+    assert "raw_orders" not in plan_of(QUERIES["headline_waterfall"](spark, sample_dir("sf0.001")))
+
+
+def test_only_sums_and_uncosted_versions_are_shuffled_by_category(spark, warehouse):
+    with overriding(spark, AS_IF_HUGE):
+        plan = plan_of(warehouse.dim_product.select("*"))
+    first_shuffles = re.findall(r"(?s)Exchange(?:(?!Exchange|FileScan).)*FileScan[^\n]*", plan)
+    assert first_shuffles
+    assert all(re.search(r"partial_count|isnull\(", stage) for stage in first_shuffles)
+
+
 def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, skewed):
     with overriding(spark, AS_IF_HUGE):
         joined = lookup(skewed, skewed.groupBy("key").count(), "key")

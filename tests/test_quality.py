@@ -8,15 +8,15 @@ import pytest
 
 from marginloom.plans.store import MartStore
 from marginloom.plans.warehouse import Warehouse
-from marginloom.quality import audits, invariants, rules
+from marginloom.quality import audits, controls, invariants, queries, rules
 from marginloom.quality.findings import Rule, check_rules
 from marginloom.quality.outcome import ChecksFailed
 from marginloom.quality.reconcile import compare_metrics, reconcile_marts
 from marginloom.sources.tables import local_table
 from marginloom.warehouse import orders
 from tests import random_shop
-from tests.shop import line, order, returned, version, warehouse_of, write_folder
-from tests.support import keyed
+from tests.shop import line, order, returned, sound_shop, version, warehouse_of, write_folder
+from tests.support import assert_has, keyed, only
 
 CENT = Decimal("0.01")
 
@@ -94,6 +94,75 @@ def test_every_dropped_line_gets_its_first_reason(spark):
     assert found == reasons | {"A1-3": "no_cost_version"}
 
 
+def test_every_quarantined_return_counts_towards_the_overstatement(spark):
+    """Each record takes 75 - 40 + 9.65 + 3 = 47.65 out of an order's cm2 of 48.25."""
+    marts = warehouse_of(
+        spark,
+        raw_orders=[order(), order("A1-R2")],
+        raw_order_lines=[line(), line("A1-R2-1")],
+        raw_returns=[
+            returned("keyless", None),
+            returned("of a retry", "A1-R2-1"),
+            returned("wrong line", "A1-9", original_order_date="2023-01-01"),
+            returned("unknown order", "Z9-1", original_order_date="2025-01-01"),
+            returned("undated", None, original_order_date=None, cogs_recovered=None),
+        ],
+    )
+    impact = controls.quarantine_impact(
+        controls.booked(marts.stage_orders),
+        marts.stage_order_lines,
+        marts.stage_returns,
+        marts.quarantine_returns,
+    )
+    years = keyed(impact, "order_year")
+    assert_has(years[2024], cm2_without_quarantined="48.25", cm2_with_all_returns="-94.70")
+    assert_has(years[2025], overstatement="47.65", overstatement_share=None)
+    assert_has(years[None], overstatement="87.65")
+    disclosed = only(marts.cleaning_summary)["cm2_overstatement"]
+    assert sum(year["overstatement"] for year in years.values()) == disclosed == Decimal("278.25")
+
+
+def test_each_difference_from_the_control_gets_its_cause(spark, tmp_path):
+    typo = {"unit_price_gross": 1000, "line_gross_revenue": 2000, "line_net_revenue": 1950}
+    tables = {
+        "raw_orders": [order(), order("B1-R2", customer_key="C2")],
+        "raw_order_lines": [
+            line(),
+            line("Z9-1"),
+            line("B1-R2-1"),
+            line("A1-2", line_cogs=None),
+            line("A1-3", **typo),
+            line("A1-4", sku="CAPE", line_cogs=70),
+            line("A1-5", line_cogs=85),
+            line("A1-6", order_date="2023-12-31"),
+        ],
+        "raw_products": [version(), version("CAPE-V1", unit_cost=None)],
+    }
+    folder, target = write_folder(tmp_path / "in", sound_shop() | tables), str(tmp_path / "out")
+    traced = keyed(queries.trace_control_variance(spark, folder, target), "cause")
+    found = {cause: (row["order_line_key"], str(row["cm2_gap"])) for cause, row in traced.items()}
+    assert found == {
+        "no_header": ("Z9-1", "-48.25"),
+        "only_in_warehouse": ("B1-R2-1", "48.25"),
+        "unknown_amount": ("A1-2", "48.25"),
+        "revenue": ("A1-3", "-1800.00"),
+        "imputed_cost": ("A1-4", "-10.00"),
+        "source_cost": ("A1-5", "5.00"),
+        "other_year": ("A1-6", "0.00"),
+    }
+    assert MartStore(spark, target).table("control_variance_by_cause").read().count() == 7
+
+
+def test_an_absurd_cost_becomes_a_null_for_the_tests_to_report(spark):
+    marts = warehouse_of(
+        spark,
+        raw_order_lines=[line(), line("A1-2", quantity=2_000_000_000)],
+        raw_products=[version(unit_cost=99_999_999)],
+    )
+    unknown = rules.null_values(marts.fct_order_lines, ["cm2"])
+    assert_has(only(unknown), order_line_key="A1-2", cogs=None)
+
+
 def test_metrics_pass_on_their_limit_and_fail_when_missing(spark):
     schema = "edge decimal(18,2), over decimal(18,2), zero decimal(18,2), lost decimal(18,2)"
     expected = local_table(spark, [tuple(map(Decimal, (-1000, 1000, 0, 1)))], schema)
@@ -127,6 +196,8 @@ def test_the_cleaning_recovers_the_books_from_a_soiled_export(spark, tmp_path, b
     assert agreement.collect() == [(True, True)] * 2
     disclosed = store.table("quality_disclosure").read().first()
     assert (disclosed.duplicate_groups, disclosed.orphan_returns) == (25, 5)
+    (hidden,) = store.table("quarantine_impact").read().selectExpr("sum(overstatement)").first()
+    assert hidden == disclosed.cm2_overstatement > 0
 
 
 def test_reconciliation_notices_when_deduplication_is_off(

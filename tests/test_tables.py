@@ -59,6 +59,25 @@ def test_many_upserts_are_folded_together(spark, tmp_path):
     assert len(table.folders()) == 3
 
 
+def test_small_changes_and_removals_are_folded_without_rewriting_the_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path), key=["key"], partition_by={"parity": "value % 2"})
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    (whole,) = table.folders()
+    for number in range(17):
+        table.upsert(rows(spark, ("0", number + 1)), removing=rows(spark, (str(number), None)))
+    assert table.folders()[2:] == [whole]
+    assert table.read().count() == 50_000 - 16
+    assert table.read(parity=[1]).where("int(key) < 17").collect() == [("0", 17)]
+    assert table.read(parity=[0]).where("int(key) < 17").collect() == []
+
+
+def test_appended_rows_may_repeat(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for _ in range(3):
+        table.append(rows(spark, ("a", 1)))
+    assert table.read().collect() == [("a", 1)] * 3
+
+
 def test_misuse_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "absent")).read()
