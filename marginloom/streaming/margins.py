@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.functions.dates import month_start
-from marginloom.functions.expressions import named
+from marginloom.functions.expressions import literal, named
 from marginloom.functions.money import money, or_zero, total_or_zero, totals
+from marginloom.operators.joins import stack
 from marginloom.plans.parallel import in_parallel
 from marginloom.plans.warehouse import HEADER_COLUMNS, Warehouse
-from marginloom.sources.scratch import materialize
+from marginloom.sources.scratch import materialize, materialized_briefly
+from marginloom.sources.tables import Table
 from marginloom.streaming.live import LiveTable
 from marginloom.warehouse.lines import enrich_order_lines, fct_order_lines
 from marginloom.warehouse.returns import returns_per_line
@@ -21,33 +25,99 @@ _DAY = ("order_date", "channel")
 _AMOUNTS = ("discounted_revenue", "net_revenue", "cm1", "cm2")
 
 
-class LiveDailyContribution(LiveTable):
-    """Contribution per day and channel, from lines valued as they arrive.
+class _TablesAtRest:
+    """The headers, costs and returns that lines are valued against, stored in order of their keys.
 
-    Headers, costs and returns are those of ``at_rest`` when this object is made. Each batch is
-    valued by the batch code, where adaptive execution can split a hot order or SKU. The totals are
-    the only state, and each row records the last batch in it so that a replay is not added twice.
+    A batch reads only the range of keys that it names, which Parquet finds by its statistics.
     """
 
-    def __init__(self, lines: DataFrame, at_rest: Warehouse, path: str):
-        super().__init__(lines, path, _DAY)
-        costs = at_rest.cost_index
+    def __init__(self, warehouse: Warehouse):
+        self.sources = self.sources_of(warehouse)
+        self.files = ExitStack()
+        costs, returned = warehouse.cost_index, returns_per_line(warehouse.stage_returns)
         # These totals do not tell first orders from others.
-        headers = at_rest.conform_orders.selectExpr(*HEADER_COLUMNS, "FALSE AS is_first_order")
+        headers = warehouse.conform_orders.selectExpr(*HEADER_COLUMNS, "FALSE AS is_first_order")
         sides = {
-            "headers": headers,
+            "headers": headers.sortWithinPartitions("order_id"),
             "spans": costs.spans,
-            "returned": returns_per_line(at_rest.stage_returns),
+            "returned": returned.sortWithinPartitions("order_line_key"),
         }
-        stored = in_parallel(at_rest.spark, lambda name: materialize(sides[name]), sides)
-        self._headers, self._returned = stored["headers"], stored["returned"]
-        self._costs = replace(costs, spans=stored["spans"])
-        self._repair = at_rest.policy.price_repair
+
+        def hold(name: str) -> DataFrame:
+            return self.files.enter_context(materialized_briefly(warehouse.spark, sides[name]))
+
+        self._stored = in_parallel(warehouse.spark, hold, sides)
+        self._costs = replace(costs, spans=self._stored["spans"])
+        self._repair = warehouse.policy.price_repair
+
+    @staticmethod
+    def sources_of(warehouse: Warehouse) -> set[str]:
+        read = (warehouse.stage_orders, warehouse.stage_products, warehouse.stage_returns)
+        return {file for rows in read for file in rows.inputFiles()}
+
+    def value(self, lines: DataFrame) -> DataFrame:
+        """The fact rows of those ``lines`` that have a header and a cost."""
+        keys = {"headers": "order_id", "returned": "order_line_key"}
+        ranges = lines.selectExpr(*(f"array(min({k}), max({k}))" for k in keys.values())).first()
+        headers, returned = (
+            self._stored[side].where(f"{key} >= {literal(low)} AND {key} <= {literal(high)}")
+            for (side, key), (low, high) in zip(keys.items(), ranges)
+        )
+        enriched = enrich_order_lines(lines, headers, self._costs, self._repair)
+        return fct_order_lines(enriched, returned.join(lines, "order_line_key", "left_semi"))
+
+
+class LiveDailyContribution(LiveTable):
+    """Contribution per day and channel, from lines valued as they arrive.
+
+    ``at_rest`` gives the headers, costs and returns; as a function it is asked before every batch.
+    A line is valued once, with the returns known then. One that lacks its header or cost is held
+    in ``waiting``, and tried again with the first batch after a start or a change in those tables.
+
+    Each row records the last batch in it, so that a replayed batch is not added twice.
+    """
+
+    def __init__(self, lines: DataFrame, at_rest: Warehouse | Callable[[], Warehouse], path: str):
+        super().__init__(lines, path, _DAY)
+        self.waiting = Table(lines.sparkSession, f"{path}/waiting", ["order_line_key"])
+        self._open = at_rest if callable(at_rest) else lambda: at_rest
+        self._at_rest = _TablesAtRest(self._open())
+        self._retry_due = True
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        enriched = enrich_order_lines(batch, self._headers, self._costs, self._repair)
-        returned = self._returned.join(batch, "order_line_key", "left_semi")
-        parts = fct_order_lines(enriched, returned).selectExpr(
+        spark, begun = self.table.spark, self.table.exists()
+        if begun and not self.table.read().where(f"last_batch >= {batch_id}").isEmpty():
+            return
+        self._refresh()
+        retrying, self._retry_due = self._retry_due and self.waiting.exists(), True
+        with ExitStack() as files:
+            lines = files.enter_context(materialized_briefly(spark, batch))
+            held = lines.limit(0)
+            if retrying:
+                # An unfinished attempt at this batch may have marked some as counted already.
+                uncounted = f"counted_in IS NULL OR counted_in = {batch_id}"
+                held = self.waiting.read().where(uncounted).drop("counted_in")
+                lines = lines.join(held, "order_line_key", "left_anti").unionByName(held)
+            valued = files.enter_context(materialized_briefly(spark, self._value(lines, batch_id)))
+            unmatched = lines.join(valued, "order_line_key", "left_anti")
+            added = unmatched.join(held, "order_line_key", "left_anti")
+            counted = valued.selectExpr("order_line_key", "last_batch AS counted_in")
+            self.waiting.upsert(stack([added, held.join(counted, "order_line_key")]))
+            self._add(stack([valued, self.table.read()]) if begun else valued, batch_id)
+        self._retry_due = False
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("last_batch")
+
+    def _refresh(self) -> None:
+        warehouse, outdated = self._open(), self._at_rest
+        if _TablesAtRest.sources_of(warehouse) != outdated.sources:
+            self._at_rest, self._retry_due = _TablesAtRest(warehouse), True
+            outdated.files.close()
+
+    def _value(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        return self._at_rest.value(lines).selectExpr(
+            "order_line_key",
             "order_date",
             "acquisition_channel_key AS channel",
             "1L AS line_count",
@@ -55,11 +125,8 @@ class LiveDailyContribution(LiveTable):
             *_AMOUNTS,
             f"{batch_id}L AS last_batch",
         )
-        if self.table.exists():
-            so_far = self.table.read()
-            if not so_far.where(f"last_batch >= {batch_id}").isEmpty():
-                return
-            parts = parts.unionByName(so_far)
+
+    def _add(self, parts: DataFrame, batch_id: int) -> None:
         days = parts.groupBy(*_DAY).agg(
             *named(line_count="sum(line_count)", units="sum(units)"),
             *totals(*_AMOUNTS),
@@ -67,9 +134,6 @@ class LiveDailyContribution(LiveTable):
         )
         self.table.upsert(days.where(f"last_batch = {batch_id}"))
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("last_batch")
-
 
 def live_channel_margin(spend: DataFrame, fact: DataFrame, path: str) -> LiveTable:
     """cm3 of each month and channel that has reported spend, against the line fact as it is now."""

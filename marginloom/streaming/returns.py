@@ -19,8 +19,8 @@ class LiveReturnMatches(LiveTable):
     aggregation remembers each line, and a return enters it twice: as a probe that makes the state
     emit its line, and under its own id. Probes for one line are combined before the shuffle.
 
-    A batch thus yields its new returns and every line that they or the quarantine can now match,
-    and its cost follows the batch and the quarantine, not the history.
+    A batch thus yields its new returns and every line that they or the quarantine can now match. It
+    scans the quarantined returns that have a key, and writes only what enters or leaves.
     """
 
     def __init__(self, lines: DataFrame, returns: DataFrame, path: str):
@@ -33,7 +33,7 @@ class LiveReturnMatches(LiveTable):
         ]
         touched = stack(events).groupBy("order_line_key", "record").agg(*named(line="max(line)"))
         super().__init__(touched, path, ["return_id"])
-        self.quarantine = Table(lines.sparkSession, f"{path}/quarantine")
+        self.quarantine = Table(lines.sparkSession, f"{path}/quarantine", ["return_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Work in the caller's session, since a stateful stream's has no adaptive execution.
@@ -53,8 +53,11 @@ class LiveReturnMatches(LiveTable):
                     "refund_amount",
                 )
             )
-            unmatched = tried.where("line IS NULL").drop("line")
-            self.quarantine.replace(unmatched.select("*", *named(match_status=ORPHAN_REASON)))
+            unmatched = tried.where("line IS NULL").drop("line", "was_waiting")
+            self.quarantine.upsert(
+                unmatched.select("*", *named(match_status=ORPHAN_REASON)),
+                removing=tried.where("was_waiting"),
+            )
 
     def read(self) -> DataFrame:
         """Every return so far, with its ``match_status``."""
@@ -63,9 +66,11 @@ class LiveReturnMatches(LiveTable):
         return stack([matched, waiting.join(matched, "return_id", "left_anti")])
 
     def _try_matching(self, touched: DataFrame) -> DataFrame:
-        """The batch's returns and the quarantined ones, each with its ``line`` if now known."""
-        waiting = touched.where("record IS NOT NULL").select("order_line_key", "record.*")
-        if self.quarantine.exists():
-            waiting = waiting.unionByName(self.quarantine.read().drop("match_status")).distinct()
+        """The batch's returns, each with its ``line`` if known, and those that it releases."""
         lines = touched.where("line IS NOT NULL").select("order_line_key", "line")
-        return lookup(waiting, lines, "order_line_key")
+        arrived = touched.where("record IS NOT NULL").select("order_line_key", "record.*")
+        tried = lookup(arrived, lines, "order_line_key").selectExpr("*", "FALSE AS was_waiting")
+        if not self.quarantine.exists():
+            return tried
+        waiting = self.quarantine.read().selectExpr(*arrived.columns, "TRUE AS was_waiting")
+        return tried.unionByName(lookup(waiting, lines, "order_line_key", "inner"))

@@ -15,7 +15,7 @@ from marginloom.streaming.live import LiveTable, arriving
 from marginloom.streaming.margins import LiveDailyContribution, live_channel_margin
 from marginloom.streaming.orders import live_first_orders, live_purchases
 from marginloom.streaming.returns import LiveReturnMatches
-from tests.shop import as_arrow, line, order, returned
+from tests.shop import as_arrow, line, order, returned, sound_shop, write_folder
 from tests.support import SecondOpinion, assert_has, assert_same_rows, keyed, only
 
 
@@ -105,6 +105,38 @@ def test_daily_contribution_adds_no_batch_twice(spark, tmp_path, odd_dir, batch)
     assert_same_rows(live.read(), expected)
 
 
+def test_a_line_is_counted_once_its_header_has_come(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "raw_order_lines")
+    layers = [write_folder(tmp_path / "monday", sound_shop())]
+    live = LiveDailyContribution(
+        inbox.rows, lambda: Warehouse.from_folder(spark, layers[-1]), str(tmp_path / "live")
+    )
+    inbox.deliver([line("A1-1"), line("B1-1"), line("NEVER-1")])
+    live.catch_up()
+    assert_has(only(live.read()), line_count=1)
+    headers = {"raw_orders": [order(), order("B1", customer_key="C2")]}
+    layers.append(write_folder(tmp_path / "tuesday", sound_shop() | headers))
+    inbox.deliver([line("B1-2")])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(live, "_add", None)
+        live.catch_up()
+    inbox.deliver([line("B1-3")])
+    live.catch_up()
+    assert_has(only(live.read()), line_count=4, discounted_revenue="600")
+    assert_has(only(live.waiting.read().where("counted_in IS NULL")), order_line_key="NEVER-1")
+
+
+def test_a_small_batch_does_not_rewrite_a_large_quarantine(spark, tmp_path):
+    lines, returns = (Inbox(spark, tmp_path, name) for name in ("raw_order_lines", "raw_returns"))
+    live = LiveReturnMatches(lines.rows, returns.rows, str(tmp_path / "live"))
+    returns.deliver([returned(f"R{n}", f"A{n}-1") for n in range(2000)])
+    live.catch_up()
+    lines.deliver([line("A7-1")])
+    live.catch_up()
+    assert [pq.read_table(folder).num_rows for folder in live.quarantine.folders()] == [1, 2000]
+    assert (live.quarantine.read().count(), only(live.table.read())["return_id"]) == (1999, "R7")
+
+
 def test_channel_margin_follows_the_spend_reports(spark, tmp_path, odd_dir, batch):
     inbox = Inbox(spark, tmp_path, "raw_ad_spend")
     fact = Warehouse.from_folder(spark, odd_dir).fct_order_lines
