@@ -13,14 +13,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from marginloom.llm.batches import binaries, bytes_of, ids_and_texts, offsets_of, portions, runs_of
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
-_TEXT_BYTES_AT_ONCE = 2**24
+_TEXT_BYTES_AT_ONCE = 2**23
 _WORDS_AT_ONCE = 2**13
-_MAX_REMEMBERED_BYTES = 2**25
+_MAX_REMEMBERED_BYTES = 2**24
 
 # The bytes that cannot begin a white-space character in UTF-8.
 _IS_INK = np.arange(256) > ord(" ")
@@ -80,42 +81,50 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._by_word = _is_plain_byte_level(json.loads(self._tokenizer.to_str()))
+        self._id_bytes = _bytes_per_id(json.loads(self._tokenizer.to_str()))
         self._known_words = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between the texts."""
+        if self._id_bytes is None:
+            return self._ask(texts)
         data, text_starts = bytes_of(texts)
-        starts = np.zeros(len(data) + 1, bool)
-        starts[text_starts] = True
-        if self._by_word:
-            _mark_words(data, starts)
-        starts = np.flatnonzero(starts)
+        starts = _word_starts(data, text_starts)
         words = binaries(data, starts).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
+        ids = self._recall(words.dictionary).take(words.indices)
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(starts, text_starts)]
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
+    def _recall(self, words: pa.Array) -> pa.Array:
         place = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
         unknown = words.filter(place < 0)
         place[place < 0] = len(self._known_words) + np.arange(len(unknown))
-        asked = (
-            self._ask(unknown.slice(first, _WORDS_AT_ONCE))
+        learned = (
+            self._learn(unknown.slice(first, _WORDS_AT_ONCE))
             for first in range(0, len(unknown), _WORDS_AT_ONCE)
         )
-        ids = pa.concat_arrays([self._known_ids, *asked])
+        ids = pa.concat_arrays([self._known_ids, *learned])
         # Common words turn up early, so a full memory is kept as it is.
         if ids.nbytes <= _MAX_REMEMBERED_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, unknown]), ids
         return ids.take(place)
 
-    def _ask(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Words that begin with a space are asked about in one text with those before them."""
+        data, offsets = bytes_of(words)
+        padded = np.append(data, np.zeros(2, np.uint8))
+        joins_on = (padded[offsets] == ord(" ")) & _IS_INK[padded[offsets + 1]]
+        joins_on &= (offsets > 0) & (np.diff(offsets, append=0) > 1)
+        ids, _ = self._ask(binaries(data, offsets[~joins_on]))
+        bounds = np.searchsorted(offsets_of(self._id_bytes[ids]), offsets)
+        return pa.LargeListArray.from_arrays(bounds, ids)
+
+    def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        asked = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)]
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-        values = np.fromiter(chain.from_iterable(ids), np.uint32, offsets[-1])
-        return pa.LargeListArray.from_arrays(offsets, values)
+        return np.fromiter(chain.from_iterable(ids), np.uint32, offsets[-1]), offsets
 
 
 @lru_cache(maxsize=1)
@@ -124,20 +133,30 @@ def _encoder(file: str) -> Encoder:
     return Encoder(file)
 
 
-def _is_plain_byte_level(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
-    return (
-        splitter.get("type") == "ByteLevel"
+def _bytes_per_id(settings: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for, or None unless the tokenizer is a plain one."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    is_plain = (
+        (splitter.get("type"), model["type"], settings["normalizer"]) == ("ByteLevel", "BPE", None)
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and settings["normalizer"] is None
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and all(token["special"] for token in settings["added_tokens"])
     )
+    if not is_plain:
+        return None
+    lengths = np.zeros(max(model["vocab"].values()) + 1, np.int32)
+    lengths[list(model["vocab"].values())] = list(map(len, model["vocab"]))
+    return lengths
 
 
-def _mark_words(data: np.ndarray, starts: np.ndarray) -> None:
-    """Add the starts of words to those of the texts."""
+def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """The offsets between the words of several texts in a row."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[text_starts] = True
     before_ink = _IS_INK[data[1:]] & ~starts[1:-1]
     line_break = before_ink & (data[:-1] == ord("\n"))
     starts[:-2] |= line_break | before_ink & (data[:-1] == ord(" "))
     starts[1:-1] |= line_break
+    return np.flatnonzero(starts)
