@@ -23,7 +23,9 @@ UNRECOGNIZED = "NOASSERTION"
 # Bounds the broadcast of the templates' terms.
 MAX_TEMPLATE_CHARACTERS = 2**23
 
-_LICENSE_FILE = literal(r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w.-]*|\.(txt|md|rst|lesser))?$")
+_LICENSE_FILE = literal(
+    r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
+)
 _SENTENCE_END = literal(r"\n|(?<=[.!?]) +(?=\p{Lu})")
 _FIRST_PARAGRAPH = literal(r"(?s)\S.*?(?=\n\s*\n|\z)")
 _VERSION_TRIMMINGS = literal(r"v(?=\d)|(?<=\d)\.0\b")

@@ -66,6 +66,7 @@ def test_files_inherit_from_the_nearest_licensed_directory(spark):
         ("app/main.py", "pass"): ("MIT", "/app/"),
         ("/app/a/b/c/deep.py", None): ("MIT", "/app/"),
         ("app/license.py", "pass"): ("MIT", "/app/"),
+        ("app/license-checker.js", "pass"): ("MIT", "/app/"),
         ("app/own.py", "# Licensed under the Apache License, Version 2.0"): ("Apache-2.0", None),
         ("app/vendor/COPYING", TEMPLATES["GPL-3.0"][0]): ("GPL-3.0", None),
         ("app/vendor/LICENSE-MIT", MIT_FILE): ("MIT", None),
