@@ -5,16 +5,19 @@ Each stage takes a session, the documents that the stage before it kept, and the
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.llm.documents import read_documents
 from marginloom.llm.mixing import Mixture, mix_sources
-from marginloom.llm.packing import pack_pieces
+from marginloom.llm.packing import assemble_sequences, pack_pieces
 from marginloom.llm.quality_rules import QualityRules
 from marginloom.llm.queries import fit_quality_classifier
 from marginloom.llm.simhash import SimHash
 from marginloom.llm.tokenizing import cut_into_pieces, default_tokenizer
-from marginloom.sources.scratch import materialize
+from marginloom.session import open_session
+from marginloom.sources.scratch import materialize, release_scratch
 
 # Sources as even as they can be without repeating a document that has just been made unique.
 MIXTURE = Mixture(entropy=1.0, max_epochs=1.0, budget=0.8)
@@ -61,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("inputs", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="new Parquet folder for the sequences")
+    args = parser.parse_args()
+    with open_session() as spark:
+        assemble_sequences(run(spark, args.inputs)).write.parquet(args.target)
+        release_scratch()
+
+
+if __name__ == "__main__":
+    main()
