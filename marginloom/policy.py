@@ -156,7 +156,10 @@ class Policy:
 
     @classmethod
     def from_toml(cls, text: str) -> Policy:
-        """Override the defaults with one TOML table per section. Unknown names are errors."""
+        """Override the defaults with one TOML table per section. Unknown names are errors.
+
+        Unless it is named, the fiscal year follows ``as_of``.
+        """
         try:
             overrides = tomllib.loads(text, parse_float=_plain_decimal)
         except tomllib.TOMLDecodeError as error:
@@ -169,6 +172,8 @@ class Policy:
             if unknown := sorted(set(settings) - _field_names(section)):
                 raise PolicyError(f"unknown settings in [{name}]: {', '.join(unknown)}")
             values = {key: _like_default(section, key, value) for key, value in settings.items()}
+            if "as_of" in values:
+                values.setdefault("fiscal_year", values["as_of"].year)
             policy = replace(policy, **{name: replace(section, **values)})
         return policy
 

@@ -120,7 +120,7 @@ def test_late_returns_count_once_through_stops_and_repeats(spark, tmp_path, odd_
     store.publish(warehouse.using(stage_returns=early), MERGED_TABLES)
     upsert = Table.upsert
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "upsert", lambda table, rows: stop(upsert(table, rows)))
+        patch.setattr(Table, "upsert", lambda *arguments: stop(upsert(*arguments)))
         merge_late_returns(store, returns)
     merge_late_returns(store, returns)
     assert merge_late_returns(store, returns).isEmpty()
