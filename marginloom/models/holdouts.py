@@ -37,7 +37,8 @@ def holdout_lift(tests: DataFrame, markets: DataFrame, days: DataFrame) -> DataF
     estimates = materialize(
         measured.groupBy("test_id").agg(
             *named(**{f"{arm}_markets": f"count_if(arm = '{arm}')" for arm in _ARMS}),
-            *named(unused_markets="count_if(arm IS NULL)", incremental_roas=roas, organic=organic),
+            *named(unused_markets="count_if(arm IS NULL)", extra_spend=contrast("spend")),
+            *named(incremental_roas=roas, organic=organic),
         )
     )
     variances = (
@@ -49,7 +50,7 @@ def holdout_lift(tests: DataFrame, markets: DataFrame, days: DataFrame) -> DataF
         lookup(measured, estimates, "test_id")
         .selectExpr("*", "revenue - incremental_roas * spend - organic * baseline AS error")
         .groupBy("test_id")
-        .agg(*named(variance=" + ".join(variances)))
+        .agg(*named(variance=f"try_divide({' + '.join(variances)}, pow(max(extra_spend), 2))"))
     )
     margin = f"{student_95('(least(exposed_markets, holdout_markets) - 1)')} * sqrt(variance)"
     pooled = "sum(try_divide({}, variance)) OVER (PARTITION BY channel)"

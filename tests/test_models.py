@@ -222,27 +222,29 @@ def test_incrementality_sees_through_shared_seasons(spark):
     assert thin["incremental_roas_low"] < 4 < thin["incremental_roas_high"]
 
 
-def test_a_holdout_recovers_a_planted_effect_despite_season_size_and_leaks(spark):
+def test_holdout_intervals_cover_a_planted_effect_despite_season_size_and_leaks(spark):
     dice, start, markets, days = np.random.default_rng(0), date(2024, 11, 20), [], []
-    for market in range(200):
-        arm, size = "holdout" if market % 4 == 0 else "exposed", dice.uniform(100, 3000)
-        markets.append({"market_id": market, "test_id": 1, "arm": arm if market else "withdrawn"})
-        for offset in range(0 if market == 1 else -10, 12):
+    for market in range(200 * 30):
+        test, place = divmod(market, 30)
+        arm, size = "holdout" if place % 3 == 0 else "exposed", dice.uniform(300, 3000)
+        markets.append({"market_id": market, "test_id": test, "arm": arm if place else "withdrawn"})
+        for offset in range(0 if place == 1 else -3, 4):
             demand = size * (1.6 if offset >= 0 else 1)
-            cost = round(demand * (0.01 if arm == "holdout" and 0 <= offset < 10 else 0.1))
+            cost = round(demand * (0.01 if arm == "holdout" and 0 <= offset < 3 else 0.1))
             revenue = round(demand * dice.uniform(0.8, 1.2) + 2.5 * cost)
             report = dict(report_id=len(days), market_id=market, spend=cost, net_revenue=revenue)
             days.append(report | {"activity_date": start + timedelta(offset)})
-    period = {"channel": "Video Ads", "starts_on": start, "ends_on": start + timedelta(9)}
-    found = holdout_lift(
-        frame(spark, "holdout_tests", [period | {"test_id": 1}, period | {"test_id": 2}]),
+    period = {"channel": "Video Ads", "starts_on": start, "ends_on": start + timedelta(2)}
+    lifts = holdout_lift(
+        frame(spark, "holdout_tests", [period | {"test_id": test} for test in range(201)]),
         frame(spark, "holdout_markets", markets),
         frame(spark, "holdout_days", [*days, *days[:99], {"report_id": -1, "market_id": 5}]),
     )
-    run, unrun = (keyed(found, "test_id")[number] for number in (1, 2))
-    assert_has(run, exposed_markets=149, holdout_markets=49, unused_markets=2)
-    assert 2.1 < run["incremental_roas_low"] < 2.5 < run["incremental_roas_high"] < 2.9
-    assert_has(unrun, incremental_roas=None, channel_roas=pytest.approx(run["incremental_roas"]))
+    found = keyed(lifts, "test_id")
+    assert_has(found.pop(200), incremental_roas=None, channel_roas=pytest.approx(2.5, abs=0.1))
+    assert_has(found[0], exposed_markets=19, holdout_markets=9, unused_markets=2)
+    covered = [r["incremental_roas_low"] < 2.5 < r["incremental_roas_high"] for r in found.values()]
+    assert 0.92 < np.mean(covered) < 1
 
 
 @pytest.mark.parametrize(
