@@ -12,6 +12,11 @@ from marginloom.operators.joins import align, stack
 from marginloom.operators.versions import overlapping_pairs, uncovered_stretches
 from marginloom.warehouse.lines import ALLOCATED_CHARGES
 
+_WATERFALL_GAPS = {
+    "gross_to_discounted": "gross_revenue - discount - discounted_revenue",
+    "discounted_to_net": "discounted_revenue - refund_amount - net_revenue",
+}
+
 
 def header_total_gaps(fact: DataFrame, orders: DataFrame, per_line: Decimal) -> DataFrame:
     """Orders whose lines miss the header's total by more than rounding can explain.
@@ -91,12 +96,14 @@ def version_gaps(products: DataFrame) -> DataFrame:
 
 def waterfall_breaks(fact: DataFrame, tolerance: Decimal) -> DataFrame:
     """Each step from gross to net revenue that does not add up, with its line and its ``gap``."""
-    return fact.selectExpr(
-        "order_line_key",
-        """stack(2, 'gross_to_discounted', gross_revenue - discount - discounted_revenue,
-                    'discounted_to_net', discounted_revenue - refund_amount - net_revenue)
-           AS (step, gap)""",
-    ).where(f"abs(gap) > {tolerance}")
+    steps = ", ".join(f"'{step}', {gap}" for step, gap in _WATERFALL_GAPS.items())
+    gaps = fact.selectExpr("order_line_key", f"stack(2, {steps}) AS (step, gap)")
+    return gaps.where(f"abs(gap) > {tolerance}")
+
+
+def any_break(tolerance: Decimal) -> str:
+    """Whether ``waterfall_breaks`` would list a line."""
+    return " OR ".join(f"abs({gap}) > {tolerance}" for gap in _WATERFALL_GAPS.values())
 
 
 def orphan_share(quarantine: DataFrame, fact: DataFrame) -> DataFrame:

@@ -10,10 +10,15 @@ from marginloom.functions.expressions import is_in, named
 from marginloom.operators.joins import lookup
 
 
+def any_null(columns: Sequence[str]) -> str:
+    """Whether one of the columns is null."""
+    return " OR ".join(f"{column} IS NULL" for column in columns)
+
+
 def null_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once per listed column that is null in it, named in ``column_name``."""
     names = ", ".join(f"IF({column} IS NULL, '{column}', NULL)" for column in columns)
-    return rows.where(" OR ".join(f"{column} IS NULL" for column in columns)).selectExpr(
+    return rows.where(any_null(columns)).selectExpr(
         "*", f"explode(array_compact(array({names}))) AS column_name"
     )
 

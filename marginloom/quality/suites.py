@@ -6,12 +6,14 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginloom.functions.expressions import literal, named
-from marginloom.operators.joins import align, stack
+from marginloom.operators.joins import align, lookup, stack
 from marginloom.plans.parallel import in_parallel
 from marginloom.plans.store import MartStore
 from marginloom.plans.warehouse import Warehouse
+from marginloom.policy import Policy
 from marginloom.quality import invariants, rules
 from marginloom.quality.outcome import Outcome
 from marginloom.sources.scratch import materialize
@@ -46,6 +48,7 @@ _IDENTITY = {
     "fct_channel_economics_monthly": ("month_start", "acquisition_channel_key"),
     "fct_customer_cohorts": ("cohort_month", "acquisition_channel_key", "months_since_first"),
 }
+_SMALL_DIMENSIONS = ("dim_date", "dim_geography", "dim_channel")
 _TEST_KEY = ("suite", "model", "column_name", "test_name")
 
 
@@ -54,6 +57,9 @@ class Check:
     """A test of one model. ``find`` gives the offending rows.
 
     A check that covers several ``columns`` in one pass counts as one test for each of them.
+
+    A check that judges each row by itself may have a ``screen``, which sets ``suspect`` on the rows
+    that offend. The screens of a model share one pass, and their checks then see only the suspects.
     """
 
     model: str
@@ -62,6 +68,7 @@ class Check:
     columns: tuple[str | None, ...] = (None,)
     also_reads: tuple[str, ...] = ()
     severity: str = "fail"
+    screen: Callable[[DataFrame, Warehouse], DataFrame] | None = None
 
     @property
     def reads(self) -> set[str]:
@@ -78,7 +85,8 @@ def not_null(model: str, *columns: str) -> Check:
     def find(warehouse: Warehouse) -> DataFrame:
         return rules.null_values(warehouse[model], columns).select(*_IDENTITY[model], "column_name")
 
-    return Check(model, "not_null", find, columns)
+    screen = _suspecting(lambda _: rules.any_null(columns))
+    return Check(model, "not_null", find, columns, screen=screen)
 
 
 def unique(model: str, column: str) -> Check:
@@ -106,7 +114,20 @@ def relationships(model: str, column: str, parent: str, key: str) -> Check:
         child = warehouse[model].select(*dict.fromkeys([*_IDENTITY[model], column]))
         return rules.dangling_keys(child, column, warehouse[parent], key)
 
-    return Check(model, "relationships", find, (column,), also_reads=(parent,))
+    def screen(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+        keys = warehouse[parent].selectExpr(f"{key} AS {column}", "TRUE AS found").distinct()
+        suspect = F.expr("suspect OR found IS NULL")
+        return lookup(rows, keys, column).withColumn("suspect", suspect).drop("found")
+
+    shared = screen if parent in _SMALL_DIMENSIONS else None
+    return Check(model, "relationships", find, (column,), also_reads=(parent,), screen=shared)
+
+
+def _suspecting(condition: Callable[[Policy], str]) -> Callable[[DataFrame, Warehouse], DataFrame]:
+    def screen(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+        return rows.withColumn("suspect", F.expr(f"suspect OR {condition(warehouse.policy)}"))
+
+    return screen
 
 
 def _header_totals(warehouse: Warehouse) -> DataFrame:
@@ -202,7 +223,12 @@ SUITES = {
     "invariants": (
         Check("dim_product", "version_overlaps", _version_overlaps),
         Check("fct_ad_spend", "negative_ad_spend", _negative_ad_spend),
-        Check("fct_order_lines", "revenue_waterfall", _revenue_waterfall),
+        Check(
+            "fct_order_lines",
+            "revenue_waterfall",
+            _revenue_waterfall,
+            screen=_suspecting(lambda policy: invariants.any_break(policy.tolerances.per_line)),
+        ),
         Check("fct_order_lines", "header_totals", _header_totals, also_reads=("conform_orders",)),
         Check("fct_returns", "returns_plausible", _returns_plausible),
         Check("quarantine_returns", "orphan_share", _orphan_share, severity="warn"),
@@ -214,8 +240,8 @@ ALL_CHECKS = tuple(check for checks in SUITES.values() for check in checks)
 def offending_rows(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     """Run the checks, each model's together. Gives each ``offending_row`` as JSON, by test."""
 
-    def labelled(check: Check) -> DataFrame:
-        rows = check.find(warehouse)
+    def labelled(check: Check, screened: Warehouse) -> DataFrame:
+        rows = check.find(screened if check.screen else warehouse)
         tested = "column_name" if "column_name" in rows.columns else literal(check.columns[0])
         details = ", ".join(column for column in rows.columns if column != "column_name")
         return rows.selectExpr(
@@ -227,7 +253,15 @@ def offending_rows(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
         )
 
     def run(model: str) -> DataFrame:
-        return materialize(stack(labelled(check) for check in checks if check.model == model))
+        own = [check for check in checks if check.model == model]
+        screens, screened = [check.screen for check in own if check.screen], warehouse
+        # With two screens or fewer, sharing a pass saves no more than it costs.
+        if len(screens) > 2:
+            rows = warehouse[model].withColumn("suspect", F.lit(False))
+            for screen in screens:
+                rows = screen(rows, warehouse)
+            screened = warehouse.using(**{model: materialize(rows.where("suspect"))})
+        return materialize(stack(labelled(check, screened) for check in own))
 
     models = dict.fromkeys(check.model for check in checks)
     return stack(in_parallel(warehouse.spark, run, models).values())
