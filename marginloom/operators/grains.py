@@ -74,7 +74,10 @@ def count_distinct_at_grains(
         for label, columns in grains.items()
     }
     source_of = {label: ",".join(columns) for label, columns in counted_by.items()}
-    cells = rows.select(entity, *dimensions).dropna(subset=entity).distinct().repartition(entity)
+    # Cells that no grain pools need not meet, which spreads an entity that has very many.
+    unpooled = [name for name in dimensions if all(name in by for by in counted_by.values())]
+    distinct = rows.select(entity, *dimensions).dropna(subset=entity).distinct()
+    cells = distinct.repartition(entity, *unpooled)
     counts = (
         at_each_grain(cells, {source_of[label]: counted_by[label] for label in grains})
         .distinct()
