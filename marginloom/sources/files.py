@@ -52,8 +52,11 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a UTF-8 file, which takes the place of the last only once it is whole."""
+        self.write_bytes(path, text.encode("utf-8"))
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         with self._replacing(path) as output:
-            output.write(text.encode("utf-8"))
+            output.write(content)
 
     def concatenate(self, folder: str, path: str) -> None:
         """Like ``write_text``, with the bytes of a folder's files in the order of their names."""

@@ -24,7 +24,7 @@ class _ScratchFolder:
     """A folder under a fresh random name. These are the only folders the library ever removes."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self.path = f"{_checkpoint_root(spark)}/marginloom-{label}-{uuid.uuid4().hex}"
+        self.path = f"{shared_folder(spark)}/marginloom-{label}-{uuid.uuid4().hex}"
         self.label = label
         self._spark = spark
 
@@ -77,13 +77,31 @@ def materialized_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataF
         folder.remove()
 
 
+class Holdings:
+    """Materialized relations that can be removed together before the process ends."""
+
+    def __init__(self) -> None:
+        self._folders: list[_ScratchFolder] = []
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        folder = _ScratchFolder(rows.sparkSession, _MATERIALIZED)
+        _handed_out.append(folder)
+        self._folders.append(folder)
+        return write_parquet(rows, folder.path)
+
+    def release(self) -> None:
+        while self._folders:
+            self._folders.pop().remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute an aggregate once for several readers. Quicker than Parquet for few rows."""
-    _checkpoint_root(rows.sparkSession)
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or in_use or _local_folder(context.master)

@@ -15,7 +15,7 @@ from marginloom.functions.money import money, or_zero, total_or_zero, totals
 from marginloom.operators.joins import stack
 from marginloom.plans.parallel import in_parallel
 from marginloom.plans.warehouse import HEADER_COLUMNS, Warehouse
-from marginloom.sources.scratch import materialize, materialized_briefly
+from marginloom.sources.scratch import Holdings, materialize, materialized_briefly
 from marginloom.sources.tables import Table
 from marginloom.streaming.live import LiveTable
 from marginloom.warehouse.lines import enrich_order_lines, fct_order_lines
@@ -33,7 +33,7 @@ class _TablesAtRest:
 
     def __init__(self, warehouse: Warehouse):
         self.sources = self.sources_of(warehouse)
-        self.files = ExitStack()
+        self.files = Holdings()
         costs, returned = warehouse.cost_index, returns_per_line(warehouse.stage_returns)
         # These totals do not tell first orders from others.
         headers = warehouse.conform_orders.selectExpr(*HEADER_COLUMNS, "FALSE AS is_first_order")
@@ -42,11 +42,9 @@ class _TablesAtRest:
             "spans": costs.spans,
             "returned": returned.sortWithinPartitions("order_line_key"),
         }
-
-        def hold(name: str) -> DataFrame:
-            return self.files.enter_context(materialized_briefly(warehouse.spark, sides[name]))
-
-        self._stored = in_parallel(warehouse.spark, hold, sides)
+        self._stored = in_parallel(
+            warehouse.spark, lambda name: self.files.materialize(sides[name]), sides
+        )
         self._costs = replace(costs, spans=self._stored["spans"])
         self._repair = warehouse.policy.price_repair
 
@@ -113,7 +111,7 @@ class LiveDailyContribution(LiveTable):
         warehouse, outdated = self._open(), self._at_rest
         if _TablesAtRest.sources_of(warehouse) != outdated.sources:
             self._at_rest, self._retry_due = _TablesAtRest(warehouse), True
-            outdated.files.close()
+            outdated.files.release()
 
     def _value(self, lines: DataFrame, batch_id: int) -> DataFrame:
         return self._at_rest.value(lines).selectExpr(
