@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from marginloom.llm.batches import ids_and_texts, offsets_of, portions
-from marginloom.llm.language_model.parcels import PARCELS, deliver, rows_of, stored, unwrap, wrap
+from marginloom.llm.language_model.parcels import (
+    PARCELS,
+    deliver,
+    expand,
+    rows_of,
+    squeeze,
+    stored,
+    unwrap,
+    wrap,
+)
 from marginloom.llm.language_model.seating import Restaurants
 from marginloom.llm.language_model.tokens import (
     PAIR_KEY,
@@ -33,10 +42,12 @@ from marginloom.llm.language_model.tokens import (
 from marginloom.session import preferring
 from marginloom.sources.scratch import materialize
 
-# Each step's result is stored, so its shuffle files can go as soon as it ends.
-SPARING_DISK = {
+FRUGAL_SETTINGS = {
+    # Each step's result is stored, so its shuffle files can go as soon as it ends.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Rows are megabytes each, so Parquet must not gather a hundred before it looks at their size.
+    "parquet.page.size.row.check.min": "1",
 }
 MASS = np.dtype("<f4")
 
@@ -72,6 +83,8 @@ class LanguageModel:
     """Rows of ``keys`` and ``entries`` for each shard.
 
     A pair's entry is its customers less the discount of its tables, averaged over the samples.
+    That is the same for all pairs that occur once, so ``lone`` holds only the gaps between their
+    sorted keys.
     """
 
     summary: Summary
@@ -87,7 +100,7 @@ class LanguageModel:
 
         A null or empty text is the end mark alone. Repeated rows get the same figures.
         """
-        with preferring(docs.sparkSession, SPARING_DISK):
+        with preferring(docs.sparkSession, FRUGAL_SETTINGS):
             batches = materialize(
                 ids_and_texts(docs)
                 .mapInArrow(partial(_store_batches, self.summary), _BATCHES)
@@ -120,24 +133,20 @@ class LanguageModel:
 def _store_batches(summary: Summary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, summary.block_bytes):
         tokens = Tokens.of(batch["text"])
-        # Bytes of equal significance compress well together.
-        planes = tokens.stream.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                 "lengths": [tokens.lengths.astype("<i8").tobytes()],
                 "words": [tokens.words.tobytes()],
-                "stream": [pa.compress(planes, "zstd", asbytes=True)],
+                "stream": [squeeze(tokens.stream.astype("<i4"))],
                 "tokens": [len(tokens.stream)],
             }
         )
 
 
 def _load_tokens(row: pa.Table | pa.RecordBatch) -> Tokens:
-    lengths = stored(row, "lengths", "<i8")
-    planes = pa.decompress(row["stream"][0].as_buffer(), 4 * int(lengths.sum()), "zstd")
-    stream = np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view("<i4")
-    return Tokens(stored(row, "words", WORD_KEY), stream, lengths)
+    stream = expand(row["stream"][0], "<i4")
+    return Tokens(stored(row, "words", WORD_KEY), stream, stored(row, "lengths", "<i8"))
 
 
 def _ask_words(summary: Summary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +173,11 @@ def _answer_words(summary: Summary, shard: int, parcels: pa.Table, own: pa.Table
 
 def _answer_pairs(summary: Summary, shard: int, parcels: pa.Table, own: pa.Table) -> pa.Table:
     asked, senders = unwrap(parcels, PAIR_KEY)
-    entries = np.append(stored(own, "entries", MASS), MASS.type(0))
-    found = find(as_numbers(stored(own, "keys", PAIR_KEY)), as_numbers(asked))
-    return wrap(entries[found], senders, shard)
+    lone = [np.cumsum(expand(gaps, "<u8")) for gaps in own["lone"].drop_null()]
+    keys = np.concatenate([as_numbers(stored(own, "keys", PAIR_KEY)), *lone])
+    repeated = stored(own, "entries", MASS)
+    entries = np.append(repeated, np.array([1 - summary.contexts.discount, 0], MASS))
+    return wrap(entries[np.minimum(find(keys, as_numbers(asked)), len(repeated))], senders, shard)
 
 
 def _score_batch(summary: Summary, shard: int, parcels: pa.Table, own: pa.Table) -> pa.Table:

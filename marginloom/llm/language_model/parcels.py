@@ -1,7 +1,7 @@
 """Shuffling many small records in few rows.
 
 A Spark row for each word pair would be several times larger than the pair. A parcel is one row that
-holds, as an array, all records that one sender has for one shard.
+holds, as a compressed array, all records that one sender has for one shard.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
-
-from marginloom.llm.batches import binaries, bytes_of
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 PARCELS = "shard bigint, sender bigint, records binary"
 
+_LEVEL = 1
+
 
 def records(layout: DTypeLike, *fields: np.ndarray) -> np.ndarray:
     """One array per field as one array of records."""
@@ -29,11 +30,12 @@ def records(layout: DTypeLike, *fields: np.ndarray) -> np.ndarray:
 def wrap(contents: np.ndarray, shards: np.ndarray, sender: int) -> pa.Table:
     """A parcel for each run of equal ``shards``."""
     starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    parts = np.split(contents.view(np.uint8), starts * contents.itemsize)[1:]
     return pa.table(
         {
             "shard": shards[starts],
             "sender": np.full(len(starts), sender, np.int64),
-            "records": binaries(contents, np.append(starts, len(shards))),
+            "records": pa.array(map(ZstdCompressor(_LEVEL).compress, parts), pa.binary()),
         }
     )
 
@@ -43,17 +45,28 @@ def unwrap(parcels: pa.Table, layout: DTypeLike) -> tuple[np.ndarray, np.ndarray
 
     Answers that are wrapped for those senders reach each in the order in which it asked.
     """
-    if not len(parcels):
-        return np.empty(0, layout), np.empty(0, np.int64)
     parcels = parcels.sort_by("sender")
-    data, offsets = bytes_of(parcels["records"].combine_chunks())
-    contents = data.view(layout)
-    return contents, np.repeat(parcels["sender"].to_numpy(), np.diff(offsets) // contents.itemsize)
+    parts = list(map(ZstdDecompressor().decompress, parcels["records"].to_numpy()))
+    contents = np.frombuffer(b"".join(parts), layout)
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // contents.itemsize
+    return contents, np.repeat(parcels["sender"].to_numpy(), sizes)
+
+
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Small integers in few bytes. Those of equal significance compress well together."""
+    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T
+    return ZstdCompressor(_LEVEL).compress(planes.tobytes())
+
+
+def expand(squeezed: pa.Scalar, layout: DTypeLike) -> np.ndarray:
+    """Undo ``squeeze``."""
+    planes = np.frombuffer(ZstdDecompressor().decompress(squeezed.as_buffer()), np.uint8)
+    return planes.reshape(np.dtype(layout).itemsize, -1).T.ravel().view(layout)
 
 
 def stored(rows: pa.Table | pa.RecordBatch, column: str, layout: DTypeLike) -> np.ndarray:
     """The records in a binary column, one row after another."""
-    return np.frombuffer(b"".join(value.as_buffer() for value in rows[column]), layout)
+    return np.frombuffer(b"".join(value.as_buffer() for value in rows[column].drop_null()), layout)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -19,22 +19,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marginloom.llm.batches import ids_and_texts, portions
-from marginloom.llm.language_model.model import MASS, SPARING_DISK, LanguageModel, Summary
+from marginloom.llm.language_model.model import FRUGAL_SETTINGS, MASS, LanguageModel, Summary
 from marginloom.llm.language_model.parcels import (
     PARCELS,
     deliver,
     records,
     rows_of,
     shard_row,
+    squeeze,
     stored,
     unwrap,
     wrap,
 )
 from marginloom.llm.language_model.seating import Restaurants, dish_evidence, restaurant_evidence
 from marginloom.llm.language_model.tokens import (
-    PAIR_KEY,
     WORD_KEY,
     Tokens,
+    as_numbers,
     by_pair_shard,
     find,
     pair_hashes,
@@ -78,7 +79,7 @@ def fit_language_model(
     texts = ids_and_texts(docs).select("text")
     (size,) = texts.selectExpr("coalesce(sum(octet_length(text) + 1), 0)").first()
     shards = size // block_bytes + 1
-    with preferring(docs.sparkSession, SPARING_DISK), ExitStack() as scratch:
+    with preferring(docs.sparkSession, FRUGAL_SETTINGS), ExitStack() as scratch:
         lone, dishes, words = _count(texts, shards, block_bytes, scratch)
         tokens, vocabulary = _totals(words, "tokens", "vocabulary")
         sweep = _Sweep(seed, shards, vocabulary)
@@ -133,7 +134,7 @@ def _count_pairs(key: tuple, parcels: pa.Table) -> pa.Table:
     dish_words, dish_sides = _distinct(sides[:, ~lone].ravel())
     return shard_row(
         key[0].as_py(),
-        lone=pair_keys(hashes[lone]),
+        lone=squeeze(np.diff(as_numbers(pair_keys(hashes[lone])), prepend=np.uint64(0))),
         dishes=records(_DISH, *dish_sides.reshape(2, -1), counts[~lone]),
         dish_words=keys[dish_words],
         tallies=records(_TALLY, keys, _sum_by(sides[1], counts, len(keys)), tables, sent),
@@ -292,12 +293,6 @@ def _assemble(
     discount, parent = summary.contexts.discount, summary.parent
     customers = np.array([[sample.customers] for sample in kept])
 
-    def lone_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, row in rows_of(batches):
-            keys = stored(row, "lone", PAIR_KEY)
-            entries = np.full(len(keys), 1 - discount, MASS)
-            yield from shard_row(shard, keys=keys, entries=entries).to_batches()
-
     def dish_entries(shard: int, reports: pa.Table, own: pa.Table) -> pa.Table:
         dishes, keys = stored(own, "dishes", _DISH), stored(own, "dish_words", WORD_KEY)
         tables = stored(reports, "tables", _COUNT).reshape(len(customers), -1).mean(axis=0)
@@ -324,7 +319,7 @@ def _assemble(
     return LanguageModel(
         summary,
         words=materialize(deliver(seatings, words, word_entries, _ENTRIES)),
-        pairs=repeated.union(lone.mapInArrow(lone_entries, _ENTRIES)),
+        pairs=stack([repeated, lone]),
     )
 
 

@@ -10,6 +10,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from marginloom.llm import queries
 from marginloom.llm.language_model.seating import (
@@ -127,22 +128,25 @@ def test_odd_rows_are_counted_as_by_hand_across_many_shards(spark, counting, mod
 
 
 def test_predictions_sum_to_one_and_follow_the_context(spark, model):
-    """Any word's chance after an unknown word is the parent's, which lets the rest cancel out."""
+    """After an unknown word only the parent predicts, so all else cancels out of these ratios."""
     words = [*(f"n{n}" for n in range(30)), "once", "?"]
-    texts = ["", "n3", *(f"{before}{word}" for before in ("", "n3 ", "? ") for word in words)]
+    texts = ["?", "? n3", *(f"? {before}{word}" for before in ("", "n3 ") for word in words)]
     scored = keyed(model.score(documents(spark, numbered(texts))), "doc_id")
     chance = {text: 10 ** scored[number]["score"] for number, text in enumerate(texts)}
-    parent = {word: chance[f"? {word}"] / chance["? ?"] for word in words}
+    stored = {
+        key: entry["chance"].mean()
+        for row in model.words.collect()
+        for key, entry in zip(
+            np.frombuffer(row["keys"], "<u8"), np.frombuffer(row.entries, model.summary.word_entry)
+        )
+    }
     unseen = np.mean(model.summary.unseen)
-    assert chance["? ?"] / chance["?"] == pytest.approx(unseen, rel=1e-5)
-    assert chance["n3 n4"] / parent["n4"] > 100 * chance["n3 n2"] / parent["n2"]
-    entries = np.concatenate(
-        [np.frombuffer(row.entries, model.summary.word_entry) for row in model.words.collect()]
-    )
-    assert entries["chance"].sum(axis=0) + model.summary.unseen == pytest.approx([1, 1], rel=1e-5)
-    own_mass = sum(np.frombuffer(row.entries, "<f4").sum() for row in model.pairs.collect())
-    passed_up = model.summary.contexts.discount * entries["tables"].sum(axis=0).mean()
-    assert own_mass + passed_up == pytest.approx(model.summary.tokens, rel=1e-5)
+    parent = {word: stored.get(xxh3_64_intdigest(word.encode()), unseen) for word in ["", *words]}
+    after = {word: chance[f"? n3 {word}"] / chance[f"? {word}"] * parent[word] for word in words}
+    after[""] = chance["? n3"] / chance["?"] * parent[""]
+    assert sum(parent.values()) == pytest.approx(1, rel=1e-5)
+    assert sum(after.values()) / parent["n3"] == pytest.approx(1, rel=1e-5)
+    assert after["n4"] / parent["n3"] == pytest.approx(20 / 22, abs=0.08)
 
 
 def test_the_score_is_the_formula_where_only_one_seating_is_possible(spark):
