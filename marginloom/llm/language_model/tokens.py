@@ -36,6 +36,9 @@ class Tokens:
         spellings = [b"", *coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
         keys = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), WORD_KEY, len(spellings))
         stream = np.insert(coded.indices.to_numpy() + 1, np.cumsum(lengths), 0)
+        # Arrow would hold on to this memory while NumPy asks for its own.
+        del words, coded
+        pa.default_memory_pool().release_unused()
         return cls(keys, stream, lengths + 1)
 
     def pair_codes(self) -> np.ndarray:
