@@ -7,13 +7,13 @@ pair costs a shard no more than any other.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.llm.batches import ids_and_texts, offsets_of, portions
 from marginloom.llm.language_model.parcels import (
@@ -41,6 +41,7 @@ from marginloom.llm.language_model.tokens import (
 )
 from marginloom.session import preferring
 from marginloom.sources.scratch import materialize
+from marginloom.sources.tables import latest_edition, new_edition
 
 FRUGAL_SETTINGS = {
     # Each step's result is stored, so its shuffle files can go as soon as it ends.
@@ -51,6 +52,7 @@ FRUGAL_SETTINGS = {
 }
 MASS = np.dtype("<f4")
 
+_TABLES = ("words", "pairs")
 _BATCHES = "doc_ids array<bigint>, lengths binary, words binary, stream binary, tokens bigint"
 _SCORES = """doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double,
     perplexity double"""
@@ -91,6 +93,20 @@ class LanguageModel:
     words: DataFrame
     pairs: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that was last saved under ``path``."""
+        edition = latest_edition(spark, path)
+        levels = {name: Restaurants(**edition.notes[name]) for name in ("contexts", "parent")}
+        summary = Summary(**edition.notes | levels | {"unseen": tuple(edition.notes["unseen"])})
+        return cls(summary, *(spark.read.parquet(f"{edition.path}/{t}") for t in _TABLES))
+
+    def save(self, path: str) -> None:
+        """Keep the model beyond this process, in place of any that was saved there before."""
+        with new_edition(self.words.sparkSession, path, **asdict(self.summary)) as folder:
+            for table in _TABLES:
+                getattr(self, table).write.parquet(f"{folder}/{table}")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row, its ``doc_id`` and how likely its whole text is.
 

@@ -13,6 +13,7 @@ import pytest
 from xxhash import xxh3_64_intdigest
 
 from marginloom.llm import queries
+from marginloom.llm.language_model.model import LanguageModel
 from marginloom.llm.language_model.seating import (
     DISCOUNTS,
     STRENGTHS,
@@ -149,8 +150,11 @@ def test_predictions_sum_to_one_and_follow_the_context(spark, model):
     assert after["n4"] / parent["n3"] == pytest.approx(20 / 22, abs=0.08)
 
 
-def test_the_score_is_the_formula_where_only_one_seating_is_possible(spark):
-    model = fit_language_model(documents(spark, numbered(["a b c"])), burn_in=0, samples=1)
+def test_the_score_is_the_formula_where_only_one_seating_is_possible(spark, tmp_path):
+    fitted = fit_language_model(documents(spark, numbered(["a b c"])), burn_in=0, samples=1)
+    fitted.save(str(tmp_path))
+    model = LanguageModel.load(spark, str(tmp_path))
+    assert model.summary == fitted.summary
     child, parent = model.summary.contexts, model.summary.parent
     unseen = (parent.strength + 4 * parent.discount) / (parent.strength + 4) / 5
     known = (1 - parent.discount) / (parent.strength + 4) + unseen
