@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame
 from marginloom.llm.shipping import ship_library
 
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """The two columns that Arrow operators read, with the workers ready. A null text is empty."""
-    ship_library(docs.sparkSession.sparkContext)
-    return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(text, '') AS text")
+def ids_and_texts(docs: DataFrame, *more: str) -> DataFrame:
+    """The columns that Arrow operators read, with the workers ready for them.
+
+    A null text is empty, and bytes that are not UTF-8 become replacement characters.
+    """
+    ship_library(docs.sparkSession)
+    text = "make_valid_utf8(coalesce(text, '')) AS text"
+    return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", text, *more)
 
 
 def portions(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.expressions import named
 from marginloom.llm.batches import bytes_of, ids_and_texts
-from marginloom.llm.shipping import ship_library
 from marginloom.operators.joins import lookup
 from marginloom.sources.scratch import materialize
 
@@ -150,10 +149,8 @@ def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> np.ndarr
 
 def _training_sample(docs: DataFrame, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Texts are chosen by an estimate of their rank, by hash, within their language."""
-    ship_library(docs.sparkSession.sparkContext)
-    labelled = docs.where(f"lang IS NOT NULL AND {_HAS_LETTER}").selectExpr(
-        "lang", "text", "xxhash64(lang, text) AS draw"
-    )
+    usable = ids_and_texts(docs, "lang").where(f"lang IS NOT NULL AND {_HAS_LETTER}")
+    labelled = usable.selectExpr("lang", "text", "xxhash64(lang, text) AS draw")
     draws = materialize(labelled.select("lang", "draw").distinct())
     sizes = materialize(draws.groupBy("lang").agg(*named(texts="count(*)", lowest="min(draw)")))
     chosen = (

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import io
 import uuid
-from functools import cache
 from pathlib import Path
-from zipfile import ZipFile
+from weakref import WeakSet
+from zipfile import ZIP_DEFLATED, ZipFile
 
-from pyspark import SparkContext, SparkFiles
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+from marginloom.sources.files import Files
+from marginloom.sources.scratch import shared_folder
 
 _PACKAGE = Path(__file__).parents[1]
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
+def ship_library(spark: SparkSession) -> None:
+    """Have Spark hand the package to every executor, unless it came in an archive already.
 
-@cache
-def ship_library(context: SparkContext) -> None:
-    """Have Spark hand the package to every executor, unless it came in an archive already."""
-    if not _PACKAGE.is_dir():
+    The archive stays in the shared folder, for executors that join later.
+    """
+    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
         return
-    name = f"{_PACKAGE.name}-{uuid.uuid4().hex}"
-    archive = Path(SparkFiles.getRootDirectory(), name, f"{name}.zip")
-    archive.parent.mkdir(parents=True)
-    with ZipFile(archive, "w") as modules:
+    content = io.BytesIO()
+    with ZipFile(content, "w", ZIP_DEFLATED) as modules:
         for file in _PACKAGE.rglob("*.py"):
             modules.writestr(file.relative_to(_PACKAGE.parent).as_posix(), file.read_bytes())
-    context.addPyFile(archive.as_uri())
+    archive = f"{shared_folder(spark)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
+    Files(spark).write_bytes(archive, content.getvalue())
+    spark.sparkContext.addPyFile(archive)
+    _supplied.add(spark.sparkContext)

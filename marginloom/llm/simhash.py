@@ -79,7 +79,7 @@ class SimHash:
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Links from a ``node`` to a lower ``neighbor`` that connect all close fingerprints."""
-        ship_library(fingerprints.sparkSession.sparkContext)
+        ship_library(fingerprints.sparkSession)
         distinct = materialize(fingerprints.select("fingerprint").distinct())
         masks = ", ".join(f"{mask}L" for mask in self._bucket_masks(distinct.count()))
         bucketed = distinct.selectExpr("*", f"explode(array({masks})) AS bits").selectExpr(

@@ -100,6 +100,14 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark, length):
     )
 
 
+def test_bytes_that_are_not_utf_8_are_replaced(spark):
+    # The broken byte is made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'6120FF62' AS string) AS text")
+    (piece,) = cut_into_pieces(docs, default_tokenizer()).collect()
+    (expected,) = ids_of(["a \ufffdb"], default_tokenizer())
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*expected, 1]
+
+
 def test_the_query_covers_every_id_with_little_padding(spark):
     rows, pieces = sample_rows(), queries.packed_pieces(spark, sample_dir("sf0.01")).collect()
     whole = ids_of([row["text"] for row in rows], default_tokenizer())
