@@ -60,9 +60,10 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     Sorting by ``mix_order``, from 0 to 1, interleaves the sources at their weights. These three
     replace any columns of the same names.
 
-    A source stops before the first document that would overrun its budget; repeated rows are drawn
-    together. Null is a source like any other. Null and empty texts cost nothing, and a source
-    that has only such texts has no weight and is left out.
+    A source meets its budget to within one document. The one that straddles the budget is drawn by
+    lot, in proportion to how much of it fits, so many small sources still get their due. Repeated
+    rows are drawn together. Null is a source like any other. Null and empty texts cost nothing, and
+    a source that has only such texts has no weight and is left out.
     """
     measured = _measure(docs, mixture)
     sizes = materialize(measured.drop("document"))
@@ -156,14 +157,15 @@ def _schedule(sizes: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
             .where(among)
             .groupBy(*carried, "allowance", *named(stop=unit))
             .agg(*named(tokens="sum(tokens)"))
-            .selectExpr(*carried, "stop", "tokens", f"allowance - ({spent}) AS allowance")
-            .where("allowance >= 0 AND allowance < tokens")
-            .drop("tokens")
+            .selectExpr(*carried, "stop", "tokens AS cost", f"allowance - ({spent}) AS allowance")
+            .where("allowance >= 0 AND allowance < cost")
         )
 
     turn = f"place >> {_SEAT_BITS}"
     last_block = first_overrun(epochs, unit=turn, among="TRUE")
-    return first_overrun(last_block, unit="place", among=f"{turn} = stop")
+    straddling = first_overrun(last_block, unit="place", among=f"{turn} = stop")
+    is_drawn = "pmod(xxhash64(source_key, stop), cost) < allowance"
+    return straddling.select(*carried, *named(stop=f"stop + int({is_drawn})"))
 
 
 def _place(epoch: str, seed: int) -> str:

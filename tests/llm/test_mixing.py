@@ -42,7 +42,7 @@ def test_each_source_fills_its_budget_evenly_whatever_the_partitioning(spark):
     assert drawn == mix_sources(docs.repartition(5), mixture).orderBy("mix_order").collect()
     for source, plan in keyed(source_weights(docs, mixture), "source").items():
         own = [row for row in drawn if row.source == source]
-        assert 0 <= plan["budget"] - sum(len(words_of(row.text)) for row in own) < 22
+        assert abs(plan["budget"] - sum(len(words_of(row.text)) for row in own)) < 22
         whole = plan["budget"] // plan["tokens"]
         assert set(Counter(row.doc_id for row in own).values()) <= {whole, whole + 1}
         assert sum(row.mix_order < 0.5 for row in own) == pytest.approx(len(own) / 2, rel=0.15)
@@ -51,6 +51,11 @@ def test_each_source_fills_its_budget_evenly_whatever_the_partitioning(spark):
     assert len({frozenset(order) for order in epochs}) == 1 < len(set(map(tuple, epochs)))
 
 
+def test_sources_of_one_document_each_still_fill_the_budget(spark):
+    docs = documents(spark, corpus({f"site {number}": 1 for number in range(3000)}))
+    assert mix_sources(docs, Mixture(budget=0.3)).count() == pytest.approx(900, rel=0.08)
+
+
 def test_a_corpus_that_is_even_enough_comes_back_whole(spark):
     rows = odd_rows() + numbered([None, ""], source="silent")
     mixed = mix_sources(with_clashes(documents(spark, rows)), Mixture(entropy=0))

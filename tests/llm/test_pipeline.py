@@ -42,7 +42,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     words = {row.doc_id: len(words_of(row.text)) for row in results[0]}
     assert len(lawful) > 0.98 * sum(count >= 50 for count in words.values())
     assert len({row.text for row in results[2]}) == len(unique) > 0.85 * len(lawful)
-    assert 0.75 < sum(words[i] for i in mixed) / sum(words[i] for i in unique) <= 0.8
+    assert 0.775 < sum(words[i] for i in mixed) / sum(words[i] for i in unique) < 0.825
     assert len(results[3]) == len(mixed)
 
 
