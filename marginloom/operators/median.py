@@ -21,27 +21,27 @@ def median_ratio(rows: DataFrame, by: str, dividend: str, divisor: str) -> DataF
     Spark's exact percentile keeps a counter per distinct value in one task. Here a running count
     over a group's slices finds the middle ones, and only the fractions inside those are ranked.
     """
-    fractions = (
-        rows.where(f"{by} IS NOT NULL AND {dividend} IS NOT NULL AND {divisor} > 0")
-        .groupBy(by, *named(dividend=dividend, divisor=divisor))
-        .agg(*named(copies="count(*)"))
-        .selectExpr("*", f"{ratio('dividend', 'divisor')} AS value")
-    )
     scaled = f"int(signum(value) * log1p(abs(value)) * {_SLICES_PER_UNIT})"
+    sliced = (
+        rows.selectExpr(by, f"{dividend} AS dividend", f"{divisor} AS divisor")
+        .selectExpr("*", f"IF(divisor > 0, {ratio('dividend', 'divisor')}, NULL) AS value")
+        .selectExpr("*", f"coalesce({scaled}, 0) AS slice")
+    )
     group_size = f"sum(size) OVER (PARTITION BY {by})"
-    sliced = fractions.selectExpr("*", f"coalesce({scaled}, 0) AS slice")
     middle_slices = (
         sliced.groupBy(by, "slice")
-        .agg(*named(size="sum(copies)"))
+        .agg(*named(size="count(value)"))
         .selectExpr("*", f"sum(size) OVER (PARTITION BY {by} ORDER BY slice) - size AS below")
         .select("*", *named(lower=f"({group_size} + 1) DIV 2", upper=f"{group_size} DIV 2 + 1"))
         .where("below < upper AND below + size >= lower")
     )
-    last_rank = f"below + sum(copies) OVER (PARTITION BY {by}, slice ORDER BY value)"
+    fractions = sliced.groupBy(sliced.columns).agg(*named(copies="count(value)"))
+    in_order = f"OVER (PARTITION BY {by} ORDER BY value)"
     at_rank = "min(struct(value, dividend, divisor)) FILTER (WHERE last_rank >= {})"
     return (
-        sliced.join(middle_slices, [by, "slice"])
-        .select("*", *named(last_rank=last_rank))
+        fractions.where("copies > 0")
+        .join(middle_slices, [by, "slice"])
+        .select("*", *named(last_rank=f"min(below) {in_order} + sum(copies) {in_order}"))
         .groupBy(by)
         .agg(*named(a=at_rank.format("lower"), b=at_rank.format("upper")))
         .selectExpr(
