@@ -19,9 +19,9 @@ from marginloom.llm.batches import binaries, bytes_of, ids_and_texts, offsets_of
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
-_TEXT_BYTES_AT_ONCE = 2**23
+_TEXT_BYTES_AT_ONCE = 2**22
 _WORDS_AT_ONCE = 2**13
-_MAX_REMEMBERED_BYTES = 2**24
+_MAX_REMEMBERED_BYTES = 2**23
 
 # The bytes that cannot begin a white-space character in UTF-8.
 _IS_INK = np.arange(256) > ord(" ")
