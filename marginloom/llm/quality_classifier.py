@@ -18,6 +18,7 @@ from marginloom.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from marginloom.llm.text import once
 from marginloom.llm.text_statistics import text_statistics
 
+# Repetition shows in the share of distinct words, which is much cheaper than repeated windows.
 FEATURES = (
     "n_words",
     "mean_word_length",
@@ -25,7 +26,6 @@ FEATURES = (
     "symbols_per_word",
     "distinct_word_share",
     "stop_word_share",
-    "repeat_word_share",
     "non_letter_share",
     "capital_share",
     "digit_share",

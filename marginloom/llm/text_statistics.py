@@ -41,10 +41,12 @@ def _words_in_repeated_windows() -> str:
 def _counts(stop_words: Iterable[str]) -> dict[str, str]:
     """In terms of ``words``, their characters (``ink``) and the ``lines`` that hold a word."""
     bullet = literal(r"^\s*+[-*•‣◦]\s")
+    # Words are told apart within each hundred, or any long text would look repetitive.
+    by_stretch = "transform(words, (word, i) -> xxhash64(word, i DIV 100))"
     return {
         "n_words": "size(words)",
         "word_chars": "length(ink)",
-        "n_distinct_words": "size(array_distinct(words))",
+        "n_distinct_words": f"size(array_distinct({by_stretch}))",
         "n_stop_words": f"size(filter(words, word -> {is_in('lower(word)', sorted(stop_words))}))",
         "n_repeat_words": _words_in_repeated_windows(),
         "n_symbols": _characters("[#*$%&|<>]"),

@@ -86,6 +86,14 @@ def test_the_classifier_takes_odd_rows_and_labels(spark):
     assert len({row.score for row in scored if not row.text}) == 1
 
 
+def test_a_long_text_is_not_taken_for_a_repetitive_one(spark):
+    rows = numbered(prose(n) if n % 2 else prose(n, 12) * 10 for n in range(60))
+    labels = local_table(spark, [(n, n % 2) for n in range(60)], "doc_id bigint, quality int")
+    classifier = QualityClassifier.fit(documents(spark, rows), labels)
+    long_texts = documents(spark, numbered([prose(0, 30_000), prose(0, 12) * 2500]))
+    assert classifier.keep(long_texts).select("doc_id").collect() == [(0,)]
+
+
 def test_one_class_of_labels_gives_its_smoothed_rate(spark):
     docs = documents(spark, numbered(["a", "b", None]))
     labels = local_table(spark, [(0, 1), (1, 1)], "doc_id bigint, quality int")
