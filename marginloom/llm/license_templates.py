@@ -16,11 +16,15 @@ def _gnu(name: str, short: str, version: str, dated: str) -> tuple[str, ...]:
     )
 
 
-def _creative_commons(code: str, name: str) -> tuple[str, ...]:
-    return (
-        f"Licensed under CC {code} 4.0.",
-        f"This work is licensed under a Creative Commons {name} 4.0 International License.",
-    )
+def _creative_commons(code: str, name: str) -> dict[str, tuple[str, ...]]:
+    return {
+        f"CC-{code}-{version}": (
+            f"Licensed under CC {code} {version}.",
+            f"Creative Commons {name} {version}",
+            f"This work is licensed under a Creative Commons {name} {version} {reach} License.",
+        )
+        for version, reach in (("3.0", "Unported"), ("4.0", "International"))
+    }
 
 
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are
@@ -75,12 +79,13 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "LGPL-2.1": _gnu("Lesser General Public License", "LGPL", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("Lesser General Public License", "LGPL", "3", "29 June 2007"),
     "AGPL-3.0": _gnu("Affero General Public License", "AGPL", "3", "19 November 2007"),
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    **_creative_commons("BY", "Attribution"),
+    **_creative_commons("BY-SA", "Attribution-ShareAlike"),
+    **_creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    **_creative_commons("BY-NC", "Attribution-NonCommercial"),
+    **_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    **_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC0-1.0": ("CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     PROPRIETARY: ("All rights reserved.",),
 }

@@ -1,8 +1,8 @@
 """Finding the licence of every file in a tree, with DataFrame operations alone.
 
 Headers and licence files are matched to templates by the cosine of sparse TF-IDF vectors over words
-and word pairs. A file that states no licence takes that of the nearest directory above it that has
-a licence file.
+and word pairs. One-line notices are alike in all but the licence's name, so they must share that
+too. A file that states no licence takes that of the nearest directory above it with a licence file.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginloom.functions.expressions import literal, named
+from marginloom.functions.expressions import is_in, literal, named
 from marginloom.llm.documents import disclose, enclose
 from marginloom.llm.license_templates import PROPRIETARY, TEMPLATES
 from marginloom.llm.text import let, matches
@@ -41,6 +41,10 @@ _LEGAL_WORDS = (
     "free software",
     "public domain",
 )
+_TAG = "SPDX-License-Identifier:"
+# A wording of so many words at most is a notice. Apart from these words, it is the licence's name.
+_NOTICE_WORDS = 16
+_FILLER = "this work is licensed released under a the license version international spdx identifier"
 
 
 def scan_licenses(
@@ -52,9 +56,10 @@ def scan_licenses(
 
     - ``own_license`` and ``similarity``: the template that the file itself matches best, if any. A
       grant outranks "all rights reserved", which often stands beside one. Ties go by name.
+      A licence file, SPDX tag or notice of a licence without a template gives NOASSERTION, so that
+      nothing inherits terms that it may have replaced.
     - ``license``: that, or else the inherited one, or null. Several licence files in a directory
-      are joined with AND. One that matches no template counts as NOASSERTION, so that its
-      directory never inherits terms that it may have replaced.
+      are joined with AND.
     - ``inherited_from``: the directory that gave the licence, between slashes.
 
     These and ``is_license_file`` replace any columns of the same names. A null or empty text states
@@ -65,7 +70,7 @@ def scan_licenses(
     terms = _template_terms(files.sparkSession, templates)
     verdicts = materialize(_best_templates(stated, terms, min_similarity))
     matched = lookup(scanned.drop("passages"), verdicts, "digest").withColumn(
-        "own_license", F.expr(f"coalesce(own_license, if(is_license_file, '{UNRECOGNIZED}', NULL))")
+        "own_license", F.expr(f"coalesce(own_license, if(declares, '{UNRECOGNIZED}', NULL))")
     )
     inherited = materialize(_nearest_licenses(scanned, matched.where("is_license_file")))
     return disclose(
@@ -79,12 +84,8 @@ def scan_licenses(
 
 
 def _passages(files: DataFrame) -> DataFrame:
-    """What is compared: a file's header, and for a licence file also its title and whole text.
-
-    The header is every sentence with a legal word, wherever in the text it stands.
-    """
-    legal = f"filter(split(body, {_SENTENCE_END}), sentence -> {_is_legal('sentence')})"
-    header, title = f"array_join({legal}, ' ')", f"regexp_extract(body, {_FIRST_PARAGRAPH}, 0)"
+    """What is compared: a file's headers, and for a licence file also its title and whole text."""
+    headers, title = _headers("body"), f"regexp_extract(body, {_FIRST_PARAGRAPH}, 0)"
     found = enclose(
         files,
         body="text",
@@ -95,13 +96,30 @@ def _passages(files: DataFrame) -> DataFrame:
         "directory",
         "is_license_file",
         *named(
-            passages=f"""CASE WHEN is_license_file THEN array({header}, {title}, body)
-                WHEN {_is_legal("body")} THEN array({header}) END"""
+            declares=f"is_license_file OR contains(body, '{_TAG}')",
+            passages=f"""CASE WHEN is_license_file THEN {headers} || array({title}, body)
+                WHEN {_is_legal("body")} THEN {headers} END""",
         ),
     )
     return found.withColumn("digest", F.expr("sha2(to_json(passages), 256)"))
 
 
+def _headers(text: str) -> str:
+    """The sentences with a legal word: all together, each run of them, and each alone.
+
+    So a notice is found wherever it stands, however often the rest speaks of rights or permits.
+    Wrapped terms have lines without a legal word, so it takes three such lines to end a run.
+    """
+    return let(
+        "array_distinct(array(array_join(legal, ' ')) || array_remove(runs, '') || legal)",
+        marked=f"""transform(split({text}, {_SENTENCE_END}),
+            sentence -> if({_is_legal("sentence")}, trim(sentence), NULL))""",
+        legal="array_compact(marked)",
+        runs=r"""transform(split(array_join(marked, ' ', '\n'), '\n \n \n[\n ]*'),
+            run -> btrim(run, '\n '))""",
+    )
+
+
 def _is_legal(text: str) -> str:
     found = " OR ".join(f"contains(lowered, '{word}')" for word in _LEGAL_WORDS)
     return let(found, lowered=f"lower({text})")
@@ -109,7 +127,8 @@ def _is_legal(text: str) -> str:
 
 def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
     """The damped frequency of each word and word pair. "v2", "2" and "2.0" are the same word."""
-    plain = f"regexp_replace(lower(passage), {_VERSION_TRIMMINGS}, ' ')"
+    spelled = "replace(lower(passage), 'licenc', 'licens')"
+    plain = f"regexp_replace({spelled}, {_VERSION_TRIMMINGS}, ' ')"
     terms = let(
         "concat(words, array_compact(transform(words, (w, i) -> w || ' ' || get(words, i + 1))))",
         words=matches(plain, r"\p{L}+|\d+(?:\.\d+)?"),
@@ -126,23 +145,29 @@ def _template_terms(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     wordings = [
         (name, wording)
         for name, known in templates.items()
-        for wording in (*known, f"SPDX-License-Identifier: {name}")
+        for wording in (*known, f"{_TAG} {name}")
     ]
     if not 0 < sum(len(wording) for _, wording in wordings) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates must hold 1 to {MAX_TEMPLATE_CHARACTERS} characters")
     listed = ", ".join(
-        f"({number}, {literal(name)}, {literal(wording)})"
+        f"({number}, {literal(name)}, {len(wording.split()) <= _NOTICE_WORDS}, {literal(wording)})"
         for number, (name, wording) in enumerate(wordings)
     )
-    passages = spark.sql(f"SELECT * FROM VALUES {listed} AS templates(template, license, passage)")
+    key = ("template", "license", "is_notice")
+    passages = spark.sql(f"VALUES {listed}").toDF(*key, "passage")
+    in_name = f"is_notice AND NOT exists(split(term, ' '), w -> {is_in('w', _FILLER.split())})"
+    posting = """struct(template, license, share, in_name, name_terms,
+        startswith(term, 'licens') AS of_license)"""
     sharing = "size(collect_set(license) OVER (PARTITION BY term))"
     norm = "sqrt(sum(pow(frequency * rarity, 2)) OVER (PARTITION BY template))"
     return (
-        _term_frequencies(passages.coalesce(1), "template", "license")
+        _term_frequencies(passages.coalesce(1), *key)
         .selectExpr("*", f"1 + ln({len(templates)} / {sharing}) AS rarity")
         .selectExpr("*", f"frequency * rarity / {norm} AS share")
+        .selectExpr("*", f"{in_name} AS in_name")
+        .selectExpr("*", "count_if(in_name) OVER (PARTITION BY template) AS name_terms")
         .groupBy("term", "rarity")
-        .agg(*named(postings="collect_list(struct(template, license, share))"))
+        .agg(*named(postings=f"collect_list({posting})"))
     )
 
 
@@ -150,23 +175,33 @@ def _best_templates(stated: DataFrame, terms: DataFrame, min_similarity: float)
     """The closest template for each distinct statement, however many files repeat it.
 
     Terms that no template has, such as names and years, weigh as little as the commonest ones.
+    A name of one word, like "MIT", may be an ordinary word unless a licence is spoken of.
     """
     passages = stated.selectExpr("digest", "posexplode(passages) AS (part, passage)")
     norm = "sqrt(sum(weight * weight) OVER (PARTITION BY digest, part))"
-    preference = f"struct(license = '{PROPRIETARY}', -similarity, license)"
+    is_named = "found_terms = name_terms AND (name_terms != 1 OR of_license)"
+    preference = f"""struct(
+        verdict = '{PROPRIETARY}', verdict = '{UNRECOGNIZED}', -similarity, verdict)"""
     return (
         _term_frequencies(passages.repartition("digest"), "digest", "part")
         .join(F.broadcast(terms), "term", "left")
         .selectExpr("digest", "part", "postings", "frequency * coalesce(rarity, 1) AS weight")
         .selectExpr("digest", "part", "postings", f"weight / {norm} AS weight")
         .selectExpr("digest", "part", "weight", "inline(postings)")
-        .groupBy("digest", "part", "template", "license")
-        .agg(*named(similarity="round(sum(weight * share), 9)"))
-        .where(f"similarity >= {literal(min_similarity)}")
+        .groupBy("digest", "part", "template", "license", "name_terms")
+        .agg(
+            *named(
+                similarity="round(sum(weight * share), 9)",
+                found_terms="count_if(in_name)",
+                of_license="bool_or(of_license)",
+            )
+        )
+        .where(f"similarity >= {literal(min_similarity)} AND (of_license OR {is_named})")
+        .selectExpr("*", f"if({is_named}, license, '{UNRECOGNIZED}') AS verdict")
         .groupBy("digest")
         .agg(
             *named(
-                own_license=f"min_by(license, {preference})",
+                own_license=f"min_by(verdict, {preference})",
                 similarity=f"min_by(similarity, {preference})",
             )
         )

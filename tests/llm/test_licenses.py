@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 
 import pytest
 
@@ -44,6 +45,40 @@ def test_notices_are_recognized_wherever_they_stand(spark):
     assert not re.search("Python|Arrow|RDD|Cartesian|NestedLoop", plan_of(scanned))
 
 
+def own_licenses(spark, texts: Iterable[str]) -> list[str | None]:
+    rows = [(f"{number:03}.txt", text) for number, text in enumerate(texts)]
+    return [row.own_license for row in sorted(scan_licenses(files(spark, *rows)).collect())]
+
+
+def test_a_notice_is_not_drowned_by_other_sentences_with_legal_words(spark):
+    essay = "".join(f"The distribution of {prose(n, 15)}\n{prose(-n, 30)}\n" for n in range(60))
+    expected = {
+        essay: None,
+        f"{essay}Released under the MIT Licence.": "MIT",
+        f"# Licensed under the Apache License, Version 2.0\n{essay}": "Apache-2.0",
+        f"{essay}\n{TEMPLATES['LGPL-3.0'][-1]}\n\n{essay}": "LGPL-3.0",
+        f"{OWNER}{TEMPLATES['BSD-3-Clause'][-1]}\n\n{essay}": "BSD-3-Clause",
+    }
+    assert own_licenses(spark, expected) == list(expected.values())
+
+
+def test_a_notice_counts_only_for_the_licence_that_it_names(spark):
+    expected = {
+        "Released under the Elastic License.": UNRECOGNIZED,
+        f"{OWNER}Licensed under the Eclipse Public License, version 2.0.": UNRECOGNIZED,
+        "Licensed under the GNU Library General Public License, version 2.": UNRECOGNIZED,
+        "Licensed under CC BY-NC 2.5.": UNRECOGNIZED,
+        "SPDX-License-Identifier: EPL-2.0": UNRECOGNIZED,
+        "SPDX-License-Identifier: Zlib": UNRECOGNIZED,
+        "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "Distributed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+        "Ein Bild mit Copyright.": None,
+        "All rights matter.": None,
+    }
+    assert own_licenses(spark, expected) == list(expected.values())
+
+
 def test_every_template_is_recognized_as_a_licence_file(spark):
     rows = [(f"{name}/LICENSE", wording) for name in TEMPLATES for wording in TEMPLATES[name]]
     for row in scan_licenses(files(spark, *rows)).collect():
@@ -68,6 +103,7 @@ def test_files_inherit_from_the_nearest_licensed_directory(spark):
         ("app/license.py", "pass"): ("MIT", "/app/"),
         ("app/license-checker.js", "pass"): ("MIT", "/app/"),
         ("app/own.py", "# Licensed under the Apache License, Version 2.0"): ("Apache-2.0", None),
+        ("app/other.py", "# Released under the Elastic License."): (UNRECOGNIZED, None),
         ("app/vendor/COPYING", TEMPLATES["GPL-3.0"][0]): ("GPL-3.0", None),
         ("app/vendor/LICENSE-MIT", MIT_FILE): ("MIT", None),
         ("app/vendor/x/lib.c", ""): ("GPL-3.0 AND MIT", "/app/vendor/"),
