@@ -7,19 +7,21 @@ their own, which has only to learn what tells those two apart, and the machines
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.functions.expressions import named
 from marginloom.llm.batches import bytes_of, ids_and_texts
 from marginloom.operators.joins import lookup
+from marginloom.sources.files import Files
 from marginloom.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -98,6 +100,20 @@ class LanguageIdentifier:
             machines.append(fit_svm(features, kin == name, cost))
         return cls(_stacked(machines), fitted)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
+        """The identifier that was saved in the file at ``path``."""
+        saved = json.loads(Files(spark).read_text(path))
+        families = [
+            _Family(family["name"], family["languages"], _stacked(family["duels"]))
+            for family in saved["families"]
+        ]
+        return cls(_stacked(saved["machines"]), families)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the machines to a JSON file, for use on corpora that name no languages."""
+        Files(spark).write_text(path, json.dumps(asdict(self), default=np.ndarray.tolist))
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``family``, ``lang_pred`` and a ``score`` from 0 to 1.
 

@@ -7,16 +7,18 @@ empty one, whose statistics are all 0.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.functions.expressions import named
-from marginloom.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
+from marginloom.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble
 from marginloom.llm.text import once
 from marginloom.llm.text_statistics import text_statistics
+from marginloom.sources.files import Files
 
 # Repetition shows in the share of distinct words, which is much cheaper than repeated windows.
 FEATURES = (
@@ -68,6 +70,25 @@ class QualityClassifier:
         features = {n: np.array([row.measured[n] for row in sample], float) for n in FEATURES}
         return cls(fit_rule_ensemble(features, np.array([row.label for row in sample])), threshold)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        """The classifier that was saved in the file at ``path``."""
+        saved = json.loads(Files(spark).read_text(path))
+        weights = {
+            tuple(Condition(**condition) for condition in rule["conditions"]): rule["weight"]
+            for rule in saved["rules"]
+        }
+        return cls(RuleEnsemble(saved["intercept"], weights), saved["threshold"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the rules to a JSON file, so that later crawls are judged alike without labels."""
+        rules = [
+            {"weight": weight, "conditions": [asdict(condition) for condition in rule]}
+            for rule, weight in self.ensemble.weights.items()
+        ]
+        saved = {"threshold": self.threshold, "intercept": self.ensemble.intercept, "rules": rules}
+        Files(spark).write_text(path, json.dumps(saved, indent=2))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with a ``score`` from 0 to 1 and ``predicted``, replacing any such columns."""
         predicted = (F.col("score") >= self.threshold).cast("int")

@@ -101,6 +101,15 @@ def test_one_class_of_labels_gives_its_smoothed_rate(spark):
     assert [row.score for row in scored.collect()] == pytest.approx([0.75] * 3)
 
 
+def test_a_saved_classifier_keeps_its_rules_and_threshold(spark, tmp_path):
+    docs = documents(spark, numbered(prose(n) if n % 2 else prose(n, 12) * 10 for n in range(60)))
+    labels = local_table(spark, [(n, n % 2) for n in range(60)], "doc_id bigint, quality int")
+    classifier = QualityClassifier.fit(docs, labels, threshold=0.6)
+    classifier.save(spark, f"{tmp_path}/quality.json")
+    assert classifier.ensemble.weights
+    assert QualityClassifier.load(spark, f"{tmp_path}/quality.json") == classifier
+
+
 def test_the_machine_finds_the_widest_margin():
     points = np.array([[2.0, 0], [5, 3], [-2, 0], [-4, 1]])
     weights = fit_svm(points, np.array([True, True, False, False]), cost=1000)
@@ -139,6 +148,13 @@ def test_close_relatives_are_told_apart_within_their_family(spark, identifier):
     assert [row.lang_pred for row in found] == truth
 
 
+def test_a_saved_identifier_gives_the_same_answers(spark, identifier, tmp_path):
+    identifier.save(spark, f"{tmp_path}/languages.json")
+    loaded = LanguageIdentifier.load(spark, f"{tmp_path}/languages.json")
+    docs = documents(spark, numbered(prose(7000, 60, own) for own in SYLLABLES.values()))
+    assert sorted(loaded.identify(docs).collect()) == sorted(identifier.identify(docs).collect())
+
+
 def test_texts_without_a_letter_are_undetermined(spark, identifier):
     found = identifier.identify(with_clashes(documents(spark, odd_rows()))).collect()
     assert len(found) == len(odd_rows())
