@@ -6,6 +6,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,11 @@ from marginloom.llm.packing import assemble_sequences, pack_pieces
 from marginloom.llm.quality_rules import QualityRules
 from marginloom.llm.queries import fit_quality_classifier
 from marginloom.llm.simhash import SimHash
+from marginloom.llm.stages import funnel, store_stages
 from marginloom.llm.tokenizing import cut_into_pieces, default_tokenizer
 from marginloom.session import open_session
 from marginloom.sources.scratch import materialize, release_scratch
+from marginloom.sources.tables import new_edition
 
 # Sources as even as they can be without repeating a document that has just been made unique.
 MIXTURE = Mixture(entropy=1.0, max_epochs=1.0, budget=0.8)
@@ -66,13 +69,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def publish(spark: SparkSession, inputs: str, target: str, resume: bool = False) -> str:
+    """Like ``run``, but keep every stage's result under ``target``, so that a stop costs one stage.
+
+    Returns a new folder with the padded ``sequences``, and the ``funnel`` of what each stage kept.
+    """
+    results = store_stages(spark, STAGES, inputs, f"{target}/stages", resume)
+    with new_edition(spark, f"{target}/corpus") as folder:
+        assemble_sequences(results["packing"]).write.parquet(f"{folder}/sequences")
+        funnel(results).write.parquet(f"{folder}/funnel")
+    return folder
+
+
+def main(argv: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("inputs", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("target", help="new Parquet folder for the sequences")
-    args = parser.parse_args()
+    parser.add_argument("target", help="folder for the sequences and each stage's result")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that have finished")
+    args = parser.parse_args(argv)
     with open_session() as spark:
-        assemble_sequences(run(spark, args.inputs)).write.parquet(args.target)
+        print(publish(spark, args.inputs, args.target, args.resume))
         release_scratch()
 
 
