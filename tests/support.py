@@ -31,6 +31,8 @@ def start_spark() -> SparkSession:
             ),
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
+            # Some tests lose shuffle output on purpose, far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
         },
     )
     spark.sparkContext.setLogLevel("ERROR")
