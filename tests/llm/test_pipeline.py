@@ -46,6 +46,15 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert len(results[3]) == len(mixed)
 
 
+def test_the_published_sequences_hold_the_documents_that_the_funnel_reports(spark, tmp_path):
+    folder = corpus_pipeline.publish(spark, sample_dir("sf0.001"), str(tmp_path))
+    sequences = spark.read.parquet(f"{folder}/sequences").collect()
+    mixed = spark.read.parquet(f"{folder}/funnel").where("stage = 'mix_sources'").collect()
+    packed = {doc_id for sequence in sequences for doc_id in sequence.doc_ids}
+    assert len(packed) == sum(source.documents for source in mixed) > 100
+    assert {len(sequence.ids) for sequence in sequences} == {4 * 2048}
+
+
 def test_every_stage_takes_odd_rows(spark, tmp_path):
     rows = odd_rows() + [{"doc_id": 100 + n, "text": prose(100 + n)} for n in range(20)]
     data_dir = write_corpus(tmp_path, rows, {0: None, 8: 1, 9: 1})
