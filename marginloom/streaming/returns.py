@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginloom.functions.expressions import named
 from marginloom.operators.joins import lookup, stack
@@ -20,7 +21,7 @@ class LiveReturnMatches(LiveTable):
     emit its line, and under its own id. Probes for one line are combined before the shuffle.
 
     A batch thus yields its new returns and every line that they or the quarantine can now match. It
-    scans the quarantined returns that have a key, and writes only what enters or leaves.
+    asks the quarantine for the range of those lines' keys, and writes only what enters or leaves.
     """
 
     def __init__(self, lines: DataFrame, returns: DataFrame, path: str):
@@ -65,6 +66,15 @@ class LiveReturnMatches(LiveTable):
         matched = self.table.read()
         return stack([matched, waiting.join(matched, "return_id", "left_anti")])
 
+    def waiting_for(self, lines: DataFrame) -> DataFrame:
+        """The quarantined returns that name one of ``lines``, each beside that line's columns.
+
+        Where keys rise with time, Parquet's statistics let recent lines skip the old orphans.
+        """
+        low, high = lines.selectExpr("min(order_line_key)", "max(order_line_key)").first()
+        in_range = self.quarantine.read().where(F.col("order_line_key").between(low, high))
+        return lookup(in_range, lines, "order_line_key", "inner")
+
     def _try_matching(self, touched: DataFrame) -> DataFrame:
         """The batch's returns, each with its ``line`` if known, and those that it releases."""
         lines = touched.where("line IS NOT NULL").select("order_line_key", "line")
@@ -72,5 +82,5 @@ class LiveReturnMatches(LiveTable):
         tried = lookup(arrived, lines, "order_line_key").selectExpr("*", "FALSE AS was_waiting")
         if not self.quarantine.exists():
             return tried
-        waiting = self.quarantine.read().selectExpr(*arrived.columns, "TRUE AS was_waiting")
-        return tried.unionByName(lookup(waiting, lines, "order_line_key", "inner"))
+        released = self.waiting_for(lines).selectExpr("*", "TRUE AS was_waiting")
+        return tried.unionByName(released.select(tried.columns))

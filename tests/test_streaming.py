@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marginloom.plans.warehouse import Warehouse
+from marginloom.sources.tables import local_table
 from marginloom.streaming.live import LiveTable, arriving
 from marginloom.streaming.margins import LiveDailyContribution, live_channel_margin
 from marginloom.streaming.orders import live_first_orders, live_purchases
@@ -166,3 +167,16 @@ def test_a_return_waits_in_quarantine_until_its_line_arrives(spark, tmp_path):
     assert_has(matches["late"], match_status="matched", sku="HAT", days_to_return=10)
     assert_has(matches["keyless"], match_status="missing_foreign_key", refund_amount="75")
     assert_has(matches["lost"], match_status="foreign_key_not_found")
+
+
+def test_the_keys_of_a_batch_are_pushed_into_the_scan_of_the_quarantine(spark, tmp_path, capsys):
+    lines, returns = (Inbox(spark, tmp_path, name) for name in ("raw_order_lines", "raw_returns"))
+    live = LiveReturnMatches(lines.rows, returns.rows, str(tmp_path / "live"))
+    orphans = [("R1", "A-1"), ("R2", "B-1"), ("R3", "C-1"), ("R4", None)]
+    live.quarantine.replace(local_table(spark, orphans, "return_id string, order_line_key string"))
+    arrived = local_table(spark, [("B-1",), ("D-1",)], "order_line_key string")
+    released = live.waiting_for(arrived)
+    released.explain("formatted")
+    assert "GreaterThanOrEqual(order_line_key,B-1)" in capsys.readouterr().out
+    assert_has(only(released), return_id="R2")
+    assert live.waiting_for(arrived.limit(0)).collect() == []
