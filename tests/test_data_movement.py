@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from marginloom.operators.joins import among, not_among
 from marginloom.session import overriding
 from marginloom.sources.tables import Table
+from tests.shop import line, order, warehouse_of
+from tests.support import assert_same_rows
 
 _FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -50,3 +55,29 @@ def test_sieved_matches_are_exact_with_nulls_copies_and_equal_hashes(spark, want
     for pick, kept in ((among, True), (not_among, False)):
         expected = [row for row in given if (row in wanted) == kept]
         assert sorted(map(tuple, pick(rows, keys).collect()), key=str) == sorted(expected, key=str)
+
+
+def test_a_written_fact_shuffles_the_amounts_of_its_lines_once(spark):
+    fact = warehouse_of(spark).for_writing("fct_order_lines")
+    assert sum("billable_weight_lbs" in columns for columns, _ in steps(fact)) == 1
+
+
+@pytest.mark.parametrize("key", ["A1-1", "A1-2", None])
+def test_a_written_fact_has_each_line_once_whatever_its_key(spark, key):
+    shop = warehouse_of(spark, raw_order_lines=[line(), line(order_line_key=key, quantity="3")])
+    assert sorted(row.quantity for row in shop.for_writing("fct_order_lines").collect()) == [2, 3]
+
+
+def test_only_retried_headers_are_shuffled_by_purchase(spark):
+    singles = [order(f"B{n}", customer_key=f"D{n}") for n in range(30)]
+    retried = [order(name, customer_key=None) for name in ("A1", "A1", "A1-R2")]
+    shop = warehouse_of(spark, raw_orders=singles + retried)
+    headers = shop.for_writing("conform_orders")
+    by_purchase = [(names, count) for names, count in steps(headers) if "submissions" not in names]
+    assert 0 < sum(count for names, count in by_purchase if "customer_key" in names) <= 3
+    assert_same_rows(headers, shop.conform_orders)
+
+
+def test_tables_are_stored_with_zstd(changed_table):
+    files = [pq.read_metadata(path) for path in Path(changed_table.path).rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
