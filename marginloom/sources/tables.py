@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from marginloom.functions.expressions import is_in
-from marginloom.operators.joins import matching, stack
+from marginloom.operators.joins import matching, not_among, stack
 from marginloom.sources.files import Files
 
 COMPRESSION = "zstd"
@@ -179,7 +179,7 @@ class Table:
             if sum(layers[name] for name in change_sets) <= _SMALL_CHANGE_BYTES:
                 rows = matching(rows, changed, "left_anti")
             else:
-                rows = matching(rows, changed.hint("merge"), "left_anti")
+                rows = not_among(rows, changed)
         added = self._net_changes(schema, change_sets).where(f"{_REMOVED} IS NULL")
         return rows.unionByName(added.drop(_REMOVED))
 

@@ -81,3 +81,9 @@ def test_only_retried_headers_are_shuffled_by_purchase(spark):
 def test_tables_are_stored_with_zstd(changed_table):
     files = [pq.read_metadata(path) for path in Path(changed_table.path).rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_reading_a_changed_table_leaves_its_other_rows_unshuffled(changed_table):
+    rows = changed_table.read()
+    assert max(count for _, count in steps(rows)) < 21000
+    assert (rows.count(), rows.where("note = 'old'").count()) == (60000, 40000)
