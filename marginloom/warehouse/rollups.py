@@ -56,11 +56,14 @@ def fct_contribution_daily(fact: DataFrame) -> DataFrame:
 
     It stops at cm2 because platforms report no spend by state or category. An order that spans
     categories counts in each of them.
+
+    The grain is so fine that a task has next to nothing to combine, and the distinct count would
+    shuffle every sum twice. So each cell's lines are brought together first.
     """
+    cell = ("order_date", "acquisition_channel_key", "geography_key", "category", "sales_channel")
     return (
-        fact.groupBy(
-            "order_date", "acquisition_channel_key", "geography_key", "category", "sales_channel"
-        )
+        fact.repartition(*cell)
+        .groupBy(*cell)
         .agg(*named(orders="count(DISTINCT order_id)", **LINE_SUMS))
         .selectExpr(f"{date_key('order_date')} AS order_date_key", "*")
     )

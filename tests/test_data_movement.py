@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from marginloom.operators.joins import among, not_among
+from marginloom.plans.warehouse import Warehouse
 from marginloom.session import overriding
 from marginloom.sources.tables import Table
 from tests.shop import line, order, warehouse_of
-from tests.support import assert_same_rows
+from tests.support import assert_has, assert_same_rows, only
 
 _FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -87,3 +88,15 @@ def test_reading_a_changed_table_leaves_its_other_rows_unshuffled(changed_table)
     rows = changed_table.read()
     assert max(count for _, count in steps(rows)) < 21000
     assert (rows.count(), rows.where("note = 'old'").count()) == (60000, 40000)
+
+
+@pytest.fixture(scope="module")
+def shop(spark) -> Warehouse:
+    """One order of twenty lines, the first of them returned, with its fact computed."""
+    lines = [line(f"A1-{number}") for number in range(1, 21)]
+    return warehouse_of(spark, raw_order_lines=lines).with_line_fact()
+
+
+def test_the_daily_fact_takes_one_shuffle(shop):
+    assert len(steps(shop.fct_contribution_daily)) == 1
+    assert_has(only(shop.fct_contribution_daily), orders=1, units=40)
