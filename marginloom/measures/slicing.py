@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.expressions import is_in, named
 from marginloom.operators.grains import Grains, dimensions_of
-from marginloom.operators.joins import lookup
+from marginloom.operators.joins import ordered_lookup
 from marginloom.plans.warehouse import Warehouse
 from marginloom.sources.inputs import SchemaError
 from marginloom.warehouse.dimensions import day_attributes
@@ -89,9 +89,9 @@ def sliced_lines(marts: Warehouse, grains: Grains, filters: Filters) -> DataFram
 
 def sliced_refunds(marts: Warehouse, grains: Grains, filters: Filters) -> DataFrame:
     """The filtered returns: dated when they were paid, and otherwise described by their lines."""
-    lines = marts.fct_order_lines.select("order_line_key", *_LINE_ATTRIBUTES, *named(**_RENAMED))
+    lines = marts.returned_lines.select("order_line_key", *_LINE_ATTRIBUTES, *named(**_RENAMED))
     paid = marts.fct_returns.select("order_line_key", "return_date", "refund_amount")
-    described = lookup(paid, lines, "order_line_key", "inner")
+    described = ordered_lookup(paid, lines, "order_line_key", "inner")
     return _slice(described, "return_date", marts, grains, filters)
 
 
@@ -111,7 +111,7 @@ def _slice(
     for dimension, (key, pointer, offered) in _DIMENSIONS.items():
         if wanted := [attribute for attribute in offered if attribute in used]:
             attributes = marts[dimension].selectExpr(f"{key} AS {pointer}", *wanted)
-            rows = lookup(rows, attributes, pointer)
+            rows = ordered_lookup(rows, attributes, pointer)
     for attribute, values in filters.items():
         rows = rows.where(is_in(attribute, values))
     return rows

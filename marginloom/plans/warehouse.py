@@ -212,6 +212,13 @@ class Warehouse:
         returned = returns.returns_per_line(self.stage_returns)
         return lines.fct_order_lines(self.flagged_lines, returned)
 
+    @property
+    def returned_lines(self) -> DataFrame:
+        """The line fact, or any part of it that holds all lines that a return names."""
+        fact = self.fct_order_lines
+        flagged = "fct_order_lines" in self._given and "has_return" in fact.columns
+        return fact.where("has_return") if flagged else fact
+
     @cached_property
     def fct_returns(self) -> DataFrame:
         return returns.fct_returns(self.stage_returns, self.fct_order_lines)

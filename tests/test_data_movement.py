@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from marginloom.measures.slicing import sliced_refunds
+from marginloom.operators.grains import grains_of
 from marginloom.operators.joins import among, not_among
 from marginloom.plans.warehouse import Warehouse
 from marginloom.session import overriding
@@ -100,3 +102,8 @@ def shop(spark) -> Warehouse:
 def test_the_daily_fact_takes_one_shuffle(shop):
     assert len(steps(shop.fct_contribution_daily)) == 1
     assert_has(only(shop.fct_contribution_daily), orders=1, units=40)
+
+
+def test_cash_refunds_shuffle_only_returned_lines(shop):
+    refunds = sliced_refunds(shop.materialized(fct_returns=["*"]), grains_of(["category"]), {})
+    assert {count for _, count in steps(refunds)} == {1}
