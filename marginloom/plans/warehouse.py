@@ -175,7 +175,7 @@ class Warehouse:
 
     @cached_property
     def orphaned_returns(self) -> DataFrame:
-        return returns.orphaned_returns(self.stage_returns, self.fct_order_lines)
+        return returns.orphaned_returns(self.stage_returns, self.returned_lines)
 
     @cached_property
     def quarantine_returns(self) -> DataFrame:
@@ -221,7 +221,7 @@ class Warehouse:
 
     @cached_property
     def fct_returns(self) -> DataFrame:
-        return returns.fct_returns(self.stage_returns, self.fct_order_lines)
+        return returns.fct_returns(self.stage_returns, self.returned_lines)
 
     @cached_property
     def fct_ad_spend(self) -> DataFrame:

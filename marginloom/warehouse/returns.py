@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from marginloom.functions.dates import date_key
 from marginloom.functions.expressions import named
 from marginloom.functions.money import money, totals
-from marginloom.operators.joins import lookup
+from marginloom.operators.joins import ordered_lookup
 
 RETURN_AMOUNTS = ("refund_amount", "cogs_recovered", "return_shipping_cost", "restock_labor_cost")
 
@@ -47,7 +47,7 @@ def match_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:
 
 def orphaned_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:
     """The whole records that name none of ``lines``."""
-    orphans = lookup(returns, lines.select("order_line_key"), "order_line_key", "left_anti")
+    orphans = ordered_lookup(returns, lines.select("order_line_key"), "order_line_key", "left_anti")
     return orphans.select(*returns.columns)
 
 
@@ -71,7 +71,7 @@ def quarantine_returns(orphans: DataFrame) -> DataFrame:
 def fct_returns(returns: DataFrame, fact: DataFrame) -> DataFrame:
     """The cash view: each matched record on its return date, with its line's dimensions."""
     lines = fact.select("order_line_key", *LINE_DIMENSIONS)
-    return lookup(returns, lines, "order_line_key", "inner").selectExpr(
+    return ordered_lookup(returns, lines, "order_line_key", "inner").selectExpr(
         "return_id",
         "order_line_key",
         "order_id",

@@ -107,3 +107,8 @@ def test_the_daily_fact_takes_one_shuffle(shop):
 def test_cash_refunds_shuffle_only_returned_lines(shop):
     refunds = sliced_refunds(shop.materialized(fct_returns=["*"]), grains_of(["category"]), {})
     assert {count for _, count in steps(refunds)} == {1}
+
+
+@pytest.mark.parametrize("relation", ["fct_returns", "orphaned_returns"])
+def test_returns_are_matched_against_returned_lines_only(shop, relation):
+    assert {count for _, count in steps(shop[relation])} == {1}
