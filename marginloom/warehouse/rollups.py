@@ -76,15 +76,18 @@ def fct_channel_economics_monthly(
 
     The three sources are summed apart before they meet, so none can multiply another.
     """
+    month = ("month_start", "acquisition_channel_key")
+    dated = fact.select("*", *named(month_start=month_start("order_date")))
+    # Apart from the distinct counts, the amounts shrink to a row per month before any shuffle.
+    sold = dated.groupBy(*month).agg(*totals("net_revenue", "cm1", "cm2"))
     # Two distinct counts make Spark copy each row, so they are taken from orders rather than lines.
-    bought = fact.groupBy("order_date", "acquisition_channel_key", "order_id", "customer_key").agg(
-        *totals("net_revenue", "cm1", "cm2")
-    )
-    sold = bought.groupBy(
-        *named(month_start=month_start("order_date")), "acquisition_channel_key"
-    ).agg(
-        *named(orders="count(DISTINCT order_id)", active_customers="count(DISTINCT customer_key)"),
-        *totals("net_revenue", "cm1", "cm2"),
+    # Spark would drop this first grouping if nothing read its result.
+    bought = dated.groupBy(*month, "order_id", "customer_key").agg(*named(lines="count(*)"))
+    counted = bought.groupBy(*month).agg(
+        *named(
+            orders="count(DISTINCT IF(lines > 0, order_id, NULL))",
+            active_customers="count(DISTINCT customer_key)",
+        )
     )
     spent = spend.groupBy(
         *named(month_start=month_start("spend_date"), acquisition_channel_key="channel_key")
@@ -94,8 +97,8 @@ def fct_channel_economics_monthly(
     )
     counts = ("orders", "active_customers", "new_customers")
     months = (
-        stack([sold, spent, acquired])
-        .groupBy("month_start", "acquisition_channel_key")
+        stack([sold, counted, spent, acquired])
+        .groupBy(*month)
         .agg(
             *named(traded="bool_or(new_customers IS NULL)"),
             *named(**{count: f"coalesce(sum({count}), 0)" for count in counts}),

@@ -112,3 +112,9 @@ def test_cash_refunds_shuffle_only_returned_lines(shop):
 @pytest.mark.parametrize("relation", ["fct_returns", "orphaned_returns"])
 def test_returns_are_matched_against_returned_lines_only(shop, relation):
     assert {count for _, count in steps(shop[relation])} == {1}
+
+
+def test_the_monthly_fact_shuffles_no_amounts_per_order(shop):
+    monthly = shop.materialized(dim_customer=["*"]).fct_channel_economics_monthly
+    assert not [columns for columns, _ in steps(monthly) if {"customer_key", "sum"} <= {*columns}]
+    assert_has(only(monthly), orders=1, active_customers=1, net_revenue="2925")
