@@ -15,6 +15,9 @@ from marginloom.functions.expressions import literal, mapped, named
 
 Grains = Mapping[str, Sequence[str]]
 
+# Bounds the list of cells that is held for one entity.
+_MAX_LISTED_CELLS = 64
+
 
 def grains_of(*groupings: Sequence[str]) -> Grains:
     """Grains labelled by their columns, or ``total`` for the empty one."""
@@ -64,9 +67,10 @@ def count_distinct_at_grains(
 ) -> DataFrame:
     """Exact counts of distinct non-null ``entity`` values at every grain.
 
-    Each entity's distinct cells are brought together before they are copied to the grains, so the
-    copies are deduplicated in place and never shuffled. ``fixed`` names dimensions that cannot vary
-    within an entity. Counts add up across those, which saves copies.
+    Entities that lie in the same cells count alike everywhere, so one stands for them all. Its
+    cells are brought together before they are copied to the grains, so the copies are deduplicated
+    in place and never shuffled. ``fixed`` names dimensions that cannot vary within an entity.
+    Counts add up across those, which saves copies.
     """
     dimensions = dimensions_of(grains)
     counted_by = {
@@ -76,13 +80,13 @@ def count_distinct_at_grains(
     source_of = {label: ",".join(columns) for label, columns in counted_by.items()}
     # Cells that no grain pools need not meet, which spreads an entity that has very many.
     unpooled = [name for name in dimensions if all(name in by for by in counted_by.values())]
-    distinct = rows.select(entity, *dimensions).dropna(subset=entity).distinct()
-    cells = distinct.repartition(entity, *unpooled)
+    known = rows.select(*named(entity=entity), *dimensions).dropna(subset="entity")
+    cells = _representatives(known, dimensions, unpooled).repartition("entity", *unpooled)
     counts = (
         at_each_grain(cells, {source_of[label]: counted_by[label] for label in grains})
         .distinct()
         .groupBy(*named(source="grain"), *dimensions)
-        .agg(*named(entities="count(*)"))
+        .agg(*named(entities="sum(stands_for)"))
     )
     return (
         at_each_grain(counts, grains)
@@ -90,3 +94,24 @@ def count_distinct_at_grains(
         .groupBy("grain", *dimensions)
         .agg(*named(**{name: "sum(entities)"}))
     )
+
+
+def _representatives(
+    rows: DataFrame, dimensions: Sequence[str], unpooled: Sequence[str]
+) -> DataFrame:
+    """The cells of one ``entity`` per set of cells, with how many entities it ``stands_for``.
+
+    An entity with very many cells stands for itself, cell by cell.
+    """
+    owner, cell = ["entity", *unpooled], f"struct({', '.join(dimensions)})"
+    crowded = f"count(*) OVER (PARTITION BY {', '.join(owner)}) > {_MAX_LISTED_CELLS}"
+    return (
+        rows.distinct()
+        .select("*", *named(crowded=crowded))
+        .groupBy(*owner, "crowded", *named(apart=f"IF(crowded, {cell}, NULL)"))
+        .agg(*named(cells=f"sort_array(collect_list({cell}))"))
+        .groupBy("cells", *named(apart="IF(crowded, entity, NULL)"))
+        .agg(*named(entity="min(entity)", stands_for="count(*)"))
+        .selectExpr("entity", "stands_for", "explode(cells) AS cell")
+        .select("entity", "stands_for", "cell.*")
+    )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from marginloom.measures.slicing import sliced_refunds
-from marginloom.operators.grains import grains_of
+from marginloom.operators.grains import count_distinct_at_grains, cube_of, grains_of
 from marginloom.operators.joins import among, not_among
 from marginloom.plans.warehouse import Warehouse
 from marginloom.session import overriding
@@ -118,3 +118,23 @@ def test_the_monthly_fact_shuffles_no_amounts_per_order(shop):
     monthly = shop.materialized(dim_customer=["*"]).fct_channel_economics_monthly
     assert not [columns for columns, _ in steps(monthly) if {"customer_key", "sum"} <= {*columns}]
     assert_has(only(monthly), orders=1, active_customers=1, net_revenue="2925")
+
+
+def test_entities_in_the_same_cells_are_copied_to_the_grains_once(spark):
+    rows = spark.range(4000).selectExpr("id DIV 2 AS buyer", "id % 2 AS a", "id % 3 AS b")
+    counts = count_distinct_at_grains(rows, cube_of("a", "b"), "buyer", "buyers")
+    assert max(count for _, count in steps(counts, "Generate")) < 100
+    assert only(counts.where("grain = 'total'"))["buyers"] == 2000
+
+
+def test_entities_with_very_many_cells_are_counted_exactly(spark):
+    rows = spark.range(3000).selectExpr(
+        "IF(id < 2000, id % 2, id DIV 3) AS buyer", "nullif(id % 31, 0) AS a", "id % 7 AS b"
+    )
+    counts = count_distinct_at_grains(rows, cube_of("a", "b"), "buyer", "buyers")
+    expected = spark.sql(
+        """SELECT elt(int(grouping_id()) + 1, 'a,b', 'a', 'b', 'total') AS grain, a, b,
+                  count(DISTINCT buyer) AS buyers FROM {rows} GROUP BY CUBE(a, b)""",
+        rows=rows,
+    )
+    assert_same_rows(counts, expected)
