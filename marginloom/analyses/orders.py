@@ -30,10 +30,13 @@ def order_totals(fact: DataFrame) -> DataFrame:
 
 def order_margins(fact: DataFrame, headers: DataFrame) -> DataFrame:
     """``order_totals`` with the header's customer, since an order's lines may name several."""
-    return (
-        order_totals(fact)
-        .join(headers.select("order_id", "customer_key"), "order_id")
-        .selectExpr("order_id", "customer_key", "* EXCEPT (order_id, customer_key)")
+    return with_customers(order_totals(fact), headers)
+
+
+def with_customers(orders: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add the header's customer to rows that are one per order."""
+    return orders.join(headers.select("order_id", "customer_key"), "order_id").selectExpr(
+        "order_id", "customer_key", "* EXCEPT (order_id, customer_key)"
     )
 
 

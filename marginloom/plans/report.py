@@ -18,7 +18,13 @@ from marginloom.analyses import (
 from marginloom.plans.parallel import in_parallel
 from marginloom.plans.warehouse import Warehouse
 from marginloom.quality.audits import quality_disclosure
-from marginloom.sources.scratch import checkpoint
+from marginloom.sources.scratch import checkpoint, materialize
+
+# All that the sections on margins, products, discounts and channels read of a line.
+FINDING_COLUMNS = (
+    """* EXCEPT (line_number, order_date_key, sales_channel, discount_code, billable_weight_lbs,
+                 discount_rate, unit_cost_is_imputed, price_was_corrected)""",
+)
 
 # Sections that are derived from other sections rather than from the marts.
 _DERIVED_FROM = {
@@ -32,6 +38,9 @@ _DERIVED_FROM = {
     ),
 }
 
+# Sections that start from the totals of every order, of whatever year.
+_ON_ALL_ORDERS = {"deep_far_quadrants", "ltv_cac_365"}
+
 
 class Report:
     """Every analysis of the policy's fiscal year, each an attribute holding a DataFrame."""
@@ -54,6 +63,8 @@ class Report:
                 setattr(self, section, checkpoint(self[section]))
                 self._computed.add(section)
 
+        if _ON_ALL_ORDERS <= set(sections) - self._computed:
+            self._order_totals = self._all_order_totals = materialize(self._all_order_totals)
         direct = [base for name in sections for base in _DERIVED_FROM.get(name, [name])]
         in_parallel(self.marts.spark, settle, dict.fromkeys(direct))
         in_parallel(self.marts.spark, settle, _DERIVED_FROM.keys() & sections)
@@ -126,6 +137,10 @@ class Report:
     def _order_totals(self) -> DataFrame:
         return orders.order_totals(self._this_year)
 
+    @cached_property
+    def _all_order_totals(self) -> DataFrame:
+        return orders.order_totals(self._fact)
+
     @cached_property
     def zone_discount_matrix(self) -> DataFrame:
         return orders.zone_discount_matrix(self._order_totals, self.year, self.thresholds)
@@ -136,7 +151,7 @@ class Report:
 
     @cached_property
     def deep_far_quadrants(self) -> DataFrame:
-        return orders.deep_far_quadrants(orders.order_totals(self._fact), self.thresholds)
+        return orders.deep_far_quadrants(self._all_order_totals, self.thresholds)
 
     @cached_property
     def channel_scorecard(self) -> DataFrame:
@@ -157,7 +172,7 @@ class Report:
 
     @cached_property
     def ltv_cac_365(self) -> DataFrame:
-        margins = orders.order_margins(self._fact, self.marts.conform_orders)
+        margins = orders.with_customers(self._all_order_totals, self.marts.conform_orders)
         return customers.ltv_cac_by_days(
             margins, self.marts.first_orders, self.marts.fct_ad_spend, self.periods
         )

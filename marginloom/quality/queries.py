@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.operators.joins import align
-from marginloom.plans.report import Report
+from marginloom.plans.report import FINDING_COLUMNS, Report
 from marginloom.plans.store import MartStore, open_warehouse
 from marginloom.plans.warehouse import ALL_COLUMNS, Warehouse
 from marginloom.quality import audits, controls, findings, invariants, reconcile, suites, variance
@@ -170,7 +170,7 @@ def reconcile_marts(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def validate_findings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Twenty business figures against the bounds that the published findings rest on."""
-    report = Report(Warehouse.from_folder(spark, data_dir).with_line_fact())
+    report = Report(Warehouse.from_folder(spark, data_dir).with_line_fact(*FINDING_COLUMNS))
     return findings.validate_findings(report, MartStore.at(spark, target)).report.drop("rule")
 
 

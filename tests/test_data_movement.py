@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from marginloom.measures.slicing import sliced_refunds
 from marginloom.operators.grains import count_distinct_at_grains, cube_of, grains_of
 from marginloom.operators.joins import among, not_among
+from marginloom.plans.report import Report
 from marginloom.plans.warehouse import Warehouse
 from marginloom.session import overriding
 from marginloom.sources.tables import Table
@@ -138,3 +139,8 @@ def test_entities_with_very_many_cells_are_counted_exactly(spark):
         rows=rows,
     )
     assert_same_rows(counts, expected)
+
+
+def test_sections_on_orders_share_one_pass_over_the_lines(shop):
+    report = Report(shop).compute("deep_far_quadrants", "ltv_cac_365")
+    assert not [names for names, _ in steps(report.zone_discount_matrix) if "order_id" in names]
