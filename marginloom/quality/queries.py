@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginloom.operators.joins import align
 from marginloom.plans.report import FINDING_COLUMNS, Report
 from marginloom.plans.store import MartStore, open_warehouse
-from marginloom.plans.warehouse import ALL_COLUMNS, Warehouse
+from marginloom.plans.warehouse import ALL_COLUMNS, CHANNEL_COLUMNS, Warehouse
 from marginloom.quality import audits, controls, findings, invariants, reconcile, suites, variance
 from marginloom.sources.inputs import InputFolder
 from marginloom.warehouse.returns import LINE_DIMENSIONS
@@ -22,6 +22,20 @@ log = logging.getLogger(__name__)
 
 _AUDITED_EXPORTS = ("raw_orders", "raw_order_lines", "raw_returns", "raw_ad_spend")
 
+# What each job reads of the line fact. Other columns are neither shuffled nor written for it.
+_RECONCILED = (
+    *CHANNEL_COLUMNS,
+    "order_line_key",
+    "sku",
+    "quantity",
+    "gross_revenue",
+    "refund_amount",
+    "cogs",
+    "has_return",
+    "unit_cost_is_imputed",
+    "price_was_corrected",
+)
+
 
 def staging_test_results(
     spark: SparkSession, data_dir: str, target: str | None = None
@@ -164,7 +178,7 @@ def trace_control_variance(
 
 def reconcile_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fifteen warehouse figures against their controls."""
-    warehouse = Warehouse.from_folder(spark, data_dir).with_line_fact()
+    warehouse = Warehouse.from_folder(spark, data_dir).with_line_fact(*_RECONCILED)
     return reconcile.reconcile_marts(warehouse, MartStore.at(spark, target)).report
 
 

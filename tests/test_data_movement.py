@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from marginloom.catalog import QUERIES
 from marginloom.measures.slicing import sliced_refunds
 from marginloom.operators.grains import count_distinct_at_grains, cube_of, grains_of
 from marginloom.operators.joins import among, not_among
@@ -144,3 +145,27 @@ def test_entities_with_very_many_cells_are_counted_exactly(spark):
 def test_sections_on_orders_share_one_pass_over_the_lines(shop):
     report = Report(shop).compute("deep_far_quadrants", "ltv_cac_365")
     assert not [names for names, _ in steps(report.zone_discount_matrix) if "order_id" in names]
+
+
+class FactRequested(Exception):
+    """Ends a query once it has said which columns of the line fact it wants."""
+
+
+@pytest.fixture
+def fact_columns(spark, empty_dir, monkeypatch):
+    """Gives the columns of the line fact that the named query computes."""
+
+    def stop(warehouse: Warehouse, *columns: str) -> None:
+        raise FactRequested(*warehouse.fct_order_lines.selectExpr(*columns or ["*"]).columns)
+
+    def of(query: str) -> set[str]:
+        with pytest.raises(FactRequested) as request:
+            QUERIES[query](spark, empty_dir)
+        return set(request.value.args)
+
+    monkeypatch.setattr(Warehouse, "with_line_fact", stop)
+    return of
+
+
+def test_the_reconciliation_leaves_out_columns_that_it_does_not_compare(fact_columns):
+    assert fact_columns("reconcile_marts").isdisjoint({"is_first_order", "product_key"})
