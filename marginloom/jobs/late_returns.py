@@ -8,7 +8,7 @@ from marginloom.functions.dates import month_start
 from marginloom.functions.expressions import named
 from marginloom.functions.money import total
 from marginloom.jobs.upkeep import refresh_rollups, settle_returns
-from marginloom.operators.joins import align, matching
+from marginloom.operators.joins import align, among
 from marginloom.plans.store import MartStore
 from marginloom.policy import Policy
 from marginloom.session import policy_of
@@ -33,8 +33,8 @@ def merge_late_returns(
         before, merged = marts.read("fct_order_lines"), marts.read("fct_returns")
         fresh = materialize(late.join(merged, "return_id", "left_anti"))
         keys = fresh.select("order_line_key")
-        records = matching(merged.select(*late.columns), keys).unionByName(fresh)
-        revalued = apply_returns(matching(before, keys), returns_per_line(records))
+        records = among(merged.select(*late.columns), keys).unionByName(fresh)
+        revalued = apply_returns(among(before, keys), returns_per_line(records))
         restated = marts.upsert("fct_order_lines", revalued)
         settle_returns(marts, fresh, restated)
         refresh_rollups(marts, (policy or policy_of(store.spark)).periods, restated)

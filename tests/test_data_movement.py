@@ -9,14 +9,16 @@ import pytest
 from pyspark.sql import DataFrame
 
 from marginloom.catalog import QUERIES
+from marginloom.jobs.late_returns import MERGED_TABLES, merge_late_returns
 from marginloom.measures.slicing import sliced_refunds
 from marginloom.operators.grains import count_distinct_at_grains, cube_of, grains_of
 from marginloom.operators.joins import among, not_among
 from marginloom.plans.report import Report
+from marginloom.plans.store import MartStore
 from marginloom.plans.warehouse import Warehouse
 from marginloom.session import overriding
 from marginloom.sources.tables import Table
-from tests.shop import line, order, warehouse_of
+from tests.shop import line, order, returned, warehouse_of
 from tests.support import assert_has, assert_same_rows, only
 
 _FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -169,3 +171,25 @@ def fact_columns(spark, empty_dir, monkeypatch):
 
 def test_the_reconciliation_leaves_out_columns_that_it_does_not_compare(fact_columns):
     assert fact_columns("reconcile_marts").isdisjoint({"is_first_order", "product_key"})
+
+
+@pytest.fixture
+def shuffled_by_upserts(monkeypatch) -> list[tuple[list[str], int]]:
+    """Collects the shuffles behind the rows of every upsert of lines."""
+    found, upsert = [], Table.upsert
+
+    def watched(table: Table, rows: DataFrame, removing: DataFrame | None = None) -> DataFrame:
+        if list(table.key) == ["order_line_key"]:
+            found.extend(steps(rows))
+        return upsert(table, rows, removing)
+
+    monkeypatch.setattr(Table, "upsert", watched)
+    return found
+
+
+def test_a_late_return_shuffles_only_its_own_line(spark, shop, tmp_path, shuffled_by_upserts):
+    store = MartStore(spark, str(tmp_path))
+    store.publish(shop, MERGED_TABLES)
+    late = warehouse_of(spark, raw_returns=[returned("R2", "A1-2")]).stage_returns
+    assert_has(only(merge_late_returns(store, late)), restated_lines=1, refunds_after="150")
+    assert {count for columns, count in shuffled_by_upserts if "cogs" in columns} == {1}
