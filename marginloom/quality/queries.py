@@ -35,6 +35,8 @@ _RECONCILED = (
     "unit_cost_is_imputed",
     "price_was_corrected",
 )
+_MATCHED = ("order_line_key", "has_return", *LINE_DIMENSIONS)
+_MART_TESTED = sorted({*_MATCHED, *CHANNEL_COLUMNS, "order_date_key"})
 
 
 def staging_test_results(
@@ -47,7 +49,7 @@ def staging_test_results(
 
 def mart_test_results(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The key, null, domain and foreign-key tests of the star schema."""
-    warehouse = Warehouse.from_folder(spark, data_dir).with_line_fact()
+    warehouse = Warehouse.from_folder(spark, data_dir).with_line_fact(*_MART_TESTED)
     return _run_suite(warehouse, "marts", target)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from marginloom.functions.expressions import is_in, named
-from marginloom.operators.joins import lookup
+from marginloom.operators.joins import ordered_lookup
 
 
 def any_null(columns: Sequence[str]) -> str:
@@ -36,7 +36,7 @@ def unexpected_values(rows: DataFrame, column: str, accepted: Iterable[object])
 def dangling_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null ``column`` is no ``key`` of the parent."""
     keys = parent.selectExpr(f"{key} AS {column}")
-    return lookup(child.where(f"{column} IS NOT NULL"), keys, column, "left_anti")
+    return ordered_lookup(child.where(f"{column} IS NOT NULL"), keys, column, "left_anti")
 
 
 def negative_values(rows: DataFrame, column: str) -> DataFrame:

@@ -193,3 +193,7 @@ def test_a_late_return_shuffles_only_its_own_line(spark, shop, tmp_path, shuffle
     late = warehouse_of(spark, raw_returns=[returned("R2", "A1-2")]).stage_returns
     assert_has(only(merge_late_returns(store, late)), restated_lines=1, refunds_after="150")
     assert {count for columns, count in shuffled_by_upserts if "cogs" in columns} == {1}
+
+
+def test_the_mart_tests_leave_out_columns_that_they_do_not_test(fact_columns):
+    assert fact_columns("mart_test_results").isdisjoint({"is_first_order", "shipping_cost"})
