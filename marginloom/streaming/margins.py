@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marginloom.functions.dates import month_start
 from marginloom.functions.expressions import literal, named
 from marginloom.functions.money import money, or_zero, total_or_zero, totals
-from marginloom.operators.joins import stack
+from marginloom.operators.joins import among, not_among, stack
 from marginloom.plans.parallel import in_parallel
 from marginloom.plans.warehouse import HEADER_COLUMNS, Warehouse
 from marginloom.sources.scratch import Holdings, materialize, materialized_briefly
@@ -35,8 +35,9 @@ class _TablesAtRest:
         self.sources = self.sources_of(warehouse)
         self.files = Holdings()
         costs, returned = warehouse.cost_index, returns_per_line(warehouse.stage_returns)
+        orders = warehouse.for_writing("conform_orders")
         # These totals do not tell first orders from others.
-        headers = warehouse.conform_orders.selectExpr(*HEADER_COLUMNS, "FALSE AS is_first_order")
+        headers = orders.selectExpr(*HEADER_COLUMNS, "FALSE AS is_first_order")
         sides = {
             "headers": headers.sortWithinPartitions("order_id"),
             "spans": costs.spans,
@@ -95,9 +96,10 @@ class LiveDailyContribution(LiveTable):
                 # An unfinished attempt at this batch may have marked some as counted already.
                 uncounted = f"counted_in IS NULL OR counted_in = {batch_id}"
                 held = self.waiting.read().where(uncounted).drop("counted_in")
-                lines = lines.join(held, "order_line_key", "left_anti").unionByName(held)
+                lines = not_among(lines, held.select("order_line_key").dropna()).unionByName(held)
             valued = files.enter_context(materialized_briefly(spark, self._value(lines, batch_id)))
-            unmatched = lines.join(valued, "order_line_key", "left_anti")
+            missing = lines.select("order_line_key").join(valued, "order_line_key", "left_anti")
+            unmatched = among(lines, files.enter_context(materialized_briefly(spark, missing)))
             added = unmatched.join(held, "order_line_key", "left_anti")
             counted = valued.selectExpr("order_line_key", "last_batch AS counted_in")
             self.waiting.upsert(stack([added, held.join(counted, "order_line_key")]))

@@ -18,6 +18,7 @@ from marginloom.plans.store import MartStore
 from marginloom.plans.warehouse import Warehouse
 from marginloom.session import overriding
 from marginloom.sources.tables import Table
+from marginloom.streaming.margins import LiveDailyContribution
 from tests.shop import line, order, returned, warehouse_of
 from tests.support import assert_has, assert_same_rows, only
 
@@ -197,3 +198,11 @@ def test_a_late_return_shuffles_only_its_own_line(spark, shop, tmp_path, shuffle
 
 def test_the_mart_tests_leave_out_columns_that_they_do_not_test(fact_columns):
     assert fact_columns("mart_test_results").isdisjoint({"is_first_order", "shipping_cost"})
+
+
+def test_a_batch_shuffles_only_its_waiting_lines_whole(spark, tmp_path, shuffled_by_upserts):
+    shop = warehouse_of(spark, raw_order_lines=[line("A1-1"), line("A1-2"), line("LATE-1")])
+    live = LiveDailyContribution(shop.stage_order_lines, shop, str(tmp_path))
+    live.store(shop.stage_order_lines, 0)
+    assert {count for columns, count in shuffled_by_upserts if "sku" in columns} == {1}
+    assert only(live.waiting.read())["order_line_key"] == "LATE-1"
