@@ -37,6 +37,8 @@ _RECONCILED = (
 )
 _MATCHED = ("order_line_key", "has_return", *LINE_DIMENSIONS)
 _MART_TESTED = sorted({*_MATCHED, *CHANNEL_COLUMNS, "order_date_key"})
+_WATERFALL = ("gross_revenue", "discount", "discounted_revenue", "refund_amount", "net_revenue")
+_GUARDED = (*_MATCHED, *_WATERFALL, "order_id", "quantity", "units_returned")
 
 
 def staging_test_results(
@@ -55,7 +57,7 @@ def mart_test_results(spark: SparkSession, data_dir: str, target: str | None = N
 
 def invariant_results(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The six business invariants, with the observed share of quarantined refunds."""
-    warehouse = Warehouse.from_folder(spark, data_dir).with_line_fact()
+    warehouse = Warehouse.from_folder(spark, data_dir).with_line_fact(*_GUARDED)
     results = _run_suite(warehouse, "invariants", target)
     share = invariants.orphan_share(warehouse.quarantine_returns, warehouse.fct_order_lines)
     observed = share.selectExpr("'orphan_share' AS test_name", "observed_share")

@@ -206,3 +206,7 @@ def test_a_batch_shuffles_only_its_waiting_lines_whole(spark, tmp_path, shuffled
     live.store(shop.stage_order_lines, 0)
     assert {count for columns, count in shuffled_by_upserts if "sku" in columns} == {1}
     assert only(live.waiting.read())["order_line_key"] == "LATE-1"
+
+
+def test_the_invariants_leave_out_the_costs(fact_columns):
+    assert fact_columns("invariant_results").isdisjoint({"cm2", "shipping_cost", "is_first_order"})
