@@ -9,7 +9,7 @@ from marginloom.functions.expressions import named
 from marginloom.functions.money import money, quotient, ratio, rounded, total, totals
 from marginloom.operators.joins import align
 from marginloom.warehouse.lines import FULFILLMENT
-from marginloom.warehouse.rollups import LINE_AMOUNTS, LINE_SUMS
+from marginloom.warehouse.rollups import LINE_SUMS
 
 TREND_AMOUNTS = (
     "gross_revenue",
@@ -32,15 +32,13 @@ _BRIDGE_STEPS = {
 
 def headline_waterfall(fact: DataFrame, spend: DataFrame, year: int) -> DataFrame:
     """One row that takes a year from gross revenue to cm3."""
-    # A first order belongs to exactly one customer, so one pass by order yields both counts.
-    sold = (
-        fact.where(in_year("order_date", year))
-        .groupBy("order_id")
-        .agg(*named(is_first_order="bool_or(is_first_order)", **LINE_SUMS))
-        .agg(
-            *named(orders="count(*)", new_customers="count_if(is_first_order)"),
-            *named(units="sum(units)", units_returned="sum(units_returned)"),
-            *totals(*LINE_AMOUNTS),
+    # A first order belongs to exactly one customer. With two distinct counts Spark takes the sums
+    # apart from them, so no amount is shuffled per order.
+    sold = fact.where(in_year("order_date", year)).agg(
+        *named(
+            orders="count(DISTINCT order_id)",
+            new_customers="count(DISTINCT IF(is_first_order, order_id, NULL))",
+            **LINE_SUMS,
         )
     )
     spent = spend.where(in_year("spend_date", year)).agg(*named(ad_spend=total("spend")))

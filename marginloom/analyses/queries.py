@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.analyses import channels, customers, geography, orders, overview, products
-from marginloom.plans.report import Report
+from marginloom.plans.report import FINDING_COLUMNS, Report
 from marginloom.plans.store import open_warehouse
 from marginloom.plans.warehouse import CHANNEL_COLUMNS, Warehouse
 from marginloom.warehouse.returns import LINE_DIMENSIONS, RETURN_AMOUNTS
@@ -168,7 +168,7 @@ def repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recovery_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly worth of fixing the worst SKUs, capping discounts and mending the affiliates."""
-    report = Report(open_warehouse(spark, data_dir).with_line_fact())
+    report = Report(open_warehouse(spark, data_dir).with_line_fact(*FINDING_COLUMNS))
     return report.compute("recovery_scenarios").recovery_scenarios
 
 

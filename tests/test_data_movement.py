@@ -210,3 +210,7 @@ def test_a_batch_shuffles_only_its_waiting_lines_whole(spark, tmp_path, shuffled
 
 def test_the_invariants_leave_out_the_costs(fact_columns):
     assert fact_columns("invariant_results").isdisjoint({"cm2", "shipping_cost", "is_first_order"})
+
+
+def test_the_scenarios_leave_out_columns_that_no_lever_reads(fact_columns):
+    assert fact_columns("recovery_scenarios").isdisjoint({"discount_code", "billable_weight_lbs"})
