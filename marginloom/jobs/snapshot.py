@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from marginloom.functions.money import total_or_zero
 from marginloom.operators.joins import stack
 from marginloom.plans.parallel import in_parallel
-from marginloom.plans.warehouse import ALL_COLUMNS, Warehouse
+from marginloom.plans.warehouse import Warehouse
 from marginloom.quality.outcome import Outcome
 from marginloom.sources.delimited import read_csv, write_csv
 from marginloom.sources.scratch import checkpoint
@@ -36,8 +36,15 @@ def export_snapshot(warehouse: Warehouse, target: str) -> Outcome:
     A table whose two copies differ in any value is a failed check.
     """
     spark = warehouse.spark
-    shared = warehouse.materialized(conform_orders=ALL_COLUMNS, dim_product=ALL_COLUMNS)
-    write_snapshot({name: shared[name] for name in _CONTROL_COLUMNS}, target)
+    schemas = {name: warehouse[name].schema.jsonValue() for name in _CONTROL_COLUMNS}
+    with new_edition(spark, target, schemas=schemas) as folder:
+        # The lines come last, so that they are built on the stored headers and products.
+        stored = in_parallel(
+            spark,
+            lambda name: _write_copies(warehouse.for_writing(name), f"{folder}/{name}"),
+            [name for name in _CONTROL_COLUMNS if name != "enrich_order_lines"],
+        )
+        _write_copies(warehouse.using(**stored).enrich_order_lines, f"{folder}/enrich_order_lines")
 
     def measure_copies(name: str) -> DataFrame:
         copies = {form: read_snapshot(spark, target, name, form) for form in FILE_FORMATS}
@@ -55,12 +62,13 @@ def write_snapshot(tables: Mapping[str, DataFrame], target: str) -> None:
     spark = next(iter(tables.values())).sparkSession
     schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
     with new_edition(spark, target, schemas=schemas) as folder:
+        in_parallel(spark, lambda name: _write_copies(tables[name], f"{folder}/{name}"), tables)
 
-        def write(name: str) -> None:
-            stored = write_parquet(tables[name], f"{folder}/{name}.parquet")
-            write_csv(stored, f"{folder}/{name}.csv")
 
-        in_parallel(spark, write, tables)
+def _write_copies(rows: DataFrame, path: str) -> DataFrame:
+    stored = write_parquet(rows, f"{path}.parquet")
+    write_csv(stored, f"{path}.csv")
+    return stored
 
 
 def read_snapshot(

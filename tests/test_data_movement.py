@@ -19,7 +19,7 @@ from marginloom.plans.warehouse import Warehouse
 from marginloom.session import overriding
 from marginloom.sources.tables import Table
 from marginloom.streaming.margins import LiveDailyContribution
-from tests.shop import line, order, returned, warehouse_of
+from tests.shop import line, order, returned, sound_shop, warehouse_of, write_folder
 from tests.support import assert_has, assert_same_rows, only
 
 _FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -214,3 +214,10 @@ def test_the_invariants_leave_out_the_costs(fact_columns):
 
 def test_the_scenarios_leave_out_columns_that_no_lever_reads(fact_columns):
     assert fact_columns("recovery_scenarios").isdisjoint({"discount_code", "billable_weight_lbs"})
+
+
+def test_the_snapshot_writes_no_scratch_copy_of_its_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Warehouse, "materialized", lambda *_, **names: pytest.fail(str(names)))
+    inputs = write_folder(tmp_path / "inputs", sound_shop())
+    copies = QUERIES["export_snapshot"](spark, inputs, str(tmp_path / "snapshot"))
+    assert [copy.row_count for copy in copies.collect()] == [1] * 14
