@@ -60,7 +60,11 @@ def bind_lines(lines: DataFrame, orders: DataFrame, costs: VersionIndex) -> Data
         "IF(is_first_order, customer_key, NULL) AS acquired_customer",
     )
     headed = ordered_lookup(lines.drop("order_date", "product_key"), headers, "order_id", "inner")
-    return costs.attach(headed, "order_date")
+    flagged = headed.selectExpr(
+        "* EXCEPT (acquired_customer)",
+        "(customer_key = acquired_customer) IS TRUE AS is_first_order",
+    )
+    return costs.attach(flagged, "order_date")
 
 
 def bind_keyed_lines(lines: DataFrame, orders: DataFrame, costs: VersionIndex) -> DataFrame:
@@ -131,7 +135,7 @@ def enrich_order_lines(
         "billable_weight_lbs",
         *(f"{money(charge)} AS {charge}" for charge in ALLOCATED_CHARGES),
         "price_was_corrected",
-        "(customer_key = acquired_customer) IS TRUE AS is_first_order",
+        "is_first_order",
     )
 
 

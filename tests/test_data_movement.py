@@ -221,3 +221,8 @@ def test_the_snapshot_writes_no_scratch_copy_of_its_tables(spark, tmp_path, monk
     inputs = write_folder(tmp_path / "inputs", sound_shop())
     copies = QUERIES["export_snapshot"](spark, inputs, str(tmp_path / "snapshot"))
     assert [copy.row_count for copy in copies.collect()] == [1] * 14
+
+
+def test_lines_carry_the_first_order_flag_rather_than_a_second_customer(spark):
+    shuffled = [set(names) for names, _ in steps(warehouse_of(spark).fct_order_lines)]
+    assert not [names for names in shuffled if {"order_line_key", "acquired_customer"} <= names]
