@@ -162,7 +162,7 @@ def repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of customers who order again within a year, by cohort and channel."""
     marts = open_warehouse(spark, data_dir).with_headers()
     return customers.repeat_rate(
-        customers.repeat_outcomes(marts.conform_orders, marts.first_orders, marts.policy.periods)
+        customers.repeat_outcomes(marts.conform_orders, marts.acquisitions, marts.policy.periods)
     )
 
 

@@ -31,6 +31,7 @@ def merge_late_returns(
     """
     with store.revising() as marts:
         before, merged = marts.read("fct_order_lines"), marts.read("fct_returns")
+        sales_before = marts.sales()
         fresh = materialize(late.join(merged, "return_id", "left_anti"))
         keys = fresh.select("order_line_key")
         records = among(merged.select(*late.columns), keys).unionByName(fresh)
@@ -38,7 +39,7 @@ def merge_late_returns(
         restated = marts.upsert("fct_order_lines", revalued)
         settle_returns(marts, fresh, restated)
         refresh_rollups(marts, (policy or policy_of(store.spark)).periods, restated)
-        report = restatement(before, marts.read("fct_order_lines"), restated)
+        report = restatement(sales_before, marts.sales(), restated)
         numbered = report.selectExpr(f"{marts.number} AS revision", "*")
         return marts.append("restatements", numbered).drop("revision")
 

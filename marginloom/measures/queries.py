@@ -115,7 +115,7 @@ def cash_basis_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     marts = open_warehouse(spark, data_dir).materialized(
         fct_order_lines=(*_SLICERS, "order_line_key", "product_key", "refund_amount")
     )
-    return calendar.cash_basis_refunds(marts.fct_order_lines, marts.fct_returns)
+    return calendar.cash_basis_refunds(marts.sales, marts.fct_returns)
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
