@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from marginloom.jobs.late_returns import MERGED_TABLES, merge_late_returns
 from marginloom.plans.report import Report
 from marginloom.plans.store import STORED, MartStore
 from marginloom.plans.warehouse import Warehouse
+from marginloom.sources.tables import Table
 from tests.shop import line, order, returned, sound_shop, version, warehouse_of, write_folder
 from tests.support import assert_has, assert_same_rows, only
 
@@ -131,3 +133,30 @@ def test_orphans_are_told_from_the_matched_returns(spark, untidy_dir):
     orphans = shop.materialized(fct_returns=["*"]).orphaned_returns
     assert scans(orphans, "raw_order_lines") == 0
     assert_same_rows(orphans, shop.orphaned_returns)
+
+
+def test_a_prepared_table_is_scanned_once_and_keeps_its_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["id"], {"parity": "id % 2"})
+    twice = spark.range(120000).selectExpr("nullif(id DIV 2, 1) AS id", "'old' AS note")
+    table.replace(twice)
+    (whole,) = table.folders()
+    changes = spark.range(0, 60000, 3).selectExpr("id", "sha2(string(id), 256) AS note")
+    table.upsert(changes, removing=spark.range(4, 6))
+    before = table.read()
+    assert table.prepare_reads() == table.prepare_reads()
+    misses, *_ = table.folders()
+    assert 0 < pq.read_table(misses).num_rows < 1000
+    assert (scans(before, whole), scans(table.read(), whole)) == (2, 1)
+    assert_same_rows(table.read().toArrow(), before.toArrow())
+    assert table.read(parity=[1]).count() == before.where("id % 2 = 1").count()
+    table.upsert(spark.read.parquet(misses).selectExpr("id", "'new' AS note").distinct())
+    assert table.read().count() == before.count() - pq.read_table(misses).num_rows // 2
+
+
+def test_a_large_merge_leaves_the_lines_to_be_scanned_once(spark, merged, tmp_path, monkeypatch):
+    monkeypatch.setattr("marginloom.sources.tables._SMALL_CHANGE_BYTES", 0)
+    store = MartStore(spark, str(shutil.copytree(merged.path, tmp_path / "marts")))
+    late = warehouse_of(spark, raw_returns=[returned("R6", "B1-1")]).stage_returns
+    assert_has(only(merge_late_returns(store, late)), channel=None, refunds_after="75")
+    *_, whole = store.table("fct_order_lines").folders()
+    assert scans(store.open().fct_order_lines, whole) == 1
