@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from marginloom.catalog import answer
+from marginloom.jobs.build import build_warehouse
 from marginloom.jobs.late_returns import MERGED_TABLES, merge_late_returns
 from marginloom.plans.report import Report
 from marginloom.plans.store import STORED, MartStore
 from marginloom.plans.warehouse import Warehouse
+from marginloom.quality import suites
+from marginloom.sources.inputs import InputFolder
 from marginloom.sources.tables import Table
 from tests.shop import line, order, returned, sound_shop, version, warehouse_of, write_folder
 from tests.support import assert_has, assert_same_rows, only
@@ -160,3 +164,41 @@ def test_a_large_merge_leaves_the_lines_to_be_scanned_once(spark, merged, tmp_pa
     assert_has(only(merge_late_returns(store, late)), channel=None, refunds_after="75")
     *_, whole = store.table("fct_order_lines").folders()
     assert scans(store.open().fct_order_lines, whole) == 1
+
+
+@pytest.fixture
+def computed(spark, monkeypatch) -> list[DataFrame]:
+    """Collects every relation that is written, checkpointed or counted."""
+    found, frame = [], type(spark.range(0))
+
+    def watched(action):
+        return lambda rows: found.append(rows) or action(rows)
+
+    monkeypatch.setattr(frame, "write", property(watched(frame.write.fget)))
+    monkeypatch.setattr(frame, "checkpoint", watched(frame.checkpoint))
+    monkeypatch.setattr(frame, "count", watched(frame.count))
+    return found
+
+
+def test_the_build_shares_passes_among_its_tests(spark, untidy_dir, tmp_path, computed):
+    raw, store = InputFolder(spark, untidy_dir), MartStore(spark, str(tmp_path))
+    build_warehouse(raw, store)
+    assert sum(scans(rows, "fct_order_lines") for rows in computed) == 12
+    assert sum(scans(rows, "raw_order_lines") for rows in computed) == 3
+
+    shared = ("stage_order_lines", "fct_order_lines", "fct_returns", "quarantine_returns")
+    alone = [replace(check, screen=None) for check in suites.ALL_CHECKS if check.model in shared]
+    marts = store.open(inputs=raw)
+    expected = suites.offending_rows(marts.using(fct_order_lines=marts.fct_order_lines), alone)
+    found = store.table("test_failures").read().where(f"model IN {shared}")
+    assert_same_rows(found.drop("suite"), expected.drop("suite"))
+    failed = {row.test_name for row in found.collect()}
+    assert failed >= {"not_null", "unique", "returns_plausible", "orphan_share"}
+
+
+@pytest.mark.parametrize("key, passes", [("A1-2", 2), ("A1-1", 1), (None, 1)])
+def test_known_key_faults_choose_the_same_plan_for_the_lines(spark, tmp_path, key, passes):
+    lines = [line(), line(order_line_key=key)]
+    folder = write_folder(tmp_path, sound_shop() | {"raw_order_lines": lines})
+    shop = Warehouse.from_folder(spark, folder).materialized(line_key_faults=["*"])
+    assert scans(shop.for_writing("fct_order_lines"), "raw_order_lines") == passes
