Share sums among the report's sections

Symptom: export_dashboard_report summed the same lines over and over, once for each section.
Evidence: The product sections scanned the year's lines four times and computed the SKU margins twice, the two discount sections each totalled every order, and each short section took a shuffle just to be numbered.
Fix: Compute the sums per cost version, the SKU margins and the discount cells once when several sections need them, and number the computed sections in place.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2733 -> 2479 s, shuffle 7.39 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.74 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 562 -> 562 MB; at 6 GB of input CPU 10162 -> 7288 s, shuffle 47.44 -> 45.72 GB, spill 0.00 -> 0.00 GB, read 19.44 -> 17.13 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 807 -> 807 MB; with hot keys, at 1 GB of input CPU 2455 -> 1872 s, shuffle 7.20 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.70 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 562 -> 562 MB.

@@ -45,24 +45,38 @@ def deepest_band(thresholds: Thresholds) -> str:
     return f"{thresholds.deep_discount:.0%}+"
 
 
-def zone_discount_matrix(orders: DataFrame, year: int, thresholds: Thresholds) -> DataFrame:
-    """The year's orders and their mean cm2 by band of distance and band of discount.
+def discount_cells(orders: DataFrame, year: int, thresholds: Thresholds) -> DataFrame:
+    """The year's orders summed by zone and band of discount.
 
-    A depth on a limit belongs to the band above, and an unknown depth to the deepest.
+    A depth on a limit belongs to the band above, and an unknown depth to the deepest. Cells pass
+    through unchanged, so the matrix and the segment can be given them in place of the orders.
     """
+    if "costed_orders" in orders.columns:
+        return orders
     limits = (Decimal(0), *thresholds.discount_bands, thresholds.deep_discount)
     shallower = " ".join(
         f"WHEN discount_depth < {high} THEN '{100 * low:.0f}-{100 * high - 1:.0f}%'"
         for low, high in pairwise(limits)
     )
-    bands = named(
-        zone_band=zone_band("Z2-Z3", "Z4-Z5", "Z6-Z8"),
+    depth = named(
+        is_deep=f"discount_depth >= {thresholds.deep_discount}",
         discount_band=f"CASE {shallower} ELSE '{deepest_band(thresholds)}' END",
     )
+    beyond_cap = f"sum(discount - {thresholds.discount_cap} * gross_revenue)"
+    sums = named(orders="count(*)", costed_orders="count(cm2)", beyond_cap=beyond_cap)
     return (
         orders.where(in_year("order_date", year))
-        .groupBy(*bands)
-        .agg(*named(orders="count(*)", cm2_per_order=_mean_cm2("TRUE")))
+        .groupBy("shipping_zone", *depth)
+        .agg(*sums, *totals("cm2"))
+    )
+
+
+def zone_discount_matrix(orders: DataFrame, year: int, thresholds: Thresholds) -> DataFrame:
+    """The year's orders and their mean cm2 by band of distance and band of discount."""
+    return (
+        discount_cells(orders, year, thresholds)
+        .groupBy(*named(zone_band=zone_band("Z2-Z3", "Z4-Z5", "Z6-Z8")), "discount_band")
+        .agg(*named(orders="sum(orders)", cm2_per_order=_mean_cm2("TRUE")))
     )
 
 
@@ -71,16 +85,14 @@ def deep_discount_segment(orders: DataFrame, year: int, thresholds: Thresholds)
 
     Orders that a missing depth or zone leaves undecided are in neither mean.
     """
-    deep = f"discount_depth >= {thresholds.deep_discount}"
-    deep_and_far = f"({deep} AND shipping_zone >= {FIRST_FAR_ZONE})"
-    beyond_cap = f"discount - {thresholds.discount_cap} * gross_revenue"
-    return orders.where(in_year("order_date", year)).agg(
+    deep_and_far = f"(is_deep AND shipping_zone >= {FIRST_FAR_ZONE})"
+    return discount_cells(orders, year, thresholds).agg(
         *named(
-            deep_far_orders=f"count_if({deep_and_far})",
+            deep_far_orders=f"coalesce(sum(orders) FILTER (WHERE {deep_and_far}), 0)",
             deep_far_cm2=_mean_cm2(deep_and_far),
             other_cm2=_mean_cm2(f"NOT {deep_and_far}"),
-            deep_orders=f"count_if({deep})",
-            recoverable_gross=rounded(f"sum({beyond_cap}) FILTER (WHERE {deep})", 0),
+            deep_orders="coalesce(sum(orders) FILTER (WHERE is_deep), 0)",
+            recoverable_gross=rounded("sum(beyond_cap) FILTER (WHERE is_deep)", 0),
         )
     )
 
@@ -117,4 +129,4 @@ def deep_far_quadrants(orders: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 def _mean_cm2(condition: str) -> str:
     among = f"FILTER (WHERE {condition})"
-    return quotient(f"sum(cm2) {among}", f"count(cm2) {among}", 2)
+    return quotient(f"sum(cm2) {among}", f"sum(costed_orders) {among}", 2)

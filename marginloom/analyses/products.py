@@ -10,7 +10,7 @@ from marginloom.functions.expressions import named
 from marginloom.functions.money import quotient, ratio, total, totals
 from marginloom.operators.joins import align
 from marginloom.operators.ranking import ascending, number_all, number_few, top
-from marginloom.warehouse.returns import IS_SIZE_REASON, MARGIN_IMPACT
+from marginloom.warehouse.returns import IS_SIZE_REASON, MARGIN_IMPACT, RETURN_AMOUNTS
 
 # Sums that keep their column's name, so that they can be summed again at a coarser grain.
 _SUMS = {
@@ -30,6 +30,18 @@ _RATES = {
 _WORST_FIRST = ("cm2", "sku", "product_name", "category")
 
 
+def product_sales(fact: DataFrame, year: int) -> DataFrame:
+    """The year's lines summed per cost version, with New Year's Day as ``order_date``.
+
+    ``sku_margins``, ``worst_vs_rest`` and ``category_margins`` can read it in place of the lines.
+    """
+    return (
+        fact.where(in_year("order_date", year))
+        .groupBy(*named(order_date="trunc(order_date, 'YEAR')"), "product_key", "sku", "category")
+        .agg(*named(**_SUMS), *totals(*RETURN_AMOUNTS))
+    )
+
+
 def sku_margins(fact: DataFrame, products: DataFrame, year: int, min_units: int) -> DataFrame:
     """The year's result of each SKU, under each name it sold at least ``min_units`` by."""
     return (

@@ -68,7 +68,8 @@ def _frame_lines(spark: SparkSession, year: int) -> DataFrame:
 def _entry_lines(name: str, rows: DataFrame) -> DataFrame:
     entry = f"to_json(struct({', '.join(rows.columns)}), map('ignoreNullFields', 'false'))"
     if "sort_order" not in rows.columns:
-        rows = number_few(rows, ascending(*(SECTION_KEYS[name] or rows.columns[:1])))
+        # The section is computed and short, so one task can read it without a shuffle.
+        rows = number_few(rows.coalesce(1), ascending(*(SECTION_KEYS[name] or rows.columns[:1])))
     return rows.selectExpr(
         f"{list(SECTION_KEYS).index(name)} AS section_no",
         "sort_order",

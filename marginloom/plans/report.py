@@ -40,6 +40,9 @@ _DERIVED_FROM = {
 
 # Sections that start from the totals of every order, of whatever year.
 _ON_ALL_ORDERS = {"deep_far_quadrants", "ltv_cac_365"}
+# Sections that start from the year's margins per SKU, and from its orders by zone and discount.
+_ON_SKUS = {"sku_profitability", "worst_skus_vs_rest"}
+_ON_DISCOUNTS = {"zone_discount_matrix", "deep_discount_segment"}
 
 
 class Report:
@@ -63,13 +66,23 @@ class Report:
                 setattr(self, section, checkpoint(self[section]))
                 self._computed.add(section)
 
-        if _ON_ALL_ORDERS <= set(sections) - self._computed:
-            self._order_totals = self._all_order_totals = materialize(self._all_order_totals)
         direct = [base for name in sections for base in _DERIVED_FROM.get(name, [name])]
+        self._compute_shared(set(direct) - self._computed)
         in_parallel(self.marts.spark, settle, dict.fromkeys(direct))
         in_parallel(self.marts.spark, settle, _DERIVED_FROM.keys() & sections)
         return self
 
+    def _compute_shared(self, due: set[str]) -> None:
+        """Compute the sums that several of the ``due`` sections start from."""
+        if _ON_ALL_ORDERS <= due:
+            self._order_totals = self._all_order_totals = materialize(self._all_order_totals)
+        if _ON_DISCOUNTS <= due:
+            cells = orders.discount_cells(self._order_totals, self.year, self.thresholds)
+            self._order_totals = checkpoint(cells)
+        if _ON_SKUS <= due:
+            self._product_sales = materialize(products.product_sales(self._this_year, self.year))
+            self._sku_margins = materialize(self._sku_margins)
+
     @property
     def _fact(self) -> DataFrame:
         return self.marts.fct_order_lines
@@ -99,10 +112,15 @@ class Report:
     def monthly_margin(self) -> DataFrame:
         return overview.monthly_margin(self.marts.sales, self.marts.fct_ad_spend)
 
+    @cached_property
+    def _product_sales(self) -> DataFrame:
+        """The year's lines, or their sums per cost version once several sections need them."""
+        return self._this_year
+
     @cached_property
     def _sku_margins(self) -> DataFrame:
         return products.sku_margins(
-            self._this_year, self.marts.dim_product, self.year, self.thresholds.yearly_min_units
+            self._product_sales, self.marts.dim_product, self.year, self.thresholds.yearly_min_units
         )
 
     @cached_property
@@ -118,7 +136,7 @@ class Report:
     @cached_property
     def worst_skus_vs_rest(self) -> DataFrame:
         worst = products.least_profitable(self._sku_margins, self.thresholds.worst_sku_count)
-        return products.worst_vs_rest(self._this_year, self.marts.fct_returns, worst, self.year)
+        return products.worst_vs_rest(self._product_sales, self.marts.fct_returns, worst, self.year)
 
     @cached_property
     def all_time_worst_vs_rest(self) -> DataFrame:
@@ -127,7 +145,7 @@ class Report:
 
     @cached_property
     def category_margins(self) -> DataFrame:
-        return products.category_margins(self._this_year, self.year)
+        return products.category_margins(self._product_sales, self.year)
 
     @cached_property
     def zone_gradient(self) -> DataFrame:
@@ -135,6 +153,7 @@ class Report:
 
     @cached_property
     def _order_totals(self) -> DataFrame:
+        """The year's orders, or their ``discount_cells`` once several sections need them."""
         return orders.order_totals(self._this_year)
 
     @cached_property

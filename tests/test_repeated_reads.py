@@ -15,6 +15,7 @@ from marginloom.jobs.late_returns import MERGED_TABLES, merge_late_returns
 from marginloom.plans.report import Report
 from marginloom.plans.store import STORED, MartStore
 from marginloom.plans.warehouse import Warehouse
+from marginloom.policy import Policy, Thresholds
 from marginloom.quality import suites
 from marginloom.sources.inputs import InputFolder
 from marginloom.sources.tables import Table
@@ -202,3 +203,20 @@ def test_known_key_faults_choose_the_same_plan_for_the_lines(spark, tmp_path, ke
     folder = write_folder(tmp_path, sound_shop() | {"raw_order_lines": lines})
     shop = Warehouse.from_folder(spark, folder).materialized(line_key_faults=["*"])
     assert scans(shop.for_writing("fct_order_lines"), "raw_order_lines") == passes
+
+
+@pytest.mark.parametrize("year", [2023, 2024])
+@pytest.mark.parametrize(
+    "sections",
+    [
+        ("sku_profitability", "worst_skus_vs_rest", "category_margins"),
+        ("zone_discount_matrix", "deep_discount_segment"),
+    ],
+)
+def test_related_sections_share_one_pass_over_the_lines(merged, computed, sections, year):
+    marts = merged.open(Policy(thresholds=Thresholds(yearly_min_units=1)).for_year(year))
+    report = Report(marts).compute(*sections)
+    one_pass = scans(marts.lines_of(year), "fct_order_lines")
+    assert sum(scans(rows, "fct_order_lines") for rows in computed) == one_pass
+    for section in sections:
+        assert_same_rows(report[section], Report(marts)[section])
